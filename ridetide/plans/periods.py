@@ -1,0 +1,59 @@
+"""The hours that a batch of rows touches, which tell an incremental job what to read and rewrite."""
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ridetide.sources.tables import Table
+from ridetide.sources.warehouse import Commit
+
+EPOCH = date(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class Hours:
+    """A set of UTC hours, numbered from the epoch. Its size is bounded by the calendar."""
+
+    numbers: frozenset[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str = "collected_at") -> "Hours":
+        """The hours in which ``rows`` fall."""
+        distinct = rows.selectExpr(_hour_number_sql(time)).distinct()
+        return cls(frozenset(number for (number,) in distinct.collect()))
+
+    def __bool__(self) -> bool:
+        return bool(self.numbers)
+
+    @property
+    def days(self) -> list[date]:
+        """The UTC dates of the hours, in order."""
+        return sorted({EPOCH + timedelta(days=number // 24) for number in self.numbers})
+
+    def shifted(self, offsets: range) -> "Hours":
+        """Every hour that lies one of ``offsets`` hours from one of these."""
+        return Hours(frozenset(number + step for number in self.numbers for step in offsets))
+
+    def contain(self, time: str) -> Column:
+        """Whether the timestamp column ``time`` falls in one of the hours."""
+        if not self:
+            return F.lit(False)
+        return F.expr(f"{_hour_number_sql(time)} IN ({', '.join(map(str, sorted(self.numbers)))})")
+
+    def read(self, commit: Commit, table: Table) -> DataFrame:
+        """The rows of a dated table in these hours; other days are not opened."""
+        return commit.read(table, self.days).where(self.contain(table.dated_by))
+
+    def replace(self, commit: Commit, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in place of these hours of a dated table.
+
+        The other hours of the same days are carried over as they are; other days are not touched.
+        """
+        kept = commit.read(table, self.days).where(~self.contain(table.dated_by))
+        commit.write(table, kept.unionByName(table.conform(rows)), replacing=self.days)
+
+
+def _hour_number_sql(time: str) -> str:
+    return f"CAST(floor(unix_seconds({time}) / 3600) AS INT)"
