@@ -15,19 +15,20 @@ from ridetide.functions.measures import (
     varies,
 )
 from ridetide.models.staging import STG_WEATHER
-from ridetide.operators.grains import identified, park_hours, weather_hours
+from ridetide.operators.grains import (
+    distinct_readings,
+    identified,
+    park_hours,
+    rain_hours,
+    weather_hours,
+)
 from ridetide.operators.joins import join_groups
 from ridetide.operators.nearest_time import join_nearest
-from ridetide.operators.ranking import keep_greatest
-from ridetide.sources.tables import RAW_WEATHER
 
 
 def nearest_weather(waits: DataFrame, weather: DataFrame, tolerance: timedelta = HOUR) -> DataFrame:
     """Every wait row with the weather reading nearest in time, also across hour boundaries."""
-    time, *measurements = RAW_WEATHER.columns
-    readings = keep_greatest(weather, [time], measurements).select(
-        F.col(time).alias("weather_at"), "temperature_f", "precipitation_mm", "weather_code"
-    )
+    readings = distinct_readings(weather).drop("humidity_pct", "wind_speed_kmh")
     snapshots = waits.select("ride_id", "park_id", "collected_at", "status", "standby_wait")
     return join_nearest(snapshots, readings, "collected_at", "weather_at", tolerance)
 
@@ -76,13 +77,9 @@ def rain_effect(waits: DataFrame, weather: DataFrame) -> DataFrame:
 
     An hour is wet if any of its readings shows rain; hours without a usable reading are left out.
     """
-    hours = (
-        weather.where(is_finite("precipitation_mm"))
-        .groupBy(utc_hour().alias("wait_hour"))
-        .agg((F.max("precipitation_mm") > 0).alias("is_wet"))
-    )
     in_service = identified(waits).where(F.col("status").isin("OPERATING", "DOWN"))
-    rows = join_groups(in_service.withColumn("wait_hour", utc_hour()), hours, ["wait_hour"])
+    by_hour = in_service.withColumn("wait_hour", utc_hour())
+    rows = join_groups(by_hour, rain_hours(weather), ["wait_hour"])
     kinds = {"wet": F.col("is_wet"), "dry": ~F.col("is_wet")}
     measures = {
         "snapshots": (F.count, F.lit(1)),

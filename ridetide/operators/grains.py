@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import local_date, local_hour, utc_hour
 from ridetide.functions.measures import (
     has_status,
+    is_finite,
     is_operating,
     mean_wait,
     merged_wait_totals,
@@ -95,3 +96,18 @@ def weather_hours(weather: DataFrame) -> DataFrame:
     """The latest reading of each ``wait_hour``; at equal times, the greatest measurements."""
     hourly = weather.withColumn("wait_hour", utc_hour())
     return keep_greatest(hourly, ["wait_hour"], RAW_WEATHER.columns)
+
+
+def rain_hours(weather: DataFrame) -> DataFrame:
+    """Whether any reading of a ``wait_hour`` shows rain, for the hours with a usable reading."""
+    return (
+        weather.where(is_finite("precipitation_mm"))
+        .groupBy(utc_hour().alias("wait_hour"))
+        .agg((F.max("precipitation_mm") > 0).alias("is_wet"))
+    )
+
+
+def distinct_readings(weather: DataFrame) -> DataFrame:
+    """One reading per time, ``weather_at``: among several, the one with the greatest measurements."""
+    time, *measurements = RAW_WEATHER.columns
+    return keep_greatest(weather, [time], measurements).withColumnRenamed(time, "weather_at")

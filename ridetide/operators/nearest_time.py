@@ -1,36 +1,63 @@
-"""Join each row to the reading nearest in time, as an equi-join rather than a range join."""
+"""As-of joins: give each row the reading that is nearest in time, or the latest so far.
 
+Each reading is given the span of time in which it is the answer, cut into buckets as long as the
+tolerance. Rows join on their bucket and match at most one span in it, so this is an equi-join in
+which rows are neither multiplied nor sorted. Reading times must be distinct.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import micros
 
+# From the times of the previous reading, a reading and the next: its first and last microsecond.
+SpanRule = Callable[[Column, Column, Column], tuple[Column, Column]]
+
 
 def join_nearest(
     rows: DataFrame, readings: DataFrame, row_time: str, reading_time: str, tolerance: timedelta
 ) -> DataFrame:
-    """Add to every row the columns of the nearest reading within ``tolerance``, or nulls.
-
-    Reading times must be distinct; at equal distance the earlier wins. Each reading is given the
-    span of time in which it is the nearest, cut into buckets of the tolerance's length. A row then
-    matches at most one span of its bucket, so rows are neither multiplied nor sorted.
-    """
-    reach, at = micros(tolerance), F.col("_at")
-    bucket_start = F.col("_bucket") * reach
-    in_bucket = Window.partitionBy("_bucket").orderBy(at)
-    # Halved by a shift, since dividing would pass the microseconds through a double.
-    past_previous = F.shiftright(F.lag(at).over(in_bucket) + at, 1) + 1
-    short_of_next = F.shiftright(at + F.lead(at).over(in_bucket), 1)
-    own_bucket = F.floor(at / reach)
+    """Add the nearest reading within ``tolerance``, the earlier at equal distance, or nulls."""
+
+    def between_midpoints(before: Column, at: Column, after: Column) -> tuple[Column, Column]:
+        # Halved by a shift, since dividing would pass the microseconds through a double.
+        return F.shiftright(before + at, 1) + 1, F.shiftright(at + after, 1)
+
+    return _join_spans(rows, readings, row_time, reading_time, tolerance, between_midpoints)
+
+
+def join_latest(
+    rows: DataFrame, readings: DataFrame, row_time: str, reading_time: str, tolerance: timedelta
+) -> DataFrame:
+    """Add the latest reading at or before each row, if no older than ``tolerance``, or nulls."""
+    return _join_spans(
+        rows, readings, row_time, reading_time, tolerance, lambda _, at, after: (at, after - 1)
+    )
+
+
+def _join_spans(
+    rows: DataFrame,
+    readings: DataFrame,
+    row_time: str,
+    reading_time: str,
+    tolerance: timedelta,
+    span_of: SpanRule,
+) -> DataFrame:
+    reach, at, time = micros(tolerance), F.unix_micros(reading_time), F.unix_micros(row_time)
+    own_bucket, bucket = F.floor(at / reach), F.col("_bucket")
+    in_bucket = Window.partitionBy(bucket).orderBy(reading_time)
+    first, last = span_of(F.lag(at).over(in_bucket), at, F.lead(at).over(in_bucket))
+    span = {
+        "_from": F.greatest(first, at - reach, bucket * reach),
+        "_to": F.least(last, at + reach, (bucket + 1) * reach - 1),
+    }
     spans = (
-        readings.withColumn("_at", F.unix_micros(reading_time))
-        .withColumn("_bucket", F.explode(F.sequence(own_bucket - 1, own_bucket + 1)))
-        .withColumn("_from", F.greatest(at - reach, past_previous, bucket_start))
-        .withColumn("_to", F.least(at + reach, short_of_next, bucket_start + (reach - 1)))
+        readings.withColumn("_bucket", F.explode(F.sequence(own_bucket - 1, own_bucket + 1)))
+        .withColumns(span)
         .where(F.col("_from") <= F.col("_to"))
     )
-    time = F.unix_micros(row_time)
-    in_span = (F.floor(time / reach) == F.col("_bucket")) & time.between(F.col("_from"), F.col("_to"))
-    return rows.join(spans, in_span, "left").drop("_at", "_bucket", "_from", "_to")
+    in_span = (F.floor(time / reach) == bucket) & time.between(F.col("_from"), F.col("_to"))
+    return rows.join(spans, in_span, "left").drop("_bucket", *span)

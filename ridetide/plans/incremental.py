@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.models.marts import PARK_MART, park_mart
-from ridetide.plans.periods import Hours
+from ridetide.plans.periods import append_noting_hours
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Commit, Warehouse
 
@@ -21,10 +21,14 @@ PARK_HISTORY_INPUT = Table(
 )
 
 
+def park_history_input(waits: DataFrame) -> DataFrame:
+    """The rows and columns of raw waits that the mart uses."""
+    return waits.where(F.col("standby_wait").isNotNull()).select(*PARK_HISTORY_INPUT.columns)
+
+
 def add_to_park_history(commit: Commit, waits: DataFrame, parks: DataFrame) -> None:
     """Take in raw wait rows, however late, and recompute the hours that they fall in."""
-    commit.write(PARK_HISTORY_INPUT, waits.where(F.col("standby_wait").isNotNull()))
-    hours = Hours.of(commit.written(PARK_HISTORY_INPUT))
+    hours = append_noting_hours(commit, PARK_HISTORY_INPUT, park_history_input(waits))
     recomputed = park_mart(hours.read(commit, PARK_HISTORY_INPUT), parks)
     hours.replace(commit, PARK_HISTORY_MART, recomputed)
 

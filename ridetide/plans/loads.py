@@ -43,13 +43,19 @@ def load_new_documents(
     The returned commit tells how many rows each table gained, and gives those rows.
     """
     with warehouse.commit("load") as commit:
-        new_files = _new_files(landing, commit.read(LOAD_LEDGER), sources)
+        new_files = _new_files(landing, commit, sources)
         if new_files:
             batches = {source: landing.read(source, paths) for source, paths in new_files.items()}
             write_documents(commit, batches)
     return commit
 
 
+def unloaded(landed: DataFrame, commit: Commit) -> DataFrame:
+    """Those rows whose ``landed_file`` is not in the ledger."""
+    loaded_files = commit.read(LOAD_LEDGER).select("landed_file").distinct()
+    return landed.join(loaded_files, "landed_file", "anti")
+
+
 def write_documents(commit: Commit, documents: Mapping[Source, DataFrame]) -> None:
     """Write the raw rows, rejections and ledger entries of each source's documents."""
     with ExitStack() as caches:
@@ -93,12 +99,12 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _new_files(
-    landing: Landing, ledger: DataFrame, sources: Sequence[Source]
+    landing: Landing, commit: Commit, sources: Sequence[Source]
 ) -> dict[Source, list[str]]:
     """The paths still to load. Only names are collected, which any file scan needs anyway."""
     landed = stack(landing.files(s).withColumn("source", F.lit(s.name)) for s in sources)
-    new = landed.join(ledger.select("landed_file").distinct(), "landed_file", "anti").collect()
-    paths = {source: [file.path for file in new if file.source == source.name] for source in sources}
+    new = unloaded(landed, commit).collect()
+    paths = {s: [file.path for file in new if file.source == s.name] for s in sources}
     return {source: found for source, found in paths.items() if found}
 
 

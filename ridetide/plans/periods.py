@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridetide.sources.tables import Table
@@ -27,6 +27,9 @@ class Hours:
     def __bool__(self) -> bool:
         return bool(self.numbers)
 
+    def __or__(self, other: "Hours") -> "Hours":
+        return Hours(self.numbers | other.numbers)
+
     @property
     def days(self) -> list[date]:
         """The UTC dates of the hours, in order."""
@@ -52,7 +55,18 @@ class Hours:
         The other hours of the same days are carried over as they are; other days are not touched.
         """
         kept = commit.read(table, self.days).where(~self.contain(table.dated_by))
-        commit.write(table, kept.unionByName(table.conform(rows)), replacing=self.days)
+        commit.write(table, kept.unionByName(table.conform(rows)))
+        commit.replace_days(table, self.days)
+
+
+def append_noting_hours(
+    commit: Commit, table: Table, rows: DataFrame, time: str = "collected_at"
+) -> Hours:
+    """Append rows to a table, and return the hours that they fall in without a second pass."""
+    noted = Observation()
+    hours = F.expr(f"collect_set({_hour_number_sql(time)}) AS hours")
+    commit.write(table, rows.observe(noted, hours))
+    return Hours(frozenset(noted.get["hours"] if commit.row_counts[table.name] else ()))
 
 
 def _hour_number_sql(time: str) -> str:

@@ -64,7 +64,7 @@ class Landing:
         return cls(spark, scratch_folder(spark, "landing"))
 
     def land(self, source: Source, deliveries: DataFrame) -> str:
-        """Add documents in a new subfolder, and return its path."""
+        """Add documents in a new subfolder of the source's, and return its path."""
         path = self.folder.path(source.name, uuid.uuid4().hex)
         source.documents.conform(deliveries).write.options(**JSON_OPTIONS).json(path)
         return path

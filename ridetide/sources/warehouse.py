@@ -107,7 +107,7 @@ class Warehouse:
         return self.read(table)
 
     def current_folder(self, name: str) -> str:
-        """The newest committed folder of an export or a model; see ``Commit.new_folder``."""
+        """The newest committed folder of something that is no table; see ``Commit.new_folder``."""
         parts = self.parts(Table(name, schema=""), self.commit_ids())
         if not parts:
             raise FileNotFoundError(f"nothing is stored in {self.folder.path(name)}")
@@ -170,13 +170,15 @@ class Commit:
         """Only the rows that this commit wrote to the table."""
         return self._warehouse.scan(table, self._warehouse.parts(table, {self.id}))
 
-    def write(self, table: Table, rows: DataFrame, replacing: Collection[date] = ()) -> None:
-        """Write to a table. Days in ``replacing`` are replaced even if no row is left for them."""
+    def days(self, table: Table, since: date) -> list[date]:
+        """The dates from ``since`` on for which a dated table has a partition."""
+        return self._warehouse.days(table, since)
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Append to a table or replace it, as the table is declared; once per table and commit."""
         warehouse = self._warehouse
         self._names.add(table.name)
         self.row_counts[table.name] = warehouse.write_files(table, rows, self.id)
-        for day in replacing:
-            warehouse.folder.make(_part_name(table, day, self.id))
         if table.dated_by and not self.row_counts[table.name] and not warehouse.exists(table):
             placeholder = warehouse.folder.path(_part_name(table, PLACEHOLDER_DAY, self.id))
             table.empty(warehouse.spark).write.mode("append").parquet(placeholder)
@@ -186,8 +188,13 @@ class Commit:
         writes = [partial(self.write, table, rows) for table, rows in outputs.items()]
         run_together(self._warehouse.spark, *writes)
 
+    def replace_days(self, table: Table, days: Collection[date]) -> None:
+        """Have this commit replace these days of a dated table even if it has no row for them."""
+        for day in days:
+            self._warehouse.folder.make(_part_name(table, day, self.id))
+
     def new_folder(self, name: str) -> str:
-        """A path for the next version of something that is no table, such as a trained model."""
+        """A path for the next version of something that is no table, such as an export."""
         self._names.add(name)
         return self._warehouse.folder.path(name, f"write_id={self.id}")
 
