@@ -88,17 +88,25 @@ def skill(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def latest_board(forecasts: DataFrame, clock: datetime) -> DataFrame:
-    """Each ride's newest forecast as of ``clock`` for the times to come, with the best one marked."""
-    known = identified(forecasts).where(F.col("collected_at") <= instant(clock))
-    newest_pulls = known.groupBy("ride_id").agg(F.max("collected_at").alias("collected_at"))
-    coming = (
-        known.where(F.col("wait_time").isNotNull() & (F.col("forecasted_time") > instant(clock)))
+    """Each ride's newest forecast as of ``clock`` for the times to come, the best one marked."""
+    is_coming = F.col("wait_time").isNotNull() & (F.col("forecasted_time") > instant(clock))
+    # A pull's other rows shrink to one without a time, which still shows that there was a pull.
+    times = (
+        identified(forecasts)
+        .where(F.col("collected_at") <= instant(clock))
+        .withColumn("forecasted_time", F.when(is_coming, F.col("forecasted_time")))
         .groupBy(*SNAPSHOT_KEY, "forecasted_time")
         .agg(F.max("wait_time").alias("wait_time"))
     )
-    shortest_first = Window.partitionBy("ride_id").orderBy("wait_time", "forecasted_time")
-    is_best = (F.row_number().over(shortest_first) == 1).alias("is_best")
-    board = join_groups(coming, newest_pulls, SNAPSHOT_KEY)
+    newest_then_best = F.struct(
+        -F.unix_micros("collected_at"), F.isnull("forecasted_time"), "wait_time", "forecasted_time"
+    )
+    best = times.groupBy("ride_id").agg(
+        F.max("collected_at").alias("collected_at"),
+        F.min_by("forecasted_time", newest_then_best).alias("best_time"),
+    )
+    is_best = (F.col("forecasted_time") == F.col("best_time")).alias("is_best")
+    board = join_groups(times.dropna(subset="forecasted_time"), best, SNAPSHOT_KEY)
     return board.select("ride_id", "forecasted_time", "wait_time", "collected_at", is_best)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.operators.components import component_roots
-from ridetide.operators.grains import SNAPSHOT_KEY, identified
+from ridetide.operators.grains import identified
 from ridetide.operators.joins import join_groups
 from ridetide.operators.timeline import runs
 from ridetide.session import checkpointed
@@ -20,11 +20,10 @@ NAME_HISTORY = Table(
 def name_history(waits: DataFrame) -> DataFrame:
     """One row per period in which a ride bore one name; a name that returns is a new version."""
     named = identified(waits).where(F.col("ride_name").isNotNull())
-    pulls = named.groupBy(*SNAPSHOT_KEY).agg(F.max("ride_name").alias("ride_name"))
-    return runs(pulls, ["ride_id"], ["ride_name"]).select(
+    return runs(named, ["ride_id"], F.max("ride_name")).select(
         "ride_id",
         F.col("run").alias("version"),
-        "ride_name",
+        F.col("value").alias("ride_name"),
         F.col("first_at").alias("valid_from"),
         F.col("following_at").alias("valid_to"),
         F.col("following_at").isNull().alias("is_current"),

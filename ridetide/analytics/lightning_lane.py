@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import local_date, minutes_between, utc_hour
-from ridetide.operators.grains import SNAPSHOT_KEY, identified
+from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_waits
 from ridetide.operators.joins import with_park_name
 
 AVAILABLE, FINISHED = "AVAILABLE", "FINISHED"
@@ -67,3 +67,25 @@ def sellouts(waits: DataFrame) -> DataFrame:
         )
         .where(F.col("available_pulls") > 0)
     )
+
+
+def value_by_ride(waits: DataFrame) -> DataFrame:
+    """Per ride, over the rows that offer both queues: what a return time saves and what it costs.
+
+    It saves the posted wait, and costs the time until it comes; one in the past costs none.
+    ``sooner_share`` is the share of offers with which a visitor also boards sooner.
+    """
+    wait, delay = F.col("standby_wait"), F.col("delay")
+    until_return = minutes_between("collected_at", "lightning_lane_return_start")
+    return (
+        ride_waits(waits)
+        .where((F.col("lightning_lane_state") == AVAILABLE) & until_return.isNotNull())
+        .withColumn("delay", F.greatest(until_return, F.lit(0.0)))
+        .groupBy("ride_id")
+        .agg(
+            F.count("*").alias("offers"),
+            F.avg(wait).alias("avg_minutes_saved"),
+            F.avg(delay).alias("avg_return_minutes"),
+            F.avg((delay < wait).cast("int")).alias("sooner_share"),
+        )
+    )

@@ -1,4 +1,7 @@
-"""The reports over an archive folder; those that store a table use a temporary warehouse."""
+"""The reports over the archive or warehouse in ``data_dir``.
+
+What they store goes to ``warehouse_dir``, or without one to a temporary warehouse.
+"""
 
 from datetime import datetime
 
@@ -106,6 +109,11 @@ def lightning_lane_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
     return lightning_lane.sellouts(*read_tables(spark, data_dir, RAW_WAIT_TIMES))
 
 
+def lightning_lane_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ride, the standing time that a return time saves and the delay that it costs."""
+    return lightning_lane.value_by_ride(*read_tables(spark, data_dir, RAW_WAIT_TIMES))
+
+
 def snapshot_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wait snapshot with the weather reading nearest in time."""
     return weather.nearest_weather(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER))
@@ -128,10 +136,12 @@ def rain_effect_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.rain_effect(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER))
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store and return predicted against actual wait for each ride and hour."""
     mart = forecasts.accuracy(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_FORECAST))
-    return Warehouse.temporary(spark).store(forecasts.ACCURACY_MART, mart)
+    return Warehouse.at(spark, warehouse_dir).store(forecasts.ACCURACY_MART, mart)
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +166,12 @@ def latest_forecast_board(
     return forecasts.latest_board(*read_tables(spark, data_dir, RAW_FORECAST), clock)
 
 
-def ride_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_name_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store and return the dated history of each ride's names."""
     history = identity.name_history(*read_tables(spark, data_dir, RAW_WAIT_TIMES))
-    return Warehouse.temporary(spark).store(identity.NAME_HISTORY, history)
+    return Warehouse.at(spark, warehouse_dir).store(identity.NAME_HISTORY, history)
 
 
 def ride_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +179,13 @@ def ride_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(*read_tables(spark, data_dir, RAW_WAIT_TIMES))
 
 
-def approx_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_rides(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per park and day, and estimate from those how many rides operated."""
     daily = sketches.ride_sketches(*read_tables(spark, data_dir, RAW_WAIT_TIMES))
-    return sketches.distinct_rides(Warehouse.temporary(spark).store(sketches.RIDE_SKETCHES, daily))
+    stored = Warehouse.at(spark, warehouse_dir).store(sketches.RIDE_SKETCHES, daily)
+    return sketches.distinct_rides(stored)
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import HOUR, MINUTE, micros, micros_between, minutes_between
-from ridetide.operators.grains import ride_pulls
+from ridetide.functions.measures import posted_wait, ride_state
+from ridetide.operators.grains import identified
 from ridetide.operators.joins import join_groups
-from ridetide.operators.timeline import runs, with_neighbours
+from ridetide.operators.timeline import pulls_in_sequence, runs
 
 
 def downtime_episodes(waits: DataFrame) -> DataFrame:
     """One row per run of pulls at which a ride was down, with its length and how it ended."""
     outcome = (
-        F.when(F.col("following").isNull(), "ONGOING")
-        .when(F.col("following.is_operating"), "REOPENED")
+        F.when(F.col("following_at").isNull(), "ONGOING")
+        .when(F.col("following_value") == "OPERATING", "REOPENED")
         .otherwise("NOT_REOPENED")
     )
     return (
-        runs(ride_pulls(waits), ["ride_id"], ["is_down", "is_operating"])
-        .where("is_down")
+        runs(identified(waits), ["ride_id"], ride_state())
+        .where(F.col("value") == "DOWN")
         .select(
             "ride_id",
             F.col("first_at").alias("started_at"),
@@ -37,15 +38,15 @@ def ride_uptime(waits: DataFrame, longest_state: timedelta = 2 * HOUR) -> DataFr
 
     A state lasts until the ride's next pull, but no longer than ``longest_state``.
     """
-    until_next = F.coalesce(micros_between("collected_at", "following.collected_at"), F.lit(0))
+    until_next = F.coalesce(micros_between("collected_at", "following_collected_at"), F.lit(0))
     lasts = F.least(until_next, F.lit(micros(longest_state)))
 
     def minutes(state: str) -> Column:
-        return F.sum(F.when(F.col(state), lasts).otherwise(0)) / micros(MINUTE)
+        return F.sum(F.when(F.col("value") == state, lasts).otherwise(0)) / micros(MINUTE)
 
-    operating, down = minutes("is_operating"), minutes("is_down")
-    breakdowns = F.count_if(F.col("is_down") & F.col("previous.is_operating"))
-    pulls = with_neighbours(ride_pulls(waits), ["ride_id"], ["is_operating"])
+    operating, down = minutes("OPERATING"), minutes("DOWN")
+    breakdowns = F.count_if((F.col("previous_value") == "OPERATING") & (F.col("value") == "DOWN"))
+    pulls = pulls_in_sequence(identified(waits), ["ride_id"], ride_state())
     return pulls.groupBy("ride_id").agg(
         operating.alias("operating_minutes"),
         down.alias("down_minutes"),
@@ -61,10 +62,13 @@ def outage_spillover(waits: DataFrame) -> DataFrame:
     The others' waits are the park's total at the pull less the ride's own, so no pairs of rides
     are formed.
     """
-    pull, is_down, is_operating = ["park_id", "collected_at"], F.col("is_down"), F.col("is_operating")
+    pull, is_down = ["park_id", "collected_at"], F.col("is_down")
     rides = (
-        ride_pulls(waits.where(F.col("status").isin("DOWN", "OPERATING")), "park_id")
-        .withColumn("own_wait", F.when(is_operating, F.col("standby_wait")))
+        identified(waits)
+        .where(F.col("status").isin("DOWN", "OPERATING"))
+        .groupBy(*pull, "ride_id")
+        .agg((ride_state() == "DOWN").alias("is_down"), posted_wait().alias("wait"))
+        .withColumn("own_wait", F.when(~is_down, F.col("wait")))
     )
     totals = rides.groupBy(*pull).agg(
         F.sum("own_wait").alias("park_sum"), F.count("own_wait").alias("park_count")
@@ -73,7 +77,7 @@ def outage_spillover(waits: DataFrame) -> DataFrame:
         F.col("park_sum") - F.coalesce("own_wait", F.lit(0)),
         F.col("park_count") - F.col("own_wait").isNotNull().cast("int"),
     )
-    when_down, when_operating = F.when(is_down, others_wait), F.when(is_operating, others_wait)
+    when_down, when_operating = F.when(is_down, others_wait), F.when(~is_down, others_wait)
     return (
         join_groups(rides, totals, pull)
         .groupBy("park_id", "ride_id")

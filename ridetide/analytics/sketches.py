@@ -13,7 +13,7 @@ RIDE_SKETCHES = Table(
     "ride_sketches", "park_id string, collected_date date, snapshots bigint, rides binary"
 )
 
-# A sketch keeps about 2**14 hashes. It is exact up to there, and has a standard error of 0.8% beyond.
+# A sketch keeps about 2**14 hashes. It is exact up to there, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
 QUANTILES = {"p50_wait": 0.5, "p90_wait": 0.9, "p99_wait": 0.99}
@@ -50,7 +50,7 @@ def distinct_rides(sketches: DataFrame) -> DataFrame:
 
 
 def wait_quantiles(waits: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail waits per park, and under a null park for all; rank error 1 / ``accuracy``."""
+    """Median and tail waits per park, and for all as a null park; rank error 1 / ``accuracy``."""
     estimates = F.percentile_approx("standby_wait", list(QUANTILES.values()), accuracy)
     return (
         posted_waits(waits)

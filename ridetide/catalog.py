@@ -1,8 +1,9 @@
-"""All queries that run over an archive folder, by name."""
+"""All queries that run over a folder of tables, by name."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,15 @@ PACKAGES = ("plans", "models", "dashboard", "quality", "analytics", "learning",
 def all_queries() -> dict[str, Query]:
     """The public functions of each package's ``queries`` module."""
     modules = [import_module(f"ridetide.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to call, in its own order."""
     return {
         name: member
-        for module in modules
-        for name, member in inspect.getmembers(module, inspect.isfunction)
-        if member.__module__ == module.__name__ and not name.startswith("_")
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
     }

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.categories import WAIT_CATEGORIES
-from ridetide.functions.clock import instant
 from ridetide.functions.measures import is_operating, mean_wait, merged_wait_totals, wait_totals
 from ridetide.models.marts import ride_mart
 from ridetide.models.staging import STG_WAIT_TIMES
 from ridetide.operators.grains import identified, ride_waits
+from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, TableSource
 
 CELLS_PER_DEGREE = 512
 
 
 def park_drilldown(
-    waits: DataFrame, parks: DataFrame, park_name: str, start: datetime, end: datetime
+    source: TableSource, park_name: str, start: datetime, end: datetime
 ) -> DataFrame:
     """The ride mart's figures for one park, from ``start`` up to but not including ``end``."""
-    chosen = parks.where(F.col("park_name") == park_name)
-    in_range = (F.col("collected_at") >= instant(start)) & (F.col("collected_at") < instant(end))
-    selection = waits.where(in_range).join(chosen, "park_id", "semi")
+    chosen = source.read(PARKS).where(F.col("park_name") == park_name)
+    selection = source.read_period(RAW_WAIT_TIMES, start, end).join(chosen, "park_id", "semi")
     return ride_mart(selection, chosen).drop("park_name")
 
 
@@ -43,7 +42,7 @@ def category_mix(waits: DataFrame) -> DataFrame:
 def wait_map(
     waits: DataFrame, locations: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
-    """Posted waits per park and square map cell. Rides without a plausible position are left out."""
+    """Posted waits per park and square map cell. Rides without a usable position are left out."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     is_on_earth = latitude.between(-90, 90) & longitude.between(-180, 180)
     cells = locations.where(is_on_earth & ((latitude != 0) | (longitude != 0))).select(

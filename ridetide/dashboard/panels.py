@@ -56,7 +56,7 @@ def current_conditions(wait_hours: DataFrame, weather: DataFrame) -> DataFrame:
 
     The weather mart supplies the hours, but not which of an hour's readings came last.
     """
-    newest = wait_hours.select("wait_hour").orderBy(F.desc("wait_hour")).limit(1)
+    newest = wait_hours.agg(F.max("wait_hour").alias("wait_hour")).dropna()
     return newest.join(STG_WEATHER.derive(weather_hours(weather)), "wait_hour", "left").select(
         "wait_hour", "temperature_f", "humidity_pct", "weather_condition", "precipitation_mm"
     )

@@ -1,4 +1,4 @@
-"""The dashboard's data, computed from an archive folder."""
+"""The dashboard's data, computed from the archive or warehouse in ``data_dir``."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,7 +12,7 @@ from ridetide.functions.clock import utc_hour
 from ridetide.models.build import build_marts
 from ridetide.models.marts import park_mart, recent_waits, ride_mart, weather_mart
 from ridetide.operators.grains import posted_waits
-from ridetide.sources.archive import Archive, read_tables
+from ridetide.sources.archive import open_tables, read_tables
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER, RIDE_LOCATIONS
 from ridetide.sources.warehouse import Warehouse
 
@@ -22,11 +22,12 @@ def dashboard_refresh(
     data_dir: str,
     clock: datetime = HISTORY_END,
     home_parks: Sequence[str] = HOME_PARKS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the marts, refresh the whole dashboard from them, and return its eight tiles."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    build_marts(archive, warehouse, clock)
-    refresh_dashboard(warehouse, archive.read(RAW_WEATHER), home_parks)
+    raw, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    build_marts(raw, warehouse, clock)
+    refresh_dashboard(warehouse, raw.read(RAW_WEATHER), home_parks)
     return read_panel(warehouse, "tiles")
 
 
@@ -83,8 +84,7 @@ def park_range_drilldown(
     end: datetime = WEEKEND_END,
 ) -> DataFrame:
     """The figures of each ride of one park over a chosen time range."""
-    waits, parks = read_tables(spark, data_dir, RAW_WAIT_TIMES, PARKS)
-    return explore.park_drilldown(waits, parks, park_name, start, end)
+    return explore.park_drilldown(open_tables(spark, data_dir), park_name, start, end)
 
 
 def wait_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def wait_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_map(spark: SparkSession, data_dir: str, clock: datetime = HISTORY_END) -> DataFrame:
     """The waits of the trailing 24 hours as cells of a map."""
-    archive = Archive(spark, data_dir)
-    return explore.wait_map(recent_waits(archive, clock), archive.read(RIDE_LOCATIONS))
+    waits = recent_waits(open_tables(spark, data_dir), clock)
+    return explore.wait_map(waits, *read_tables(spark, data_dir, RIDE_LOCATIONS))
 
 
 def _recent_waits_and_parks(
     spark: SparkSession, data_dir: str, clock: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    archive = Archive(spark, data_dir)
-    return recent_waits(archive, clock), archive.read(PARKS)
+    raw = open_tables(spark, data_dir)
+    return recent_waits(raw, clock), raw.read(PARKS)

@@ -34,6 +34,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def is_within(column: str, start: datetime, end: datetime | None = None) -> Column:
+    """The time is at or after ``start``, and before ``end`` if there is one."""
+    has_begun = F.col(column) >= instant(start)
+    return has_begun if end is None else has_begun & (F.col(column) < instant(end))
+
+
 def _local_seconds_sql(column: str) -> str:
     return f"unix_seconds(from_utc_timestamp({column}, '{LOCAL_ZONE}'))"
 

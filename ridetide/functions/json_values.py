@@ -13,8 +13,8 @@ ZONED_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z
 
 
 def as_text(value: Column) -> Column:
-    """The text of a variant that is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a variant that is a JSON string; no other JSON value casts to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_double(text: Column) -> Column:

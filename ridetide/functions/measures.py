@@ -33,6 +33,20 @@ def varies(column: Column | str) -> Column:
     return F.min(column) < F.max(column)
 
 
+def ride_state() -> Column:
+    """Aggregate over a ride's rows of one pull: DOWN if any says so, else OPERATING, else OTHER."""
+    return (
+        F.when(F.bool_or(has_status("DOWN")), "DOWN")
+        .when(F.bool_or(is_operating()), "OPERATING")
+        .otherwise("OTHER")
+    )
+
+
+def posted_wait() -> Column:
+    """Aggregate over a ride's rows of one pull: the greatest wait that it posts as running."""
+    return F.max(F.when(is_operating(), F.col("standby_wait")))
+
+
 def wait_totals() -> list[Column]:
     """Aggregates of ``standby_wait`` that ``merged_wait_totals`` can add up again."""
     return [

@@ -5,28 +5,30 @@ the weather, in which a storm counts by how the ride has fared in storms before.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.categories import CONDITION_BANDS
 from ridetide.functions.clock import HOUR, instant, minutes_between, utc_date
+from ridetide.functions.measures import ride_state
 from ridetide.learning.linear import (
     INTERCEPT,
     figures_table,
-    fit_weights,
     linear_score,
     read_figures,
     store_figures,
 )
-from ridetide.operators.grains import distinct_readings, ride_pulls
+from ridetide.operators.grains import distinct_readings, identified
 from ridetide.operators.joins import join_groups
 from ridetide.operators.nearest_time import join_latest
-from ridetide.operators.timeline import with_neighbours
-from ridetide.session import written_out
+from ridetide.operators.timeline import pulls_in_sequence
+from ridetide.session import checkpointed, written_out
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Warehouse
 
@@ -47,16 +49,24 @@ OLDEST_READING = 3 * HOUR
 PRIOR_BREAKDOWNS, PRIOR_PULLS = 1, 50
 PRIOR_STORM_DOWNS, PRIOR_STORM_PULLS = 0.5, 2
 
+# Log odds are rounded to this step, which bounds the number of distinct cases however many rides.
+RECORD_STEP = 0.05
+
 
 def train(warehouse: Warehouse, cases: DataFrame, until: datetime) -> None:
     """Learn from the ``breakdown_cases`` whose outcome was known before ``until``; store the model.
 
     Without any, the model goes by a ride's record alone.
     """
-    examples = cases.where(F.col("decided_at") < instant(until))
-    estimator = LogisticRegression(family="binomial", regParam=1e-5, tol=1e-4)
-    weights = fit_weights(estimator, examples, FEATURES, "went_down")
-    store_figures(warehouse, MODEL, weights or {INTERCEPT: 0.0, "calm_record": 1.0})
+    examples = _weighted(cases.where(F.col("decided_at") < instant(until)), FEATURES)
+    weights = {INTERCEPT: 0.0, "calm_record": 1.0}
+    if not examples.isEmpty():
+        vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in FEATURES]))
+        learner = LogisticRegression(weightCol="count", family="binomial", regParam=1e-5, tol=1e-4)
+        model = learner.fit(examples.withColumn("features", vector))
+        weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
+        weights[INTERCEPT] = model.intercept
+    store_figures(warehouse, MODEL, weights)
 
 
 def score(warehouse: Warehouse, cases: DataFrame, start: datetime) -> DataFrame:
@@ -68,8 +78,8 @@ def score(warehouse: Warehouse, cases: DataFrame, start: datetime) -> DataFrame:
 
 def evaluate(warehouse: Warehouse) -> dict[str, float | None]:
     """Store, log and return the area under the ROC curve of the stored risks."""
-    risks = warehouse.read(RISKS).select("risk", F.col("went_down").cast("double").alias("label"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    risks = _weighted(warehouse.read(RISKS), ["risk"])
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0)
     scores = {"area_under_curve": None if risks.isEmpty() else evaluator.evaluate(risks)}
     store_figures(warehouse, SCORES, scores)
     log.info("breakdown risk: %s", scores)
@@ -81,20 +91,20 @@ def breakdown_cases(waits: DataFrame, weather: DataFrame) -> DataFrame:
 
     The features use only rows collected up to the case; a ride's record is that of earlier days.
     """
-    states = with_neighbours(ride_pulls(waits), ["ride_id"], ["is_down", "is_operating"])
+    states = pulls_in_sequence(identified(waits), ["ride_id"], ride_state())
     readings = distinct_readings(weather).select("weather_at", "precipitation_mm", "weather_code")
     pulls = join_latest(states, readings, "collected_at", "weather_at", OLDEST_READING).select(
         "ride_id",
         "collected_at",
-        "is_down",
-        "is_operating",
+        (F.col("value") == "DOWN").alias("is_down"),
+        (F.col("value") == "OPERATING").alias("is_operating"),
         utc_date().alias("day"),
-        _holds(F.col("previous.is_operating")).alias("was_operating"),
-        _holds(F.col("previous.is_down")).alias("has_just_reopened"),
+        _holds(F.col("previous_value") == "OPERATING").alias("was_operating"),
+        _holds(F.col("previous_value") == "DOWN").alias("has_just_reopened"),
         _holds(F.col("precipitation_mm") > 0).alias("is_raining"),
         _holds(F.col("weather_code") >= CONDITION_BANDS["STORMY"]).alias("is_stormy"),
-        F.col("following.collected_at").alias("decided_at"),
-        F.col("following.is_down").alias("went_down"),
+        F.col("following_collected_at").alias("decided_at"),
+        (F.col("following_value") == "DOWN").alias("went_down"),
     )
     pulls = written_out(pulls)
     is_soon = minutes_between("collected_at", "decided_at") <= NEXT_PULL_MINUTES
@@ -117,7 +127,8 @@ def _records(pulls: DataFrame) -> DataFrame:
         "storm_runs": is_stormy & is_operating,
     }
     days = pulls.groupBy("ride_id", "day").agg(*[F.count_if(e).alias(n) for n, e in events.items()])
-    earlier = Window.partitionBy("ride_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("ride_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def so_far(event: str, prior: float) -> Column:
         return F.coalesce(F.sum(event).over(earlier), F.lit(0)) + prior
@@ -125,9 +136,18 @@ def _records(pulls: DataFrame) -> DataFrame:
     calm = so_far("calm_stops", PRIOR_BREAKDOWNS) / so_far("calm_runs", PRIOR_PULLS)
     storm = so_far("storm_stops", PRIOR_STORM_DOWNS) / so_far("storm_runs", PRIOR_STORM_PULLS)
     return days.select(
-        "ride_id", "day", F.log(calm).alias("calm_record"), F.log(storm).alias("storm_record")
+        "ride_id",
+        "day",
+        (F.rint(F.log(calm) / RECORD_STEP) * RECORD_STEP).alias("calm_record"),
+        (F.rint(F.log(storm) / RECORD_STEP) * RECORD_STEP).alias("storm_record"),
     )
 
 
+def _weighted(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per outcome and value of ``columns``, so MLlib's many passes read few rows."""
+    label = F.col("went_down").cast("double").alias("label")
+    return checkpointed(cases.groupBy(*columns, label).count())
+
+
 def _holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)

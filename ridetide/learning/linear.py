@@ -1,13 +1,10 @@
-"""Linear models that MLlib fits, that are stored as a small table and scored as a plain column."""
+"""Linear models, which are stored as a small table and scored as a plain column."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridetide.session import cached
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Warehouse
 
@@ -37,19 +34,6 @@ def read_figures(warehouse: Warehouse, table: Table) -> dict[str, float | None]:
     return figures
 
 
-def fit_weights(
-    estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str
-) -> dict[str, float]:
-    """The intercept and the weight of each feature; nothing if there is no example to learn from."""
-    vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
-    training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-    with cached(training):
-        if training.isEmpty():
-            return {}
-        model = estimator.fit(training)
-    return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
-
-
 def linear_score(weights: Mapping[str, float], features: Sequence[str]) -> Column:
     """The intercept plus the weighted features; a weight that is not given is 0."""
     terms = (F.col(name).cast("double") * weights.get(name, 0.0) for name in features)

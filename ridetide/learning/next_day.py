@@ -9,20 +9,20 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import HOUR, instant, local_date, local_hour, micros
 from ridetide.learning.linear import (
+    INTERCEPT,
     figures_table,
-    fit_weights,
     linear_score,
     read_figures,
     store_figures,
 )
 from ridetide.operators.grains import rain_hours, ride_hours
 from ridetide.operators.joins import join_groups
+from ridetide.operators.ridge import ridge_by_group
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Warehouse
 
@@ -54,9 +54,9 @@ def train(warehouse: Warehouse, waits: DataFrame, weather: DataFrame, until: dat
     by_weekday = dict(hours.rollup(_weekday()).agg(F.avg(_log_wait())).collect())
     effects = {day: by_weekday.get(day, by_weekday.get(None, 0.0)) for day in WEEKDAYS}
     examples = _with_features(hours, weather.where(is_known), effects).dropna(subset="dry_level")
-    # The slight penalty keeps the equations solvable when a short history leaves a feature constant.
-    estimator = LinearRegression(solver="normal", regParam=1e-6)
-    weights = fit_weights(estimator, examples, FEATURES, "dry_level")
+    # The penalty keeps the equations solvable when a short history leaves a feature constant.
+    fit = ridge_by_group(examples, [], dict(zip(FEATURES, FEATURES)), "dry_level", penalty=0.01)
+    weights = fit.select(INTERCEPT, *FEATURES).fillna(0.0).first().asDict()
     store_figures(warehouse, MODEL, effects | weights)
 
 
@@ -116,17 +116,25 @@ def _with_features(hours: DataFrame, weather: DataFrame, model: Mapping[str, flo
             }
         )
     )
-    in_order = Window.orderBy("hour_number")
-    known = in_order.rangeBetween(Window.unboundedPreceding, NEWEST_KNOWN)
-    last_week = in_order.rangeBetween(NEWEST_KNOWN - WEEK + 1, NEWEST_KNOWN).partitionBy("ride_id")
-    same_hour = known.partitionBy("ride_id", "hour_of_day")
-    mean, usual = F.avg("dry_level"), F.col("usual_level")
+    known = Window.orderBy("hour_number").rangeBetween(Window.unboundedPreceding, NEWEST_KNOWN)
+    same_ride, same_hour = known.partitionBy("ride_id"), known.partitionBy("ride_id", "hour_of_day")
+    a_week_ago = same_ride.rangeBetween(Window.unboundedPreceding, NEWEST_KNOWN - WEEK)
+    levels_sum, count, usual = F.sum("dry_level"), F.count("dry_level"), F.col("usual_level")
+
+    def last_week(running: Column) -> Column:
+        # Two running totals cost less than a sliding frame, which Spark adds up anew for each row.
+        return running.over(same_ride) - F.coalesce(running.over(a_week_ago), F.lit(0))
+
     # An hour of day that was seen only a few times is trusted less.
-    trust = 1 - 1 / (2 * F.count("dry_level").over(same_hour) + 1)
+    trust = 1 - 1 / (2 * count.over(same_hour) + 1)
+    offsets = {
+        "recent_offset": F.col("recent_level") - usual,
+        "hour_offset": (F.avg("dry_level").over(same_hour) - usual) * trust,
+        "is_new": usual.isNull().cast("double"),
+    }
     return (
-        levels.withColumn("usual_level", mean.over(known.partitionBy("ride_id")))
-        .withColumn("recent_offset", mean.over(last_week) - usual)
-        .withColumn("hour_offset", (mean.over(same_hour) - usual) * trust)
-        .withColumn("is_new", usual.isNull())
+        levels.withColumn("usual_level", F.avg("dry_level").over(same_ride))
+        .withColumn("recent_level", F.try_divide(last_week(levels_sum), last_week(count)))
+        .withColumns(offsets)
         .fillna(0.0, ["usual_level", "hour_offset", "recent_offset"])
     )

@@ -74,7 +74,11 @@ def _with_cluster(shapes: DataFrame, clusters: int, starts: int) -> DataFrame:
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector("shape"))
-    estimators = [KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(starts)]
+    # Each seeding step finds a new shape, so repeated shapes cannot leave a cluster without one.
+    estimators = [
+        KMeans(k=clusters, initSteps=clusters, maxIter=50, seed=seed, predictionCol="cluster")
+        for seed in range(starts)
+    ]
     models = run_together(shapes.sparkSession, *[partial(e.fit, vectors) for e in estimators])
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 

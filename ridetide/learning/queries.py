@@ -1,4 +1,7 @@
-"""The models, trained on an archive folder and stored in a temporary warehouse."""
+"""The models, trained on the archive or warehouse in ``data_dir``.
+
+What they store goes to ``warehouse_dir``, or without one to a temporary warehouse.
+"""
 
 from datetime import datetime
 
@@ -12,11 +15,14 @@ from ridetide.sources.warehouse import Warehouse
 
 
 def predict_wait_next_day(
-    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = TRAINING_END,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Learn to predict hourly waits a day ahead, and predict every ride-hour after the training."""
     waits, weather = read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER)
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, warehouse_dir)
     next_day.train(warehouse, waits, weather, training_end)
     predictions = next_day.predict(warehouse, waits, weather, training_end)
     next_day.evaluate(warehouse)
@@ -24,11 +30,14 @@ def predict_wait_next_day(
 
 
 def predict_breakdown(
-    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = TRAINING_END,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Learn the risk of a running ride being down at the next pull, and score the later cases."""
     cases = breakdowns.breakdown_cases(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER))
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, warehouse_dir)
     breakdowns.train(warehouse, cases, training_end)
     risks = breakdowns.score(warehouse, cases, training_end)
     breakdowns.evaluate(warehouse)
@@ -40,10 +49,12 @@ def similar_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.similar_rides(*read_tables(spark, data_dir, RAW_WAIT_TIMES))
 
 
-def ride_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_profile_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Group the rides into four shapes of day, such as morning rush or evening peak."""
     (waits,) = read_tables(spark, data_dir, RAW_WAIT_TIMES)
-    return profiles.cluster_rides(Warehouse.temporary(spark), waits)
+    return profiles.cluster_rides(Warehouse.at(spark, warehouse_dir), waits)
 
 
 def mix_adjusted_park_waits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +63,21 @@ def mix_adjusted_park_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_calibration(
-    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = TRAINING_END,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store and return a straight-line correction of each ride's forecast, with its test error."""
     waits, forecasts = read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_FORECAST)
     lines = regressions.forecast_calibration(waits, forecasts, training_end)
-    return Warehouse.temporary(spark).store(regressions.FORECAST_CALIBRATION, lines)
+    return Warehouse.at(spark, warehouse_dir).store(regressions.FORECAST_CALIBRATION, lines)
 
 
-def weather_wait_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_wait_regression(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store and return how each park's wait responds to temperature, humidity, rain and wind."""
     tables = read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER, PARKS)
     fits = regressions.weather_response(*tables)
-    return Warehouse.temporary(spark).store(regressions.WEATHER_RESPONSE, fits)
+    return Warehouse.at(spark, warehouse_dir).store(regressions.WEATHER_RESPONSE, fits)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import utc_hour
 from ridetide.operators.grains import ride_waits
 from ridetide.operators.joins import join_groups
+from ridetide.operators.skew import by_key_size
 from ridetide.session import cached, written_out
 
 PARK_RIDE, PARK_HOUR = ["park_id", "ride_id"], ["park_id", "hour"]
@@ -26,14 +27,13 @@ def mix_adjusted_waits(
 ) -> DataFrame:
     """Per park and hour: its ``rides``, their ``plain_wait``, and the ``adjusted_wait``."""
     rows = ride_waits(waits).withColumn("hour", F.unix_seconds(utc_hour()))
-    large = rows.groupBy("park_id").count().where(F.col("count") > max_rows_per_task)
-    if large.isEmpty():
-        fitted = _fit_in_tasks(_cells(rows), sweeps)
-    else:
-        large = written_out(large)
-        of_small_parks = _fit_in_tasks(_cells(rows.join(large, "park_id", "anti")), sweeps)
-        of_large_parks = _fit_across_tasks(_cells(rows.join(large, "park_id", "semi")), sweeps)
-        fitted = of_small_parks.unionByName(of_large_parks)
+    fitted = by_key_size(
+        rows,
+        "park_id",
+        max_rows_per_task,
+        ordinary=lambda parks: _fit_in_tasks(_cells(parks), sweeps),
+        hot=lambda parks: _fit_across_tasks(_cells(parks), sweeps),
+    )
     wait_hour = F.timestamp_seconds("hour").alias("wait_hour")
     return fitted.select("park_id", wait_hour, "rides", "plain_wait", "adjusted_wait")
 

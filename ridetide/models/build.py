@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from ridetide.models import marts
 from ridetide.models.marts import MARTS, PARK_MART, RIDE_MART, WEATHER_MART
-from ridetide.models.staging import STAGING_VIEWS
+from ridetide.models.staging import STAGING_VIEWS, publish_view
 from ridetide.operators.joins import stack
 from ridetide.session import run_together
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER, Table, TableSource
 from ridetide.sources.warehouse import Warehouse
 
 
-def publish_staging_views(raw: TableSource) -> None:
-    """Make the three staging views queryable by name in this session."""
-    run_together(raw.spark, *[partial(view.publish, raw) for view in STAGING_VIEWS])
-
-
 def build_marts(
     raw: TableSource, warehouse: Warehouse, clock: datetime, only: tuple[Table, ...] = MARTS
 ) -> dict[str, int]:
@@ -41,10 +36,20 @@ def build_marts(
     return commit.row_counts
 
 
-def build_models(raw: TableSource, warehouse: Warehouse, clock: datetime) -> dict[str, int]:
-    """Publish the staging views, then replace the marts; returns the marts' row counts."""
-    publish_staging_views(raw)
-    return build_marts(raw, warehouse, clock)
+def build_models(
+    raw: TableSource, warehouse: Warehouse, clock: datetime, database: str | None = None
+) -> dict[str, int]:
+    """Publish the staging views, then replace the marts; returns the marts' row counts.
+
+    With a catalog ``database``, all six models get lasting names there, for SQL readers.
+    """
+    run_together(raw.spark, *[partial(view.publish, raw, database) for view in STAGING_VIEWS])
+    row_counts = build_marts(raw, warehouse, clock)
+    if database:
+        for mart in MARTS:
+            query = f"SELECT * FROM parquet.`{warehouse.current_folder(mart.name)}`"
+            publish_view(raw.spark, mart.name, query, database)
+    return row_counts
 
 
 def serve(warehouse: Warehouse, mart: Table) -> DataFrame:

@@ -4,12 +4,13 @@ Marts count every raw row, repeated loads included. They know parks by name, so
 name merge and all unlisted parks form one group without a name.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import DAY, as_utc, instant, utc_hour
+from ridetide.functions.clock import DAY, as_utc, utc_hour
 from ridetide.functions.measures import (
     has_status,
     is_operating,
@@ -41,6 +42,11 @@ WEATHER_MART = Table(
 )
 MARTS = (PARK_MART, RIDE_MART, WEATHER_MART)
 
+# Variants that are built on request, and stored beside the hourly job's marts.
+FULL_PARK_MART = replace(PARK_MART, name="park_mart_full_history")
+FULL_RIDE_MART = replace(RIDE_MART, name="ride_mart_full_history")
+HOURLY_WEATHER_MART = replace(WEATHER_MART, name="weather_mart_one_per_hour")
+
 # Readers get a mart by its first column here, highest first, then by the others, nulls last.
 SERVING_ORDER = {
     PARK_MART: ("hour_collected", "park_name"),
@@ -57,9 +63,7 @@ def serving_order(mart: Table) -> list[Column]:
 
 def recent_waits(source: TableSource, clock: datetime, period: timedelta = DAY) -> DataFrame:
     """The raw waits from ``period`` before ``clock`` on; older days are not even opened."""
-    cutoff = as_utc(clock) - period
-    waits = source.read(RAW_WAIT_TIMES, since=cutoff.date())
-    return waits.where(F.col("collected_at") >= instant(cutoff))
+    return source.read_period(RAW_WAIT_TIMES, as_utc(clock) - period)
 
 
 def park_mart(waits: DataFrame, parks: DataFrame) -> DataFrame:

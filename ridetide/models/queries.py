@@ -1,4 +1,7 @@
-"""The staging views and marts, built from an archive folder into a temporary warehouse."""
+"""The staging views and marts over the archive or warehouse in ``data_dir``.
+
+Marts are stored in ``warehouse_dir``, or without one in a temporary warehouse.
+"""
 
 from datetime import datetime
 
@@ -8,7 +11,7 @@ from ridetide.defaults import HISTORY_END
 from ridetide.models import build, marts
 from ridetide.models.marts import PARK_MART, RIDE_MART, WEATHER_MART
 from ridetide.models.staging import STG_FORECAST, STG_WAIT_TIMES, STG_WEATHER, StagingView
-from ridetide.sources.archive import Archive, read_tables
+from ridetide.sources.archive import open_tables, read_tables
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER, Table
 from ridetide.sources.warehouse import Warehouse
 
@@ -29,59 +32,76 @@ def stg_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_wait_times_by_park(
-    spark: SparkSession, data_dir: str, clock: datetime = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = HISTORY_END,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store and serve the waits per park and hour of the trailing 24 hours."""
-    return _built(spark, data_dir, PARK_MART, clock)
+    return _built(data_dir, Warehouse.at(spark, warehouse_dir), PARK_MART, clock)
 
 
 def mart_wait_times_by_ride(
-    spark: SparkSession, data_dir: str, clock: datetime = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = HISTORY_END,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store and serve the waits per ride of the trailing 24 hours."""
-    return _built(spark, data_dir, RIDE_MART, clock)
+    return _built(data_dir, Warehouse.at(spark, warehouse_dir), RIDE_MART, clock)
 
 
-def mart_weather_vs_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_weather_vs_wait_times(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store and serve hourly park waits beside every weather reading of their hour."""
-    tables = read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER, PARKS)
-    return _stored(WEATHER_MART, marts.weather_mart(*tables))
+    mart = marts.weather_mart(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER, PARKS))
+    stored = Warehouse.at(spark, warehouse_dir).store(WEATHER_MART, mart)
+    return stored.orderBy(*marts.serving_order(WEATHER_MART))
 
 
-def weather_mart_one_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and serve hourly park waits beside the latest weather reading of their hour."""
+def weather_mart_one_per_hour(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store and return hourly park waits beside the latest weather reading of their hour."""
     tables = read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER, PARKS)
-    return _stored(WEATHER_MART, marts.weather_mart(*tables, one_per_hour=True))
+    mart = marts.weather_mart(*tables, one_per_hour=True)
+    return Warehouse.at(spark, warehouse_dir).store(marts.HOURLY_WEATHER_MART, mart)
 
 
-def park_mart_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and serve the waits per park and hour of the whole history."""
-    return _stored(PARK_MART, marts.park_mart(*read_tables(spark, data_dir, RAW_WAIT_TIMES, PARKS)))
+def park_mart_full_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store and return the waits per park and hour of the whole history."""
+    mart = marts.park_mart(*read_tables(spark, data_dir, RAW_WAIT_TIMES, PARKS))
+    return Warehouse.at(spark, warehouse_dir).store(marts.FULL_PARK_MART, mart)
 
 
-def ride_mart_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and serve the waits per ride of the whole history."""
-    return _stored(RIDE_MART, marts.ride_mart(*read_tables(spark, data_dir, RAW_WAIT_TIMES, PARKS)))
+def ride_mart_full_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store and return the waits per ride of the whole history."""
+    mart = marts.ride_mart(*read_tables(spark, data_dir, RAW_WAIT_TIMES, PARKS))
+    return Warehouse.at(spark, warehouse_dir).store(marts.FULL_RIDE_MART, mart)
 
 
-def build_models(spark: SparkSession, data_dir: str, clock: datetime = HISTORY_END) -> DataFrame:
+def build_models(
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = HISTORY_END,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Build all six models with one clock, and list them with their row counts."""
-    warehouse = Warehouse.temporary(spark)
-    build.build_models(Archive(spark, data_dir), warehouse, clock)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    build.build_models(open_tables(spark, data_dir), warehouse, clock)
     return build.model_inventory(warehouse)
 
 
 def _published(spark: SparkSession, data_dir: str, view: StagingView) -> DataFrame:
-    view.publish(Archive(spark, data_dir))
+    view.publish(open_tables(spark, data_dir))
     return spark.table(view.name)
 
 
-def _built(spark: SparkSession, data_dir: str, mart: Table, clock: datetime) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    build.build_marts(Archive(spark, data_dir), warehouse, clock, only=(mart,))
+def _built(data_dir: str, warehouse: Warehouse, mart: Table, clock: datetime) -> DataFrame:
+    build.build_marts(open_tables(warehouse.spark, data_dir), warehouse, clock, only=(mart,))
     return build.serve(warehouse, mart)
-
-
-def _stored(mart: Table, rows: DataFrame) -> DataFrame:
-    warehouse = Warehouse.temporary(rows.sparkSession)
-    return warehouse.store(mart, rows).orderBy(*marts.serving_order(mart))

@@ -6,7 +6,7 @@ show rows appended after they were published; a view made from a DataFrame keeps
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.functions.categories import TEMP_CATEGORY, WAIT_CATEGORY, WEATHER_CONDITION
@@ -33,17 +33,21 @@ class StagingView:
         """Add the view's derived columns to raw rows."""
         return rows.withColumns({name: F.expr(sql) for name, sql in self.derived.items()})
 
-    def publish(self, source: TableSource) -> None:
-        """Make the view queryable by name in the source's session."""
+    def publish(self, source: TableSource, database: str | None = None) -> None:
+        """Make the view queryable by name; see ``publish_view``."""
         columns, relation = self.table.columns, f"{source.relation_sql(self.table)} AS raw"
         if "park_id" in columns:
             columns.append("park_name")
             relation += f" LEFT JOIN {source.relation_sql(PARKS)} AS parks USING (park_id)"
         columns += [f"{sql} AS {name}" for name, sql in self.derived.items()]
-        source.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS "
-            f"SELECT {', '.join(columns)} FROM {relation}"
-        )
+        query = f"SELECT {', '.join(columns)} FROM {relation}"
+        publish_view(source.spark, self.name, query, database)
+
+
+def publish_view(spark: SparkSession, name: str, query: str, database: str | None) -> None:
+    """Name a query for every reader of a catalog ``database`` or, without one, in this session."""
+    view = f"VIEW {database}.{name}" if database else f"TEMPORARY VIEW {name}"
+    spark.sql(f"CREATE OR REPLACE {view} AS {query}")
 
 
 STG_WAIT_TIMES = StagingView("stg_wait_times", RAW_WAIT_TIMES, {"wait_category": WAIT_CATEGORY})

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.clock import local_date, local_hour, utc_hour
 from ridetide.functions.measures import (
-    has_status,
     is_finite,
     is_operating,
     mean_wait,
@@ -54,24 +53,6 @@ def local_ride_waits(waits: DataFrame) -> DataFrame:
     return ride_waits(waits).withColumns({"local_date": local_date(), "hour_of_day": local_hour()})
 
 
-def ride_pulls(waits: DataFrame, *within: str) -> DataFrame:
-    """One row per ride and pull, and per value of any ``within`` columns.
-
-    A ride ``is_down`` if any of its rows says so, else ``is_operating`` if any says that.
-    ``standby_wait`` is the greatest wait among the rows that say it is operating.
-    """
-    is_down = F.count_if(has_status("DOWN")) > 0
-    return (
-        identified(waits)
-        .groupBy(*within, *SNAPSHOT_KEY)
-        .agg(
-            is_down.alias("is_down"),
-            (~is_down & (F.count_if(is_operating()) > 0)).alias("is_operating"),
-            F.max(F.when(is_operating(), F.col("standby_wait"))).alias("standby_wait"),
-        )
-    )
-
-
 def ride_hours(waits: DataFrame) -> DataFrame:
     """The ``actual_wait`` of each ride and ``wait_hour``: the mean of its posted waits."""
     return (
@@ -108,6 +89,6 @@ def rain_hours(weather: DataFrame) -> DataFrame:
 
 
 def distinct_readings(weather: DataFrame) -> DataFrame:
-    """One reading per time, ``weather_at``: among several, the one with the greatest measurements."""
+    """One reading per time, ``weather_at``: among several, that with the greatest measurements."""
     time, *measurements = RAW_WEATHER.columns
     return keep_greatest(weather, [time], measurements).withColumnRenamed(time, "weather_at")

@@ -1,121 +1,142 @@
-"""Operators over each key's rows in time order, cut into days so that a hot key is spread out.
+"""Operators over each key's pulls in time order.
 
-All take at most one row per key and ``collected_at``; callers aggregate repeated rows away first.
-A task sorts one key's rows of one day. What crosses midnight is settled among the first and last
-rows of the days, whose number is bounded by the calendar rather than by the data.
+A key of checked size is sorted in one task. A hot key is cut into slices of time that are sorted
+apart; what crosses their borders is settled among the first and last rows of the slices, whose
+number is bounded by the calendar rather than by the data. Keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import DAY, micros, utc_date
+from ridetide.functions.clock import DAY, MINUTE, micros, utc_date
+from ridetide.operators.skew import by_key_size
 
 TIME = "collected_at"
 
-
-def with_neighbours(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add ``previous`` and ``following``: the time and ``values`` of the key's adjacent rows."""
-    point = F.struct(TIME, *values)
-    in_day = Window.partitionBy(*keys, "_day").orderBy(TIME)
-    rows = rows.withColumn("_day", utc_date(TIME)).withColumns(
-        {"previous": F.lag(point).over(in_day), "following": F.lead(point).over(in_day)}
-    )
-    # Rows at either end of their day leave it and meet under a null day.
-    is_inside = F.col("previous").isNotNull() & F.col("following").isNotNull()
-    across_days = {
-        "previous": F.coalesce("previous", F.lag(point).over(in_day)),
-        "following": F.coalesce("following", F.lead(point).over(in_day)),
-    }
-    rows = rows.withColumn("_day", F.when(is_inside, F.col("_day")))
-    return rows.withColumns(across_days).drop("_day")
+# More than five years of hourly pulls.
+MAX_KEY_ROWS = 50_000
 
 
-def runs(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per longest run of a key's consecutive rows with equal ``values``.
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], slices: timedelta | None = DAY
+) -> DataFrame:
+    """Place each row among those of its key, which must differ in time.
 
-    Null equals null and NaN equals NaN. Beside the keys and values, the result has ``run``, from 1
-    within the key; ``first_at``, ``last_at`` and ``pulls``; the values of the ``previous`` and the
-    ``following`` run; and ``following_at``, when the following run began.
+    Adds its ``position`` from 1, the key's ``first_collected_at``, and ``previous_<name>`` and
+    ``following_<name>`` for the time and each of ``columns``. Without ``slices``, a key is sorted
+    whole.
     """
-    pieces = _runs_within_days(rows, keys, F.struct(*values))
-    run = (F.col("_runs_before") + F.col("_piece")).cast("int").alias("run")
-    return (
-        pieces.join(_day_links(pieces, keys), [*keys, "_day"])
-        .groupBy(*keys, run, "_value")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("pulls").alias("pulls"),
-            F.max(_neighbour("_previous", "_value_yesterday")).alias("previous"),
-            F.max(_neighbour("_following", "_value_tomorrow")).alias("following"),
-            F.max(F.coalesce("_following_at", "_start_tomorrow")).alias("following_at"),
+    carried = [TIME, *columns]
+    if slices is None:
+        in_order = Window.partitionBy(*keys).orderBy(TIME)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select(
+            "*",
+            F.row_number().over(in_order).cast("long").alias("position"),
+            F.first(TIME).over(so_far).alias("first_collected_at"),
+            *[F.lag(name).over(in_order).alias(f"previous_{name}") for name in carried],
+            *[F.lead(name).over(in_order).alias(f"following_{name}") for name in carried],
         )
-        .withColumn("following_at", F.when(F.col("following").isNotNull(), F.col("following_at")))
-        .select("*", "_value.*")
-        .drop("_value")
-    )
-
-
-def _runs_within_days(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """The runs cut into pieces at midnight, each described by its last row."""
-    in_day = Window.partitionBy(*keys, "_day").orderBy(TIME)
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    adjacent = {
-        "_row": F.row_number().over(in_day),
-        "_previous": F.lag("_value").over(in_day),
-        "_following": F.lead("_value").over(in_day),
-        "_following_at": F.lead(TIME).over(in_day),
-    }
-    begins = ~F.col("_previous").eqNullSafe(F.col("_value"))
-
-    def at_beginning(column: str) -> Column:
-        return F.last(F.when(begins, F.col(column)), ignorenulls=True).over(so_far)
-
-    piece = {
-        "_piece": F.count_if(begins).over(so_far),
-        "_previous": at_beginning("_previous"),
-        "_opening_value": F.first("_value").over(so_far),
-        "_opening_at": F.first(TIME).over(so_far),
-        "first_at": at_beginning(TIME),
-        "last_at": F.col(TIME),
-        "pulls": F.col("_row") - at_beginning("_row") + 1,
+    rows = rows.withColumn("_slice", F.floor(F.unix_micros(TIME) / micros(slices)))
+    across_borders = {
+        f"{side}_{name}": F.nvl2(f"{side}_{TIME}", f"{side}_{name}", f"_outside.{side}.{name}")
+        for side in ("previous", "following")
+        for name in carried
+    } | {
+        "position": F.col("position") + F.col("_outside.earlier_rows"),
+        "first_collected_at": F.col("_outside.first_collected_at"),
     }
     return (
-        rows.select(*keys, TIME, utc_date(TIME).alias("_day"), value.alias("_value"))
-        .withColumns(adjacent)
-        .withColumns(piece)
-        .where(~F.col("_following").eqNullSafe(F.col("_value")))
+        with_neighbours(rows, [*keys, "_slice"], columns, slices=None)
+        .join(_outside_slices(rows, keys, F.struct(*carried)), [*keys, "_slice"])
+        .withColumns(across_borders)
+        .drop("_slice", "_outside")
     )
 
 
-def _day_links(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and day: the runs that ended before its first, and how its neighbours join on.
+def pulls_in_sequence(
+    rows: DataFrame, keys: Sequence[str], value: Column, max_key_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
+    """One row per key and pull, with the aggregate ``value`` of its rows, ``with_neighbours``."""
+    return _by_size(partial(_pulls_in_sequence, keys, value), rows, keys, max_key_rows)
+
+
+def runs(
+    rows: DataFrame, keys: Sequence[str], value: Column, max_key_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
+    """One row per longest run of a key's pulls at which the aggregate ``value`` stays the same.
 
-    Yesterday and tomorrow are the key's nearest days that have rows.
+    Null equals null and NaN equals NaN. Beside the keys and ``value``, a run has its number ``run``
+    from 1, ``first_at``, ``last_at`` and ``pulls``, the ``previous_value`` and ``following_value``,
+    and ``following_at``, when the following run began.
     """
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    goes_on = F.col("_value_yesterday").eqNullSafe(F.col("_opening_value"))
-    runs_so_far = F.sum(F.col("_piece") - goes_on.cast("int")).over(by_day)
-    return (
-        pieces.where(F.col("_following").isNull())
-        .withColumn("_value_yesterday", F.lag("_value").over(by_day))
-        .select(
+    return _by_size(partial(_runs, keys, value), rows, keys, max_key_rows)
+
+
+def _by_size(
+    operator: Callable[..., DataFrame], rows: DataFrame, keys: Sequence[str], max_key_rows: int
+) -> DataFrame:
+    """Sizes are counted by the first key column alone, which bounds those of the whole key."""
+    whole, sliced = partial(operator, slices=None), partial(operator, slices=MINUTE)
+    return by_key_size(rows, keys[0], max_key_rows, whole, sliced)
+
+
+def _pulls_in_sequence(
+    keys: Sequence[str], value: Column, rows: DataFrame, slices: timedelta | None
+) -> DataFrame:
+    pulls = rows.groupBy(*keys, TIME).agg(value.alias("value"))
+    return with_neighbours(pulls, keys, ["value"], slices)
+
+
+def _runs(
+    keys: Sequence[str], value: Column, rows: DataFrame, slices: timedelta | None
+) -> DataFrame:
+    """Each run follows from its own last pull and that of the run before."""
+    last_pulls = (
+        _pulls_in_sequence(keys, value, rows, slices)
+        .where("following_collected_at IS NULL OR following_value IS DISTINCT FROM value")
+        .selectExpr(
             *keys,
-            "_day",
-            "_value_yesterday",
-            (runs_so_far - F.col("_piece")).alias("_runs_before"),
-            F.lead("_opening_value").over(by_day).alias("_value_tomorrow"),
-            F.lead("_opening_at").over(by_day).alias("_start_tomorrow"),
+            TIME,
+            "value",
+            "position AS pulls_so_far",
+            "first_collected_at AS key_began_at",
+            "following_collected_at AS changed_at",
+            "following_value AS changed_to",
         )
     )
+    carried = ["value", "pulls_so_far", "changed_at"]
+    return with_neighbours(last_pulls, keys, carried, slices).selectExpr(
+        *keys,
+        "CAST(position AS INT) AS run",
+        "value",
+        "coalesce(previous_changed_at, key_began_at) AS first_at",
+        f"{TIME} AS last_at",
+        "pulls_so_far - coalesce(previous_pulls_so_far, 0) AS pulls",
+        "previous_value",
+        "changed_to AS following_value",
+        "changed_at AS following_at",
+    )
 
 
-def _neighbour(in_day: str, across_midnight: str) -> Column:
-    """The value beside a piece, unless that is only another piece of the same run."""
-    return F.nullif(F.coalesce(in_day, across_midnight), F.col("_value"))
+def _outside_slices(rows: DataFrame, keys: Sequence[str], row: Column) -> DataFrame:
+    """For each slice of a key, what its rows need to know about the other slices."""
+    slices = rows.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("size"), F.min(row).alias("first"), F.max(row).alias("last")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_slice")
+    outside = F.struct(
+        (F.sum("size").over(in_order) - F.col("size")).alias("earlier_rows"),
+        F.first(f"first.{TIME}").over(in_order).alias("first_collected_at"),
+        F.lag("last").over(in_order).alias("previous"),
+        F.lead("first").over(in_order).alias("following"),
+    )
+    return slices.select(*keys, "_slice", outside.alias("_outside"))
 
 
 class Fold(NamedTuple):
@@ -134,7 +155,8 @@ def trailing_day(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
     """Fold each named column over the 24 hours up to each row, both ends inclusive.
 
     Those hours are the row's own day up to its time of day, and the day before from that time on.
-    Both are running aggregates, so the cost is linear where a sliding frame would be quadratic.
+    Both are running aggregates, so the cost is linear where a sliding frame would be quadratic,
+    and a task sorts only two days of a key. A key's rows must differ in time.
     """
     rows = rows.withColumn("_days_ago", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
         {

@@ -1,4 +1,4 @@
-"""Grow the park directory from the documents of parks that it does not list yet."""
+"""Grow the park directory, by hand or from documents. Entries that exist are never changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,14 @@ def onboard_parks(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     return commit.written(PARKS)
 
 
+def add_parks(warehouse: Warehouse, parks: DataFrame) -> int:
+    """Append those of the given parks that the directory lacks, and return how many they were."""
+    entries = parks.dropna().groupBy("park_id").agg(F.max("park_name").alias("park_name"))
+    with warehouse.commit("add_parks") as commit:
+        commit.write(PARKS, entries.join(commit.read(PARKS), "park_id", "anti"))
+    return commit.row_counts[PARKS.name]
+
+
 def directory_coverage(parks: DataFrame, new_parks: DataFrame, waits: DataFrame) -> DataFrame:
     """Each directory entry, whether it is among ``new_parks``, and the wait rows that it names."""
     snapshots = waits.groupBy("park_id").count()

@@ -17,12 +17,17 @@ log = logging.getLogger(__name__)
 
 
 def run_hourly(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str, clock: datetime | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    clock: datetime | None = None,
+    database: str | None = None,
 ) -> dict[str, int]:
     """Load new live and weather documents and, only if that succeeds, rebuild all models.
 
-    ``clock`` ends the marts' trailing 24 hours and defaults to now. Returns the rows inserted into
-    each raw table and the quarantine, and the size of each mart. After a failure, run it again.
+    ``clock`` ends the marts' trailing 24 hours and defaults to now; ``database`` is where the
+    models get lasting names. Returns the rows inserted into each raw table and the quarantine, and
+    the size of each mart. After a failure, run it again.
     """
     clock = clock or datetime.now(timezone.utc)
     warehouse = Warehouse(spark, warehouse_dir)
@@ -30,6 +35,6 @@ def run_hourly(
     inserted = {t.name: load.row_counts.get(t.name, 0) for t in (*RAW_TABLES, REJECTED_DOCUMENTS)}
     log.info("inserted rows: %s", inserted)
     create_missing_tables(warehouse)
-    built = build_models(warehouse, warehouse, clock)
+    built = build_models(warehouse, warehouse, clock, database)
     log.info("built marts: %s", built)
     return inserted | built

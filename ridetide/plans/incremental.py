@@ -18,6 +18,7 @@ PARK_HISTORY_INPUT = Table(
     "park_id string, ride_id string, status string, standby_wait int, collected_at timestamp",
     dated_by="collected_at",
     append_only=True,
+    come_in_order=True,
 )
 
 
@@ -35,7 +36,6 @@ def add_to_park_history(commit: Commit, waits: DataFrame, parks: DataFrame) -> N
 
 def apply_batch(warehouse: Warehouse, batch_name: str, waits: DataFrame, parks: DataFrame) -> None:
     """Add a named batch of raw wait rows to the mart; a name that was applied before is skipped."""
-    label = f"park_history.{batch_name}"
-    with warehouse.commit(label) as commit:
-        if not warehouse.has_commit(label):
+    with warehouse.commit(f"park_history.{batch_name}") as commit:
+        if not commit.is_repeat:
             add_to_park_history(commit, waits, parks)

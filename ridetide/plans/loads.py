@@ -20,12 +20,14 @@ from ridetide.sources.landing import LIVE, SOURCES, Landing, Source
 from ridetide.sources.tables import RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER, Table
 from ridetide.sources.warehouse import Commit, Warehouse
 
+# One row per landed file and pull, so that looking up what is loaded stays cheap.
 LOAD_LEDGER = Table(
     "load_ledger",
-    "source string, document_id bigint, collected_at timestamp, landed_file string, "
-    "is_rejected boolean, wait_rows bigint, forecast_rows bigint, weather_rows bigint",
+    "source string, landed_file string, collected_at timestamp, documents bigint, "
+    "rejected_documents bigint, wait_rows bigint, forecast_rows bigint, weather_rows bigint",
     append_only=True,
 )
+LEDGER_COUNTS = ("documents", "rejected_documents", "wait_rows", "forecast_rows", "weather_rows")
 
 # The column of each raw table whose sum serves as a control total.
 CONTROL_COLUMNS = {
@@ -75,13 +77,7 @@ def write_documents(commit: Commit, documents: Mapping[Source, DataFrame]) -> No
 
 def load_report(ledger: DataFrame) -> DataFrame:
     """What each pull of each source delivered, and how many rows came of it."""
-    return ledger.groupBy("source", "collected_at").agg(
-        F.count("*").alias("documents"),
-        F.count_if("is_rejected").alias("rejected_documents"),
-        total("wait_rows"),
-        total("forecast_rows"),
-        total("weather_rows"),
-    )
+    return ledger.groupBy("source", "collected_at").agg(*map(total, LEDGER_COUNTS))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -114,17 +110,16 @@ def _without_sound_bodies(parsed: DataFrame) -> DataFrame:
 
 
 def _ledger_entries(source: Source, parsed: DataFrame) -> DataFrame:
-    counts = {"wait_rows": F.lit(0), "forecast_rows": F.lit(0), "weather_rows": F.lit(0)}
+    counts = dict.fromkeys(LEDGER_COUNTS, F.lit(0))
+    counts |= {"documents": F.lit(1), "rejected_documents": (~is_sound()).cast("int")}
     if source is LIVE:
-        counts["wait_rows"] = F.size(attractions())
-        counts["forecast_rows"] = F.aggregate(attractions(), F.lit(0), _add_forecast_items)
+        loaded = F.when(is_sound(), attractions())
+        counts["wait_rows"] = F.array_size(loaded)
+        counts["forecast_rows"] = F.aggregate(loaded, F.lit(0), _add_forecast_items)
     else:
-        counts["weather_rows"] = F.lit(1)
-    entries = parsed.withColumns(
-        {name: F.when(is_sound(), count).otherwise(0) for name, count in counts.items()}
-        | {"source": F.lit(source.name), "is_rejected": ~is_sound()}
-    )
-    return LOAD_LEDGER.conform(entries)
+        counts["weather_rows"] = is_sound().cast("int")
+    by_file = parsed.withColumns(counts).groupBy("landed_file", "collected_at")
+    return by_file.agg(F.lit(source.name).alias("source"), *map(total, LEDGER_COUNTS))
 
 
 def _add_forecast_items(count: Column, attraction: Column) -> Column:

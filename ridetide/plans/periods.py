@@ -1,4 +1,4 @@
-"""The hours that a batch of rows touches, which tell an incremental job what to read and rewrite."""
+"""The hours that a batch touches, which tell an incremental job what to read and rewrite."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -11,6 +11,9 @@ from ridetide.sources.warehouse import Commit
 
 EPOCH = date(1970, 1, 1)
 
+# Up to so many stretches of hours are tested as ranges, by which Parquet can skip files.
+MAX_RANGES = 8
+
 
 @dataclass(frozen=True)
 class Hours:
@@ -41,9 +44,16 @@ class Hours:
 
     def contain(self, time: str) -> Column:
         """Whether the timestamp column ``time`` falls in one of the hours."""
-        if not self:
-            return F.lit(False)
-        return F.expr(f"{_hour_number_sql(time)} IN ({', '.join(map(str, sorted(self.numbers)))})")
+        starts = sorted(number for number in self.numbers if number - 1 not in self.numbers)
+        ends = sorted(number + 1 for number in self.numbers if number + 1 not in self.numbers)
+        if len(starts) > MAX_RANGES:
+            return F.expr(f"{_hour_number_sql(time)} IN ({', '.join(map(str, self.numbers))})")
+        ranges = [
+            f"{time} >= timestamp_seconds({start * 3600}) "
+            f"AND {time} < timestamp_seconds({end * 3600})"
+            for start, end in zip(starts, ends)
+        ]
+        return F.expr(" OR ".join(ranges) or "false")
 
     def read(self, commit: Commit, table: Table) -> DataFrame:
         """The rows of a dated table in these hours; other days are not opened."""

@@ -31,9 +31,8 @@ def import_history(
     """
 
     def copy(table: Table) -> int:
-        label = f"history.{table.name}"
-        with warehouse.commit(label) as commit:
-            if not warehouse.has_commit(label):
+        with warehouse.commit(f"history.{table.name}") as commit:
+            if not commit.is_repeat:
                 commit.write(table, history.read(table))
         return commit.row_counts.get(table.name, 0)
 

@@ -28,7 +28,7 @@ def unique_snapshots(waits: DataFrame) -> DataFrame:
 
 
 def store_clean_snapshots(warehouse: Warehouse, waits: DataFrame) -> DataFrame:
-    """Undo repeated loads: store the unique snapshots, and apart from them the rows without a ride."""
+    """Undo repeated loads: store the unique snapshots, and set the rows without a ride aside."""
     with warehouse.commit("clean_snapshots") as commit:
         commit.write_all(
             {
@@ -41,14 +41,14 @@ def store_clean_snapshots(warehouse: Warehouse, waits: DataFrame) -> DataFrame:
 
 def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     """One row each time the forecast for a ride and time changed, instead of one per pull."""
-    target, values = ["ride_id", "forecasted_time"], ["wait_time", "percentage"]
-    pulls = keep_greatest(forecasts.dropna(subset=target), [*target, "collected_at"], values)
-    return runs(pulls, target, values).select(
+    target, greatest = ["ride_id", "forecasted_time"], F.max(F.struct("wait_time", "percentage"))
+    change = F.col("value.wait_time").cast("long") - F.col("previous_value.wait_time")
+    return runs(forecasts.dropna(subset=target), target, greatest).select(
         *target,
         F.col("run").alias("revision"),
-        *values,
+        "value.*",
         F.col("first_at").alias("first_collected_at"),
         F.col("last_at").alias("last_collected_at"),
         "pulls",
-        (F.col("wait_time").cast("long") - F.col("previous.wait_time")).alias("wait_change"),
+        change.alias("wait_change"),
     )

@@ -1,6 +1,6 @@
 """Signs that collection went wrong: silent hours, half-finished loads and frozen waits."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +9,15 @@ from ridetide.functions.clock import (
     DAY,
     HOUR,
     hours_between,
+    instant,
     micros,
     micros_between,
+    minutes_between,
     shifted,
     utc_hour,
 )
-from ridetide.operators.grains import ride_pulls
+from ridetide.functions.measures import posted_wait
+from ridetide.operators.grains import identified
 from ridetide.operators.joins import stack
 from ridetide.operators.timeline import runs, with_neighbours
 
@@ -49,6 +52,39 @@ def collection_gaps(waits: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def freshness(
+    waits: DataFrame,
+    weather: DataFrame,
+    parks: DataFrame,
+    clock: datetime,
+    late_after: timedelta = 2 * HOUR,
+    stale_after: timedelta = DAY,
+) -> DataFrame:
+    """Each feed's newest pull, and whether at ``clock`` that is FRESH, LATE or STALE.
+
+    A listed park without any row is SILENT; no report of gaps can show those.
+    """
+    live, time = F.lit("live").alias("source"), "collected_at"
+    pulls = [
+        waits.select(live, "park_id", time),
+        parks.select(live, "park_id"),
+        weather.select(F.lit("weather").alias("source"), time),
+    ]
+    age = micros_between(F.max(time), instant(clock))
+    state = (
+        F.when(age.isNull(), "SILENT")
+        .when(age > micros(stale_after), "STALE")
+        .when(age > micros(late_after), "LATE")
+        .otherwise("FRESH")
+    )
+    by_feed = stack(pulls).groupBy("source", "park_id")
+    return by_feed.agg(
+        F.max(time).alias("last_collected_at"),
+        minutes_between(F.max(time), instant(clock)).alias("minutes_behind"),
+        state.alias("state"),
+    )
+
+
 def partial_loads(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The pulls of a park that reached only one of the two tables.
 
@@ -56,19 +92,19 @@ def partial_loads(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     some.
     """
     tagged = stack(
-        rows.select("park_id", "collected_at", F.lit(rows is waits).alias("is_wait"))
-        for rows in (waits, forecasts)
+        rows.select("park_id", "collected_at", F.lit(is_wait).alias("is_wait"))
+        for rows, is_wait in ((waits, True), (forecasts, False))
     )
     pulls = tagged.groupBy("park_id", "collected_at").agg(
         F.count_if("is_wait").alias("wait_rows"),
         F.count_if(~F.col("is_wait")).alias("forecast_rows"),
     )
-    is_expected = (F.col("previous.forecast_rows") > 0) & (F.col("following.forecast_rows") > 0)
+    is_expected = (F.col("previous_forecast_rows") > 0) & (F.col("following_forecast_rows") > 0)
     problem = F.when(F.col("wait_rows") == 0, "WAITS_MISSING").when(
         (F.col("forecast_rows") == 0) & is_expected, "FORECAST_MISSING"
     )
     return (
-        with_neighbours(pulls, ["park_id"], ["forecast_rows"])
+        with_neighbours(pulls, ["park_id"], ["wait_rows", "forecast_rows"])
         .select("park_id", "collected_at", problem.alias("problem"), "wait_rows", "forecast_rows")
         .dropna(subset="problem")
     )
@@ -77,14 +113,14 @@ def partial_loads(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
 def stuck_wait_feeds(waits: DataFrame, at_least: timedelta = DAY) -> DataFrame:
     """The stretches in which a ride was reported as operating with one unchanging wait."""
     return (
-        runs(ride_pulls(waits), ["ride_id"], ["standby_wait"])
-        .where(F.col("standby_wait").isNotNull())
+        runs(identified(waits), ["ride_id"], posted_wait())
+        .where(F.col("value").isNotNull())
         .where(micros_between("first_at", "last_at") >= micros(at_least))
         .select(
             "ride_id",
             F.col("first_at").alias("started_at"),
             F.col("last_at").alias("ended_at"),
-            "standby_wait",
+            F.col("value").alias("standby_wait"),
             "pulls",
         )
     )

@@ -1,4 +1,7 @@
-"""The data quality jobs over an archive folder; what they store goes to a temporary warehouse."""
+"""The data quality jobs over the archive or warehouse in ``data_dir``.
+
+What they store goes to ``warehouse_dir``, or without one to a temporary warehouse.
+"""
 
 from datetime import datetime
 
@@ -7,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetide.defaults import HISTORY_END
 from ridetide.models.build import build_marts
 from ridetide.models.marts import PARK_MART, RIDE_MART
-from ridetide.quality import checks, cleaning, feeds, quarantine
+from ridetide.quality import checks, cleaning, deliveries, feeds, quarantine
 from ridetide.quality.reconciliation import reconcile_marts
-from ridetide.sources.archive import Archive, read_tables
+from ridetide.sources.archive import open_tables, read_tables
 from ridetide.sources.landing import SOURCES
 from ridetide.sources.tables import (
     LIVE_DOCUMENTS,
@@ -21,11 +24,13 @@ from ridetide.sources.tables import (
 from ridetide.sources.warehouse import Warehouse
 
 
-def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_documents(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Quarantine the documents that a load cannot use, and list them with the reason."""
-    archive = Archive(spark, data_dir)
-    documents = {source: archive.read(source.documents) for source in SOURCES}
-    return quarantine.quarantine(Warehouse.temporary(spark), documents).drop("landed_at", "body")
+    documents = read_tables(spark, data_dir, *[source.documents for source in SOURCES])
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    return quarantine.quarantine(warehouse, dict(zip(SOURCES, documents))).drop("landed_at", "body")
 
 
 def document_entity_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,21 +38,28 @@ def document_entity_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.entity_census(*read_tables(spark, data_dir, LIVE_DOCUMENTS))
 
 
-def quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_tests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Test the raw tables, store the failing rows, and say of each test whether it passed."""
-    return checks.run_quality_tests(Archive(spark, data_dir), Warehouse.temporary(spark)).results
+    raw, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    return checks.run_quality_tests(raw, warehouse).results
 
 
-def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_snapshots(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store and return one wait snapshot per ride and pull."""
-    waits = Archive(spark, data_dir).read(RAW_WAIT_TIMES)
-    return cleaning.store_clean_snapshots(Warehouse.temporary(spark), waits)
+    (waits,) = read_tables(spark, data_dir, RAW_WAIT_TIMES)
+    return cleaning.store_clean_snapshots(Warehouse.at(spark, warehouse_dir), waits)
 
 
-def compact_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_forecast_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store and return the forecast history with one row per revision."""
     revisions = cleaning.forecast_revisions(*read_tables(spark, data_dir, RAW_FORECAST))
-    return Warehouse.temporary(spark).store(cleaning.FORECAST_REVISIONS, revisions)
+    return Warehouse.at(spark, warehouse_dir).store(cleaning.FORECAST_REVISIONS, revisions)
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +67,24 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.collection_gaps(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER))
 
 
+def source_freshness(
+    spark: SparkSession, data_dir: str, clock: datetime = HISTORY_END
+) -> DataFrame:
+    """How far behind the clock each feed is, and the listed parks that never delivered."""
+    tables = read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER, PARKS)
+    return feeds.freshness(*tables, clock)
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each park's documents take to land, from which to choose a grace period."""
+    return deliveries.landing_delays(*read_tables(spark, data_dir, LIVE_DOCUMENTS))
+
+
+def document_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each park sends a snapshot again, and whether it then says something else."""
+    return deliveries.corrections(*read_tables(spark, data_dir, LIVE_DOCUMENTS))
+
+
 def partial_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulls of a park that reached only one of the wait and forecast tables."""
     return feeds.partial_loads(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_FORECAST))
@@ -66,10 +96,13 @@ def stuck_wait_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(
-    spark: SparkSession, data_dir: str, clock: datetime = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = HISTORY_END,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the two trailing-day marts, and check them against the raw rows of every park."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    build_marts(archive, warehouse, clock, only=(PARK_MART, RIDE_MART))
-    raw = archive.read(RAW_WAIT_TIMES), archive.read(PARKS)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    raw = read_tables(spark, data_dir, RAW_WAIT_TIMES, PARKS)
+    build_marts(open_tables(spark, data_dir), warehouse, clock, only=(PARK_MART, RIDE_MART))
     return reconcile_marts(*raw, *warehouse.read_together(PARK_MART, RIDE_MART), clock)

@@ -1,28 +1,29 @@
-"""A read-only folder of history, with one ``<table>.parquet`` file or folder per table."""
+"""Read-only history, and opening a folder of tables whether it is an archive or a warehouse."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridetide.functions.clock import instant
-from ridetide.sources.tables import Table
+from ridetide.functions.clock import is_within
+from ridetide.sources.tables import Table, TableSource
+from ridetide.sources.warehouse import COMMITS, Warehouse
 
 
 @dataclass(frozen=True)
 class Archive:
-    """Reads the tables of one folder with their declared schemas."""
+    """A folder with one ``<table>.parquet`` file or folder per table."""
 
     spark: SparkSession
     location: str
 
-    def read(self, table: Table, *, since: date | None = None) -> DataFrame:
-        """The table's rows; with ``since``, only those dated on or after that UTC date."""
-        rows = self.spark.read.schema(table.schema).parquet(self._path(table))
-        if since is None:
-            return rows
-        return rows.where(F.col(table.dated_by) >= instant(datetime.combine(since, time.min)))
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows, in its declared types."""
+        return self.spark.read.schema(table.schema).parquet(self._path(table))
+
+    def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+        """A dated table's rows from ``start`` up to ``end``; Parquet skips other row groups."""
+        return self.read(table).where(is_within(table.dated_by, start, end))
 
     def relation_sql(self, table: Table) -> str:
         """SQL for a FROM clause that lists the table's files anew each time it is run."""
@@ -32,7 +33,18 @@ class Archive:
         return f"{self.location}/{table.name}.parquet"
 
 
+def open_tables(spark: SparkSession, location: str) -> TableSource:
+    """The warehouse at ``location`` if there is one, else the archive."""
+    warehouse = Warehouse(spark, location)
+    return warehouse if warehouse.folder.exists(COMMITS) else Archive(spark, location)
+
+
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of one archive folder, in the order asked for."""
-    archive = Archive(spark, location)
-    return [archive.read(table) for table in tables]
+    """Several tables of one archive or warehouse, in the order asked for. All must exist."""
+    source = open_tables(spark, location)
+    if isinstance(source, Archive):
+        return [source.read(table) for table in tables]
+    missing = [table.name for table in tables if not source.folder.exists(table.name)]
+    if missing:
+        raise FileNotFoundError(f"the warehouse at {location} has no {', '.join(missing)}")
+    return source.read_together(*tables)

@@ -1,8 +1,8 @@
 """CSV as reporting tools expect it: UTF-8, an upper-case header and doubled quotes."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from ridetide.sources.files import write_counted
 from ridetide.sources.tables import Table
 
 DIALECT = {
@@ -21,10 +21,7 @@ DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write ``rows`` to a new folder, each file with the header, and return how many there were."""
-    counted = Observation()
-    headed = rows.toDF(*[name.upper() for name in rows.columns])
-    headed.observe(counted, F.count("*").alias("rows")).write.options(**DIALECT).csv(path)
-    return counted.get["rows"]
+    return write_counted(rows.toDF(*map(str.upper, rows.columns)), path, "csv", **DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

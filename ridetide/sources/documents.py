@@ -9,6 +9,7 @@ and MISSING_KEY (a required key is absent). An unsound document gives no rows at
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,7 @@ WEATHER_KEYS = {
 
 def parse_live(documents: DataFrame) -> DataFrame:
     """Live documents with their parsed ``content`` and the ``reason`` to reject them, if any."""
-    entries = F.col("content.liveData")
-    reason = _reason(entries, complete=F.forall(entries, _is_complete_entry))
-    return _with_content(documents, LIVE_BODY).withColumn("reason", reason)
+    return _with_content(documents, LIVE_BODY).withColumn("reason", _live_reason())
 
 
 def parse_weather(documents: DataFrame) -> DataFrame:
@@ -74,29 +73,13 @@ def entries(parsed: DataFrame) -> DataFrame:
 
 def snapshots(parsed: DataFrame) -> DataFrame:
     """One row per attraction: the raw wait columns beside those of its document."""
-    entry = F.col("entry")
-    return_time = entry["queue"]["RETURN_TIME"]
-    columns = {
-        "ride_id": as_text(entry["id"]),
-        "ride_name": as_text(entry["name"]),
-        "status": as_text(entry["status"]),
-        "standby_wait": as_int(entry["queue"]["STANDBY"]["waitTime"]),
-        "lightning_lane_state": as_text(return_time["state"]),
-        "lightning_lane_return_start": as_instant(return_time["returnStart"]),
-    }
-    return entries(parsed).where(_is_attraction(entry)).withColumns(columns)
+    return entries(parsed).where(_is_attraction(F.col("entry"))).withColumns(_snapshot_columns())
 
 
 def forecast_items(parsed: DataFrame) -> DataFrame:
     """One row per forecast item of an attraction; ``written_time`` is its time as sent."""
-    item = F.col("item")
-    columns = {
-        "written_time": item["time"],
-        "forecasted_time": as_instant(item["time"]),
-        "wait_time": as_int(item["waitTime"]),
-        "percentage": as_double(item["percentage"]),
-    }
-    return snapshots(parsed).withColumn("item", F.explode("entry.forecast")).withColumns(columns)
+    items = snapshots(parsed).withColumn("item", F.explode("entry.forecast"))
+    return items.withColumns(_forecast_columns())
 
 
 def wait_rows(parsed: DataFrame) -> DataFrame:
@@ -117,17 +100,57 @@ def weather_rows(parsed: DataFrame) -> DataFrame:
 
 
 def _with_content(documents: DataFrame, schema: str) -> DataFrame:
-    """Add ``content``: the body in the declared shape, null unless it is one whole JSON object."""
     # A repeated key is legal JSON and the last one counts; by default Spark refuses it.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first JSON value. Inside a wrapper, such text is an error.
-    wrapped = F.concat(F.lit('{"content":'), "body", F.lit(',"is_whole":true}'))
+    return documents.withColumn("content", _content(schema))
+
+
+# The larger expressions are built once, since a stream needs them again for every batch.
+@cache
+def _content(schema: str) -> Column:
+    """The body in the declared shape, null unless it is one whole JSON object."""
+    # Spark ignores whatever follows the first JSON value. Inside a list, such text is an error.
+    listed = F.concat(F.lit('{"values":['), "body", F.lit('],"is_whole":true}'))
     wrapper = F.try_variant_get(
-        F.try_parse_json(wrapped), "$", f"struct<content: {schema}, is_whole: boolean>"
+        F.try_parse_json(listed), "$", f"struct<values: array<{schema}>, is_whole: boolean>"
     )
+
+    def only_value(parsed: Column) -> Column:
+        return F.when(parsed["is_whole"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+
     # Filters cannot be pushed below a generator, where each of them would parse the body again.
-    content = F.transform(F.array(wrapper), lambda w: F.when(w["is_whole"], w["content"]))
-    return documents.withColumn("content", F.explode(content))
+    return F.explode(F.transform(F.array(wrapper), only_value))
+
+
+@cache
+def _live_reason() -> Column:
+    listed = F.col("content.liveData")
+    return _reason(listed, complete=F.forall(listed, _is_complete_entry))
+
+
+@cache
+def _snapshot_columns() -> dict[str, Column]:
+    entry = F.col("entry")
+    return_time = entry["queue"]["RETURN_TIME"]
+    return {
+        "ride_id": as_text(entry["id"]),
+        "ride_name": as_text(entry["name"]),
+        "status": as_text(entry["status"]),
+        "standby_wait": as_int(entry["queue"]["STANDBY"]["waitTime"]),
+        "lightning_lane_state": as_text(return_time["state"]),
+        "lightning_lane_return_start": as_instant(return_time["returnStart"]),
+    }
+
+
+@cache
+def _forecast_columns() -> dict[str, Column]:
+    item = F.col("item")
+    return {
+        "written_time": item["time"],
+        "forecasted_time": as_instant(item["time"]),
+        "wait_time": as_int(item["waitTime"]),
+        "percentage": as_double(item["percentage"]),
+    }
 
 
 def _reason(payload: Column, complete: Column) -> Column:

@@ -1,6 +1,14 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> int:
+    """Save rows with the given writer options, and return their number without a second pass."""
+    counted = Observation()
+    rows.observe(counted, F.expr("count(*) AS rows")).write.save(path, file_format, **options)
+    return counted.get["rows"]
 
 
 class Folder:
@@ -8,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = self._class("org.apache.hadoop.fs.Path")
         root = self._new_path(str(location))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._files.makeQualified(root).toString()
@@ -23,8 +31,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        matches = self._files.globStatus(self._entry(pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(self.path("")) for match in matches)
+        matches = self._files.globStatus(self._entry(pattern))
+        if not matches:
+            return []
+        # Joined in the JVM, since fetching the names one by one takes several calls for each.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        lines = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.removeprefix(self.path("")) for path in lines.split("\n"))
 
     def make(self, name: str) -> None:
         """Create a folder, with its parents, unless it exists."""
@@ -61,3 +74,6 @@ class Folder:
 
     def _entry(self, name: str):
         return self._new_path(self.path(name))
+
+    def _class(self, name: str):
+        return getattr(self._jvm, name)

@@ -5,12 +5,13 @@ answer as received in ``body``. Files are only ever added, and each must appear
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetide.operators.skew import Transform
 from ridetide.session import scratch_folder
 from ridetide.sources import documents
 from ridetide.sources.files import Folder
@@ -26,8 +27,6 @@ from ridetide.sources.tables import (
 # Spark's default pattern would cut times to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True, eq=False)
 class Source:

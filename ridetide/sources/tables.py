@@ -1,7 +1,7 @@
 """Declared tables: the raw history, its directories and the documents that feed it."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,14 @@ class Table:
 
     ``dated_by`` names the timestamp column whose UTC date partitions the stored table. A write adds
     to an ``append_only`` table. It replaces any other table: whole, or day by day if it is dated.
+    Rows that ``come_in_order`` of time, but for latecomers, need no shuffle to be written by day.
     """
 
     name: str
     schema: str
     dated_by: str | None = None
     append_only: bool = False
+    come_in_order: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -46,8 +48,11 @@ class TableSource(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: Table, *, since: date | None = None) -> DataFrame:
-        """The table's rows; with ``since``, only those dated on or after that UTC date."""
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows."""
+
+    def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+        """A dated table's rows from ``start`` up to but not including ``end``."""
 
     def relation_sql(self, table: Table) -> str:
         """SQL for a FROM clause that finds the table's current rows each time it is run."""
@@ -59,6 +64,7 @@ RAW_WAIT_TIMES = Table(
     "lightning_lane_state string, lightning_lane_return_start timestamp, collected_at timestamp",
     dated_by="collected_at",
     append_only=True,
+    come_in_order=True,
 )
 RAW_FORECAST = Table(
     "raw_forecast",
@@ -66,6 +72,7 @@ RAW_FORECAST = Table(
     "wait_time int, percentage double, collected_at timestamp",
     dated_by="collected_at",
     append_only=True,
+    come_in_order=True,
 )
 # One reading an hour for the whole region is too little to partition.
 RAW_WEATHER = Table(

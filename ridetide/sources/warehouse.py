@@ -4,7 +4,7 @@ Plain Parquet has no transactions, so each write goes to a ``write_id`` partitio
 counts only once a marker file of that name exists::
 
     <location>/<table>/[utc_date=<date>/]write_id=<id>/part-*.parquet
-    <location>/_commits/<id>
+    <location>/commit_log/<id>
 
 A job that stops half way leaves no marker, and readers go on seeing what they saw before. Files
 are never changed or removed. Each table should have one writing job at a time.
@@ -14,19 +14,19 @@ import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import utc_date
+from ridetide.functions.clock import as_utc, is_within, utc_date
 from ridetide.session import run_together, scratch_folder
-from ridetide.sources.files import Folder
+from ridetide.sources.files import Folder, write_counted
 from ridetide.sources.tables import Table
 
-COMMITS = "_commits"
+COMMITS = "commit_log"
 
 # The partition that keeps the column types of a dated table created without rows.
 PLACEHOLDER_DAY = date(1970, 1, 1)
@@ -51,19 +51,25 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location)
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None) -> "Warehouse":
+        """The warehouse at ``location`` or, without one, a ``temporary`` one."""
+        return cls(spark, location) if location else cls.temporary(spark)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, for a one-off run."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def read(
-        self, table: Table, *, since: date | None = None, days: Collection[date] | None = None
-    ) -> DataFrame:
-        """The committed rows of a table; ``since`` and ``days`` pick partitions of a dated one."""
-        if since is not None:
-            days = self.days(table, since)
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The committed rows of a table, or of some ``days`` of a dated one."""
         return self.scan(table, self.parts(table, self.commit_ids(), days))
 
+    def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+        """A dated table's rows from ``start`` up to ``end``; other days are not even listed."""
+        days = self.days(table, as_utc(start).date(), as_utc(end).date() if end else date.max)
+        return self.read(table, days).where(is_within(table.dated_by, start, end))
+
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables as of the same commit, even while another job is writing."""
         committed = self.commit_ids()
@@ -80,19 +86,15 @@ class Warehouse:
         """Whether a write to the table was ever committed."""
         return bool(self.parts(table, self.commit_ids()))
 
-    def days(self, table: Table, since: date = date.min) -> list[date]:
-        """The dates from ``since`` on for which a dated table has a partition."""
+    def days(self, table: Table, since: date = date.min, until: date = date.max) -> list[date]:
+        """The dates from ``since`` to ``until`` for which a dated table has a partition."""
         found = (_day_of(name) for name in self.folder.find(f"{table.name}/utc_date=*"))
-        return [day for day in found if day >= since]
+        return [day for day in found if since <= day <= until]
 
     def commit_ids(self) -> set[str]:
         """The ids of all commits, as ``<sequence>-<label>-<token>``; later ones sort higher."""
         return {name.rpartition("/")[2] for name in self.folder.find(f"{COMMITS}/[0-9]*")}
 
-    def has_commit(self, label: str) -> bool:
-        """Whether work of this label is done already, so that a repeat can be skipped."""
-        return any(_label_of(commit_id) == label for commit_id in self.commit_ids())
-
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Collect writes, and show them to readers if the block ends without an error."""
@@ -136,17 +138,15 @@ class Warehouse:
     def write_files(self, table: Table, rows: DataFrame, write_id: str) -> int:
         """Write rows under ``write_id``, counting them on the way."""
         rows = table.conform(rows)
-        if table.dated_by:
+        if not table.dated_by:
+            return write_counted(rows, self.folder.path(_part_name(table, None, write_id)))
+        partition = {"utc_date": utc_date(table.dated_by), "write_id": F.lit(write_id)}
+        rows = rows.withColumns(partition)
+        if not table.come_in_order:
             # Rebalancing gives each day few files, yet splits a large day over many tasks.
-            partition = {"utc_date": utc_date(table.dated_by), "write_id": F.lit(write_id)}
-            rows = rows.withColumns(partition).hint("rebalance", "utc_date")
-        counted = Observation()
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
-        if table.dated_by:
-            writer.mode("append").partitionBy(*partition).parquet(self.folder.path(table.name))
-        else:
-            writer.parquet(self.folder.path(_part_name(table, None, write_id)))
-        return counted.get["rows"]
+            rows = rows.hint("rebalance", "utc_date")
+        path = self.folder.path(table.name)
+        return write_counted(rows, path, mode="append", partitionBy=list(partition))
 
 
 class Commit:
@@ -155,12 +155,17 @@ class Commit:
     def __init__(self, warehouse: Warehouse, label: str):
         if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        self._warehouse = warehouse
+        self._warehouse, self._label = warehouse, label
         self._earlier = warehouse.commit_ids()
         self._names: set[str] = set()
         self.id = f"{len(self._earlier) + 1:010d}-{label}-{uuid.uuid4().hex[:12]}"
         self.row_counts: dict[str, int] = {}
 
+    @property
+    def is_repeat(self) -> bool:
+        """Whether work of the same label was committed before, so that it can be skipped."""
+        return any(_label_of(commit_id) == self._label for commit_id in self._earlier)
+
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table as it stood when the commit began, with the commit's own writes so far."""
         parts = self._warehouse.parts(table, self._earlier | {self.id}, days)

@@ -14,6 +14,7 @@ from ridetide.functions.clock import HOUR, shifted, utc_hour
 from ridetide.functions.measures import mean_wait, merged_wait_totals, total, wait_totals
 from ridetide.operators.grains import posted_waits
 from ridetide.operators.joins import stack
+from ridetide.plans.periods import Hours
 from ridetide.session import cached
 from ridetide.sources.documents import is_sound, parse_live, snapshots
 from ridetide.sources.tables import LIVE_DOCUMENTS, Table
@@ -87,6 +88,29 @@ def published_hours(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def restated_hours(warehouse: Warehouse) -> DataFrame:
+    """The backfill: each park-hour with late documents, as published and as it stands with them.
+
+    Only the late documents are parsed, and only their days are read; what was published stays.
+    """
+    late = warehouse.read(LATE_DOCUMENTS).withColumn("hour_collected", utc_hour())
+    deliveries = late.select(*PARK_HOUR, F.lit(1).alias("late_documents"))
+    missed = posted_waits(snapshots(parse_live(late))).groupBy(*PARK_HOUR).agg(*wait_totals())
+    published = warehouse.read(CLOSED_HOURS, Hours.of(late).days).withColumns(
+        {"published_snapshots": F.col("snapshots"), "published_avg_wait": mean_wait()}
+    )
+    counts = ["late_documents", "published_snapshots"]
+    as_published = F.max("published_avg_wait").alias("published_avg_wait")
+    restated = ["snapshots", mean_wait().alias("avg_wait_minutes"), "max_wait_minutes"]
+    return (
+        stack([published, deliveries, missed])
+        .groupBy(*PARK_HOUR)
+        .agg(*map(total, counts), as_published, *merged_wait_totals())
+        .where(F.col("late_documents") > 0)
+        .select(*PARK_HOUR, *counts, "published_avg_wait", *restated)
+    )
+
+
 def _has_closed(clock: Column) -> Column:
     return F.col("closes_at") <= clock
 

@@ -1,5 +1,7 @@
 """Continuous loading: documents into the raw tables, and snapshots without their copies."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,18 @@ DISTINCT_SNAPSHOTS = Table(
 )
 
 
-def ingest_job(documents: DataFrame, source: Source) -> StreamJob:
-    """Load a stream of landed documents. It shares the hourly load's ledger, and can take over."""
+def ingest_job(documents: Mapping[Source, DataFrame]) -> StreamJob:
+    """Load streams of landed documents. It shares the hourly load's ledger, and can take over.
+
+    All sources run in one query, so that the ledger and the quarantine have a single writer.
+    """
 
     def load(commit: Commit, batch: DataFrame) -> None:
-        write_documents(commit, {source: unloaded(batch, commit)})
+        new = unloaded(batch, commit)
+        write_documents(commit, {s: new.where(F.col("source") == s.name) for s in documents})
 
-    return StreamJob(f"ingest_{source.name}", documents, load)
+    tagged = (rows.withColumn("source", F.lit(source.name)) for source, rows in documents.items())
+    return StreamJob("_".join(["ingest", *(s.name for s in documents)]), stack(tagged), load)
 
 
 def pull_totals(warehouse: Warehouse) -> DataFrame:

@@ -25,12 +25,11 @@ class StreamJob:
     keeps_state: bool = False
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Go on from the last checkpoint: ``every`` so often, or else until the input is used up."""
+        """Go on from the last checkpoint: ``every`` so often, or until the input is used up."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            label = f"{self.name}.{number}"
-            with warehouse.commit(label) as commit:
-                if not warehouse.has_commit(label):
+            with warehouse.commit(f"{self.name}.{number}") as commit:
+                if not commit.is_repeat:
                     self.apply(commit, batch)
                 elif self.keeps_state:
                     # Spark's own state advances only when the batch is computed.

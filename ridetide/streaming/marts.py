@@ -1,5 +1,6 @@
 """Marts kept current from streams. Each batch recomputes just the hours that its rows fall in."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,9 +34,7 @@ TRAILING_DAY_WAITS = Table(
     dated_by="period_end",
 )
 
-LIVE_WEATHER_WAITS = Table(
-    "live_weather_mart_waits", PARK_HISTORY_INPUT.schema, dated_by="collected_at", append_only=True
-)
+LIVE_WEATHER_WAITS = replace(PARK_HISTORY_INPUT, name="live_weather_mart_waits")
 LIVE_WEATHER_READINGS = Table("live_weather_mart_readings", RAW_WEATHER.schema, append_only=True)
 LIVE_WEATHER_MART = Table(
     "live_weather_mart",
@@ -95,8 +94,8 @@ def weather_mart_job(waits: DataFrame, weather: DataFrame, directory: TableSourc
         hours = wait_hours | reading_hours
         hourly = hourly_park_waits(hours.read(commit, LIVE_WEATHER_WAITS), directory.read(PARKS))
         latest = weather_hours(commit.read(LIVE_WEATHER_READINGS))
-        mart = join_groups(hourly, latest, ["wait_hour"], "left")
-        hours.replace(commit, LIVE_WEATHER_MART, mart.withColumnRenamed("collected_at", "weather_at"))
+        latest = latest.withColumnRenamed("collected_at", "weather_at")
+        hours.replace(commit, LIVE_WEATHER_MART, join_groups(hourly, latest, ["wait_hour"], "left"))
 
     sides = [
         LIVE_WEATHER_WAITS.conform(posted_waits(waits)).withColumn("is_reading", F.lit(False)),

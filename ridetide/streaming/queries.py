@@ -10,27 +10,38 @@ from ridetide.plans.incremental import PARK_HISTORY_MART
 from ridetide.sources.archive import Archive
 from ridetide.sources.landing import LIVE
 from ridetide.sources.tables import RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
-from ridetide.streaming import closed_hours, forecast_error, ingestion, marts, rides
+from ridetide.sources.warehouse import Warehouse
+from ridetide.streaming import closed_hours, forecast_error, ingestion, landing_health, marts, rides
 from ridetide.streaming.replay import DocumentFeed, Feed, replay
 
 
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load live documents as they land, and total up the raw tables by park and pull."""
     documents = _document_feed(spark, data_dir)
-    return ingestion.pull_totals(replay(ingestion.ingest_job(documents.stream(), LIVE), documents))
+    job = ingestion.ingest_job({LIVE: documents.stream()})
+    return ingestion.pull_totals(replay(job, documents))
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each park-hour after its grace period, and divert the documents that land later."""
+    return closed_hours.published_hours(_with_all_hours_closed(spark, data_dir))
+
+
+def backfill_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the published park-hours with the documents that landed too late for them."""
+    return closed_hours.restated_hours(_with_all_hours_closed(spark, data_dir))
+
+
+def stream_landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep count of each park's documents, rejections and delays by the hour of landing."""
     documents = _document_feed(spark, data_dir)
-    warehouse = replay(closed_hours.closed_hours_job(documents.stream()), documents)
-    closed_hours.close_all_hours(warehouse)
-    return closed_hours.published_hours(warehouse)
+    job = landing_health.landing_health_job(documents.stream())
+    return replay(job, documents).read(landing_health.LANDING_HEALTH)
 
 
 def stream_dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the wait snapshots on without the copies that repeated loads cause."""
-    waits = _wait_feed(spark, data_dir)
+    waits = _snapshot_feed(spark, data_dir)
     return replay(ingestion.dedupe_job(waits.stream()), waits).read(ingestion.DISTINCT_SNAPSHOTS)
 
 
@@ -50,14 +61,14 @@ def stream_trailing_day_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly park waits beside the weather current from two streams."""
     archive = Archive(spark, data_dir)
-    waits, weather = Feed(archive.read(RAW_WAIT_TIMES)), Feed(archive.read(RAW_WEATHER))
+    waits, weather = _wait_feed(spark, data_dir), Feed(archive.read(RAW_WEATHER))
     job = marts.weather_mart_job(waits.stream(), weather.stream(), archive)
     return replay(job, waits, weather).read(marts.LIVE_WEATHER_MART)
 
 
 def stream_ride_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board with the current state of every ride."""
-    waits = _wait_feed(spark, data_dir)
+    waits = _snapshot_feed(spark, data_dir)
     return replay(rides.ride_board_job(waits.stream()), waits).read(rides.RIDE_BOARD)
 
 
@@ -69,15 +80,28 @@ def stream_long_wait_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the error of short-notice forecasts per park and hour current from two streams."""
-    archive = Archive(spark, data_dir)
-    waits, forecasts = Feed(archive.read(RAW_WAIT_TIMES)), Feed(archive.read(RAW_FORECAST))
+    waits = _wait_feed(spark, data_dir)
+    forecasts = Feed(Archive(spark, data_dir).read(RAW_FORECAST).drop("ride_name", "percentage"))
     job = forecast_error.forecast_error_job(waits.stream(), forecasts.stream())
     return replay(job, waits, forecasts).read(forecast_error.FORECAST_ERROR)
 
 
-def _wait_feed(spark: SparkSession, data_dir: str) -> Feed:
+def _with_all_hours_closed(spark: SparkSession, data_dir: str) -> Warehouse:
+    documents = _document_feed(spark, data_dir)
+    warehouse = replay(closed_hours.closed_hours_job(documents.stream()), documents)
+    closed_hours.close_all_hours(warehouse)
+    return warehouse
+
+
+def _snapshot_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(Archive(spark, data_dir).read(RAW_WAIT_TIMES))
 
 
+def _wait_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """All snapshots, without the columns that no job about waits reads."""
+    snapshots = Archive(spark, data_dir).read(RAW_WAIT_TIMES)
+    return Feed(snapshots.select("ride_id", "park_id", "status", "standby_wait", "collected_at"))
+
+
 def _document_feed(spark: SparkSession, data_dir: str) -> DocumentFeed:
     return DocumentFeed(Archive(spark, data_dir).read(LIVE.documents), LIVE)

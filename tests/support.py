@@ -1,13 +1,14 @@
 """Helpers to build small tables and to compare results."""
 
 import json
-import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,19 +90,20 @@ def records(rows: DataFrame) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of all rows, sorted with nulls first."""
-    return sorted((tuple(row.values()) for row in records(rows.select(*columns))), key=_sort_key)
+    found = [tuple(row.values()) for row in records(rows.select(*columns))]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns, types and rows in any order; doubles may differ by a rounding error."""
     found, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
-    found_rows, wanted_rows = (
-        sorted(zip(*t.to_pydict().values()), key=_sort_key) for t in (found, wanted)
-    )
-    for found_row, wanted_row in zip(found_rows, wanted_rows):
-        assert all(map(_is_same, found_row, wanted_row)), f"{found_row} is not {wanted_row}"
-    assert len(found_rows) == len(wanted_rows)
+    assert found.num_rows == wanted.num_rows
+    found, wanted = _in_order(found), _in_order(wanted)
+    for name in found.column_names:
+        differing = np.flatnonzero(~_is_same(found[name], wanted[name]))[:3]
+        rows = [table.take(differing).to_pylist() for table in (found, wanted)]
+        assert not len(differing), f"{name} differs: {rows[0]} is not {rows[1]}"
 
 
 def wait(time: str, minutes: int | None = 10, ride: str | None = "r1", **columns) -> dict:
@@ -128,17 +130,21 @@ def document(number: int, time: str, body: object, landed: str | None = None, **
     } | columns
 
 
-def _sort_key(row: tuple) -> tuple:
-    def comparable(value: object) -> tuple:
-        if value is None or value != value:
-            return (0 if value is None else 2,)
-        return (1, float(f"{value:.7g}") if isinstance(value, float) else value)
-
-    return tuple(map(comparable, row))
-
-
-def _is_same(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that a rounding error seldom changes the order."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rounded = [
+        pa.array(np.round(column.to_numpy() * np.pi, 5), mask=column.is_null().to_numpy())
+        for column in table.columns
+        if pa.types.is_floating(column.type)
+    ]
+    keys = pa.table({str(number): column for number, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _is_same(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(found.type):
+        is_equal = np.isclose(found.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, equal_nan=True)
+    else:
+        is_equal = pc.equal(found, wanted).fill_null(True).to_numpy()
+    return is_equal & pc.equal(found.is_null(), wanted.is_null()).to_numpy()
