@@ -1,7 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -50,6 +51,19 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def at(text: str) -> datetime:
     """The UTC time written as ``text``."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -94,7 +108,7 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns, types and rows in any order; doubles may differ by a rounding error."""
     found, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
