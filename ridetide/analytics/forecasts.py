@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, hours_between, instant, shifted, utc_hour
-from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_hours
-from ridetide.operators.joins import join_groups
+from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_hours, ride_waits
+from ridetide.operators.joins import join_groups, large
 from ridetide.sources.documents import forecast_items, parse_live
 from ridetide.sources.tables import Table
 
@@ -37,7 +37,7 @@ def final_predictions(forecasts: DataFrame) -> DataFrame:
 def accuracy(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Predicted against actual wait, for every ride and hour that has both."""
     error = F.col("predicted_wait") - F.col("actual_wait")
-    matched = final_predictions(forecasts).join(ride_hours(waits), RIDE_HOUR)
+    matched = final_predictions(forecasts).join(large(ride_hours(waits)), RIDE_HOUR)
     return matched.withColumns({"error_minutes": error, "absolute_error": F.abs(error)})
 
 
@@ -68,20 +68,28 @@ def skill(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     An ``error_ratio`` below 1 means that the forecast is the better guide.
     """
-    yesterday = ride_hours(waits).select(
-        "ride_id",
-        shifted("wait_hour", DAY).alias("wait_hour"),
-        F.col("actual_wait").alias("naive_wait"),
+    # A wait counts for its own hour and for that a day later, which saves joining hours to hours.
+    days_ago, wait = F.col("days_ago"), F.col("standby_wait")
+    hours = (
+        ride_waits(waits)
+        .withColumn("days_ago", F.explode(F.lit([0, 1])))
+        .groupBy("ride_id", shifted(utc_hour(), DAY, days_ago).alias("wait_hour"))
+        .agg(
+            F.avg(F.when(days_ago == 0, wait)).alias("actual_wait"),
+            F.avg(F.when(days_ago == 1, wait)).alias("naive_wait"),
+        )
+        .dropna()
     )
+    error = F.col("predicted_wait") - F.col("actual_wait")
     return (
-        accuracy(waits, forecasts)
-        .join(yesterday, RIDE_HOUR)
+        final_predictions(forecasts)
+        .join(large(hours), RIDE_HOUR)
         .groupBy("ride_id")
         .agg(
             F.count("*").alias("hours"),
-            F.avg("absolute_error").alias("forecast_mae"),
+            F.avg(F.abs(error)).alias("forecast_mae"),
             F.avg(F.abs(F.col("naive_wait") - F.col("actual_wait"))).alias("naive_mae"),
-            F.avg("error_minutes").alias("bias"),
+            F.avg(error).alias("bias"),
         )
         .withColumn("error_ratio", F.try_divide("forecast_mae", "naive_mae"))
     )
@@ -89,24 +97,17 @@ def skill(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def latest_board(forecasts: DataFrame, clock: datetime) -> DataFrame:
     """Each ride's newest forecast as of ``clock`` for the times to come, the best one marked."""
-    is_coming = F.col("wait_time").isNotNull() & (F.col("forecasted_time") > instant(clock))
-    # A pull's other rows shrink to one without a time, which still shows that there was a pull.
-    times = (
-        identified(forecasts)
-        .where(F.col("collected_at") <= instant(clock))
-        .withColumn("forecasted_time", F.when(is_coming, F.col("forecasted_time")))
+    known = identified(forecasts).where(F.col("collected_at") <= instant(clock))
+    coming = (
+        known.where(F.col("wait_time").isNotNull() & (F.col("forecasted_time") > instant(clock)))
         .groupBy(*SNAPSHOT_KEY, "forecasted_time")
         .agg(F.max("wait_time").alias("wait_time"))
     )
-    newest_then_best = F.struct(
-        -F.unix_micros("collected_at"), F.isnull("forecasted_time"), "wait_time", "forecasted_time"
-    )
-    best = times.groupBy("ride_id").agg(
-        F.max("collected_at").alias("collected_at"),
-        F.min_by("forecasted_time", newest_then_best).alias("best_time"),
-    )
+    best_time = F.min_by("forecasted_time", F.struct("wait_time", "forecasted_time"))
+    best = coming.groupBy(*SNAPSHOT_KEY).agg(best_time.alias("best_time"))
+    newest_pulls = known.groupBy("ride_id").agg(F.max("collected_at").alias("collected_at"))
+    board = join_groups(coming, best.join(large(newest_pulls), [*SNAPSHOT_KEY]), SNAPSHOT_KEY)
     is_best = (F.col("forecasted_time") == F.col("best_time")).alias("is_best")
-    board = join_groups(times.dropna(subset="forecasted_time"), best, SNAPSHOT_KEY)
     return board.select("ride_id", "forecasted_time", "wait_time", "collected_at", is_best)
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import local_date
-from ridetide.functions.measures import is_operating, mean_wait, merged_wait_totals, wait_totals
+from ridetide.functions.measures import (
+    is_operating,
+    mean_wait,
+    merged_wait_totals,
+    total,
+    wait_totals,
+)
 from ridetide.operators.grains import identified, local_ride_waits, posted_waits
 from ridetide.operators.joins import stack, with_park_name
 
@@ -20,14 +26,17 @@ def wait_rollup(waits: DataFrame, parks: DataFrame) -> DataFrame:
     ``level`` tells a total from the nameless group of unlisted parks. The rows are reduced to one
     per ride and day before they are multiplied by the levels.
     """
-    by_ride_day = posted_waits(waits).groupBy("park_id", "ride_id", local_date().alias("local_date"))
-    ride_days = with_park_name(by_ride_day.agg(*wait_totals()), parks)
-    figures = [F.count_distinct("ride_id").alias("rides"), *merged_wait_totals()]
     park, day = "park_name", "local_date"
-    parts = ride_days.groupingSets([[park, day], [park], [day]], park, day)
-    # Unlike an empty grouping set, a plain aggregate gives its row even without input.
-    overall = ride_days.agg(F.lit("ALL").alias("level"), *figures)
-    return stack([parts.agg(park_day_level(), *figures), overall]).select(
+    by_ride_day = posted_waits(waits).groupBy("park_id", "ride_id", local_date().alias(day))
+    totals = (
+        with_park_name(by_ride_day.agg(*wait_totals()), parks)
+        .cube(park, day)
+        .agg(park_day_level(), F.count_distinct("ride_id").alias("rides"), *merged_wait_totals())
+    )
+    # A cube over no rows has no overall total, so an empty one is added in.
+    empty_total = waits.sparkSession.sql("SELECT 'ALL' AS level")
+    by_group = stack([totals, empty_total]).groupBy("level", park, day)
+    return by_group.agg(total("rides"), *merged_wait_totals()).select(
         "level",
         park,
         day,
@@ -42,9 +51,8 @@ def wait_rollup(waits: DataFrame, parks: DataFrame) -> DataFrame:
 def week_over_week(waits: DataFrame) -> DataFrame:
     """Each park's day against the same weekday before, over the rides and hours that both have."""
     slot = ["park_id", "ride_id", "hour_of_day"]
-    cells = (
-        local_ride_waits(waits).groupBy(*slot, "local_date").agg(F.avg("standby_wait").alias("wait"))
-    )
+    by_cell = local_ride_waits(waits).groupBy(*slot, "local_date")
+    cells = by_cell.agg(F.avg("standby_wait").alias("wait"))
     week_before = Window.partitionBy(*slot).orderBy(F.unix_date("local_date")).rangeBetween(-7, -7)
     now, before = F.col("avg_wait"), F.col("previous_avg_wait")
     return (
@@ -69,11 +77,12 @@ def crowd_calendar(waits: DataFrame) -> DataFrame:
         .agg(*wait_totals())
         .withColumn("hour_mean", mean_wait())
     )
+    busiest_first = F.struct(-F.col("hour_mean"), "hour_of_day")
     days = (
         hours.groupBy("park_id", "local_date")
         .agg(
             *merged_wait_totals(),
-            F.min_by("hour_of_day", F.struct(-F.col("hour_mean"), "hour_of_day")).alias("peak_hour"),
+            F.min_by("hour_of_day", busiest_first).alias("peak_hour"),
             F.max("hour_mean").alias("peak_avg_wait"),
         )
         .withColumn("avg_wait_minutes", mean_wait())

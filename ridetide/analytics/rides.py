@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import local_hour
+from ridetide.functions.clock import local_hour, weekday_sql
 from ridetide.operators.grains import SNAPSHOT_KEY, local_ride_waits, ride_waits
 from ridetide.operators.joins import join_groups
 from ridetide.operators.ranking import with_descending_rank
@@ -15,7 +15,7 @@ def week_profile(waits: DataFrame) -> DataFrame:
     """The posted waits of each ride by local weekday and hour of day."""
     return (
         local_ride_waits(waits)
-        .groupBy("ride_id", F.dayname("local_date").alias("day_of_week"), "hour_of_day")
+        .groupBy("ride_id", F.expr(weekday_sql("local_date")).alias("day_of_week"), "hour_of_day")
         .agg(
             F.count("*").alias("snapshots"),
             F.count_distinct("local_date").alias("days"),

@@ -9,5 +9,6 @@ WITH newest AS (
     WHERE wait_time IS NOT NULL AND forecasted_time > TIMESTAMPTZ '2025-11-09 17:30:00Z'
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY wait_time, forecasted_time) = 1 AS is_best
+SELECT *,
+       row_number() OVER (PARTITION BY ride_id ORDER BY wait_time, forecasted_time) = 1 AS is_best
 FROM coming

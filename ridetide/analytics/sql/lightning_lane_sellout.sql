@@ -10,6 +10,7 @@ SELECT * EXCLUDE (last_return_start),
        (SELECT min(collected_at)
         FROM waits
         WHERE ride_id = offers.ride_id AND local_date = offers.local_date
-          AND lightning_lane_state = 'FINISHED' AND collected_at > last_available_at) AS sold_out_at,
+          AND lightning_lane_state = 'FINISHED'
+          AND collected_at > last_available_at) AS sold_out_at,
        last_return_start
 FROM offers

@@ -1,6 +1,7 @@
 WITH offers AS (
     SELECT ride_id, standby_wait,
-           greatest(epoch_us(lightning_lane_return_start) - epoch_us(collected_at), 0) / 60e6 AS delay
+           greatest(epoch_us(lightning_lane_return_start) - epoch_us(collected_at), 0) / 60e6
+               AS delay
     FROM {{ride_waits}}
     WHERE lightning_lane_state = 'AVAILABLE' AND lightning_lane_return_start IS NOT NULL
 )

@@ -9,7 +9,8 @@ SELECT ride_id, count(*) FILTER (is_wet) AS wet_snapshots,
        avg(standby_wait) FILTER (is_wet AND status = 'OPERATING') AS wet_avg_wait,
        avg(standby_wait) FILTER (NOT is_wet AND status = 'OPERATING') AS dry_avg_wait,
        count(*) FILTER (is_wet AND status = 'DOWN') / nullif(wet_snapshots, 0) AS wet_down_share,
-       count(*) FILTER (NOT is_wet AND status = 'DOWN') / nullif(dry_snapshots, 0) AS dry_down_share,
+       count(*) FILTER (NOT is_wet AND status = 'DOWN') / nullif(dry_snapshots, 0)
+           AS dry_down_share,
        wet_avg_wait / nullif(dry_avg_wait, 0) AS wait_ratio
 FROM {{timed_waits}} JOIN hours USING (wait_hour)
 WHERE ride_id IS NOT NULL AND status IN ('OPERATING', 'DOWN')

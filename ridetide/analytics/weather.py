@@ -22,7 +22,7 @@ from ridetide.operators.grains import (
     rain_hours,
     weather_hours,
 )
-from ridetide.operators.joins import join_groups
+from ridetide.operators.joins import with_weather
 from ridetide.operators.nearest_time import join_nearest
 
 
@@ -38,7 +38,7 @@ def waits_by_weather(waits: DataFrame, weather: DataFrame, parks: DataFrame) ->
     conditions = STG_WEATHER.derive(weather_hours(weather))
     group = ["park_name", "weather_condition", "temp_category"]
     return (
-        join_groups(park_hours(waits, parks), conditions, ["wait_hour"], "left")
+        with_weather(park_hours(waits, parks), conditions, "left")
         .groupBy(*group)
         .agg(F.count("*").alias("hours"), *merged_wait_totals())
         .select(
@@ -57,10 +57,9 @@ def temperature_correlation(waits: DataFrame, weather: DataFrame, parks: DataFra
     Both are null with fewer than three hours, or if either side never changes.
     """
     wait, temperature = "mean_wait", "temperature_f"
-    hours = join_groups(
+    hours = with_weather(
         park_hours(waits, parks).dropna(subset="park_name"),
         weather_hours(weather.where(is_finite(temperature))),
-        ["wait_hour"],
     )
     is_defined = (F.count("*") >= 3) & varies(wait) & varies(temperature)
     covariance = F.when(is_defined, F.covar_pop(wait, temperature))
@@ -79,7 +78,7 @@ def rain_effect(waits: DataFrame, weather: DataFrame) -> DataFrame:
     """
     in_service = identified(waits).where(F.col("status").isin("OPERATING", "DOWN"))
     by_hour = in_service.withColumn("wait_hour", utc_hour())
-    rows = join_groups(by_hour, rain_hours(weather), ["wait_hour"])
+    rows = with_weather(by_hour, rain_hours(weather))
     kinds = {"wet": F.col("is_wet"), "dry": ~F.col("is_wet")}
     measures = {
         "snapshots": (F.count, F.lit(1)),

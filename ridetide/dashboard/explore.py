@@ -10,6 +10,7 @@ from ridetide.functions.measures import is_operating, mean_wait, merged_wait_tot
 from ridetide.models.marts import ride_mart
 from ridetide.models.staging import STG_WAIT_TIMES
 from ridetide.operators.grains import identified, ride_waits
+from ridetide.operators.skew import KeySet
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, TableSource
 
 CELLS_PER_DEGREE = 512
@@ -20,8 +21,8 @@ def park_drilldown(
 ) -> DataFrame:
     """The ride mart's figures for one park, from ``start`` up to but not including ``end``."""
     chosen = source.read(PARKS).where(F.col("park_name") == park_name)
-    selection = source.read_period(RAW_WAIT_TIMES, start, end).join(chosen, "park_id", "semi")
-    return ride_mart(selection, chosen).drop("park_name")
+    in_range = source.read_period(RAW_WAIT_TIMES, start, end)
+    return ride_mart(KeySet(chosen.select("park_id")).inside(in_range), chosen).drop("park_name")
 
 
 def category_mix(waits: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "America/New_York"
 
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -63,6 +65,11 @@ def local_hour_sql(column: str) -> str:
     return f"CAST(pmod({_local_seconds_sql(column)}, 86400) DIV 3600 AS INT)"
 
 
+def weekday_sql(date: str) -> str:
+    """The name of a date's weekday; ``dayname`` would format it anew for every row."""
+    return f"elt(weekday({date}) + 1, {', '.join(map(repr, WEEKDAYS))})"
+
+
 def utc_hour(column: str = "collected_at") -> Column:
     """The start of the UTC hour."""
     return F.expr(utc_hour_sql(column))

@@ -106,7 +106,7 @@ def breakdown_cases(waits: DataFrame, weather: DataFrame) -> DataFrame:
         F.col("following_collected_at").alias("decided_at"),
         (F.col("following_value") == "DOWN").alias("went_down"),
     )
-    pulls = written_out(pulls)
+    pulls = written_out(pulls.where("is_down OR is_operating OR was_operating"))
     is_soon = minutes_between("collected_at", "decided_at") <= NEXT_PULL_MINUTES
     cases = pulls.where(F.col("is_operating") & is_soon)
     in_storm = F.when(F.col("is_stormy"), F.col("storm_record") - F.col("calm_record"))

@@ -12,7 +12,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import HOUR, instant, local_date, local_hour, micros
+from ridetide.functions.clock import (
+    HOUR,
+    WEEKDAYS,
+    instant,
+    local_date_sql,
+    local_hour,
+    micros,
+    weekday_sql,
+)
 from ridetide.learning.linear import (
     INTERCEPT,
     figures_table,
@@ -20,8 +28,8 @@ from ridetide.learning.linear import (
     read_figures,
     store_figures,
 )
-from ridetide.operators.grains import rain_hours, ride_hours
-from ridetide.operators.joins import join_groups
+from ridetide.operators.grains import rain_hours, ride_hours, ride_waits
+from ridetide.operators.joins import with_weather
 from ridetide.operators.ridge import ridge_by_group
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Warehouse
@@ -37,7 +45,6 @@ PREDICTIONS = Table(
 )
 
 FEATURES = ("is_new", "usual_level", "hour_offset", "recent_offset")
-WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 # The newest hour whose rows were all collected at least 24 hours before the hour to predict.
 NEWEST_KNOWN = -25
@@ -50,8 +57,9 @@ MAX_SCORE = 21.5
 def train(warehouse: Warehouse, waits: DataFrame, weather: DataFrame, until: datetime) -> None:
     """Learn from the rows collected before ``until``, and store the model."""
     is_known = F.col("collected_at") < instant(until)
-    hours = ride_hours(waits.where(is_known))
-    by_weekday = dict(hours.rollup(_weekday()).agg(F.avg(_log_wait())).collect())
+    known = ride_waits(waits).where(is_known)
+    levels = known.rollup(_weekday("collected_at")).agg(F.avg(_log_wait("standby_wait")))
+    hours, by_weekday = ride_hours(known), dict(levels.collect())
     effects = {day: by_weekday.get(day, by_weekday.get(None, 0.0)) for day in WEEKDAYS}
     examples = _with_features(hours, weather.where(is_known), effects).dropna(subset="dry_level")
     # The penalty keeps the equations solvable when a short history leaves a feature constant.
@@ -93,12 +101,12 @@ def evaluate(warehouse: Warehouse) -> dict[str, float | None]:
     return scores
 
 
-def _weekday() -> Column:
-    return F.dayname(local_date("wait_hour"))
+def _weekday(time: str) -> Column:
+    return F.expr(weekday_sql(local_date_sql(time)))
 
 
-def _log_wait() -> Column:
-    return F.log1p(F.greatest("actual_wait", F.lit(0.0)))
+def _log_wait(minutes: str) -> Column:
+    return F.log1p(F.greatest(minutes, F.lit(0.0)))
 
 
 def _with_features(hours: DataFrame, weather: DataFrame, model: Mapping[str, float]) -> DataFrame:
@@ -106,11 +114,11 @@ def _with_features(hours: DataFrame, weather: DataFrame, model: Mapping[str, flo
     effects = F.map_from_arrays(F.lit(list(WEEKDAYS)), F.lit([model[day] for day in WEEKDAYS]))
     is_dry = ~F.col("is_wet").eqNullSafe(True)
     levels = (
-        join_groups(hours, rain_hours(weather), ["wait_hour"], "left")
-        .withColumn("weekday_effect", effects[_weekday()])
+        with_weather(hours, rain_hours(weather), "left")
+        .withColumn("weekday_effect", effects[_weekday("wait_hour")])
         .withColumns(
             {
-                "dry_level": F.when(is_dry, _log_wait() - F.col("weekday_effect")),
+                "dry_level": F.when(is_dry, _log_wait("actual_wait") - F.col("weekday_effect")),
                 "hour_number": F.floor(F.unix_micros("wait_hour") / micros(HOUR)),
                 "hour_of_day": local_hour("wait_hour"),
             }

@@ -20,7 +20,7 @@ CLUSTER_CENTRES = Table("ride_cluster_centres", "cluster int, rides bigint, cent
 
 
 def ride_profiles(waits: DataFrame) -> DataFrame:
-    """Each ride's ``profile``: its exact median wait in each of ``PROFILE_HOURS``, if it has all."""
+    """Each ride's ``profile``: its median wait in each of ``PROFILE_HOURS``, if it has all."""
     medians = (
         local_ride_waits(waits)
         .where(F.col("hour_of_day").between(PROFILE_HOURS[0], PROFILE_HOURS[-1]))

@@ -9,7 +9,7 @@ from ridetide.analytics.forecasts import accuracy
 from ridetide.functions.clock import instant, utc_hour
 from ridetide.functions.measures import is_finite
 from ridetide.operators.grains import park_hours
-from ridetide.operators.joins import join_groups
+from ridetide.operators.joins import with_weather
 from ridetide.operators.ridge import ridge_by_group
 from ridetide.sources.tables import Table
 
@@ -76,6 +76,6 @@ def weather_response(
         .agg(*[F.avg(name).alias(name) for name in WEATHER_WEIGHTS])
     )
     named = park_hours(waits, parks).dropna(subset="park_name")
-    hours = join_groups(named, readings, ["wait_hour"])
+    hours = with_weather(named, readings)
     fits = ridge_by_group(hours, ["park_name"], WEATHER_WEIGHTS, "mean_wait", penalty=1.0)
     return fits.withColumnRenamed("examples", "hours").where(F.col("hours") >= min_hours)

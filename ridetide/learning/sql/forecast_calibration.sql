@@ -2,7 +2,8 @@ WITH hours AS (
     SELECT *, wait_hour < TIMESTAMPTZ '2025-11-03 05:00:00Z' AS is_training
     FROM {{forecast_accuracy}}
 ), lines AS (
-    SELECT ride_id, count(*) AS train_hours, regr_intercept(actual_wait, predicted_wait) AS intercept,
+    SELECT ride_id, count(*) AS train_hours,
+           regr_intercept(actual_wait, predicted_wait) AS intercept,
            regr_slope(actual_wait, predicted_wait) AS slope
     FROM hours
     WHERE is_training

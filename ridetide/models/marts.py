@@ -20,7 +20,7 @@ from ridetide.functions.measures import (
 )
 from ridetide.models.staging import STG_WEATHER
 from ridetide.operators.grains import posted_waits, weather_hours
-from ridetide.operators.joins import join_groups, with_park_name
+from ridetide.operators.joins import with_park_name, with_weather
 from ridetide.sources.tables import RAW_WAIT_TIMES, Table, TableSource
 
 PARK_MART = Table(
@@ -119,5 +119,5 @@ def weather_mart(
         weather_hours(weather) if one_per_hour else weather.withColumn("wait_hour", utc_hour())
     )
     hourly = hourly_park_waits(waits, parks)
-    joined = join_groups(hourly, STG_WEATHER.derive(readings), ["wait_hour"], "left")
+    joined = with_weather(hourly, STG_WEATHER.derive(readings), "left")
     return joined.select(*WEATHER_MART.columns)

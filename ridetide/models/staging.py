@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.functions.categories import TEMP_CATEGORY, WAIT_CATEGORY, WEATHER_CONDITION
-from ridetide.functions.clock import local_date_sql, local_hour_sql, utc_hour_sql
+from ridetide.functions.clock import local_date_sql, local_hour_sql, utc_hour_sql, weekday_sql
 from ridetide.sources.tables import (
     PARKS,
     RAW_FORECAST,
@@ -58,7 +58,7 @@ STG_FORECAST = StagingView(
     RAW_FORECAST,
     {
         "forecast_hour": utc_hour_sql("forecasted_time"),
-        "day_of_week": f"dayname({local_date_sql('forecasted_time')})",
+        "day_of_week": weekday_sql(local_date_sql("forecasted_time")),
         "hour_of_day": local_hour_sql("forecasted_time"),
     },
 )

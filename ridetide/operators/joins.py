@@ -1,7 +1,8 @@
 """Joins and unions shared by the jobs.
 
-Nothing here or elsewhere forces a broadcast. Spark broadcasts a side that it measures to be under
-``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles both and splits skewed partitions.
+Nothing forces a broadcast. Spark may broadcast the park directory or the weather if it finds them
+under ``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles both sides and splits skewed
+partitions. A side that grows with the snapshots is never broadcast.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,18 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def large(groups: DataFrame) -> DataFrame:
+    """Have a join shuffle both sides, and hash each partition of ``groups``.
+
+    Snapshots compress to a few bytes each, so going by their files Spark would broadcast millions.
+    ``groups`` must have one row per join key, which keeps its partitions even and spares a sort.
+    """
+    return groups.hint("shuffle_hash")
+
+
+def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which adaptive execution can split a hot key.
+
+    It can only where both sides come straight from a shuffle. A plain join would reuse the
+    partitioning of an aggregate; one on null-safe keys does not.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    is_same = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), is_same, how).drop(*renamed.values())
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to one row per group. As in ``groupBy``, a null key matches a null key.
+    """Hand an aggregate back to the rows behind it. As in ``groupBy``, null matches null."""
+    return join_splittable(rows, large(groups), keys, how)
 
-    Use this to hand an aggregate back to the rows behind it. A plain join would reuse the
-    aggregate's partitioning, and adaptive execution can split a hot key only where both sides come
-    straight from a shuffle, which joining on null-safe keys ensures.
-    """
-    renamed = {key: f"_group_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+def with_weather(rows: DataFrame, readings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the weather of each row's ``wait_hour``."""
+    return join_splittable(rows, readings, ["wait_hour"], how)
 
 
 def with_park_name(rows: DataFrame, parks: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ BLOCK_DISTANCES = 1 << 20
 def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 512) -> DataFrame:
     """For each ``id`` and ``point`` (an array of doubles), the ``count`` nearest other ids.
 
-    The result has ``id``, ``position``, ``neighbour`` and the Euclidean ``distance``. Ties go to the
-    smaller id.
+    The result has ``id``, ``position``, ``neighbour`` and the Euclidean ``distance``. Ties go to
+    the smaller id.
     """
     # Of many ids at one point, only the smallest few can be anyone's neighbours, and one search
     # serves them all. It finds one more than needed, since an id may find itself.

@@ -59,5 +59,6 @@ def _join_spans(
         .withColumns(span)
         .where(F.col("_from") <= F.col("_to"))
     )
-    in_span = (F.floor(time / reach) == bucket) & time.between(F.col("_from"), F.col("_to"))
+    # Null-safe for the same reason as in join_splittable: so that a hot bucket can be split.
+    in_span = bucket.eqNullSafe(F.floor(time / reach)) & time.between(F.col("_from"), F.col("_to"))
     return rows.join(spans, in_span, "left").drop("_bucket", *span)

@@ -19,7 +19,8 @@ def keep_greatest(
     shuffle.
     """
     greatest = F.max(F.struct(*order)).alias("_greatest")
-    return rows.groupBy(*keys).agg(greatest, *aggregates).select("*", "_greatest.*").drop("_greatest")
+    by_key = rows.groupBy(*keys).agg(greatest, *aggregates)
+    return by_key.select("*", "_greatest.*").drop("_greatest")
 
 
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -5,10 +5,40 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetide.operators.joins import join_splittable
 from ridetide.session import written_out
 
 Transform = Callable[[DataFrame], DataFrame]
 
+MAX_LISTED_KEYS = 200
+
+
+class KeySet:
+    """The values of a one-column DataFrame, by which to pick rows. Keys must not be null.
+
+    A few values become a filter, which reaches the scan. Any more are joined to.
+    """
+
+    def __init__(self, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS):
+        (self._column,) = keys.columns
+        self._listed = [key for (key,) in keys.take(max_listed + 1)]
+        self._table = written_out(keys) if len(self._listed) > max_listed else None
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys."""
+        if self._table is None:
+            return rows.where(F.col(self._column).isin(self._listed))
+        return join_splittable(rows, self._table, [self._column], "semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows with any other key."""
+        if self._table is None:
+            return rows.where(~F.col(self._column).isin(self._listed))
+        return join_splittable(rows, self._table, [self._column], "anti")
+
 
 def by_key_size(
     rows: DataFrame, key: str, max_rows: int, ordinary: Transform, hot: Transform
@@ -17,11 +47,9 @@ def by_key_size(
 
     Counting reads only the key column. In return, ``ordinary`` gets its rows partitioned by key, so
     that none of its groupings and windows shuffles again. ``hot`` must give the same result without
-    bringing a key together. Keys must not be null.
+    bringing a key together.
     """
-    hot_keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
-    if hot_keys.isEmpty():
+    hot_keys = KeySet(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key))
+    if not hot_keys:
         return ordinary(rows.repartition(key))
-    hot_keys = written_out(hot_keys)
-    of_ordinary_keys = ordinary(rows.join(hot_keys, key, "anti").repartition(key))
-    return of_ordinary_keys.unionByName(hot(rows.join(hot_keys, key, "semi")))
+    return ordinary(hot_keys.outside(rows).repartition(key)).unionByName(hot(hot_keys.inside(rows)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, MINUTE, micros, utc_date
+from ridetide.operators.joins import large
 from ridetide.operators.skew import by_key_size
 
 TIME = "collected_at"
@@ -42,7 +43,9 @@ def with_neighbours(
             *[F.lag(name).over(in_order).alias(f"previous_{name}") for name in carried],
             *[F.lead(name).over(in_order).alias(f"following_{name}") for name in carried],
         )
-    rows = rows.withColumn("_slice", F.floor(F.unix_micros(TIME) / micros(slices)))
+    # If a slice could be null, Spark would filter one side of the join and so scan for each.
+    number = F.coalesce(F.floor(F.unix_micros(TIME) / micros(slices)), F.lit(0))
+    rows = rows.withColumn("_slice", number)
     across_borders = {
         f"{side}_{name}": F.nvl2(f"{side}_{TIME}", f"{side}_{name}", f"_outside.{side}.{name}")
         for side in ("previous", "following")
@@ -53,7 +56,7 @@ def with_neighbours(
     }
     return (
         with_neighbours(rows, [*keys, "_slice"], columns, slices=None)
-        .join(_outside_slices(rows, keys, F.struct(*carried)), [*keys, "_slice"])
+        .join(large(_outside_slices(rows, keys, F.struct(*carried))), [*keys, "_slice"])
         .withColumns(across_borders)
         .drop("_slice", "_outside")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.json_values import as_text
+from ridetide.operators.joins import join_splittable
 from ridetide.operators.ranking import keep_greatest
 from ridetide.sources.documents import parse_live
 from ridetide.sources.tables import PARKS
@@ -16,7 +17,7 @@ def unlisted_parks(documents: DataFrame, parks: DataFrame) -> DataFrame:
     Any complete JSON object with a name will do, even one that a load would reject.
     """
     named = (
-        parse_live(documents.join(parks, "park_id", "anti"))
+        parse_live(join_splittable(documents, parks, ["park_id"], "anti"))
         .withColumn("park_name", as_text(F.col("content.name")))
         .where(F.col("park_name") != "")
     )

@@ -1,11 +1,13 @@
-"""Data quality tests on the raw wait and forecast tables, with the failing rows kept as evidence."""
+"""Data quality tests on the raw wait and forecast tables, which keep the failing rows."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.operators.joins import join_groups, stack, with_park_name
+from ridetide.operators.joins import join_groups, join_splittable, stack, with_park_name
+from ridetide.session import run_together, written_out
 from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES, Table, TableSource
 from ridetide.sources.warehouse import Warehouse
 
@@ -47,47 +49,48 @@ class QualityReport:
 
 def run_quality_tests(raw: TableSource, warehouse: Warehouse) -> QualityReport:
     """Run every test whatever the others find, and replace the stored failing rows."""
-    parks = raw.read(PARKS)
-    inputs = {checked: raw.read(checked.table) for checked in CHECKED_TABLES}
     with warehouse.commit("quality") as commit:
-        commit.write_all(
-            {
-                checked.failures: stack([_bad_rows(checked, rows, parks), _repeats(checked, rows)])
-                for checked, rows in inputs.items()
-            }
-        )
-    tallies = [_tally(c, rows, commit.written(c.failures)) for c, rows in inputs.items()]
+
+        def test(checked: CheckedTable) -> DataFrame:
+            rows = raw.read(checked.table)
+            suspects = written_out(_suspects(checked, rows, raw.read(PARKS)))
+            commit.write(checked.failures, _failures(checked, suspects))
+            return _tally(checked, rows, commit.written(checked.failures))
+
+        tallies = run_together(raw.spark, *[partial(test, checked) for checked in CHECKED_TABLES])
     return QualityReport(stack(tallies))
 
 
-def _bad_rows(checked: CheckedTable, rows: DataFrame, parks: DataFrame) -> DataFrame:
-    """The tests that look at one row at a time, all in one pass."""
-    fails = {
+def _suspects(checked: CheckedTable, rows: DataFrame, parks: DataFrame) -> DataFrame:
+    """The distinct rows that any test points at, with their ``count`` and a flag per test."""
+    key = list(checked.key)
+    repeated = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > 1)
+    flags = {
         "null_ride_id": F.col("ride_id").isNull(),
         "negative_wait": F.col(checked.minutes) < 0,
         "unlisted_park": F.col("park_name").isNull(),
+        "repeated_key": F.col("count").isNotNull(),
     }
-    failed = F.array(*[F.when(condition, name) for name, condition in fails.items()])
     return (
-        with_park_name(rows, parks)
-        .where(F.greatest(*fails.values()))
-        .select(F.explode(F.array_compact(failed)).alias("test_name"), *rows.columns)
-        .withColumn("copies", F.lit(1))
+        join_splittable(with_park_name(rows, parks), written_out(repeated), key, "left")
+        .withColumns(flags)
+        .where(" OR ".join(TEST_NAMES))
+        .groupBy(*rows.columns, *TEST_NAMES)
+        .count()
     )
 
 
-def _repeats(checked: CheckedTable, rows: DataFrame) -> DataFrame:
-    """All rows of a key but one. Only the keys are shuffled for the whole table."""
-    key, whole_row = checked.key, F.struct(*rows.columns)
-    keyed = rows.dropna(subset=list(key))
-    repeated_keys = keyed.groupBy(*key).count().where(F.col("count") > 1)
-    variants = join_groups(keyed, repeated_keys, key, "semi").groupBy(*rows.columns).count()
-    spared = variants.groupBy(*key).agg(F.max(whole_row).alias("spared"))
-    copies = F.col("count") - (whole_row == F.col("spared")).cast("int")
+def _failures(checked: CheckedTable, suspects: DataFrame) -> DataFrame:
+    """A row for each test that a suspect fails. Of the rows of a repeated key, one is spared."""
+    whole_row = F.struct(*checked.table.columns)
+    by_repeated_key = suspects.where("repeated_key").groupBy(*checked.key)
+    spared = by_repeated_key.agg(F.max(whole_row).alias("spared"))
+    is_spared = (F.col("test_name") == "repeated_key") & (whole_row == F.col("spared"))
     return (
-        join_groups(variants, spared, key)
-        .select(F.lit("repeated_key").alias("test_name"), copies.alias("copies"), *rows.columns)
-        .where(F.col("copies") > 0)
+        join_groups(suspects, spared, checked.key, "left")
+        .unpivot([*checked.table.columns, "count", "spared"], TEST_NAMES, "test_name", "fails")
+        .withColumn("copies", F.col("count") - is_spared.cast("int"))
+        .where("fails AND copies > 0")
     )
 
 

@@ -11,7 +11,8 @@ WITH counts AS (
            count(*) FILTER (park_id NOT IN (SELECT park_id FROM parks)),
            count(*) FILTER (has_key)
                - count(DISTINCT (ride_id, collected_at, forecasted_time)) FILTER (has_key)
-    FROM (SELECT *, ride_id IS NOT NULL AND forecasted_time IS NOT NULL AS has_key FROM raw_forecast)
+    FROM (SELECT *, ride_id IS NOT NULL AND forecasted_time IS NOT NULL AS has_key
+          FROM raw_forecast)
 )
 SELECT table_name, test_name, failing_rows, total_rows, failing_rows = 0 AS passed
 FROM counts

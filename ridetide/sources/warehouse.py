@@ -141,10 +141,7 @@ class Warehouse:
         if not table.dated_by:
             return write_counted(rows, self.folder.path(_part_name(table, None, write_id)))
         partition = {"utc_date": utc_date(table.dated_by), "write_id": F.lit(write_id)}
-        rows = rows.withColumns(partition)
-        if not table.come_in_order:
-            # Rebalancing gives each day few files, yet splits a large day over many tasks.
-            rows = rows.hint("rebalance", "utc_date")
+        rows = (rows if table.come_in_order else by_day(table, rows)).withColumns(partition)
         path = self.folder.path(table.name)
         return write_counted(rows, path, mode="append", partitionBy=list(partition))
 
@@ -217,6 +214,12 @@ class Commit:
         folder.move(f"{COMMITS}/_{self.id}", f"{COMMITS}/{self.id}")
 
 
+def by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that each day gets few files, while a large day still has many writers."""
+    dated = rows.withColumn("utc_date", utc_date(table.dated_by))
+    return dated.hint("rebalance", "utc_date").drop("utc_date")
+
+
 def _part_name(table: Table, day: date | str | None, write_id: str) -> str:
     dated = f"/utc_date={day}" if table.dated_by else ""
     return f"{table.name}{dated}/write_id={write_id}"

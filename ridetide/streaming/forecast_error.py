@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import HOUR, shifted, utc_hour
-from ridetide.functions.measures import total
 from ridetide.operators.grains import identified, ride_waits
 from ridetide.operators.joins import join_groups, stack
 from ridetide.plans.periods import append_noting_hours
@@ -16,13 +15,13 @@ from ridetide.streaming.job import StreamJob
 
 RIDE_HOUR = ("ride_id", "wait_hour")
 
-# How often each number of minutes was posted or forecast for a ride-hour; forecasts have no park.
-MINUTE_COUNTS = Table(
+# The minutes that were posted or forecast for each ride-hour; forecasts need no park.
+MINUTES_SEEN = Table(
     "forecast_error_input",
-    "ride_id string, wait_hour timestamp, park_id string, minutes int, waits bigint, "
-    "forecasts bigint",
+    "ride_id string, wait_hour timestamp, park_id string, minutes int, is_forecast boolean",
     dated_by="wait_hour",
     append_only=True,
+    come_in_order=True,
 )
 FORECAST_ERROR = Table(
     "forecast_error",
@@ -41,44 +40,42 @@ def forecast_error_job(
     """
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        by_value = batch.groupBy(*RIDE_HOUR, "park_id", "minutes")
-        counts = by_value.agg(total("waits"), total("forecasts"))
-        hours = append_noting_hours(commit, MINUTE_COUNTS, counts, "wait_hour")
-        hours.replace(commit, FORECAST_ERROR, _pair_errors(hours.read(commit, MINUTE_COUNTS)))
+        hours = append_noting_hours(commit, MINUTES_SEEN, batch, "wait_hour")
+        hours.replace(commit, FORECAST_ERROR, _pair_errors(hours.read(commit, MINUTES_SEEN)))
 
     made_at, hour = F.col("collected_at"), F.col("wait_hour")
     posted = (
         ride_waits(waits)
         .withColumn("wait_hour", utc_hour())
-        .selectExpr(*RIDE_HOUR, "park_id", "standby_wait AS minutes", "1 AS waits")
+        .selectExpr(*RIDE_HOUR, "park_id", "standby_wait AS minutes", "false AS is_forecast")
     )
     predicted = (
         identified(forecasts)
         .withColumn("wait_hour", utc_hour("forecasted_time"))
         .where(F.col("wait_time").isNotNull())
         .where((made_at >= shifted(hour, -notice)) & (made_at < hour))
-        .selectExpr(*RIDE_HOUR, "wait_time AS minutes", "1 AS forecasts")
+        .selectExpr(*RIDE_HOUR, "wait_time AS minutes", "true AS is_forecast")
     )
     return StreamJob("forecast_error", stack([posted, predicted]), update)
 
 
-def _pair_errors(counts: DataFrame) -> DataFrame:
+def _pair_errors(seen: DataFrame) -> DataFrame:
     """The errors over all pairs of a wait and a forecast, from running sums and without the pairs.
 
     A wait's errors add up to the forecasts' sum less the wait times their number. Their magnitudes
     add up to that, less twice the same figure for just the forecasts that are not above the wait.
     """
     value = [*RIDE_HOUR, "minutes"]
-    every = Window.partitionBy(*RIDE_HOUR)
-    not_above = every.orderBy("minutes")
+    not_above = Window.partitionBy(*RIDE_HOUR).orderBy("minutes")
+    every = not_above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def summed_error(window: WindowSpec) -> Column:
         forecast_sum = F.sum(F.col("forecasts") * F.col("minutes")).over(window)
         return (forecast_sum - F.col("minutes") * F.sum("forecasts").over(window)).cast("double")
 
     per_wait = (
-        counts.groupBy(*value)
-        .agg(total("forecasts"))
+        seen.groupBy(*value)
+        .agg(F.count_if("is_forecast").alias("forecasts"))
         .select(
             *value,
             F.sum("forecasts").over(every).alias("partners"),
@@ -87,14 +84,13 @@ def _pair_errors(counts: DataFrame) -> DataFrame:
         )
         .where(F.col("partners") > 0)
     )
-    waits = F.col("waits")
-    pairs = F.sum(waits * F.col("partners"))
+    pairs = F.sum("partners")
     return (
-        join_groups(counts.where(waits > 0), per_wait, value)
+        join_groups(seen.where("NOT is_forecast"), per_wait, value)
         .groupBy("park_id", "wait_hour")
         .agg(
             pairs.alias("pairs"),
-            (F.sum(waits * F.col("error")) / pairs).alias("bias"),
-            (F.sum(waits * F.col("magnitude")) / pairs).alias("mean_absolute_error"),
+            (F.sum("error") / pairs).alias("bias"),
+            (F.sum("magnitude") / pairs).alias("mean_absolute_error"),
         )
     )

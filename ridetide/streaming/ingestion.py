@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.measures import total
-from ridetide.operators.joins import join_groups, stack
+from ridetide.operators.joins import stack
 from ridetide.plans.loads import unloaded, write_documents
 from ridetide.plans.periods import Hours
 from ridetide.sources.landing import Source
@@ -63,7 +63,8 @@ def dedupe_job(waits: DataFrame) -> StreamJob:
 
     def append_unseen(commit: Commit, batch: DataFrame) -> None:
         stored = Hours.of(batch).read(commit, DISTINCT_SNAPSHOTS)
-        unseen = join_groups(batch.distinct(), stored, DISTINCT_SNAPSHOTS.columns, "anti")
-        commit.write(DISTINCT_SNAPSHOTS, unseen)
+        both = stack([batch, stored.withColumn("is_stored", F.lit(True))])
+        distinct = both.groupBy(batch.columns).agg(F.max("is_stored").alias("is_stored"))
+        commit.write(DISTINCT_SNAPSHOTS, distinct.where("is_stored IS NULL"))
 
     return StreamJob("dedupe_snapshots", DISTINCT_SNAPSHOTS.conform(waits), append_unseen)

@@ -10,7 +10,7 @@ from ridetide.functions.clock import utc_hour
 from ridetide.functions.measures import mean_wait, merged_wait_totals, wait_totals
 from ridetide.models.marts import hourly_park_waits
 from ridetide.operators.grains import posted_waits, weather_hours
-from ridetide.operators.joins import join_groups, stack
+from ridetide.operators.joins import stack, with_weather
 from ridetide.plans.incremental import PARK_HISTORY_INPUT, add_to_park_history, park_history_input
 from ridetide.plans.periods import append_noting_hours
 from ridetide.session import run_together
@@ -95,7 +95,7 @@ def weather_mart_job(waits: DataFrame, weather: DataFrame, directory: TableSourc
         hourly = hourly_park_waits(hours.read(commit, LIVE_WEATHER_WAITS), directory.read(PARKS))
         latest = weather_hours(commit.read(LIVE_WEATHER_READINGS))
         latest = latest.withColumnRenamed("collected_at", "weather_at")
-        hours.replace(commit, LIVE_WEATHER_MART, join_groups(hourly, latest, ["wait_hour"], "left"))
+        hours.replace(commit, LIVE_WEATHER_MART, with_weather(hourly, latest, "left"))
 
     sides = [
         LIVE_WEATHER_WAITS.conform(posted_waits(waits)).withColumn("is_reading", F.lit(False)),

@@ -12,6 +12,7 @@ from ridetide.sources.warehouse import Warehouse
 from ridetide.streaming.job import StreamJob
 
 INSTALMENTS = 3
+ROWS_WORTH_A_TASK = 100_000
 WAITING = "waiting"
 
 
@@ -30,7 +31,9 @@ class Feed:
 
     def prepare(self, instalments: int) -> list[list[str]]:
         """Write all rows out of the stream's sight, and return the files of each instalment."""
-        self._write(self._folder.path(WAITING), math.ceil(self._rows.count() / instalments))
+        rows = math.ceil(self._rows.count() / instalments)
+        per_core = rows // self._rows.sparkSession.sparkContext.defaultParallelism
+        self._write(self._folder.path(WAITING), min(rows, max(per_core, ROWS_WORTH_A_TASK)))
         files = sorted(self._folder.find(f"{WAITING}/part-*"), key=lambda name: (len(name), name))
         bounds = [math.ceil(len(files) * step / instalments) for step in range(instalments + 1)]
         return [files[start:end] for start, end in zip(bounds, bounds[1:])]

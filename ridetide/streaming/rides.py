@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import DAY, MINUTE, micros, micros_between
 from ridetide.functions.measures import is_operating, is_very_long, total
 from ridetide.operators.grains import SNAPSHOT_KEY, SNAPSHOT_ORDER, identified, ride_waits
-from ridetide.operators.joins import stack
+from ridetide.operators.joins import large, stack
 from ridetide.operators.ranking import keep_greatest
 from ridetide.plans.periods import Hours
 from ridetide.sources.tables import RAW_WAIT_TIMES, Table
@@ -66,7 +66,7 @@ def long_wait_alerts_job(
         pulls = (
             batch.groupBy(*SNAPSHOT_KEY)
             .agg(F.max("standby_wait").alias("peak_wait"))
-            .join(seen, [*SNAPSHOT_KEY], "left")
+            .join(large(seen), [*SNAPSHOT_KEY], "left")
         )
         moments = pulls.select(
             "ride_id",

@@ -6,7 +6,8 @@ WITH pulls AS (
     WHERE standby_wait > 60
     GROUP BY ride_id, collected_at
 ), spells AS (
-    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY ride_id ORDER BY collected_at) AS spell
+    SELECT *,
+           count(*) FILTER (follows_gap) OVER (PARTITION BY ride_id ORDER BY collected_at) AS spell
     FROM pulls
 )
 SELECT ride_id, min(collected_at) AS started_at, max(collected_at) AS last_seen_at,

@@ -31,7 +31,8 @@ PARK_IDS = ["a", "a", "b", "c", "d", "x", "y"]
 RIDE_IDS = [None, "", "r1", "R1", "r1 ", "r2", "r3", "r4", "r5", "#6", "～", "\U0001f3a2"]
 NAMES = [
     *[None, "", "  ", "Loop", " loop ", "LOOP\t", "Café", "Café", "～", "\U0001f3a2"],
-    *['Say "hi", twice', "back\\slash\\", 'a\\"b', "two\nlines", "cr\rlf\r\n", '"', "NULL", "x" * 5000],
+    *['Say "hi", twice', "back\\slash\\", 'a\\"b', "two\nlines", "cr\rlf\r\n"],
+    *['"', "NULL", "x" * 5000],
 ]
 STATUSES = [*["OPERATING"] * 14, "DOWN", "DOWN", "DOWN", "CLOSED", "operating", "OPERATING ", None]
 MINUTES = [None, -5, 0, 5, 5, 10, 10, 15, 15, 16, 30, 31, 60, 61, 75, 90, 1440]
@@ -56,7 +57,8 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
     draw = random.Random(seed)
     hours = [at("2025-10-25") + step * HOUR for step in range(16 * 24 + 3)]
     pulls = _pull_times(draw, hours)
-    document_pulls = draw.sample(pulls, 10) + _pull_times(draw, hours[-8:]) + [at("2025-11-10 11:00")]
+    document_pulls = draw.sample(pulls, 10) + _pull_times(draw, hours[-8:])
+    document_pulls.append(at("2025-11-10 11:00"))
     return {
         PARKS: [{"park_id": key, "park_name": name} for key, name in DIRECTORY.items()],
         RAW_WAIT_TIMES: _delayed_and_repeated(draw, _waits(draw, pulls)),
@@ -97,7 +99,8 @@ def _waits(draw: random.Random, pulls: list[datetime]) -> list[dict]:
                 if draw.random() < chance * restlessness:
                     row[column] = draw.choice(options)
             row["collected_at"] = pull
-            row["lightning_lane_return_start"] = draw.choice([None, pull - HOUR, pull + 95 * MINUTE])
+            return_times = [None, pull - HOUR, pull + 95 * MINUTE]
+            row["lightning_lane_return_start"] = draw.choice(return_times)
             if draw.random() < 0.9:
                 rows.append(dict(row))
             if draw.random() < 0.1 * restlessness:
@@ -148,6 +151,11 @@ def _locations(draw: random.Random) -> list[dict]:
 
 
 def _deliveries(draw: random.Random, pulls: list[datetime], make_body) -> list[dict]:
+    def body(is_escaped: bool) -> str | None:
+        if draw.random() < 0.3:
+            return draw.choice(BROKEN_BODIES)
+        return json.dumps(make_body(draw), indent=draw.choice([None, 2]), ensure_ascii=is_escaped)
+
     delays = [MINUTE, MINUTE, HOUR, 2 * HOUR - TICK, 2 * HOUR, 20 * HOUR]
     return [
         {
@@ -155,9 +163,7 @@ def _deliveries(draw: random.Random, pulls: list[datetime], make_body) -> list[d
             "park_id": draw.choice(PARK_IDS),
             "collected_at": pull,
             "landed_at": pull + draw.choice(delays),
-            "body": draw.choice(BROKEN_BODIES)
-            if draw.random() < 0.3
-            else json.dumps(make_body(draw), indent=draw.choice([None, 2]), ensure_ascii=number < 50),
+            "body": body(is_escaped=number < 50),
         }
         for number, pull in enumerate(pulls)
     ]
@@ -173,7 +179,8 @@ def _live_body(draw: random.Random) -> dict:
 
     def item() -> dict:
         minutes, share = draw.choices(JSON_NUMBERS, k=2)
-        return _thinned(draw, 0.005, time=draw.choice(JSON_TIMES), waitTime=minutes, percentage=share)
+        time = draw.choice(JSON_TIMES)
+        return _thinned(draw, 0.005, time=time, waitTime=minutes, percentage=share)
 
     def entry() -> dict:
         lane = {"state": draw.choice([*LANE_STATES, 1]), "returnStart": draw.choice(JSON_TIMES)}

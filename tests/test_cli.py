@@ -47,7 +47,8 @@ def test_from_polling_to_reports(spark, run, tmp_path):
     run("build", warehouse, "--database", "reporting")
     reader = spark.newSession()
     assert reader.table("reporting.stg_weather").count() == 2
-    assert values(reader.table("reporting.mart_wait_times_by_ride"), "total_snapshots") == [(2,)] * 2
+    ride_mart = reader.table("reporting.mart_wait_times_by_ride")
+    assert values(ride_mart, "total_snapshots") == [(2,), (2,)]
 
     assert run("export", warehouse)["mart_wait_times_by_ride"] == 2
     assert run("dashboard", warehouse, "--home-parks", "Pier")["peak_wait"] == "70 min"

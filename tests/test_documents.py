@@ -1,4 +1,4 @@
-"""Reading the services' answers. All bodies here, the broken ones too, are made up for the tests."""
+"""Reading the services' answers. All bodies, the broken ones too, are made up for the tests."""
 
 import json
 

@@ -30,7 +30,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected queries, a few at a time, since on small tables they mostly wait for planning."""
+    """The selected queries, a few at a time, since on small tables planning takes longest."""
     cases = [item.callspec for item in request.session.items if "results" in item.fixturenames]
     names = dict.fromkeys(case.params["name"] for case in cases)
     pool = ThreadPoolExecutor(4)

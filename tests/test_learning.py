@@ -87,8 +87,8 @@ def test_a_breakdown_case_is_described_by_earlier_rows_only(spark, awkward_dir):
 
 
 def test_a_history_without_breakdowns_gives_no_risk(spark, warehouse):
-    pulls = [wait(f"2025-11-03 {hour:02}:00") for hour in range(8)]
-    cases = breakdowns.breakdown_cases(frame(spark, RAW_WAIT_TIMES, pulls), RAW_WEATHER.empty(spark))
+    pulls = frame(spark, RAW_WAIT_TIMES, [wait(f"2025-11-03 {hour:02}:00") for hour in range(8)])
+    cases = breakdowns.breakdown_cases(pulls, RAW_WEATHER.empty(spark))
     breakdowns.train(warehouse, cases, TRAINING_END)
     assert values(breakdowns.score(warehouse, cases, TRAINING_END), "risk") == [(0.0,)] * 2
 

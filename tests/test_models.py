@@ -8,7 +8,7 @@ from ridetide.dashboard.tiles import tiles
 from ridetide.models import build, marts
 from ridetide.models.staging import STG_FORECAST, STG_WAIT_TIMES, STG_WEATHER
 from ridetide.sources.archive import Archive
-from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
+from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER
 from ridetide.sources.warehouse import Warehouse
 from tests.support import at, frame, records, values, wait, write_archive
 

@@ -1,7 +1,7 @@
 """The general operators against brute force, on random rows with many ties."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby
 
@@ -15,7 +15,7 @@ from ridetide.operators.components import component_roots
 from ridetide.operators.nearest_points import nearest_neighbours
 from ridetide.operators.nearest_time import join_latest, join_nearest
 from ridetide.operators.ranking import with_position
-from ridetide.operators.skew import by_key_size
+from ridetide.operators.skew import KeySet, by_key_size
 from ridetide.plans.periods import Hours
 from tests.support import at, frame, session_settings, values
 
@@ -45,6 +45,25 @@ def greatest_per_pull(rows: list[dict]) -> dict[str, list[tuple]]:
     return {key: list(by_time.items()) for key, by_time in sorted(pulls.items())}
 
 
+@pytest.mark.parametrize("max_listed", [2, 3])
+def test_a_key_set_picks_the_same_rows_as_a_list_or_as_a_table(spark, max_listed):
+    keys, rows = KeySet(spark.range(3), max_listed), spark.range(1, 5)
+    assert values(keys.inside(rows), "*") == [(1,), (2,)]
+    assert values(keys.outside(rows), "*") == [(3,), (4,)]
+
+
+def test_a_hot_key_is_spread_over_tasks_even_without_broadcasts(spark):
+    rows = spark.range(6000).selectExpr("'hot' AS key", "timestamp_seconds(id) AS collected_at")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        pulls = timeline.pulls_in_sequence(rows, ["key"], F.count("*"), max_key_rows=100)
+        per_task = Counter(values(pulls.withColumn("task", F.spark_partition_id()), "task"))
+    assert per_task.total() == 6000 and max(per_task.values()) < 3000
+
+
 def test_keys_are_split_exactly_at_the_limit(spark):
     def tagged(kind):
         return lambda rows: rows.select("key", F.lit(kind).alias("kind")).distinct()
@@ -145,5 +164,6 @@ def test_a_set_of_hours_contains_exactly_its_hours(spark, chosen):
         times = [START + hour * HOUR + end for hour in hours for end in (0 * HOUR, HOUR - TICK)]
         return frame(spark, SERIES, [{"collected_at": time} for time in times])
 
-    is_chosen = Hours.of(at_both_ends(chosen)).contain("collected_at")
-    assert values(at_both_ends(range(60)).where(is_chosen), "*") == values(at_both_ends(chosen), "*")
+    expected = at_both_ends(chosen)
+    found = at_both_ends(range(60)).where(Hours.of(expected).contain("collected_at"))
+    assert values(found, "*") == values(expected, "*")

@@ -53,7 +53,7 @@ def test_a_stopped_load_shows_nothing_and_a_restart_loads_once(landing, warehous
     assert (sizes(), warehouse.commit_ids()) == ([1, 2], commits)
 
 
-def test_the_hourly_job_reports_its_rows_and_its_views_follow_later_loads(spark, landing, warehouse):
+def test_the_hourly_job_reports_rows_and_its_views_follow_later_loads(spark, landing, warehouse):
     land(landing, document(1, PULL, [attraction(forecast=FORECAST), attraction("r2")]))
     report = run_hourly(spark, landing.folder.location, warehouse.folder.location, CLOCK)
     assert report == {
