@@ -49,7 +49,7 @@ def distinct_rides(sketches: DataFrame) -> DataFrame:
     )
 
 
-def wait_quantiles(waits: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def wait_quantiles(waits: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and tail waits per park, and for all as a null park; rank error 1 / ``accuracy``."""
     estimates = F.percentile_approx("standby_wait", list(QUANTILES.values()), accuracy)
     return (

@@ -19,10 +19,10 @@ from ridetide.quality.checks import run_quality_tests
 from ridetide.sources import polling
 from ridetide.sources.archive import Archive
 from ridetide.sources.csv_files import read_csv
-from ridetide.sources.landing import LIVE, SOURCES, Landing
+from ridetide.sources.landing import LIVE, Landing
 from ridetide.sources.tables import PARKS, RAW_WEATHER, RIDE_LOCATIONS
 from ridetide.sources.warehouse import Warehouse
-from ridetide.streaming.ingestion import ingest_job
+from ridetide.streaming.live import live_job
 
 
 def setup(
@@ -85,12 +85,15 @@ def hourly(
 
 
 def stream(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    job: str = "ingest",
+    every: str | None = None,
 ) -> dict:
-    """Load documents as they land, at an interval such as "1 minute" or until none are left."""
-    landing = Landing(spark, landing_dir)
-    job = ingest_job({source: landing.stream(source) for source in SOURCES})
-    query = job.start(Warehouse(spark, warehouse_dir), every)
+    """Run a streaming job on documents as they land: every "1 minute", say, or until caught up."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    query = live_job(job, Landing(spark, landing_dir), warehouse).start(warehouse, every)
     query.awaitTermination()
     return {"batches": sum(progress["numInputRows"] > 0 for progress in query.recentProgress)}
 

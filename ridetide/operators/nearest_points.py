@@ -24,7 +24,7 @@ MAX_DEPTH = 15
 SAMPLE_PER_CELL = 32
 
 # A task holds at most this many distances at a time.
-BLOCK_DISTANCES = 1 << 20
+BLOCK_DISTANCES = 1 << 16
 
 
 def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 512) -> DataFrame:
@@ -122,45 +122,52 @@ def _candidates(members: DataFrame, wanted: int, cell_size: int) -> DataFrame:
 
     def cells_to_search(cell: pd.DataFrame) -> pd.DataFrame:
         seekers = np.stack(cell.point[cell.twin == 1])
-        radii = np.full(len(seekers), np.inf)
-        if len(cell) >= wanted:
-            radii = _nearest(seekers, np.stack(cell.point), wanted)[1][:, -1]
+        blocks = _distances(seekers, np.stack(cell.point))
+        radii = np.concatenate([_nth_smallest(distances, wanted) for _, distances in blocks])
         rows, reached = cells.within(seekers, radii)
-        return pd.DataFrame({"cell": reached, "point": list(seekers[rows])})
+        return pd.DataFrame({"cell": reached, "point": list(seekers[rows]), "radius": radii[rows]})
 
     def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or cell.empty:
             return pd.DataFrame()
-        cell = cell.sort_values("id")
-        columns, distances = _nearest(np.stack(visitors.point), np.stack(cell.point), wanted)
-        return pd.DataFrame(
-            {
-                "point": visitors.point.to_numpy().repeat(columns.shape[1]),
-                "neighbour": cell.id.to_numpy()[columns.ravel()],
-                "distance": distances.ravel(),
-            }
-        )
+        return pd.concat(_hits(visitors, cell, wanted))
 
     placed = members.withColumn("cell", cell_of("point"))
-    visits = placed.groupBy("cell").applyInPandas(cells_to_search, "cell long, point array<double>")
-    id_type = members.schema["id"].dataType.simpleString()
+    visit, id_type = "cell long, point array<double>, radius double", dict(members.dtypes)["id"]
     return (
-        visits.groupBy("cell")
+        placed.groupBy("cell")
+        .applyInPandas(cells_to_search, visit)
+        .groupBy("cell")
         .cogroup(placed.groupBy("cell"))
         .applyInPandas(search, f"point array<double>, neighbour {id_type}, distance double")
     )
 
 
-def _nearest(seekers: np.ndarray, cell: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per seeker, the rows of its nearest points in ``cell`` and their distances, nearest first."""
+def _hits(visitors: pd.DataFrame, cell: pd.DataFrame, wanted: int) -> Iterator[pd.DataFrame]:
+    """Each visitor's ``wanted`` nearest members of a cell, with ties, if within its radius."""
+    points, radii = visitors.point.to_numpy(), visitors.radius.to_numpy()
+    for block, distances in _distances(np.stack(points), np.stack(cell.point)):
+        reach = np.minimum(radii[block], _nth_smallest(distances, wanted))
+        rows, columns = np.nonzero(distances <= reach[:, None])
+        yield pd.DataFrame(
+            {
+                "point": points[block][rows],
+                "neighbour": cell.id.to_numpy()[columns],
+                "distance": distances[rows, columns],
+            }
+        )
+
+
+def _distances(seekers: np.ndarray, cell: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Block after block of seekers, with their distances to the points of a cell."""
+    step = max(1, BLOCK_DISTANCES // len(cell))
+    for start in range(0, len(seekers), step):
+        block = slice(start, start + step)
+        squares = (np.subtract.outer(a, b) ** 2 for a, b in zip(seekers[block].T, cell.T))
+        yield block, np.sqrt(sum(squares))
 
-    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        step = max(1, BLOCK_DISTANCES // len(cell))
-        for start in range(0, len(seekers), step):
-            block = seekers[start : start + step]
-            squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(block.T, cell.T))
-            rows = np.argsort(squares, axis=1, kind="stable")[:, :wanted].copy()
-            yield rows, np.sqrt(np.take_along_axis(squares, rows, axis=1))
 
-    rows, distances = zip(*blocks())
-    return np.concatenate(rows), np.concatenate(distances)
+def _nth_smallest(distances: np.ndarray, n: int) -> np.ndarray:
+    if distances.shape[1] < n:
+        return np.full(len(distances), np.inf)
+    return np.partition(distances, n - 1)[:, n - 1].copy()

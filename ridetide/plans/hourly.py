@@ -33,7 +33,6 @@ def run_hourly(
     warehouse = Warehouse(spark, warehouse_dir)
     load = load_new_documents(Landing(spark, landing_dir), warehouse)
     inserted = {t.name: load.row_counts.get(t.name, 0) for t in (*RAW_TABLES, REJECTED_DOCUMENTS)}
-    log.info("inserted rows: %s", inserted)
     create_missing_tables(warehouse)
     built = build_models(warehouse, warehouse, clock, database)
     log.info("built marts: %s", built)

@@ -18,7 +18,6 @@ PARK_HISTORY_INPUT = Table(
     "park_id string, ride_id string, status string, standby_wait int, collected_at timestamp",
     dated_by="collected_at",
     append_only=True,
-    come_in_order=True,
 )
 
 

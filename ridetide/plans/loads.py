@@ -5,6 +5,7 @@ forecasts, weather, the rejected documents and the ledger of what was loaded. A
 leaves no trace in the ledger, so the next one simply takes up the same files.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 
@@ -20,6 +21,8 @@ from ridetide.sources.landing import LIVE, SOURCES, Landing, Source
 from ridetide.sources.tables import RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER, Table
 from ridetide.sources.warehouse import Commit, Warehouse
 
+log = logging.getLogger(__name__)
+
 # One row per landed file and pull, so that looking up what is loaded stays cheap.
 LOAD_LEDGER = Table(
     "load_ledger",
@@ -49,6 +52,7 @@ def load_new_documents(
         if new_files:
             batches = {source: landing.read(source, paths) for source, paths in new_files.items()}
             write_documents(commit, batches)
+    log.info("inserted rows: %s", commit.row_counts)
     return commit
 
 

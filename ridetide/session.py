@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -43,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ridetide-")
+        folder = _new_temporary(spark, tempfile.gettempdir(), "shared")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -51,8 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one, which lasts as long as this application."""
-    folder = Folder(spark, shared_folder(spark))
-    return folder.make_temporary(f"ridetide-{purpose}-{uuid.uuid4().hex}")
+    return _new_temporary(spark, shared_folder(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -89,3 +90,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _new_temporary(spark: SparkSession, parent: str, purpose: str) -> str:
+    return Folder(spark, parent).make_temporary(f"ridetide-{purpose}-{uuid.uuid4().hex}")

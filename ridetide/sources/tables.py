@@ -13,14 +13,14 @@ class Table:
 
     ``dated_by`` names the timestamp column whose UTC date partitions the stored table. A write adds
     to an ``append_only`` table. It replaces any other table: whole, or day by day if it is dated.
-    Rows that ``come_in_order`` of time, but for latecomers, need no shuffle to be written by day.
+    Dated rows are shuffled by day for the write, unless their job has them ``grouped_by_day``.
     """
 
     name: str
     schema: str
     dated_by: str | None = None
     append_only: bool = False
-    come_in_order: bool = False
+    grouped_by_day: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -64,7 +64,6 @@ RAW_WAIT_TIMES = Table(
     "lightning_lane_state string, lightning_lane_return_start timestamp, collected_at timestamp",
     dated_by="collected_at",
     append_only=True,
-    come_in_order=True,
 )
 RAW_FORECAST = Table(
     "raw_forecast",
@@ -72,7 +71,6 @@ RAW_FORECAST = Table(
     "wait_time int, percentage double, collected_at timestamp",
     dated_by="collected_at",
     append_only=True,
-    come_in_order=True,
 )
 # One reading an hour for the whole region is too little to partition.
 RAW_WEATHER = Table(

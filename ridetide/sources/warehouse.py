@@ -141,7 +141,7 @@ class Warehouse:
         if not table.dated_by:
             return write_counted(rows, self.folder.path(_part_name(table, None, write_id)))
         partition = {"utc_date": utc_date(table.dated_by), "write_id": F.lit(write_id)}
-        rows = (rows if table.come_in_order else by_day(table, rows)).withColumns(partition)
+        rows = (rows if table.grouped_by_day else by_day(table, rows)).withColumns(partition)
         path = self.folder.path(table.name)
         return write_counted(rows, path, mode="append", partitionBy=list(partition))
 
@@ -215,7 +215,10 @@ class Commit:
 
 
 def by_day(table: Table, rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that each day gets few files, while a large day still has many writers."""
+    """Shuffle rows so that each day gets few files, while a large day still has many writers.
+
+    Otherwise a few late rows would have every task leave a tiny file in each of many days.
+    """
     dated = rows.withColumn("utc_date", utc_date(table.dated_by))
     return dated.hint("rebalance", "utc_date").drop("utc_date")
 

@@ -21,7 +21,6 @@ MINUTES_SEEN = Table(
     "ride_id string, wait_hour timestamp, park_id string, minutes int, is_forecast boolean",
     dated_by="wait_hour",
     append_only=True,
-    come_in_order=True,
 )
 FORECAST_ERROR = Table(
     "forecast_error",

@@ -29,7 +29,10 @@ def landing_health_job(documents: DataFrame, remember: str = "1 day") -> StreamJ
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
         with cached(LANDING_HEALTH.conform(batch)) as changed:
-            stored = commit.read(LANDING_HEALTH, Hours.of(changed, "landing_hour").days)
+            days = Hours.of(changed, "landing_hour").days
+            if not days:
+                return
+            stored = commit.read(LANDING_HEALTH, days)
             unchanged = stored.join(changed, ["park_id", "landing_hour"], "anti")
             commit.write(LANDING_HEALTH, stack([changed, unchanged]))
 

@@ -5,10 +5,14 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridetide.plans.incremental import PARK_HISTORY_MART
 from ridetide.plans.loads import load_new_documents
+from ridetide.plans.upsert import KEYED_SNAPSHOTS
 from ridetide.sources.landing import LIVE
 from ridetide.sources.tables import LIVE_DOCUMENTS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
 from ridetide.streaming import closed_hours, forecast_error, ingestion, marts, rides
+from ridetide.streaming.landing_health import LANDING_HEALTH
+from ridetide.streaming.live import live_job
 from tests.support import at, attraction, document, frame, values, wait
 
 NOON = "2025-11-10 12:00"
@@ -140,3 +144,30 @@ def test_the_stream_and_the_hourly_load_take_over_from_each_other(spark, landing
         landing.land(LIVE, frame(spark, LIVE_DOCUMENTS, [delivery]))
         load()
     assert values(warehouse.read(RAW_WAIT_TIMES), "standby_wait") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "rows"),
+    [
+        ("ingest", RAW_WAIT_TIMES, 5),
+        ("keyed_snapshots", KEYED_SNAPSHOTS, 4),
+        ("dedupe_snapshots", ingestion.DISTINCT_SNAPSHOTS, 4),
+        ("park_hour_mart", PARK_HISTORY_MART, 4),
+        ("trailing_day_waits", marts.TRAILING_DAY_WAITS, 27),
+        ("weather_mart", marts.LIVE_WEATHER_MART, 4),
+        ("closed_hours", closed_hours.CLOSED_HOURS, 2),
+        ("ride_board", rides.RIDE_BOARD, 1),
+        ("long_wait_alerts", rides.LONG_WAIT_ALERTS, 1),
+        ("forecast_error", forecast_error.FORECAST_ERROR, 1),
+        ("landing_health", LANDING_HEALTH, 4),
+    ],
+)
+def test_every_job_runs_on_a_landing_folder(spark, landing, warehouse, name, table, rows):
+    forecast = [{"time": "2025-11-10T15:00:00Z", "waitTime": 60, "percentage": 80}]
+    deliveries = [
+        document(number, f"2025-11-10 {hour}:00", [attraction(minutes=70, forecast=forecast)])
+        for number, hour in enumerate([12, 13, 14, 15, 15])
+    ]
+    landing.land(LIVE, frame(spark, LIVE_DOCUMENTS, deliveries))
+    live_job(name, landing, warehouse).catch_up(warehouse)
+    assert warehouse.read(table).count() == rows
