@@ -7,7 +7,10 @@ from ridetide.functions.clock import local_hour, weekday_sql
 from ridetide.operators.grains import SNAPSHOT_KEY, local_ride_waits, ride_waits
 from ridetide.operators.joins import join_groups
 from ridetide.operators.ranking import with_descending_rank
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
 
+TIME_OF_DAY = ("ride_id", "hour_of_day")
 PERCENTILES = {"median_wait": 0.5, "p75_wait": 0.75, "p95_wait": 0.95}
 
 
@@ -86,33 +89,50 @@ def wait_percentiles(waits: DataFrame) -> DataFrame:
 
 
 def wait_spikes(
-    waits: DataFrame, min_snapshots: int = 10, min_spread: float = 5, threshold: float = 5
+    waits: DataFrame,
+    min_snapshots: int = 10,
+    min_spread: float = 5,
+    threshold: float = 5,
+    max_ride_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
     """The snapshots far above what their ride usually posts at that local hour.
 
     The ``score`` counts median absolute deviations above the median, so spikes cannot hide one
     another. ``min_spread`` keeps a ride with a steady wait from being flagged for a few minutes.
     """
-    group, wait = ["ride_id", "hour_of_day"], F.col("standby_wait")
-    snapshots = (
-        ride_waits(waits)
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(F.max(wait).alias("standby_wait"))
-        .withColumn("hour_of_day", local_hour())
+    snapshots = by_key_size(ride_waits(waits), "ride_id", max_ride_rows, _with_usual, _joined_usual)
+    spread = F.greatest("deviation", F.lit(min_spread))
+    score = (F.col("standby_wait") - F.col("usual_wait")) / spread
+    return (
+        snapshots.withColumns({"spread": spread, "score": score})
+        .where((F.col("size") >= min_snapshots) & (score > threshold))
+        .select(*SNAPSHOT_KEY, "standby_wait", "usual_wait", "spread", "score")
     )
-    median = F.percentile(wait, 0.5, F.col("count")).over(Window.partitionBy(*group))
-    deviation = F.percentile(F.abs(wait - F.col("usual_wait")), 0.5, F.col("count"))
+
+
+def _greatest_per_pull(waits: DataFrame) -> DataFrame:
+    snapshots = waits.groupBy(*SNAPSHOT_KEY).agg(F.max("standby_wait").alias("standby_wait"))
+    return snapshots.withColumn("hour_of_day", local_hour())
+
+
+def _with_usual(waits: DataFrame) -> DataFrame:
+    """Each snapshot with the ``size``, median and median ``deviation`` of its ride and hour."""
+    wait, peers = F.col("standby_wait"), Window.partitionBy(*TIME_OF_DAY)
+    usual = {"usual_wait": F.median(wait).over(peers), "size": F.count("*").over(peers)}
+    deviation = F.median(F.abs(wait - F.col("usual_wait"))).over(peers)
+    return _greatest_per_pull(waits).withColumns(usual).withColumn("deviation", deviation)
+
+
+def _joined_usual(waits: DataFrame) -> DataFrame:
+    """``_with_usual`` for hot rides, of which a task sees only a count per distinct wait."""
+    snapshots, wait, count = _greatest_per_pull(waits), F.col("standby_wait"), F.col("count")
+    median = F.percentile(wait, 0.5, count).over(Window.partitionBy(*TIME_OF_DAY))
+    deviation = F.percentile(F.abs(wait - F.col("usual_wait")), 0.5, count)
     usual = (
-        snapshots.groupBy(*group, wait)
+        snapshots.groupBy(*TIME_OF_DAY, wait)
         .count()
         .withColumn("usual_wait", median)
-        .groupBy(*group, "usual_wait")
-        .agg(F.greatest(deviation, F.lit(min_spread)).alias("spread"), F.sum("count").alias("size"))
-        .where(F.col("size") >= min_snapshots)
-    )
-    score = (wait - F.col("usual_wait")) / F.col("spread")
-    return (
-        join_groups(snapshots, usual, group)
-        .select(*SNAPSHOT_KEY, wait, "usual_wait", "spread", score.alias("score"))
-        .where(F.col("score") > threshold)
+        .groupBy(*TIME_OF_DAY, "usual_wait")
+        .agg(F.sum(count).alias("size"), deviation.alias("deviation"))
     )
+    return join_groups(snapshots, usual, TIME_OF_DAY)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from ridetide.dashboard.refresh import read_panel, refresh_dashboard
 from ridetide.defaults import HOME_PARKS
 from ridetide.models.build import build_models
+from ridetide.models.marts import MARTS
 from ridetide.plans import directory, exports, loads
 from ridetide.plans.hourly import run_hourly
 from ridetide.plans.setup import BASE_TABLES, create_missing_tables, import_history
@@ -128,5 +129,11 @@ def check(spark: SparkSession, warehouse_dir: str) -> dict:
     return {"passed": all(test.passed for test in results), **failing}
 
 
+def obsolete(spark: SparkSession, warehouse_dir: str) -> dict:
+    """List the folders of the raw tables and marts that can be removed once their readers end."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return {table.name: warehouse.obsolete_folders(table) for table in (*BASE_TABLES, *MARTS)}
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)

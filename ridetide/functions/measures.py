@@ -25,7 +25,8 @@ def is_very_long() -> Column:
 
 def is_finite(column: Column | str) -> Column:
     """Neither NaN nor infinite; null for a null."""
-    return F.abs(column) < float("inf")
+    number = F.col(column) if isinstance(column, str) else column
+    return F.abs(number.cast("double")) < float("inf")
 
 
 def varies(column: Column | str) -> Column:

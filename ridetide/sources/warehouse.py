@@ -115,16 +115,21 @@ class Warehouse:
             raise FileNotFoundError(f"nothing is stored in {self.folder.path(name)}")
         return self.folder.path(parts[0].name)
 
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """The folders of a table that no new reader will open: replaced, or left by failed jobs.
+
+        A write that is newer than the last commit may still be running, and is not listed.
+        """
+        current = set(self.parts(table, self.commit_ids()))
+        newest = max((part.write_id for part in current), default="")
+        others = set(self._all_parts(table)) - current
+        return sorted(self.folder.path(part.name) for part in others if part.write_id < newest)
+
     def parts(
         self, table: Table, write_ids: Collection[str], days: Collection[date] | None = None
     ) -> list[Part]:
         """The folders that make up a table after the given writes."""
-        if days is not None and not days:
-            return []
-        dates = "*" if days is None else "{" + ",".join(map(str, set(days))) + "}"
-        names = self.folder.find(_part_name(table, dates, "*"))
-        parts = sorted(Part(_day_of(name), name.rpartition("=")[2], name) for name in names)
-        parts = [part for part in parts if part.write_id in write_ids]
+        parts = [part for part in self._all_parts(table, days) if part.write_id in write_ids]
         newest_per_day = {part.day: part for part in parts}
         return parts if table.append_only else list(newest_per_day.values())
 
@@ -145,6 +150,13 @@ class Warehouse:
         path = self.folder.path(table.name)
         return write_counted(rows, path, mode="append", partitionBy=list(partition))
 
+    def _all_parts(self, table: Table, days: Collection[date] | None = None) -> list[Part]:
+        if days is not None and not days:
+            return []
+        dates = "*" if days is None else "{" + ",".join(map(str, set(days))) + "}"
+        names = self.folder.find(_part_name(table, dates, "*"))
+        return sorted(Part(_day_of(name), name.rpartition("=")[2], name) for name in names)
+
 
 class Commit:
     """Writes that readers will see all at once. ``row_counts`` tells what each table received."""

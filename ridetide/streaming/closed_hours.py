@@ -38,19 +38,20 @@ def closed_hours_job(documents: DataFrame, grace: timedelta = HOUR) -> StreamJob
     """Close hours from a stream of live documents that arrive in the order of ``landed_at``."""
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        clock_before = commit.read(CLOSING_CLOCK)
-        with cached(parse_live(batch)) as parsed:
-            landings = stack([clock_before, parsed.select("landed_at")])
-            commit.write(CLOSING_CLOCK, landings.agg(F.max("landed_at").alias("landed_at")))
-            is_late = _has_closed(F.greatest("landed_at", clock_before.scalar()))
-            sound = parsed.where(is_sound()).withColumn("is_late", is_late)
-            figures = _figures(commit.read(OPEN_HOURS), sound.where(~F.col("is_late")))
-            is_closed = _has_closed(commit.read(CLOSING_CLOCK).scalar())
+        stored_clock = commit.read(CLOSING_CLOCK)
+        landings = stack([stored_clock, batch])
+        commit.write(CLOSING_CLOCK, landings.agg(F.max("landed_at").alias("landed_at")))
+        is_late = _has_closed(F.greatest("landed_at", _time_on(stored_clock)))
+        is_closed = _has_closed(_time_on(commit.read(CLOSING_CLOCK)))
+        with (
+            cached(parse_live(batch).where(is_sound())) as sound,
+            cached(_figures(commit.read(OPEN_HOURS), sound.where(~is_late))) as figures,
+        ):
             commit.write_all(
                 {
                     CLOSED_HOURS: figures.where(is_closed),
                     OPEN_HOURS: figures.where(~is_closed),
-                    LATE_DOCUMENTS: sound.where("is_late"),
+                    LATE_DOCUMENTS: sound.where(is_late),
                 }
             )
 
@@ -111,6 +112,12 @@ def restated_hours(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _time_on(clock: DataFrame) -> Column:
+    """The clock's time as a literal; null before the first document."""
+    (microseconds,) = clock.select(F.unix_micros("landed_at")).first() or [None]
+    return F.timestamp_micros(F.lit(microseconds).cast("long"))
+
+
 def _has_closed(clock: Column) -> Column:
     return F.col("closes_at") <= clock
 

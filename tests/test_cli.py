@@ -50,6 +50,7 @@ def test_from_polling_to_reports(spark, run, tmp_path):
     ride_mart = reader.table("reporting.mart_wait_times_by_ride")
     assert values(ride_mart, "total_snapshots") == [(2,), (2,)]
 
+    assert len(run("obsolete", warehouse)["mart_wait_times_by_ride"]) == 1
     assert run("export", warehouse)["mart_wait_times_by_ride"] == 2
     assert run("dashboard", warehouse, "--home-parks", "Pier")["peak_wait"] == "70 min"
     assert run("check", warehouse, status=1)["raw_wait_times.negative_wait"] == 2

@@ -4,8 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ridetide.analytics.rides import wait_spikes
 from ridetide.catalog import all_queries
 from ridetide.equivalent_sql import equivalent_sql, has_equivalent_sql
+from ridetide.sources.archive import read_tables
+from ridetide.sources.tables import RAW_WAIT_TIMES
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -47,6 +50,11 @@ def test_query_returns_what_its_sql_does(results, data_dir, name):
     assert_same_rows(results[name].result(), run_sql(data_dir, equivalent_sql(name)))
 
 
+def test_hot_rides_have_the_same_spikes(spark, awkward_dir):
+    found = wait_spikes(*read_tables(spark, awkward_dir, RAW_WAIT_TIMES), max_ride_rows=0)
+    assert_same_rows(found, run_sql(awkward_dir, equivalent_sql("wait_spikes")))
+
+
 def test_only_estimates_and_models_lack_sql():
     assert {name for name in QUERIES if not has_equivalent_sql(name)} == WITHOUT_SQL
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetide.defaults import TRAINING_END
 from ridetide.equivalent_sql import equivalent_sql
-from ridetide.functions.clock import DAY, instant
+from ridetide.functions.clock import DAY, HOUR, instant
 from ridetide.learning import breakdowns, next_day, profiles, queries, ride_mix
 from ridetide.learning.linear import read_figures
 from ridetide.sources.archive import read_tables
@@ -17,6 +17,16 @@ from tests.support import assert_same_rows, at, frame, run_sql, values, wait
 MEASUREMENTS = ["temperature_f", "humidity_pct", "precipitation_mm", "wind_speed_kmh"]
 CUTOFF = at("2025-11-05 17:00")
 
+# Two weeks to learn from and three days to test on.
+HOURS = [str(TRAINING_END + step * HOUR) for step in range(-14 * 24, 3 * 24)]
+ODD_ROWS = [
+    wait(HOURS[40], -5, "r2"),
+    wait(HOURS[41], None, "r2"),
+    wait(HOURS[42], 999, None),
+    wait(HOURS[43], 999, "r2", status="operating"),
+    wait(HOURS[-1], 15, "new"),
+]
+
 
 def profile_table(data_dir: str) -> pd.DataFrame:
     found = run_sql(data_dir, equivalent_sql("ride_profiles")).to_pydict()
@@ -40,6 +50,21 @@ def test_next_day_predictions_beat_the_ride_means(spark, sample_dir, warehouse):
     assert reported == pytest.approx({"model_mae": error, "baseline_mae": baseline})
 
 
+def test_a_daily_rhythm_is_learned_despite_odd_rows(spark, warehouse):
+    rhythm = [
+        wait(time, size * (2 + hour % 12), f"r{size}")
+        for hour, time in enumerate(HOURS)
+        for size in (2, 5, 9)
+    ]
+    waits, weather = frame(spark, RAW_WAIT_TIMES, rhythm + ODD_ROWS), RAW_WEATHER.empty(spark)
+    next_day.train(warehouse, waits, weather, TRAINING_END)
+    found = next_day.predict(warehouse, waits, weather, TRAINING_END)
+    scores = next_day.evaluate(warehouse)
+    assert scores["model_mae"] <= 0.8 * scores["baseline_mae"]
+    ((for_new_ride,),) = values(found.where("ride_id = 'new'"), "predicted_wait")
+    assert 0 <= for_new_ride < np.inf
+
+
 def test_a_prediction_does_not_see_the_day_before_its_hour(spark, awkward_dir, warehouse):
     def predicted(waits, weather):
         rows = next_day.predict(warehouse, waits, weather, TRAINING_END).drop("actual_wait")
@@ -76,6 +101,19 @@ def test_breakdown_risks_rank_the_held_out_cases(spark, data_root, warehouse):
     assert read_figures(warehouse, breakdowns.SCORES) == pytest.approx({"area_under_curve": area})
 
 
+def test_a_frail_ride_is_told_from_sound_ones_despite_odd_rows(spark, warehouse):
+    pulls = [
+        wait(time, 10, ride, status="DOWN" if hour % period == 0 else "OPERATING")
+        for hour, time in enumerate(HOURS)
+        for ride, period in {"frail": 5, "sound": 100, "very sound": 1000}.items()
+    ]
+    waits = frame(spark, RAW_WAIT_TIMES, pulls + pulls[:50] + ODD_ROWS)
+    cases = breakdowns.breakdown_cases(waits, RAW_WEATHER.empty(spark))
+    breakdowns.train(warehouse, cases, TRAINING_END)
+    breakdowns.score(warehouse, cases, TRAINING_END)
+    assert breakdowns.evaluate(warehouse)["area_under_curve"] >= 0.8
+
+
 def test_a_breakdown_case_is_described_by_earlier_rows_only(spark, awkward_dir):
     def features(waits, weather):
         return breakdowns.breakdown_cases(waits, weather).where(is_known).drop("went_down")
@@ -93,14 +131,15 @@ def test_a_history_without_breakdowns_gives_no_risk(spark, warehouse):
     assert values(breakdowns.score(warehouse, cases, TRAINING_END), "risk") == [(0.0,)] * 2
 
 
-def test_similar_rides_are_the_nearest_of_all(spark, sample_dir):
-    known = profile_table(sample_dir)
-    expected = []
+@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir"])
+def test_similar_rides_are_the_nearest_of_all(request, spark, archive):
+    data_dir = request.getfixturevalue(archive)
+    known, expected = profile_table(data_dir), []
     for ride, profile in known.iterrows():
         distances = np.sqrt(((known.drop(ride) - profile) ** 2).sum(axis=1))
         nearest = distances.sort_values(kind="stable").head(5).items()
         expected += [(ride, position, *peer) for position, peer in enumerate(nearest, start=1)]
-    assert values(queries.similar_rides(spark, sample_dir), "*") == expected
+    assert expected and values(queries.similar_rides(spark, data_dir), "*") == expected
 
 
 def test_clusters_are_tight_and_their_centres_stored(spark, sample_dir, warehouse):

@@ -7,7 +7,7 @@ import pytest
 
 from ridetide.sources.archive import read_tables
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES
-from ridetide.sources.warehouse import ConcurrentWriteError
+from ridetide.sources.warehouse import Commit, ConcurrentWriteError
 from tests.support import at, frame, values, wait
 
 REPLACED_BY_DAY = replace(RAW_WAIT_TIMES, name="by_day", append_only=False)
@@ -58,6 +58,15 @@ def test_a_day_can_be_replaced_by_no_rows(spark, warehouse):
     assert values(warehouse.read(REPLACED_BY_DAY), "collected_at") == [(at("2025-11-02 23:59"),)]
 
 
+def test_only_replaced_and_abandoned_folders_are_obsolete(spark, warehouse):
+    Commit(warehouse, "abandoned").write(REPLACED_BY_DAY, on_days(spark, 1, 3))
+    warehouse.store(REPLACED_BY_DAY, on_days(spark, 2, 1).union(on_days(spark, 3, 2)))
+    warehouse.store(REPLACED_BY_DAY, on_days(spark, 4, 2))
+    Commit(warehouse, "running").write(REPLACED_BY_DAY, on_days(spark, 5, 1))
+    folders = warehouse.obsolete_folders(REPLACED_BY_DAY)
+    assert minutes_in(spark.read.parquet(*folders)) == [1, 3]
+
+
 def test_a_period_opens_only_its_own_days(spark, warehouse):
     warehouse.store(RAW_WAIT_TIMES, on_days(spark, 1, 1, 2, 3, 4))
     rows = warehouse.read_period(RAW_WAIT_TIMES, at("2025-11-02 23:59"), at("2025-11-03 23:59"))
