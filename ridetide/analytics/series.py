@@ -35,7 +35,6 @@ def hourly_grid(waits: DataFrame, max_stale_hours: int = 3) -> DataFrame:
 
 def rolling_waits(waits: DataFrame) -> DataFrame:
     """The ride mart's figures as they stood at each of a ride's pulls, over the 24 hours before."""
-    pulls = ride_waits(waits).groupBy(*SNAPSHOT_KEY).agg(*wait_totals())
     folds = {
         "snapshots": SUM,
         "wait_sum": SUM,
@@ -43,7 +42,7 @@ def rolling_waits(waits: DataFrame) -> DataFrame:
         "min_wait_minutes": MIN,
         "very_long_wait_count": SUM,
     }
-    return trailing_day(pulls, ["ride_id"], folds).select(
+    return trailing_day(ride_waits(waits), ["ride_id"], wait_totals(), folds).select(
         *SNAPSHOT_KEY,
         F.col("snapshots").alias("total_snapshots"),
         mean_wait().alias("avg_wait_minutes"),

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.models import marts
+from ridetide.models.carry_over import write_weather_mart
 from ridetide.models.marts import MARTS, PARK_MART, RIDE_MART, WEATHER_MART
 from ridetide.models.staging import STAGING_VIEWS, publish_view
 from ridetide.operators.joins import stack
 from ridetide.session import run_together
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER, Table, TableSource
-from ridetide.sources.warehouse import Warehouse
+from ridetide.sources.warehouse import Commit, Warehouse
 
 
 def build_marts(
-    raw: TableSource, warehouse: Warehouse, clock: datetime, only: tuple[Table, ...] = MARTS
+    raw: TableSource,
+    warehouse: Warehouse,
+    clock: datetime,
+    only: tuple[Table, ...] = MARTS,
+    carry_over: bool = False,
 ) -> dict[str, int]:
     """Replace the stored marts in one commit, and return their row counts.
 
-    The park and ride marts cover the 24 hours before ``clock`` and anything later; the weather
-    mart covers the whole history.
+    The park and ride marts cover the 24 hours before ``clock`` and anything later. The weather mart
+    covers the whole history; a warehouse that is its own ``raw`` source can ``carry_over`` the
+    hours that have not changed.
     """
     parks, recent = raw.read(PARKS), marts.recent_waits(raw, clock)
     definitions = {
@@ -31,20 +37,31 @@ def build_marts(
             raw.read(RAW_WAIT_TIMES), raw.read(RAW_WEATHER), parks
         ),
     }
+
+    def write(commit: Commit, mart: Table) -> None:
+        if mart == WEATHER_MART and carry_over and raw is warehouse:
+            write_weather_mart(warehouse, commit)
+        else:
+            commit.write(mart, definitions[mart]())
+
     with warehouse.commit("marts") as commit:
-        commit.write_all({mart: definitions[mart]() for mart in only})
+        run_together(raw.spark, *[partial(write, commit, mart) for mart in only])
     return commit.row_counts
 
 
 def build_models(
-    raw: TableSource, warehouse: Warehouse, clock: datetime, database: str | None = None
+    raw: TableSource,
+    warehouse: Warehouse,
+    clock: datetime,
+    database: str | None = None,
+    carry_over: bool = False,
 ) -> dict[str, int]:
     """Publish the staging views, then replace the marts; returns the marts' row counts.
 
     With a catalog ``database``, all six models get lasting names there, for SQL readers.
     """
     run_together(raw.spark, *[partial(view.publish, raw, database) for view in STAGING_VIEWS])
-    row_counts = build_marts(raw, warehouse, clock)
+    row_counts = build_marts(raw, warehouse, clock, carry_over=carry_over)
     if database:
         for mart in MARTS:
             query = f"SELECT * FROM parquet.`{warehouse.current_folder(mart.name)}`"

@@ -115,9 +115,12 @@ def weather_mart(
     A park-hour appears once for each reading of its hour, or, with ``one_per_hour``, only with the
     latest.
     """
+    return beside_weather(hourly_park_waits(waits, parks), weather, one_per_hour)
+
+
+def beside_weather(hourly: DataFrame, weather: DataFrame, one_per_hour: bool = False) -> DataFrame:
+    """The ``weather_mart`` from ``hourly_park_waits`` that are already at hand."""
     readings = (
         weather_hours(weather) if one_per_hour else weather.withColumn("wait_hour", utc_hour())
     )
-    hourly = hourly_park_waits(waits, parks)
-    joined = with_weather(hourly, STG_WEATHER.derive(readings), "left")
-    return joined.select(*WEATHER_MART.columns)
+    return with_weather(hourly, STG_WEATHER.derive(readings), "left").select(*WEATHER_MART.columns)

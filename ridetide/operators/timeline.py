@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, MINUTE, micros, utc_date
 from ridetide.operators.joins import large
-from ridetide.operators.skew import by_key_size
+from ridetide.operators.skew import Transform, by_key_size
 
 TIME = "collected_at"
 
@@ -154,12 +154,35 @@ MAX = Fold(F.max, F.greatest)
 MIN = Fold(F.min, F.least)
 
 
-def trailing_day(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Fold each named column over the 24 hours up to each row, both ends inclusive.
+def trailing_day(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[Column],
+    folds: Mapping[str, Fold],
+    max_key_rows: int = MAX_KEY_ROWS,
+) -> DataFrame:
+    """One row per key and pull, which sums up the 24 hours up to it, both ends inclusive.
+
+    The aggregates ``totals`` describe one pull, and ``folds`` says by name how each carries over.
+    """
+
+    def of_pulls(method: Callable[..., DataFrame]) -> Transform:
+        return lambda part: method(part.groupBy(*keys, TIME).agg(*totals), keys, folds)
+
+    return by_key_size(rows, keys[0], max_key_rows, of_pulls(_sliding_day), of_pulls(_running_day))
+
+
+def _sliding_day(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    day = Window.partitionBy(*keys).orderBy("_time").rangeBetween(-micros(DAY), Window.currentRow)
+    folded = [fold.aggregate(F.col(name)).over(day).alias(name) for name, fold in folds.items()]
+    return rows.withColumn("_time", F.unix_micros(TIME)).select(*keys, TIME, *folded)
+
+
+def _running_day(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """For hot keys, where a sliding frame would cost the square of a day's pulls.
 
-    Those hours are the row's own day up to its time of day, and the day before from that time on.
-    Both are running aggregates, so the cost is linear where a sliding frame would be quadratic,
-    and a task sorts only two days of a key. A key's rows must differ in time.
+    The 24 hours are the row's own day up to its time of day, and the day before from that time on.
+    Both are running aggregates, and a task sorts only two days of a key.
     """
     rows = rows.withColumn("_days_ago", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
         {

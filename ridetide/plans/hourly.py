@@ -34,6 +34,6 @@ def run_hourly(
     load = load_new_documents(Landing(spark, landing_dir), warehouse)
     inserted = {t.name: load.row_counts.get(t.name, 0) for t in (*RAW_TABLES, REJECTED_DOCUMENTS)}
     create_missing_tables(warehouse)
-    built = build_models(warehouse, warehouse, clock, database)
+    built = build_models(warehouse, warehouse, clock, database, carry_over=True)
     log.info("built marts: %s", built)
     return inserted | built

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.models.marts import PARK_MART, park_mart
-from ridetide.plans.periods import append_noting_hours
+from ridetide.sources.periods import append_noting_hours
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Commit, Warehouse
 

@@ -177,8 +177,11 @@ class Commit:
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table as it stood when the commit began, with the commit's own writes so far."""
-        parts = self._warehouse.parts(table, self._earlier | {self.id}, days)
-        return self._warehouse.scan(table, parts)
+        return self._warehouse.scan(table, self.parts(table, days))
+
+    def parts(self, table: Table, days: Collection[date] | None = None) -> list[Part]:
+        """The folders that ``read`` reads."""
+        return self._warehouse.parts(table, self._earlier | {self.id}, days)
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this commit wrote to the table."""

@@ -14,9 +14,9 @@ from ridetide.functions.clock import HOUR, shifted, utc_hour
 from ridetide.functions.measures import mean_wait, merged_wait_totals, total, wait_totals
 from ridetide.operators.grains import posted_waits
 from ridetide.operators.joins import stack
-from ridetide.plans.periods import Hours
 from ridetide.session import cached
 from ridetide.sources.documents import is_sound, parse_live, snapshots
+from ridetide.sources.periods import Hours
 from ridetide.sources.tables import LIVE_DOCUMENTS, Table
 from ridetide.sources.warehouse import Commit, Warehouse
 from ridetide.streaming.job import StreamJob
@@ -36,27 +36,13 @@ CLOSING_CLOCK = Table("closing_clock", "landed_at timestamp")
 
 def closed_hours_job(documents: DataFrame, grace: timedelta = HOUR) -> StreamJob:
     """Close hours from a stream of live documents that arrive in the order of ``landed_at``."""
+    hour = {"hour_collected": utc_hour(), "closes_at": shifted(utc_hour(), HOUR + grace)}
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        stored_clock = commit.read(CLOSING_CLOCK)
-        landings = stack([stored_clock, batch])
-        commit.write(CLOSING_CLOCK, landings.agg(F.max("landed_at").alias("landed_at")))
-        is_late = _has_closed(F.greatest("landed_at", _time_on(stored_clock)))
-        is_closed = _has_closed(_time_on(commit.read(CLOSING_CLOCK)))
-        with (
-            cached(parse_live(batch).where(is_sound())) as sound,
-            cached(_figures(commit.read(OPEN_HOURS), sound.where(~is_late))) as figures,
-        ):
-            commit.write_all(
-                {
-                    CLOSED_HOURS: figures.where(is_closed),
-                    OPEN_HOURS: figures.where(~is_closed),
-                    LATE_DOCUMENTS: sound.where(is_late),
-                }
-            )
+        with cached(batch) as parsed:
+            _advance(commit, parsed)
 
-    hour = {"hour_collected": utc_hour(), "closes_at": shifted(utc_hour(), HOUR + grace)}
-    return StreamJob("closed_hours", documents.withColumns(hour), update)
+    return StreamJob("closed_hours", parse_live(documents).withColumns(hour), update)
 
 
 def close_all_hours(warehouse: Warehouse) -> None:
@@ -112,6 +98,23 @@ def restated_hours(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _advance(commit: Commit, parsed: DataFrame) -> None:
+    """Move the clock on, add the documents to their open hours, and close those that are due."""
+    stored_clock, sound = commit.read(CLOSING_CLOCK), parsed.where(is_sound())
+    landings = stored_clock.union(parsed.select("landed_at"))
+    commit.write(CLOSING_CLOCK, landings.agg(F.max("landed_at").alias("landed_at")))
+    is_late = _has_closed(F.greatest("landed_at", _time_on(stored_clock)))
+    is_closed = _has_closed(_time_on(commit.read(CLOSING_CLOCK)))
+    with cached(_figures(commit.read(OPEN_HOURS), sound.where(~is_late))) as figures:
+        commit.write_all(
+            {
+                CLOSED_HOURS: figures.where(is_closed),
+                OPEN_HOURS: figures.where(~is_closed),
+                LATE_DOCUMENTS: sound.where(is_late),
+            }
+        )
+
+
 def _time_on(clock: DataFrame) -> Column:
     """The clock's time as a literal; null before the first document."""
     (microseconds,) = clock.select(F.unix_micros("landed_at")).first() or [None]

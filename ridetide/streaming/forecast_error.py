@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import HOUR, shifted, utc_hour
 from ridetide.operators.grains import identified, ride_waits
 from ridetide.operators.joins import join_groups, stack
-from ridetide.plans.periods import append_noting_hours
+from ridetide.sources.periods import append_noting_hours
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Commit
 from ridetide.streaming.job import StreamJob

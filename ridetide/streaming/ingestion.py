@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ridetide.functions.measures import total
 from ridetide.operators.joins import stack
 from ridetide.plans.loads import unloaded, write_documents
-from ridetide.plans.periods import Hours
 from ridetide.sources.landing import Source
+from ridetide.sources.periods import Hours
 from ridetide.sources.tables import RAW_FORECAST, RAW_WAIT_TIMES, Table
 from ridetide.sources.warehouse import Commit, Warehouse
 from ridetide.streaming.job import StreamJob

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.clock import minutes_between
 from ridetide.operators.joins import stack
-from ridetide.plans.periods import Hours
 from ridetide.session import cached
 from ridetide.sources.documents import parse_live
+from ridetide.sources.periods import Hours
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Commit
 from ridetide.streaming.job import StreamJob

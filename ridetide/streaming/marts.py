@@ -12,8 +12,8 @@ from ridetide.models.marts import hourly_park_waits
 from ridetide.operators.grains import posted_waits, weather_hours
 from ridetide.operators.joins import stack, with_weather
 from ridetide.plans.incremental import PARK_HISTORY_INPUT, add_to_park_history, park_history_input
-from ridetide.plans.periods import append_noting_hours
 from ridetide.session import run_together
+from ridetide.sources.periods import append_noting_hours
 from ridetide.sources.tables import PARKS, RAW_WEATHER, Table, TableSource
 from ridetide.sources.warehouse import Commit
 from ridetide.streaming.job import StreamJob

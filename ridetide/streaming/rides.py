@@ -10,7 +10,7 @@ from ridetide.functions.measures import is_operating, is_very_long, total
 from ridetide.operators.grains import SNAPSHOT_KEY, SNAPSHOT_ORDER, identified, ride_waits
 from ridetide.operators.joins import large, stack
 from ridetide.operators.ranking import keep_greatest
-from ridetide.plans.periods import Hours
+from ridetide.sources.periods import Hours
 from ridetide.sources.tables import RAW_WAIT_TIMES, Table
 from ridetide.sources.warehouse import Commit
 from ridetide.streaming.job import StreamJob

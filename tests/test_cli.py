@@ -1,9 +1,12 @@
 """A warehouse run from the command line, from nothing to its reports. The answers are made up."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from ridetide.catalog import all_queries
 from ridetide.cli import main
 from ridetide.sources.documents import WEATHER_KEYS
 from tests.support import attraction, values
@@ -65,3 +68,8 @@ def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "best_hour_to_ride" in capsys.readouterr().out
+
+
+def test_the_list_of_queries_is_complete():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`", listing, re.MULTILINE) == list(all_queries())

@@ -16,7 +16,7 @@ from ridetide.operators.nearest_points import nearest_neighbours
 from ridetide.operators.nearest_time import join_latest, join_nearest
 from ridetide.operators.ranking import with_position
 from ridetide.operators.skew import KeySet, by_key_size
-from ridetide.plans.periods import Hours
+from ridetide.sources.periods import Hours
 from tests.support import at, frame, session_settings, values
 
 START, TICK = at("2025-11-01"), timedelta(microseconds=1)
@@ -104,13 +104,23 @@ def test_runs_are_the_longest_stretches_of_one_value(spark, limit):
     assert values(found, *own, "previous_value", "following_at", "following_value") == expected
 
 
-def test_a_trailing_day_includes_both_its_ends(spark):
+@pytest.mark.parametrize("limit", [100, 0])
+def test_a_trailing_day_includes_both_its_ends(spark, limit):
     times = [START + span for span in (-TICK, 0 * DAY, HOUR, DAY, DAY + HOUR + TICK, 3 * DAY)]
     rows = [{"key": "k", "collected_at": time, "minutes": 2**n} for n, time in enumerate(times)]
-    found = timeline.trailing_day(frame(spark, SERIES, rows), ["key"], {"minutes": timeline.SUM})
+    totals, folds = [F.sum("minutes").alias("minutes")], {"minutes": timeline.SUM}
+    found = timeline.trailing_day(frame(spark, SERIES, rows), ["key"], totals, folds, limit)
     assert values(found, "collected_at", "minutes") == list(zip(times, [1, 3, 7, 14, 24, 32]))
 
 
+def test_hot_keys_have_the_same_trailing_days(spark):
+    rows = frame(spark, SERIES, series_rows()).dropna()
+    folds = {"sum": timeline.SUM, "max": timeline.MAX, "min": timeline.MIN}
+    totals = [fold.aggregate(F.col("minutes")).alias(name) for name, fold in folds.items()]
+    none, one, every = (timeline.trailing_day(rows, ["key"], totals, folds, n) for n in KEY_LIMITS)
+    assert values(none, "*") == values(one, "*") == values(every, "*")
+
+
 @pytest.mark.parametrize("join", [join_nearest, join_latest])
 def test_as_of_joins_pick_the_reading_that_a_search_would(spark, join):
     draw = random.Random(2)

@@ -6,14 +6,23 @@ from pathlib import Path
 import pytest
 
 from ridetide.models.build import build_marts
-from ridetide.models.marts import PARK_MART, RIDE_MART
+from ridetide.models.marts import PARK_MART, RIDE_MART, WEATHER_MART, weather_mart
 from ridetide.plans import directory, drill, exports, incremental, loads, setup, upsert
 from ridetide.plans.hourly import run_hourly
 from ridetide.quality.quarantine import REJECTED_DOCUMENTS
 from ridetide.sources.archive import Archive
 from ridetide.sources.landing import LIVE, WEATHER
-from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES
-from tests.support import at, attraction, document, frame, values, wait, write_archive
+from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
+from tests.support import (
+    assert_same_rows,
+    at,
+    attraction,
+    document,
+    frame,
+    values,
+    wait,
+    write_archive,
+)
 
 PULL, CLOCK = "2025-11-10 15:00:07.000001", at("2025-11-11")
 FORECAST = [{"time": "2025-11-10T16:00:00Z", "waitTime": 25, "percentage": 50}]
@@ -71,6 +80,34 @@ def test_the_hourly_job_reports_rows_and_its_views_follow_later_loads(spark, lan
     assert categories == [("SHORT",), ("SHORT",), ("VERY_LONG",)]
 
 
+def test_a_carried_over_weather_mart_equals_a_full_build(spark, warehouse):
+    readings = [{"collected_at": at(PULL), "temperature_f": degrees} for degrees in (70, 70, 80)]
+    changes = [
+        {RAW_WAIT_TIMES: [wait("2025-11-01 08:00"), wait(PULL), wait(PULL, 5, park_id="p2")]},
+        {RAW_WEATHER: readings},
+        {RAW_WAIT_TIMES: [wait("2025-11-01 08:30", 30), wait("2025-11-10 16:00")]},
+        {PARKS: DIRECTORY},
+        {},
+    ]
+    for change in changes:
+        for table, rows in change.items():
+            warehouse.store(table, frame(spark, table, rows))
+        build_marts(warehouse, warehouse, CLOCK, only=(WEATHER_MART,), carry_over=True)
+        in_full = weather_mart(*warehouse.read_together(RAW_WAIT_TIMES, RAW_WEATHER, PARKS))
+        assert_same_rows(warehouse.read(WEATHER_MART), in_full)
+
+
+def test_carrying_over_does_not_open_untouched_days(spark, warehouse):
+    def build_with(time):
+        warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, [wait(time)]))
+        return build_marts(warehouse, warehouse, CLOCK, carry_over=True)[WEATHER_MART.name]
+
+    assert build_with("2025-11-01") == 1
+    (old_file,) = warehouse.folder.find(f"{RAW_WAIT_TIMES.name}/*/*/*.parquet")
+    warehouse.folder.write_text(old_file, "spoilt on purpose, so that reading it would fail")
+    assert build_with(PULL) == 2
+
+
 def test_no_model_is_built_after_a_failed_load(spark, landing, warehouse):
     land(landing, document(1, PULL, [attraction()]))
     landing.folder.write_text(f"{WEATHER.name}/damaged.json", '{"document_id": ')

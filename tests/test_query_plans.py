@@ -7,6 +7,7 @@ import pytest
 
 import ridetide
 from ridetide.catalog import all_queries
+from ridetide.operators.joins import join_groups
 from tests.support import session_settings
 
 QUERIES = all_queries()
@@ -42,6 +43,12 @@ def test_joins_need_no_broadcast_and_form_no_product(spark, plan_of, name):
         assert not re.search("Broadcast|Cartesian", plan_of(name))
 
 
+@pytest.mark.parametrize(("size", "join"), [(10, "ShuffledHashJoin"), (10**12, "SortMergeJoin")])
+def test_a_growing_side_is_hashed_only_while_its_partitions_are_small(spark, capsys, size, join):
+    join_groups(spark.range(size), spark.range(size).groupBy("id").count(), ["id"]).explain()
+    assert join in capsys.readouterr().out
+
+
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_busiest_rides")
     assert "row_number(), 3, Partial" in plan_of("daily_top_rides")
