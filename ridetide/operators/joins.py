@@ -2,7 +2,7 @@
 
 Nothing forces a broadcast. Spark may broadcast the park directory or the weather if it finds them
 under ``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles both sides and splits skewed
-partitions. A side that grows with the snapshots is never broadcast.
+partitions. A side that grows with the snapshots is marked ``large``, unless its size was measured.
 """
 
 from collections.abc import Iterable, Sequence

@@ -31,6 +31,10 @@ COMMITS = "commit_log"
 # The partition that keeps the column types of a dated table created without rows.
 PLACEHOLDER_DAY = date(1970, 1, 1)
 
+# A write's partitions are always new, so these options overwrite nothing. They give it a staging
+# folder of its own; overlapping appends would share one, and the first to end would clear it.
+OWN_STAGING = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the same table first; running the job again is safe."""
@@ -148,7 +152,7 @@ class Warehouse:
         partition = {"utc_date": utc_date(table.dated_by), "write_id": F.lit(write_id)}
         rows = (rows if table.grouped_by_day else by_day(table, rows)).withColumns(partition)
         path = self.folder.path(table.name)
-        return write_counted(rows, path, mode="append", partitionBy=list(partition))
+        return write_counted(rows, path, partitionBy=list(partition), **OWN_STAGING)
 
     def _all_parts(self, table: Table, days: Collection[date] | None = None) -> list[Part]:
         if days is not None and not days:

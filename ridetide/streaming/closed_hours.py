@@ -105,14 +105,14 @@ def _advance(commit: Commit, parsed: DataFrame) -> None:
     commit.write(CLOSING_CLOCK, landings.agg(F.max("landed_at").alias("landed_at")))
     is_late = _has_closed(F.greatest("landed_at", _time_on(stored_clock)))
     is_closed = _has_closed(_time_on(commit.read(CLOSING_CLOCK)))
-    with cached(_figures(commit.read(OPEN_HOURS), sound.where(~is_late))) as figures:
-        commit.write_all(
-            {
-                CLOSED_HOURS: figures.where(is_closed),
-                OPEN_HOURS: figures.where(~is_closed),
-                LATE_DOCUMENTS: sound.where(is_late),
-            }
-        )
+    figures = _figures(commit.read(OPEN_HOURS), sound.where(~is_late))
+    commit.write_all(
+        {
+            CLOSED_HOURS: figures.where(is_closed),
+            OPEN_HOURS: figures.where(~is_closed),
+            LATE_DOCUMENTS: sound.where(is_late),
+        }
+    )
 
 
 def _time_on(clock: DataFrame) -> Column:

@@ -34,7 +34,7 @@ def landing_health_job(documents: DataFrame, remember: str = "1 day") -> StreamJ
                 return
             stored = commit.read(LANDING_HEALTH, days)
             unchanged = stored.join(changed, ["park_id", "landing_hour"], "anti")
-            commit.write(LANDING_HEALTH, stack([changed, unchanged]))
+            commit.write(LANDING_HEALTH, stack([unchanged, changed]))
 
     hours = (
         parse_live(documents.withWatermark("landed_at", remember))

@@ -51,6 +51,13 @@ def test_the_slower_of_two_writers_of_a_table_is_refused(spark, warehouse):
     assert minutes_in(warehouse.read(REPLACED_WHOLE)) == [2]
 
 
+def test_a_write_leaves_the_unfinished_files_of_another_job_alone(spark, warehouse):
+    unfinished = f"{RAW_WAIT_TIMES.name}/_temporary/0/_temporary/part-0"
+    warehouse.folder.write_text(unfinished, "still being written")
+    warehouse.store(RAW_WAIT_TIMES, on_days(spark, 1, 1))
+    assert warehouse.folder.exists(unfinished)
+
+
 def test_a_day_can_be_replaced_by_no_rows(spark, warehouse):
     warehouse.store(REPLACED_BY_DAY, on_days(spark, 1, 1, 2))
     with warehouse.commit("clear") as commit:
