@@ -1,11 +1,12 @@
 """The return-time queue: how much of it is on offer, and when it runs out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import local_date, minutes_between, utc_hour
-from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_waits
+from ridetide.operators.grains import identified, ride_waits
 from ridetide.operators.joins import with_park_name
+from ridetide.operators.timeline import pulls_in_sequence
 
 AVAILABLE, FINISHED = "AVAILABLE", "FINISHED"
 
@@ -41,31 +42,21 @@ def sellouts(waits: DataFrame) -> DataFrame:
 
     ``sold_out_at`` is the first FINISHED pull after the day's last available one.
     """
-    state, time = F.col("lightning_lane_state"), F.col("collected_at")
+    state, ride_day = F.col("lightning_lane_state"), ["ride_id", "local_date"]
     offered = F.when(state == AVAILABLE, F.col("lightning_lane_return_start"))
-    pulls = (
-        identified(waits)
-        .where(state.isin(AVAILABLE, FINISHED))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.max(F.when(state == AVAILABLE, time)).alias("available_at"),
-            F.max(offered).alias("return_start"),
-        )
-        .withColumn("local_date", local_date())
-    )
-    ride_day = ["ride_id", "local_date"]
-    last_available = F.max("available_at").over(Window.partitionBy(*ride_day))
+    offer = F.struct(F.bool_or(state == AVAILABLE).alias("is_made"), F.max(offered).alias("start"))
+    rows = identified(waits).where(state.isin(AVAILABLE, FINISHED))
     return (
-        pulls.withColumn("finished_at", F.when(time > last_available, time))
+        pulls_in_sequence(rows.withColumn("local_date", local_date()), ride_day, offer)
+        .where("value.is_made")
         .groupBy(*ride_day)
         .agg(
-            F.count("available_at").alias("available_pulls"),
-            F.min("available_at").alias("first_available_at"),
-            F.max("available_at").alias("last_available_at"),
-            F.min("finished_at").alias("sold_out_at"),
-            F.max("return_start").alias("last_return_start"),
+            F.count("*").alias("available_pulls"),
+            F.min("collected_at").alias("first_available_at"),
+            F.max("collected_at").alias("last_available_at"),
+            F.max_by("following_collected_at", "collected_at").alias("sold_out_at"),
+            F.max("value.start").alias("last_return_start"),
         )
-        .where(F.col("available_pulls") > 0)
     )
 
 

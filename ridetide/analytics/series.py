@@ -10,7 +10,7 @@ from ridetide.functions.clock import HOUR, hours_between, shifted, utc_hour
 from ridetide.functions.measures import mean_wait, wait_totals
 from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_hours, ride_waits
 from ridetide.operators.ranking import keep_greatest
-from ridetide.operators.timeline import MAX, MIN, SUM, trailing_day
+from ridetide.operators.trailing import MAX, MIN, SUM, trailing_day
 
 
 def hourly_grid(waits: DataFrame, max_stale_hours: int = 3) -> DataFrame:

@@ -16,13 +16,18 @@ from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, TableSource
 CELLS_PER_DEGREE = 512
 
 
+def chosen_parks(source: TableSource, *park_names: str) -> KeySet:
+    """The directory's entries under these names, by which to read only those parks' rows."""
+    return KeySet(source.read(PARKS).where(F.col("park_name").isin(*park_names)))
+
+
 def park_drilldown(
     source: TableSource, park_name: str, start: datetime, end: datetime
 ) -> DataFrame:
     """The ride mart's figures for one park, from ``start`` up to but not including ``end``."""
-    chosen = source.read(PARKS).where(F.col("park_name") == park_name)
-    in_range = source.read_period(RAW_WAIT_TIMES, start, end)
-    return ride_mart(KeySet(chosen.select("park_id")).inside(in_range), chosen).drop("park_name")
+    parks = chosen_parks(source, park_name)
+    waits = parks.inside(source.read_period(RAW_WAIT_TIMES, start, end))
+    return ride_mart(waits, parks.table).drop("park_name")
 
 
 def category_mix(waits: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ def park_hour_pivot(
     home_parks: Sequence[str] = HOME_PARKS,
 ) -> DataFrame:
     """The hourly average waits of the trailing 24 hours, with a column per charted park."""
-    mart = park_mart(*_recent_waits_and_parks(spark, data_dir, clock))
+    raw = open_tables(spark, data_dir)
+    parks = explore.chosen_parks(raw, *home_parks)
+    mart = park_mart(parks.inside(recent_waits(raw, clock)), parks.table)
     return panels.waits_by_hour(mart, home_parks)
 
 
@@ -72,7 +74,9 @@ def park_temperature_series(
     spark: SparkSession, data_dir: str, park_name: str = HOME_PARK
 ) -> DataFrame:
     """Temperature and average wait over time for one park."""
-    mart = weather_mart(*read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER, PARKS))
+    raw = open_tables(spark, data_dir)
+    parks = explore.chosen_parks(raw, park_name)
+    mart = weather_mart(parks.inside(raw.read(RAW_WAIT_TIMES)), raw.read(RAW_WEATHER), parks.table)
     return panels.temperature_series(mart, park_name)
 
 

@@ -1,8 +1,9 @@
 """Treat the few keys that are too large for one task apart from all the others."""
 
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.operators.joins import join_splittable
@@ -14,30 +15,40 @@ MAX_LISTED_KEYS = 200
 
 
 class KeySet:
-    """The values of a one-column DataFrame, by which to pick rows. Keys must not be null.
+    """The values in the first column of ``keys``, by which to pick rows. None may be null.
 
     A few values become a filter, which reaches the scan. Any more are joined to.
     """
 
     def __init__(self, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS):
-        (self._column,) = keys.columns
-        self._listed = [key for (key,) in keys.take(max_listed + 1)]
-        self._table = written_out(keys) if len(self._listed) > max_listed else None
+        self._keys, self._column = keys, keys.columns[0]
+        self._first_rows = keys.limit(max_listed + 1).toArrow()
+        self._are_few = len(self._first_rows) <= max_listed
 
     def __bool__(self) -> bool:
-        return bool(self._listed)
+        return len(self._first_rows) > 0
+
+    @cached_property
+    def table(self) -> DataFrame:
+        """All of ``keys``, in a form whose true size Spark knows."""
+        if self._are_few:
+            return self._keys.sparkSession.createDataFrame(self._first_rows)
+        return written_out(self._keys)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys."""
-        if self._table is None:
-            return rows.where(F.col(self._column).isin(self._listed))
-        return join_splittable(rows, self._table, [self._column], "semi")
+        if self._are_few:
+            return rows.where(self._is_listed())
+        return join_splittable(rows, self.table, [self._column], "semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows with any other key."""
-        if self._table is None:
-            return rows.where(~F.col(self._column).isin(self._listed))
-        return join_splittable(rows, self._table, [self._column], "anti")
+        if self._are_few:
+            return rows.where(~self._is_listed())
+        return join_splittable(rows, self.table, [self._column], "anti")
+
+    def _is_listed(self) -> Column:
+        return F.col(self._column).isin(self._first_rows[self._column].to_pylist())
 
 
 def by_key_size(

@@ -5,17 +5,16 @@ apart; what crosses their borders is settled among the first and last rows of th
 number is bounded by the calendar rather than by the data. Keys must not be null.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import DAY, MINUTE, micros, utc_date
+from ridetide.functions.clock import MINUTE, micros
 from ridetide.operators.joins import large
-from ridetide.operators.skew import Transform, by_key_size
+from ridetide.operators.skew import by_key_size
 
 TIME = "collected_at"
 
@@ -23,49 +22,14 @@ TIME = "collected_at"
 MAX_KEY_ROWS = 50_000
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], slices: timedelta | None = DAY
-) -> DataFrame:
-    """Place each row among those of its key, which must differ in time.
-
-    Adds its ``position`` from 1, the key's ``first_collected_at``, and ``previous_<name>`` and
-    ``following_<name>`` for the time and each of ``columns``. Without ``slices``, a key is sorted
-    whole.
-    """
-    carried = [TIME, *columns]
-    if slices is None:
-        in_order = Window.partitionBy(*keys).orderBy(TIME)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.select(
-            "*",
-            F.row_number().over(in_order).cast("long").alias("position"),
-            F.first(TIME).over(so_far).alias("first_collected_at"),
-            *[F.lag(name).over(in_order).alias(f"previous_{name}") for name in carried],
-            *[F.lead(name).over(in_order).alias(f"following_{name}") for name in carried],
-        )
-    # If a slice could be null, Spark would filter one side of the join and so scan for each.
-    number = F.coalesce(F.floor(F.unix_micros(TIME) / micros(slices)), F.lit(0))
-    rows = rows.withColumn("_slice", number)
-    across_borders = {
-        f"{side}_{name}": F.nvl2(f"{side}_{TIME}", f"{side}_{name}", f"_outside.{side}.{name}")
-        for side in ("previous", "following")
-        for name in carried
-    } | {
-        "position": F.col("position") + F.col("_outside.earlier_rows"),
-        "first_collected_at": F.col("_outside.first_collected_at"),
-    }
-    return (
-        with_neighbours(rows, [*keys, "_slice"], columns, slices=None)
-        .join(large(_outside_slices(rows, keys, F.struct(*carried))), [*keys, "_slice"])
-        .withColumns(across_borders)
-        .drop("_slice", "_outside")
-    )
-
-
 def pulls_in_sequence(
     rows: DataFrame, keys: Sequence[str], value: Column, max_key_rows: int = MAX_KEY_ROWS
 ) -> DataFrame:
-    """One row per key and pull, with the aggregate ``value`` of its rows, ``with_neighbours``."""
+    """One row per key and pull, with the aggregate ``value`` of its rows and its place in time.
+
+    That is its ``position`` from 1, the key's ``first_collected_at``, and the time and value of the
+    pulls on either side, as ``previous_collected_at``, ``following_value`` and so on.
+    """
     return _by_size(partial(_pulls_in_sequence, keys, value), rows, keys, max_key_rows)
 
 
@@ -93,7 +57,7 @@ def _pulls_in_sequence(
     keys: Sequence[str], value: Column, rows: DataFrame, slices: timedelta | None
 ) -> DataFrame:
     pulls = rows.groupBy(*keys, TIME).agg(value.alias("value"))
-    return with_neighbours(pulls, keys, ["value"], slices)
+    return _with_neighbours(pulls, keys, ["value"], slices)
 
 
 def _runs(
@@ -114,7 +78,7 @@ def _runs(
         )
     )
     carried = ["value", "pulls_so_far", "changed_at"]
-    return with_neighbours(last_pulls, keys, carried, slices).selectExpr(
+    return _with_neighbours(last_pulls, keys, carried, slices).selectExpr(
         *keys,
         "CAST(position AS INT) AS run",
         "value",
@@ -127,6 +91,45 @@ def _runs(
     )
 
 
+def _with_neighbours(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], slices: timedelta | None
+) -> DataFrame:
+    """Place each row among those of its key, which must differ in time.
+
+    Adds its ``position`` from 1, the key's ``first_collected_at``, and ``previous_<name>`` and
+    ``following_<name>`` for the time and each of ``columns``. Without ``slices``, a key is sorted
+    whole.
+    """
+    carried = [TIME, *columns]
+    if slices is None:
+        in_order = Window.partitionBy(*keys).orderBy(TIME)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select(
+            "*",
+            F.row_number().over(in_order).cast("long").alias("position"),
+            F.first(TIME).over(so_far).alias("first_collected_at"),
+            *[F.lag(name).over(in_order).alias(f"previous_{name}") for name in carried],
+            *[F.lead(name).over(in_order).alias(f"following_{name}") for name in carried],
+        )
+    # If a slice could be null, Spark would filter one side of the join and so scan for each.
+    number = F.coalesce(F.floor(F.unix_micros(TIME) / micros(slices)), F.lit(0))
+    rows = rows.withColumn("_slice", number)
+    across_borders = {
+        f"{side}_{name}": F.nvl2(f"{side}_{TIME}", f"{side}_{name}", f"_outside.{side}.{name}")
+        for side in ("previous", "following")
+        for name in carried
+    } | {
+        "position": F.col("position") + F.col("_outside.earlier_rows"),
+        "first_collected_at": F.col("_outside.first_collected_at"),
+    }
+    return (
+        _with_neighbours(rows, [*keys, "_slice"], columns, slices=None)
+        .join(large(_outside_slices(rows, keys, F.struct(*carried))), [*keys, "_slice"])
+        .withColumns(across_borders)
+        .drop("_slice", "_outside")
+    )
+
+
 def _outside_slices(rows: DataFrame, keys: Sequence[str], row: Column) -> DataFrame:
     """For each slice of a key, what its rows need to know about the other slices."""
     slices = rows.groupBy(*keys, "_slice").agg(
@@ -140,64 +143,3 @@ def _outside_slices(rows: DataFrame, keys: Sequence[str], row: Column) -> DataFr
         F.lead("first").over(in_order).alias("following"),
     )
     return slices.select(*keys, "_slice", outside.alias("_outside"))
-
-
-class Fold(NamedTuple):
-    """An aggregate, and how two of its results combine when the second may be null."""
-
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-SUM = Fold(F.sum, lambda first, second: first + F.coalesce(second, F.lit(0)))
-MAX = Fold(F.max, F.greatest)
-MIN = Fold(F.min, F.least)
-
-
-def trailing_day(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Sequence[Column],
-    folds: Mapping[str, Fold],
-    max_key_rows: int = MAX_KEY_ROWS,
-) -> DataFrame:
-    """One row per key and pull, which sums up the 24 hours up to it, both ends inclusive.
-
-    The aggregates ``totals`` describe one pull, and ``folds`` says by name how each carries over.
-    """
-
-    def of_pulls(method: Callable[..., DataFrame]) -> Transform:
-        return lambda part: method(part.groupBy(*keys, TIME).agg(*totals), keys, folds)
-
-    return by_key_size(rows, keys[0], max_key_rows, of_pulls(_sliding_day), of_pulls(_running_day))
-
-
-def _sliding_day(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    day = Window.partitionBy(*keys).orderBy("_time").rangeBetween(-micros(DAY), Window.currentRow)
-    folded = [fold.aggregate(F.col(name)).over(day).alias(name) for name, fold in folds.items()]
-    return rows.withColumn("_time", F.unix_micros(TIME)).select(*keys, TIME, *folded)
-
-
-def _running_day(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """For hot keys, where a sliding frame would cost the square of a day's pulls.
-
-    The 24 hours are the row's own day up to its time of day, and the day before from that time on.
-    Both are running aggregates, and a task sorts only two days of a key.
-    """
-    rows = rows.withColumn("_days_ago", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
-        {
-            "_day": F.date_add(utc_date(TIME), "_days_ago"),
-            "_time_of_day": F.pmod(F.unix_micros(TIME), F.lit(micros(DAY))),
-        }
-    )
-    is_today = F.col("_days_ago") == 0
-    up_to_now = Window.partitionBy(*keys, "_day").orderBy("_time_of_day")
-    from_now_on = Window.partitionBy(*keys, "_day").orderBy(F.desc("_time_of_day"))
-    folded = {
-        name: fold.combine(
-            fold.aggregate(F.when(is_today, F.col(name))).over(up_to_now),
-            fold.aggregate(F.when(~is_today, F.col(name))).over(from_now_on),
-        )
-        for name, fold in folds.items()
-    }
-    return rows.withColumns(folded).where(is_today).select(*keys, TIME, *folds)

@@ -16,10 +16,11 @@ from ridetide.functions.clock import (
     shifted,
     utc_hour,
 )
-from ridetide.functions.measures import posted_wait
+from ridetide.functions.measures import posted_wait, total
 from ridetide.operators.grains import identified
 from ridetide.operators.joins import stack
-from ridetide.operators.timeline import runs, with_neighbours
+from ridetide.operators.timeline import pulls_in_sequence, runs
+from ridetide.session import written_out
 
 
 def collection_gaps(waits: DataFrame, weather: DataFrame) -> DataFrame:
@@ -99,13 +100,14 @@ def partial_loads(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.count_if("is_wait").alias("wait_rows"),
         F.count_if(~F.col("is_wait")).alias("forecast_rows"),
     )
-    is_expected = (F.col("previous_forecast_rows") > 0) & (F.col("following_forecast_rows") > 0)
-    problem = F.when(F.col("wait_rows") == 0, "WAITS_MISSING").when(
-        (F.col("forecast_rows") == 0) & is_expected, "FORECAST_MISSING"
+    counts = F.struct(total("wait_rows"), total("forecast_rows"))
+    is_expected = F.expr("previous_value.forecast_rows > 0 AND following_value.forecast_rows > 0")
+    problem = F.when(F.col("value.wait_rows") == 0, "WAITS_MISSING").when(
+        (F.col("value.forecast_rows") == 0) & is_expected, "FORECAST_MISSING"
     )
     return (
-        with_neighbours(pulls, ["park_id"], ["wait_rows", "forecast_rows"])
-        .select("park_id", "collected_at", problem.alias("problem"), "wait_rows", "forecast_rows")
+        pulls_in_sequence(written_out(pulls), ["park_id"], counts)
+        .select("park_id", "collected_at", problem.alias("problem"), "value.*")
         .dropna(subset="problem")
     )
 

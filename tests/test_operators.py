@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, HOUR, MINUTE
-from ridetide.operators import timeline
+from ridetide.operators import timeline, trailing
 from ridetide.operators.components import component_roots
 from ridetide.operators.nearest_points import nearest_neighbours
 from ridetide.operators.nearest_time import join_latest, join_nearest
@@ -108,16 +108,16 @@ def test_runs_are_the_longest_stretches_of_one_value(spark, limit):
 def test_a_trailing_day_includes_both_its_ends(spark, limit):
     times = [START + span for span in (-TICK, 0 * DAY, HOUR, DAY, DAY + HOUR + TICK, 3 * DAY)]
     rows = [{"key": "k", "collected_at": time, "minutes": 2**n} for n, time in enumerate(times)]
-    totals, folds = [F.sum("minutes").alias("minutes")], {"minutes": timeline.SUM}
-    found = timeline.trailing_day(frame(spark, SERIES, rows), ["key"], totals, folds, limit)
+    totals, folds = [F.sum("minutes").alias("minutes")], {"minutes": trailing.SUM}
+    found = trailing.trailing_day(frame(spark, SERIES, rows), ["key"], totals, folds, limit)
     assert values(found, "collected_at", "minutes") == list(zip(times, [1, 3, 7, 14, 24, 32]))
 
 
 def test_hot_keys_have_the_same_trailing_days(spark):
     rows = frame(spark, SERIES, series_rows()).dropna()
-    folds = {"sum": timeline.SUM, "max": timeline.MAX, "min": timeline.MIN}
+    folds = {"sum": trailing.SUM, "max": trailing.MAX, "min": trailing.MIN}
     totals = [fold.aggregate(F.col("minutes")).alias(name) for name, fold in folds.items()]
-    none, one, every = (timeline.trailing_day(rows, ["key"], totals, folds, n) for n in KEY_LIMITS)
+    none, one, every = (trailing.trailing_day(rows, ["key"], totals, folds, n) for n in KEY_LIMITS)
     assert values(none, "*") == values(one, "*") == values(every, "*")
 
 

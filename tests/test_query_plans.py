@@ -30,7 +30,24 @@ def test_the_time_range_and_the_columns_reach_the_scan(plan_of, name):
     assert "lightning_lane" not in plan
 
 
-@pytest.mark.parametrize("name", ["downtime_episodes", "ride_uptime", "stuck_wait_feeds"])
+@pytest.mark.parametrize(
+    "name", ["park_hour_pivot", "park_temperature_series", "park_range_drilldown"]
+)
+def test_the_chosen_parks_reach_the_scan(plan_of, name):
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(park_id", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "downtime_episodes",
+        "lightning_lane_sellout",
+        "ride_uptime",
+        "rolling_ride_wait",
+        "stuck_wait_feeds",
+        "wait_spikes",
+    ],
+)
 def test_rides_of_ordinary_size_are_shuffled_and_sorted_once(plan_of, name):
     assert re.findall(r"\(\d+\) (Exchange|Sort)\n", plan_of(name)) == ["Exchange", "Sort"]
 
