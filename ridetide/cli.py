@@ -13,6 +13,8 @@ from ridetide.session import build_session
 
 # How an option is read, by its parameter's type; all others are plain text.
 OPTION_KINDS = {
+    int: {"type": int},
+    float: {"type": float},
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},

@@ -47,11 +47,20 @@ def setup(
 
 
 def poll(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str, live_url: str, weather_url: str
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    live_url: str,
+    weather_url: str,
+    latitude: float,
+    longitude: float,
+    tasks: int = polling.Services.tasks,
 ) -> dict:
-    """Ask the services about every listed park and the weather, and land their answers."""
-    parks, services = Warehouse(spark, warehouse_dir).read(PARKS), (live_url, weather_url)
-    landed = polling.poll(parks, polling.Services(*services), Landing(spark, landing_dir), _now())
+    """Ask the services about every listed park and the region's weather, and land the answers."""
+    at_place = polling.weather_url(weather_url, latitude, longitude)
+    services = polling.Services(live_url, at_place, tasks=tasks)
+    parks = Warehouse(spark, warehouse_dir).read(PARKS)
+    landed = polling.poll(parks, services, Landing(spark, landing_dir), _now())
     counts = landed.selectExpr("count(*) AS requests", "count(body_length) AS answers")
     return counts.first().asDict()
 

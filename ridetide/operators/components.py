@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.operators.joins import join_groups
-from ridetide.session import checkpointed
+from ridetide.session import written_out
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = checkpointed(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = written_out(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_settled(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        # A checkpoint would keep the joins' size estimate, which then multiplies with every pass.
+        edges = written_out(_small_star(_large_star(edges)))
     return edges
 
 

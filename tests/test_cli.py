@@ -9,8 +9,11 @@ import pytest
 from ridetide.catalog import all_queries
 from ridetide.cli import main
 from ridetide.sources.documents import WEATHER_KEYS
+from ridetide.sources.polling import weather_url
 from tests.support import attraction, values
 
+PLACE = 28.5, -81.4
+
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
@@ -28,21 +31,21 @@ def test_from_polling_to_reports(spark, run, tmp_path):
         "parks.csv": "park_id,park_name\np1,Pier\np2,Silent Park\n",
         "places.csv": "ride_id,latitude,longitude\nr1,28.5,-81.4\n",
         "p1": json.dumps({"liveData": [attraction(minutes=70), attraction("r2", -10)]}),
-        "weather": json.dumps({"current": dict.fromkeys(WEATHER_KEYS, 80)}),
+        weather_url("weather", *PLACE): json.dumps({"current": dict.fromkeys(WEATHER_KEYS, 80)}),
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     folders = _, warehouse = tmp_path / "landing", tmp_path / "warehouse"
-    urls = f"{tmp_path.as_uri()}/{{park_id}}", f"{tmp_path.as_uri()}/weather"
+    services = f"{tmp_path.as_uri()}/{{park_id}}", f"{tmp_path.as_uri()}/weather", *PLACE
 
     assert run("setup", warehouse, "--parks-csv", tmp_path / "parks.csv") == {"added_parks": 2}
     run("setup", warehouse, "--locations-csv", tmp_path / "places.csv")
     assert run("check", warehouse)["passed"]
-    assert run("poll", *folders, *urls) == {"requests": 3, "answers": 2}
+    assert run("poll", *folders, *services) == {"requests": 3, "answers": 2}
     report = run("hourly", *folders)
     assert (report["raw_wait_times"], report["rejected_documents"]) == (2, 1)
 
-    run("poll", *folders, *urls)
+    run("poll", *folders, *services)
     assert run("stream", *folders) == {"batches": 1}
     assert run("load", *folders) == {}
     assert run("onboard", *folders) == {"added_parks": 0}
