@@ -11,20 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# As Spark estimates it from compressed files; in memory it can be some thirty times as much.
-MAX_HASHED_PARTITION_BYTES = 4 << 20
 
-
-def large(groups: DataFrame) -> DataFrame:
-    """Have a join to ``groups``, which has one row per join key, shuffle both sides.
+def large(rows: DataFrame) -> DataFrame:
+    """Have a join to ``rows`` shuffle and sort both sides, which can spill at any size.
 
     Snapshots compress to a few bytes each, so going by their files Spark would broadcast millions.
-    If its partitions are small enough, ``groups`` is hashed; else the join sorts, which can spill.
     """
-    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = size <= partitions * MAX_HASHED_PARTITION_BYTES
-    return groups.hint("shuffle_hash" if is_small else "merge")
+    return rows.hint("merge")
 
 
 def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
