@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -57,6 +57,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_temporary(spark, shared_folder(spark), purpose)
 
 
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder inside the shared one, which lasts as long as a ``with`` block."""
+    return Folder(spark, shared_folder(spark)).temporary(_unique_name(purpose))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -94,4 +112,8 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _new_temporary(spark: SparkSession, parent: str, purpose: str) -> str:
-    return Folder(spark, parent).make_temporary(f"ridetide-{purpose}-{uuid.uuid4().hex}")
+    return Folder(spark, parent).make_temporary(_unique_name(purpose))
+
+
+def _unique_name(purpose: str) -> str:
+    return f"ridetide-{purpose}-{uuid.uuid4().hex}"

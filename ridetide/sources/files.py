@@ -1,5 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +54,15 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Create a new folder that is removed when the block ends, and yield its path."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry."""
         if not self._files.rename(self._entry(name), self._entry(new_name)):
@@ -58,9 +70,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file."""
         stream = self._files.create(self._entry(name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
