@@ -1,8 +1,8 @@
 """The robust-pruned graph of one shard, built and searched for many points at once.
 
 The graph is that of Subramanya et al., "DiskANN" (2019), inserted in batches of doubling size.
-An extra coordinate puts all vectors on the unit sphere (Bachrach et al., 2014), where the largest
-inner product with a query is also the smallest distance from it.
+It links the vectors' directions. A search ranks the nodes that it meets by their true inner product,
+and starts from the longest vectors as well as from random ones.
 """
 
 from dataclasses import dataclass
@@ -29,15 +29,18 @@ class GraphSettings:
     relaxation: float = 1.2
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale all vectors alike, and add the coordinate that brings each to length 1."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+def insertion_order(vectors: np.ndarray) -> np.ndarray:
+    """Long and random vectors in turn, since the first nodes are where every search starts."""
+    lengths = np.linalg.norm(vectors / np.abs(vectors).max(), axis=1)
+    by_length = np.argsort(np.argsort(-lengths, kind="stable"))
+    by_chance = np.random.default_rng(0).permutation(len(vectors))
+    return np.argsort(np.minimum(by_length, by_chance), kind="stable")
 
 
-def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """The neighbours of each of the shuffled unit ``points``, a row each, padded with NO_NODE."""
+def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
+    """The neighbours of ``vectors`` in their ``insertion_order``, a row each, padded with NO_NODE."""
+    points = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
     # Rows have room for half as many edges again, so that not every new one calls for pruning.
     edges = np.full((len(points), settings.degree * 3 // 2), NO_NODE, np.int32)
     inserted = 1

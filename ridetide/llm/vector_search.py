@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.llm.execution import join_side, ship_package, stored, write_table
-from ridetide.llm.pruned_graph import GraphSettings, beam_search, build_graph, on_sphere
+from ridetide.llm.pruned_graph import GraphSettings, beam_search, build_graph, insertion_order
 from ridetide.llm.ragged import offsets_of, ranges
 from ridetide.operators.joins import large
 
@@ -48,8 +48,8 @@ def write_graph_index(
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
         points, nodes = np.unique(_matrix(shard["embedding"]), axis=0, return_inverse=True)
-        shuffled = np.random.default_rng(0).permutation(len(points))
-        points, nodes = points[shuffled], np.argsort(shuffled)[nodes]
+        order = insertion_order(points)
+        points, nodes = points[order], np.argsort(order)[nodes]
         vec_ids = shard["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")]
         return pa.table(
             {
@@ -58,7 +58,7 @@ def write_graph_index(
                 "node": np.arange(len(points)),
                 "vec_ids": pa.ListArray.from_arrays(offsets_of(np.bincount(nodes)), vec_ids),
                 "embedding": _lists(points),
-                "neighbours": _lists(build_graph(on_sphere(points), settings)),
+                "neighbours": _lists(build_graph(points, settings)),
             }
         )
 
