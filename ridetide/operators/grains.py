@@ -5,19 +5,24 @@ partly before the shuffle, which collapses the copies of a hot ride, park or pul
 read. At an hourly grain, the rows of one ride or park are bounded by the calendar.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import local_date, local_hour, utc_hour
+from ridetide.functions.clock import local_date, local_hour, utc_date, utc_hour
 from ridetide.functions.measures import (
     is_finite,
     is_operating,
     mean_wait,
     merged_wait_totals,
+    total,
     wait_totals,
 )
-from ridetide.operators.joins import with_park_name
+from ridetide.operators.joins import stack, with_park_name
 from ridetide.operators.ranking import keep_greatest
+from ridetide.operators.skew import KeySet
+from ridetide.session import cached
 from ridetide.sources.tables import RAW_WEATHER
 
 SNAPSHOT_KEY = ("ride_id", "collected_at")
@@ -32,6 +37,8 @@ SNAPSHOT_ORDER = (
     "lightning_lane_return_start",
 )
 
+ROWS_PER_FILE = 1_000_000
+
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that say which ride they are about."""
@@ -53,6 +60,27 @@ def local_ride_waits(waits: DataFrame) -> DataFrame:
     return ride_waits(waits).withColumns({"local_date": local_date(), "hour_of_day": local_hour()})
 
 
+def greatest_snapshots(
+    waits: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER, max_ride_rows: int = 50_000
+) -> DataFrame:
+    """Per ride and pull, the ``order`` columns of its greatest row, and its rows as ``copies``.
+
+    One shuffle, by day and a bucket of rides, serves both this and a write by day. Only the rows of
+    rides with over ``max_ride_rows`` in a day are shuffled before, so that their copies collapse.
+    """
+    rows = identified(waits).select(*SNAPSHOT_KEY, *order, F.lit(1).cast("long").alias("copies"))
+    with cached(rows.groupBy("ride_id", utc_date().alias("day")).count()) as sizes:
+        hot = KeySet(sizes.where(F.col("count") > max_ride_rows).select("ride_id").distinct())
+        day_rows = [count for _, count in sizes.groupBy("day").sum("count").collect()]
+    if hot:
+        collapsed = keep_greatest(hot.inside(rows), SNAPSHOT_KEY, order, total("copies"))
+        rows = stack([hot.outside(rows), collapsed])
+    buckets = max(day_rows, default=0) // ROWS_PER_FILE + 1
+    place = {"day": utc_date(), "bucket": F.pmod(F.hash(*SNAPSHOT_KEY), F.lit(buckets))}
+    placed = rows.withColumns(place).repartition(*place)
+    return keep_greatest(placed, [*place, *SNAPSHOT_KEY], order, total("copies")).drop(*place)
+
+
 def ride_hours(waits: DataFrame) -> DataFrame:
     """The ``actual_wait`` of each ride and ``wait_hour``: the mean of its posted waits."""
     return (

@@ -25,7 +25,7 @@ def export_mart(warehouse: Warehouse, mart: Table) -> int:
     with warehouse.commit(f"export.{mart.name}") as commit:
         path = commit.new_folder(_export_name(mart))
         exported = write_csv(serve(warehouse, mart), path)
-    warehouse.folder.write_text(f"{_export_name(mart)}/LATEST", path)
+    warehouse.folder.replace_text(f"{_export_name(mart)}/LATEST", path)
     log.info("exported %d rows to %s", exported, path)
     return exported
 

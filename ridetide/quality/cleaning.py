@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.operators.grains import SNAPSHOT_KEY, SNAPSHOT_ORDER, identified
-from ridetide.operators.ranking import keep_greatest
+from ridetide.operators.grains import greatest_snapshots
 from ridetide.operators.timeline import runs
 from ridetide.sources.tables import RAW_WAIT_TIMES, Table
 from ridetide.sources.warehouse import Warehouse
 
 CLEAN_SNAPSHOTS = Table(
-    "clean_snapshots", f"{RAW_WAIT_TIMES.schema}, copies bigint", dated_by="collected_at"
+    "clean_snapshots",
+    f"{RAW_WAIT_TIMES.schema}, copies bigint",
+    dated_by="collected_at",
+    grouped_by_day=True,
 )
 SNAPSHOTS_WITHOUT_RIDE = Table("snapshots_without_ride", RAW_WAIT_TIMES.schema)
 FORECAST_REVISIONS = Table(
@@ -22,9 +24,7 @@ FORECAST_REVISIONS = Table(
 
 def unique_snapshots(waits: DataFrame) -> DataFrame:
     """One whole row per ride and pull, with the number of ``copies`` that it stands for."""
-    copies = F.count("*").alias("copies")
-    unique = keep_greatest(identified(waits), SNAPSHOT_KEY, SNAPSHOT_ORDER, copies)
-    return unique.select(*CLEAN_SNAPSHOTS.columns)
+    return greatest_snapshots(waits).select(*CLEAN_SNAPSHOTS.columns)
 
 
 def store_clean_snapshots(warehouse: Warehouse, waits: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._new_path = self._class("org.apache.hadoop.fs.Path")
         root = self._new_path(str(location))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -68,6 +70,37 @@ class Folder:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot move {self.path(name)} to {self.path(new_name)}")
 
+    def ensure_moved(self, name: str, new_name: str) -> None:
+        """Rename an entry, unless another job has done so or does at the same moment."""
+        try:
+            self.move(name, new_name)
+        except (OSError, Py4JJavaError):
+            if not self.exists(new_name):
+                raise
+
+    def claim(self, name: str, claimant: str) -> str:
+        """Try to take ``name`` for good, and return the claimant who has it.
+
+        A folder that holds the claimant's name is renamed, which only one of several can do, on a
+        POSIX file system as on HDFS. The rename of a latecomer fails or lands inside the first.
+        """
+        draft = _draft_of(name)
+        self.write_text(f"{draft}/{claimant}", "")
+        self.ensure_moved(draft, name)
+        (holder,) = self.find(f"{name}/[^_.]*")
+        return holder.rpartition("/")[2]
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small text file so that no reader finds it half written."""
+        draft = _draft_of(name)
+        self.write_text(draft, text)
+        rename = self._class("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = self._class("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._entry(draft), self._entry(name), options)
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small text file."""
         self.write_bytes(name, text.encode())
@@ -93,3 +126,9 @@ class Folder:
 
     def _class(self, name: str):
         return getattr(self._jvm, name)
+
+
+def _draft_of(name: str) -> str:
+    """A new hidden name beside ``name``."""
+    parent, slash, _ = name.rpartition("/")
+    return f"{parent}{slash}_{uuid.uuid4().hex}"

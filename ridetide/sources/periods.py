@@ -12,6 +12,7 @@ from ridetide.sources.warehouse import Commit
 EPOCH = date(1970, 1, 1)
 
 # Up to so many stretches of hours are tested as ranges, by which Parquet can skip files.
+# With more, it skips by their outer bounds.
 MAX_RANGES = 8
 
 
@@ -19,7 +20,7 @@ MAX_RANGES = 8
 class Hours:
     """A set of UTC hours, numbered from the epoch. Its size is bounded by the calendar."""
 
-    numbers: frozenset[int]
+    numbers: frozenset[int] = frozenset()
 
     @classmethod
     def of(cls, rows: DataFrame, time: str = "collected_at") -> "Hours":
@@ -47,13 +48,9 @@ class Hours:
         starts = sorted(number for number in self.numbers if number - 1 not in self.numbers)
         ends = sorted(number + 1 for number in self.numbers if number + 1 not in self.numbers)
         if len(starts) > MAX_RANGES:
-            return F.expr(f"{_hour_number_sql(time)} IN ({', '.join(map(str, self.numbers))})")
-        ranges = [
-            f"{time} >= timestamp_seconds({start * 3600}) "
-            f"AND {time} < timestamp_seconds({end * 3600})"
-            for start, end in zip(starts, ends)
-        ]
-        return F.expr(" OR ".join(ranges) or "false")
+            is_listed = f"{_hour_number_sql(time)} IN ({', '.join(map(str, self.numbers))})"
+            return F.expr(f"{_range_sql(time, starts[0], ends[-1])} AND {is_listed}")
+        return F.expr(" OR ".join(_range_sql(time, *span) for span in zip(starts, ends)) or "false")
 
     def read(self, commit: Commit, table: Table) -> DataFrame:
         """The rows of a dated table in these hours; other days are not opened."""
@@ -79,5 +76,9 @@ def append_noting_hours(
     return Hours(frozenset(noted.get["hours"] if commit.row_counts[table.name] else ()))
 
 
+def _range_sql(time: str, start: int, end: int) -> str:
+    return f"{time} >= timestamp_seconds({start * 3600}) AND {time} < timestamp_seconds({end * 3600})"
+
+
 def _hour_number_sql(time: str) -> str:
     return f"CAST(floor(unix_seconds({time}) / 3600) AS INT)"

@@ -3,11 +3,11 @@
 Plain Parquet has no transactions, so each write goes to a ``write_id`` partition of its own and
 counts only once a marker file of that name exists::
 
-    <location>/<table>/[utc_date=<date>/]write_id=<id>/part-*.parquet
+    <location>/<table>/[utc_date=<date>/ or bucket=<n>/]write_id=<id>/part-*.parquet
     <location>/commit_log/<id>
 
 A job that stops half way leaves no marker, and readers go on seeing what they saw before. Files
-are never changed or removed. Each table should have one writing job at a time.
+are never changed or removed. Of two jobs that write to a table at once, only the first commits.
 """
 
 import re
@@ -18,7 +18,7 @@ from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import as_utc, is_within, utc_date
@@ -26,7 +26,11 @@ from ridetide.session import run_together, scratch_folder
 from ridetide.sources.files import Folder, write_counted
 from ridetide.sources.tables import Table
 
-COMMITS = "commit_log"
+COMMITS, CLAIMS = "commit_log", "commit_claims"
+BUCKETS = 32
+
+# A day of a dated table, or a bucket of a bucketed one.
+Partition = date | int
 
 # The partition that keeps the column types of a dated table created without rows.
 PLACEHOLDER_DAY = date(1970, 1, 1)
@@ -41,9 +45,9 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Part(NamedTuple):
-    """The folder that one write left in a table, or in one day of it."""
+    """The folder that one write left in a table, or in one partition of it."""
 
-    day: date | None
+    partition: Partition | None
     write_id: str
     name: str
 
@@ -65,9 +69,9 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, for a one-off run."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The committed rows of a table, or of some ``days`` of a dated one."""
-        return self.scan(table, self.parts(table, self.commit_ids(), days))
+    def read(self, table: Table, only: Collection[Partition] | None = None) -> DataFrame:
+        """The committed rows of a table, or of ``only`` some of its days or buckets."""
+        return self.scan(table, self.parts(table, self.commit_ids(), only))
 
     def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
         """A dated table's rows from ``start`` up to ``end``; other days are not even listed."""
@@ -92,13 +96,17 @@ class Warehouse:
 
     def days(self, table: Table, since: date = date.min, until: date = date.max) -> list[date]:
         """The dates from ``since`` to ``until`` for which a dated table has a partition."""
-        found = (_day_of(name) for name in self.folder.find(f"{table.name}/utc_date=*"))
+        found = (_partition_of(name) for name in self.folder.find(f"{table.name}/utc_date=*"))
         return [day for day in found if since <= day <= until]
 
     def commit_ids(self) -> set[str]:
         """The ids of all commits, as ``<sequence>-<label>-<token>``; later ones sort higher."""
         return {name.rpartition("/")[2] for name in self.folder.find(f"{COMMITS}/[0-9]*")}
 
+    def labels(self) -> set[str]:
+        """The labels of all commits."""
+        return set(map(_label_of, self.commit_ids()))
+
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Collect writes, and show them to readers if the block ends without an error."""
@@ -130,12 +138,12 @@ class Warehouse:
         return sorted(self.folder.path(part.name) for part in others if part.write_id < newest)
 
     def parts(
-        self, table: Table, write_ids: Collection[str], days: Collection[date] | None = None
+        self, table: Table, write_ids: Collection[str], only: Collection[Partition] | None = None
     ) -> list[Part]:
         """The folders that make up a table after the given writes."""
-        parts = [part for part in self._all_parts(table, days) if part.write_id in write_ids]
-        newest_per_day = {part.day: part for part in parts}
-        return parts if table.append_only else list(newest_per_day.values())
+        parts = [part for part in self._all_parts(table, only) if part.write_id in write_ids]
+        newest = {part.partition: part for part in parts}
+        return parts if table.append_only else list(newest.values())
 
     def scan(self, table: Table, parts: list[Part]) -> DataFrame:
         """The rows in some folders of a table."""
@@ -147,19 +155,25 @@ class Warehouse:
     def write_files(self, table: Table, rows: DataFrame, write_id: str) -> int:
         """Write rows under ``write_id``, counting them on the way."""
         rows = table.conform(rows)
-        if not table.dated_by:
+        if table.bucketed_by:
+            column = "bucket"
+            rows = rows.withColumn(column, bucket_of(table)).hint("rebalance", column)
+        elif table.dated_by:
+            column = "utc_date"
+            rows = rows.withColumn(column, utc_date(table.dated_by))
+            # Unshuffled, a few late rows would have every task leave a tiny file in many days.
+            rows = rows if table.grouped_by_day else rows.hint("rebalance", column)
+        else:
             return write_counted(rows, self.folder.path(_part_name(table, None, write_id)))
-        partition = {"utc_date": utc_date(table.dated_by), "write_id": F.lit(write_id)}
-        rows = (rows if table.grouped_by_day else by_day(table, rows)).withColumns(partition)
-        path = self.folder.path(table.name)
-        return write_counted(rows, path, partitionBy=list(partition), **OWN_STAGING)
+        rows, path = rows.withColumn("write_id", F.lit(write_id)), self.folder.path(table.name)
+        return write_counted(rows, path, partitionBy=[column, "write_id"], **OWN_STAGING)
 
-    def _all_parts(self, table: Table, days: Collection[date] | None = None) -> list[Part]:
-        if days is not None and not days:
+    def _all_parts(self, table: Table, only: Collection[Partition] | None = None) -> list[Part]:
+        if only is not None and not only:
             return []
-        dates = "*" if days is None else "{" + ",".join(map(str, set(days))) + "}"
-        names = self.folder.find(_part_name(table, dates, "*"))
-        return sorted(Part(_day_of(name), name.rpartition("=")[2], name) for name in names)
+        pattern = "*" if only is None else "{" + ",".join(map(str, set(only))) + "}"
+        names = self.folder.find(_part_name(table, pattern, "*"))
+        return sorted(Part(_partition_of(name), name.rpartition("=")[2], name) for name in names)
 
 
 class Commit:
@@ -179,13 +193,13 @@ class Commit:
         """Whether work of the same label was committed before, so that it can be skipped."""
         return any(_label_of(commit_id) == self._label for commit_id in self._earlier)
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table, only: Collection[Partition] | None = None) -> DataFrame:
         """The table as it stood when the commit began, with the commit's own writes so far."""
-        return self._warehouse.scan(table, self.parts(table, days))
+        return self._warehouse.scan(table, self.parts(table, only))
 
-    def parts(self, table: Table, days: Collection[date] | None = None) -> list[Part]:
+    def parts(self, table: Table, only: Collection[Partition] | None = None) -> list[Part]:
         """The folders that ``read`` reads."""
-        return self._warehouse.parts(table, self._earlier | {self.id}, days)
+        return self._warehouse.parts(table, self._earlier | {self.id}, only)
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this commit wrote to the table."""
@@ -226,28 +240,36 @@ class Commit:
             return
         folder = self._warehouse.folder
         folder.write_text(f"{COMMITS}/_{self.id}", "\n".join(sorted(self._names)))
-        for other in self._warehouse.commit_ids() - self._earlier:
-            shared = self._names.intersection(folder.read_text(f"{COMMITS}/{other}").split("\n"))
-            if shared:
+        holder = None
+        while holder != self.id:
+            committed = self._warehouse.commit_ids()
+            self._check_against(committed - self._earlier)
+            # Only one job gets the next place in the log, so none can slip in after the check.
+            holder = folder.claim(f"{CLAIMS}/{len(committed) + 1:010d}", self.id)
+            # Whoever holds it has written everything, but may have stopped before this last step.
+            folder.ensure_moved(f"{COMMITS}/_{holder}", f"{COMMITS}/{holder}")
+
+    def _check_against(self, others: set[str]) -> None:
+        for other in others:
+            names = self._warehouse.folder.read_text(f"{COMMITS}/{other}").split("\n")
+            if shared := self._names.intersection(names):
                 raise ConcurrentWriteError(f"commit {other} changed {', '.join(sorted(shared))}")
-        folder.move(f"{COMMITS}/_{self.id}", f"{COMMITS}/{self.id}")
-
 
-def by_day(table: Table, rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that each day gets few files, while a large day still has many writers.
 
-    Otherwise a few late rows would have every task leave a tiny file in each of many days.
-    """
-    dated = rows.withColumn("utc_date", utc_date(table.dated_by))
-    return dated.hint("rebalance", "utc_date").drop("utc_date")
+def bucket_of(table: Table) -> Column:
+    """The bucket in which a row of a bucketed table is stored."""
+    return F.pmod(F.hash(table.bucketed_by), F.lit(BUCKETS))
 
 
-def _part_name(table: Table, day: date | str | None, write_id: str) -> str:
-    dated = f"/utc_date={day}" if table.dated_by else ""
-    return f"{table.name}{dated}/write_id={write_id}"
+def _part_name(table: Table, partition: Partition | str | None, write_id: str) -> str:
+    column = "bucket" if table.bucketed_by else "utc_date" if table.dated_by else None
+    folder = f"{table.name}/{column}={partition}" if column else table.name
+    return f"{folder}/write_id={write_id}"
 
 
-def _day_of(name: str) -> date | None:
+def _partition_of(name: str) -> Partition | None:
+    if found := re.search(r"/bucket=(\d+)", name):
+        return int(found[1])
     found = re.search(r"/utc_date=([^/]+)", name)
     return date.fromisoformat(found[1]) if found else None
 

@@ -1,11 +1,14 @@
 """What readers of stored tables see while, and after, jobs write to them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
+from threading import Barrier
 
 import pytest
 
 from ridetide.sources.archive import read_tables
+from ridetide.sources.files import Folder
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES
 from ridetide.sources.warehouse import Commit, ConcurrentWriteError
 from tests.support import at, frame, values, wait
@@ -51,6 +54,41 @@ def test_the_slower_of_two_writers_of_a_table_is_refused(spark, warehouse):
     assert minutes_in(warehouse.read(REPLACED_WHOLE)) == [2]
 
 
+@pytest.mark.parametrize(("other_table", "winners"), [(RAW_WAIT_TIMES, 1), (REPLACED_WHOLE, 2)])
+def test_of_two_jobs_that_pass_the_check_together_only_one_gets_a_table(
+    spark, warehouse, monkeypatch, other_table, winners
+):
+    def check_and_meet(commit, others):
+        check(commit, others)
+        if not others:
+            both_checked.wait(timeout=60)
+
+    check, both_checked = Commit._check_against, Barrier(2)
+    commits = Commit(warehouse, "one"), Commit(warehouse, "other")
+    for commit, table in zip(commits, (RAW_WAIT_TIMES, other_table)):
+        commit.write(table, on_days(spark, 1, 1))
+    monkeypatch.setattr(Commit, "_check_against", check_and_meet)
+    with ThreadPoolExecutor(2) as pool:
+        outcomes = [pool.submit(commit.publish) for commit in commits]
+    failures = [type(outcome.exception()) for outcome in outcomes if outcome.exception()]
+    assert failures == [ConcurrentWriteError] * (2 - winners)
+    assert len(warehouse.commit_ids()) == winners
+    assert minutes_in(warehouse.read(RAW_WAIT_TIMES)) == [1]
+
+
+def test_a_job_that_dies_holding_its_claim_blocks_no_other(spark, warehouse, monkeypatch):
+    def claim_and_die(folder, name, claimant):
+        claim(folder, name, claimant)
+        raise InterruptedError
+
+    claim = Folder.claim
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "claim", claim_and_die)
+        warehouse.store(REPLACED_WHOLE, on_days(spark, 1, 1))
+    assert minutes_in(warehouse.store(RAW_WAIT_TIMES, on_days(spark, 2, 1))) == [2]
+    assert minutes_in(warehouse.read(REPLACED_WHOLE)) == [1]
+
+
 def test_a_write_leaves_the_unfinished_files_of_another_job_alone(spark, warehouse):
     unfinished = f"{RAW_WAIT_TIMES.name}/_temporary/0/_temporary/part-0"
     warehouse.folder.write_text(unfinished, "still being written")
