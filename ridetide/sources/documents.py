@@ -8,6 +8,7 @@ that holds of NOT_JSON (no JSON object), NO_PAYLOAD (no ``liveData`` array or ``
 and MISSING_KEY (a required key is absent). An unsound document gives no rows at all.
 """
 
+import uuid
 from collections.abc import Iterable
 from functools import cache
 
@@ -18,13 +19,13 @@ from ridetide.functions.json_values import as_double, as_instant, as_int, as_tex
 from ridetide.sources.tables import RAW_FORECAST, RAW_WAIT_TIMES
 
 # Numbers and times are declared as text, because they may arrive quoted or unreadable.
-LIVE_BODY = """struct<
+LIVE_BODY = """
     name: variant,
     liveData: array<struct<
         id: variant, name: variant, entityType: variant, status: variant,
         queue: map<string, struct<waitTime: string, state: variant, returnStart: string>>,
-        forecast: array<map<string, string>>>>>"""
-WEATHER_BODY = "struct<current: map<string, string>>"
+        forecast: array<map<string, string>>>>"""
+WEATHER_BODY = "current: map<string, string>"
 
 FORECAST_KEYS = ("time", "waitTime", "percentage")
 
@@ -99,24 +100,26 @@ def weather_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_sound()).select("collected_at", *measurements)
 
 
-def _with_content(documents: DataFrame, schema: str) -> DataFrame:
-    # A repeated key is legal JSON and the last one counts; by default Spark refuses it.
+def _with_content(documents: DataFrame, fields: str) -> DataFrame:
+    # A repeated key is legal JSON and the last one counts. Spark refuses it by default, and has
+    # only this setting for it, which must still hold when the plan runs.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return documents.withColumn("content", _content(schema))
+    return documents.withColumn("content", _content(fields))
 
 
 # The larger expressions are built once, since a stream needs them again for every batch.
 @cache
-def _content(schema: str) -> Column:
-    """The body in the declared shape, null unless it is one whole JSON object."""
-    # Spark ignores whatever follows the first JSON value. Inside a list, such text is an error.
-    listed = F.concat(F.lit('{"values":['), "body", F.lit('],"is_whole":true}'))
-    wrapper = F.try_variant_get(
-        F.try_parse_json(listed), "$", f"struct<values: array<{schema}>, is_whole: boolean>"
-    )
+def _content(fields: str) -> Column:
+    """The body as a struct of the declared fields, null unless it is one whole JSON object."""
+    # Spark ignores whatever follows the first JSON value. So the body is parsed in a list, where
+    # the next and last value must be a seal that no body can know.
+    seal = uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',{{"seal":"{seal}"}}]')))
+    wrapper = F.try_variant_get(listed, "$", f"array<struct<{fields}, seal: string>>")
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["is_whole"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
+        return F.when(is_whole, F.get(parsed, 0))
 
     # Filters cannot be pushed below a generator, where each of them would parse the body again.
     return F.explode(F.transform(F.array(wrapper), only_value))

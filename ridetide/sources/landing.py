@@ -91,8 +91,24 @@ class Landing:
 
 
 def _read_lines(reader, source: Source, paths: str | list[str]) -> DataFrame:
-    """A damaged line is a fault of the landing folder, not of the service, so it stops the job."""
+    """A damaged line becomes a document that cannot be sound, stamped with its file's time.
+
+    A load thus quarantines it with the line in its body, counts it, and goes on with the rest.
+    """
     lines = reader.json(
-        paths, schema=source.documents.schema, mode="FAILFAST", recursiveFileLookup=True
+        paths,
+        schema=f"{source.documents.schema}, damaged string",
+        columnNameOfCorruptRecord="damaged",
+        recursiveFileLookup=True,
     )
-    return lines.withColumn("landed_file", F.col("_metadata.file_path"))
+    stand_ins = {
+        "document_id": "xxhash64(_metadata.file_path, damaged)",
+        "collected_at": "_metadata.file_modification_time",
+        "landed_at": "_metadata.file_modification_time",
+        "body": "concat('damaged line in ', _metadata.file_name, ': ', damaged)",
+    }
+    columns = [
+        f"nvl2(damaged, {stand_ins.get(name, 'NULL')}, {name}) AS {name}"
+        for name in source.documents.columns
+    ]
+    return lines.selectExpr(*columns, "_metadata.file_path AS landed_file")

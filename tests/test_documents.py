@@ -33,6 +33,9 @@ def test_reason_is_the_first_fault_of_a_live_document(spark):
         ('{"liveData": []}, {"liveData": []}', "NOT_JSON"),
         ('{"liveData": []}]}', "NOT_JSON"),
         ('[{"liveData": []}]', "NOT_JSON"),
+        ('{"liveData": []}],"x":[1', "NOT_JSON"),
+        ('1],"values":[{"liveData": []}', "NOT_JSON"),
+        ('{"liveData": []},{"seal":"guessed"}]', "NOT_JSON"),
         ({"error": "busy"}, "NO_PAYLOAD"),
         ({"liveData": None}, "NO_PAYLOAD"),
         ({"livedata": []}, "NO_PAYLOAD"),
