@@ -4,12 +4,15 @@ A count of distinct rides cannot be added up across batches, so the five columns
 are kept beside it, partitioned by day. A batch costs as much as the days that it touches.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.models.marts import PARK_MART, park_mart
-from ridetide.sources.periods import append_noting_hours
-from ridetide.sources.tables import Table
+from ridetide.operators.skew import KeySet
+from ridetide.sources.periods import Hours, append_noting_hours
+from ridetide.sources.tables import PARKS, Table
 from ridetide.sources.warehouse import Commit, Warehouse
 
 PARK_HISTORY_MART = Table("mart_park_history", PARK_MART.schema, dated_by="hour_collected")
@@ -26,9 +29,26 @@ def park_history_input(waits: DataFrame) -> DataFrame:
     return waits.where(F.col("standby_wait").isNotNull()).select(*PARK_HISTORY_INPUT.columns)
 
 
+def hours_of_renamed_parks(commit: Commit, waits: Table, parks: DataFrame) -> Hours:
+    """The hours of stored ``waits`` whose parks ``parks`` names otherwise than at the last call.
+
+    A park that joins the directory leaves the nameless group in every hour of its history, so a
+    mart by park name must recompute those. The commit keeps the directory for the next call.
+    """
+    last_seen = replace(PARKS, name=f"{waits.name}_parks", append_only=False)
+    before, now = commit.read(last_seen), PARKS.conform(parks)
+    entries = before.union(now).groupBy(*PARKS.columns).count()
+    renamed = KeySet(entries.where("count = 1").select("park_id"))
+    if not renamed:
+        return Hours()
+    commit.write(last_seen, now)
+    return Hours.of(renamed.inside(commit.read(waits)))
+
+
 def add_to_park_history(commit: Commit, waits: DataFrame, parks: DataFrame) -> None:
-    """Take in raw wait rows, however late, and recompute the hours that they fall in."""
-    hours = append_noting_hours(commit, PARK_HISTORY_INPUT, park_history_input(waits))
+    """Take in raw wait rows, however late, and recompute their hours and those of new parks."""
+    hours = hours_of_renamed_parks(commit, PARK_HISTORY_INPUT, parks)
+    hours |= append_noting_hours(commit, PARK_HISTORY_INPUT, park_history_input(waits))
     recomputed = park_mart(hours.read(commit, PARK_HISTORY_INPUT), parks)
     hours.replace(commit, PARK_HISTORY_MART, recomputed)
 

@@ -1,8 +1,11 @@
 """Publish each park's hourly waits for good once a grace period has passed.
 
+A document is late if it landed once its hour's grace period had ended; nothing else decides. Late
+documents are kept whole for a backfill, and never change what was published.
+
 The job's clock is the newest ``landed_at`` that it has seen, so it behaves the same live and in a
-replay. An hour closes when that clock reaches the hour's end plus the grace period. Documents that
-land from then on are kept whole for a backfill, and never change what was published.
+replay. A poll stamps each answer as it comes but shows its files only when it ends. An hour therefore
+closes only when every poll that could hold an answer from its grace period has ended too.
 """
 
 from datetime import timedelta
@@ -34,13 +37,18 @@ LATE_DOCUMENTS = Table("late_documents", LIVE_DOCUMENTS.schema, append_only=True
 CLOSING_CLOCK = Table("closing_clock", "landed_at timestamp")
 
 
-def closed_hours_job(documents: DataFrame, grace: timedelta = HOUR) -> StreamJob:
-    """Close hours from a stream of live documents that arrive in the order of ``landed_at``."""
+def closed_hours_job(
+    documents: DataFrame, grace: timedelta = HOUR, longest_poll: timedelta = HOUR
+) -> StreamJob:
+    """Close hours from live documents that show up within ``longest_poll`` of their ``landed_at``.
+
+    Should one that is on time take even longer, it is not lost: its hour gets a supplement.
+    """
     hour = {"hour_collected": utc_hour(), "closes_at": shifted(utc_hour(), HOUR + grace)}
 
     def update(commit: Commit, batch: DataFrame) -> None:
         with cached(batch) as parsed:
-            _advance(commit, parsed)
+            _advance(commit, parsed, longest_poll)
 
     return StreamJob("closed_hours", parse_live(documents).withColumns(hour), update)
 
@@ -48,14 +56,8 @@ def closed_hours_job(documents: DataFrame, grace: timedelta = HOUR) -> StreamJob
 def close_all_hours(warehouse: Warehouse) -> None:
     """Close the hours that are still open, when the stream has ended for good."""
     with warehouse.commit("close_all_hours") as commit:
-        still_open = commit.read(OPEN_HOURS)
-        times = commit.read(CLOSING_CLOCK).union(still_open.select("closes_at"))
         commit.write_all(
-            {
-                CLOSED_HOURS: still_open,
-                OPEN_HOURS: OPEN_HOURS.empty(warehouse.spark),
-                CLOSING_CLOCK: times.agg(F.max("landed_at").alias("landed_at")),
-            }
+            {CLOSED_HOURS: commit.read(OPEN_HOURS), OPEN_HOURS: OPEN_HOURS.empty(warehouse.spark)}
         )
 
 
@@ -98,13 +100,13 @@ def restated_hours(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _advance(commit: Commit, parsed: DataFrame) -> None:
+def _advance(commit: Commit, parsed: DataFrame, longest_poll: timedelta) -> None:
     """Move the clock on, add the documents to their open hours, and close those that are due."""
     stored_clock, sound = commit.read(CLOSING_CLOCK), parsed.where(is_sound())
     landings = stored_clock.union(parsed.select("landed_at"))
     commit.write(CLOSING_CLOCK, landings.agg(F.max("landed_at").alias("landed_at")))
-    is_late = _has_closed(F.greatest("landed_at", _time_on(stored_clock)))
-    is_closed = _has_closed(_time_on(commit.read(CLOSING_CLOCK)))
+    is_late = _has_closed(F.col("landed_at"))
+    is_closed = _has_closed(shifted(_time_on(commit.read(CLOSING_CLOCK)), -longest_poll))
     figures = _figures(commit.read(OPEN_HOURS), sound.where(~is_late))
     commit.write_all(
         {

@@ -30,7 +30,8 @@ def ingest_job(documents: Mapping[Source, DataFrame]) -> StreamJob:
         write_documents(commit, {s: new.where(F.col("source") == s.name) for s in documents})
 
     tagged = (rows.withColumn("source", F.lit(source.name)) for source, rows in documents.items())
-    return StreamJob("_".join(["ingest", *(s.name for s in documents)]), stack(tagged), load)
+    name = "_".join(["ingest", *(source.name for source in documents)])
+    return StreamJob(name, stack(tagged), load, ignores_repeats=True)
 
 
 def pull_totals(warehouse: Warehouse) -> DataFrame:
@@ -67,4 +68,5 @@ def dedupe_job(waits: DataFrame) -> StreamJob:
         distinct = both.groupBy(batch.columns).agg(F.max("is_stored").alias("is_stored"))
         commit.write(DISTINCT_SNAPSHOTS, distinct.where("is_stored IS NULL"))
 
-    return StreamJob("dedupe_snapshots", DISTINCT_SNAPSHOTS.conform(waits), append_unseen)
+    rows = DISTINCT_SNAPSHOTS.conform(waits)
+    return StreamJob("dedupe_snapshots", rows, append_unseen, ignores_repeats=True)

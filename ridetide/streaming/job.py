@@ -1,5 +1,6 @@
 """Run a stream into the warehouse so that every batch takes effect exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,34 +12,38 @@ from ridetide.sources.warehouse import Commit, Warehouse
 CHECKPOINTS = "_checkpoints"
 
 
+class ForeignCommitsError(RuntimeError):
+    """A stream has lost its checkpoint, and would count its earlier input a second time."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``rows``, and the writes that ``apply`` makes for each of its batches.
 
     After a stop, Spark offers the unfinished batch again under the same number. Its commit carries
-    that number, so the batch is either written anew or, if it had been committed, skipped.
+    that number and the checkpoint's id, so the batch is either written anew or, if it had been
+    committed, skipped. A new checkpoint reads all input again. Only a job that ``ignores_repeats``
+    may do so on top of what it stored before; any other refuses to start.
     """
 
     name: str
     rows: DataFrame
     apply: Callable[[Commit, DataFrame], None]
-    keeps_state: bool = False
+    ignores_repeats: bool = False
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Go on from the last checkpoint: ``every`` so often, or until the input is used up."""
+        if not self.ignores_repeats:
+            self._refuse_foreign_commits(warehouse)
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with warehouse.commit(f"{self.name}.{number}") as commit:
+            with warehouse.commit(f"{self._label(warehouse)}.{number}") as commit:
                 if not commit.is_repeat:
                     self.apply(commit, batch)
-                elif self.keeps_state:
-                    # Spark's own state advances only when the batch is computed.
-                    batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.rows.writeStream.foreachBatch(on_batch)
-            .outputMode("update" if self.keeps_state else "append")
             .option("checkpointLocation", warehouse.folder.path(CHECKPOINTS, self.name))
             .trigger(**trigger)
             .start()
@@ -47,3 +52,18 @@ class StreamJob:
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process all input that has arrived, then stop."""
         self.start(warehouse).awaitTermination()
+
+    def _label(self, warehouse: Warehouse) -> str | None:
+        """The job's name with the id that Spark gave its checkpoint, if there is one."""
+        metadata = f"{CHECKPOINTS}/{self.name}/metadata"
+        if not warehouse.folder.exists(metadata):
+            return None
+        return f"{self.name}.{json.loads(warehouse.folder.read_text(metadata))['id']}"
+
+    def _refuse_foreign_commits(self, warehouse: Warehouse) -> None:
+        batches = [label for label in warehouse.labels() if label.startswith(f"{self.name}.")]
+        if {label.rpartition(".")[0] for label in batches} - {self._label(warehouse)}:
+            raise ForeignCommitsError(
+                f"{self.name} has written to this warehouse from another checkpoint; restore "
+                f"{warehouse.folder.path(CHECKPOINTS, self.name)} or start in a new warehouse"
+            )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import minutes_between
+from ridetide.functions.clock import minutes_between, utc_hour
+from ridetide.functions.measures import total
 from ridetide.operators.joins import stack
 from ridetide.session import cached
 from ridetide.sources.documents import parse_live
@@ -20,30 +21,31 @@ LANDING_HEALTH = Table(
 )
 
 
-def landing_health_job(documents: DataFrame, remember: str = "1 day") -> StreamJob:
+def landing_health_job(documents: DataFrame) -> StreamJob:
     """Keep, per park and hour of landing, the documents, the unsound ones and the longest delay.
 
-    Documents must arrive in the order of ``landed_at``, give or take ``remember``. They do however
-    late they are for their pull, so here a watermark can bound Spark's state without losing any.
+    Each batch's totals are added to the stored ones, so documents may arrive in any order.
     """
 
-    def upsert(commit: Commit, batch: DataFrame) -> None:
-        with cached(LANDING_HEALTH.conform(batch)) as changed:
-            days = Hours.of(changed, "landing_hour").days
-            if not days:
-                return
-            stored = commit.read(LANDING_HEALTH, days)
-            unchanged = stored.join(changed, ["park_id", "landing_hour"], "anti")
-            commit.write(LANDING_HEALTH, stack([unchanged, changed]))
-
-    hours = (
-        parse_live(documents.withWatermark("landed_at", remember))
-        .groupBy("park_id", F.window("landed_at", "1 hour"))
-        .agg(
-            F.count("*").alias("documents"),
-            F.count("reason").alias("rejected_documents"),
-            F.max(minutes_between("collected_at", "landed_at")).alias("longest_delay_minutes"),
-        )
-        .withColumn("landing_hour", F.col("window.start"))
+    def add(commit: Commit, batch: DataFrame) -> None:
+        with cached(_summed(batch)) as arrived:
+            if hours := Hours.of(arrived, "landing_hour"):
+                merged = _summed(stack([hours.read(commit, LANDING_HEALTH), arrived]))
+                hours.replace(commit, LANDING_HEALTH, merged)
+
+    each = parse_live(documents).select(
+        "park_id",
+        utc_hour("landed_at").alias("landing_hour"),
+        F.lit(1).alias("documents"),
+        F.col("reason").isNotNull().cast("int").alias("rejected_documents"),
+        minutes_between("collected_at", "landed_at").alias("longest_delay_minutes"),
+    )
+    return StreamJob("landing_health", each, add)
+
+
+def _summed(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("park_id", "landing_hour").agg(
+        total("documents"),
+        total("rejected_documents"),
+        F.max("longest_delay_minutes").alias("longest_delay_minutes"),
     )
-    return StreamJob("landing_health", hours, upsert, keeps_state=True)

@@ -23,7 +23,7 @@ def live_job(name: str, landing: Landing, directory: TableSource) -> StreamJob:
     documents, waits = landing.stream(LIVE), rows(LIVE, RAW_WAIT_TIMES)
     jobs = {
         "ingest": lambda: ingest_job({source: landing.stream(source) for source in SOURCES}),
-        "keyed_snapshots": lambda: StreamJob("keyed_snapshots", documents, write_merge),
+        "keyed_snapshots": lambda: StreamJob(name, documents, write_merge, ignores_repeats=True),
         "dedupe_snapshots": lambda: dedupe_job(waits),
         "park_hour_mart": lambda: park_hour_job(waits, directory),
         "trailing_day_waits": lambda: trailing_day_job(waits),

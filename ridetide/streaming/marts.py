@@ -11,7 +11,12 @@ from ridetide.functions.measures import mean_wait, merged_wait_totals, wait_tota
 from ridetide.models.marts import hourly_park_waits
 from ridetide.operators.grains import posted_waits, weather_hours
 from ridetide.operators.joins import stack, with_weather
-from ridetide.plans.incremental import PARK_HISTORY_INPUT, add_to_park_history, park_history_input
+from ridetide.plans.incremental import (
+    PARK_HISTORY_INPUT,
+    add_to_park_history,
+    hours_of_renamed_parks,
+    park_history_input,
+)
 from ridetide.session import run_together
 from ridetide.sources.periods import append_noting_hours
 from ridetide.sources.tables import PARKS, RAW_WEATHER, Table, TableSource
@@ -85,14 +90,15 @@ def weather_mart_job(waits: DataFrame, weather: DataFrame, directory: TableSourc
     """
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        append = partial(append_noting_hours, commit)
+        append, parks = partial(append_noting_hours, commit), directory.read(PARKS)
+        renamed_hours = hours_of_renamed_parks(commit, LIVE_WEATHER_WAITS, parks)
         wait_hours, reading_hours = run_together(
             batch.sparkSession,
             partial(append, LIVE_WEATHER_WAITS, batch.where(~F.col("is_reading"))),
             partial(append, LIVE_WEATHER_READINGS, batch.where(F.col("is_reading"))),
         )
-        hours = wait_hours | reading_hours
-        hourly = hourly_park_waits(hours.read(commit, LIVE_WEATHER_WAITS), directory.read(PARKS))
+        hours = wait_hours | reading_hours | renamed_hours
+        hourly = hourly_park_waits(hours.read(commit, LIVE_WEATHER_WAITS), parks)
         latest = weather_hours(commit.read(LIVE_WEATHER_READINGS))
         latest = latest.withColumnRenamed("collected_at", "weather_at")
         hours.replace(commit, LIVE_WEATHER_MART, with_weather(hourly, latest, "left"))

@@ -10,13 +10,16 @@ from ridetide.functions.measures import is_operating, is_very_long, total
 from ridetide.operators.grains import SNAPSHOT_KEY, SNAPSHOT_ORDER, identified, ride_waits
 from ridetide.operators.joins import large, stack
 from ridetide.operators.ranking import keep_greatest
+from ridetide.session import cached
 from ridetide.sources.periods import Hours
 from ridetide.sources.tables import RAW_WAIT_TIMES, Table
-from ridetide.sources.warehouse import Commit
+from ridetide.sources.warehouse import Commit, bucket_of
 from ridetide.streaming.job import StreamJob
 
 RIDE_BOARD = Table(
-    "ride_board", f"{RAW_WAIT_TIMES.schema}, first_seen_at timestamp, last_operating_at timestamp"
+    "ride_board",
+    f"{RAW_WAIT_TIMES.schema}, first_seen_at timestamp, last_operating_at timestamp",
+    bucketed_by="ride_id",
 )
 
 _SPELL = "ride_id string, started_at timestamp, last_seen_at timestamp, pulls bigint, peak_wait int"
@@ -31,22 +34,18 @@ LONG_WAIT_ALERTS = Table("long_wait_alerts", _SPELL, dated_by="last_seen_at")
 
 
 def ride_board_job(waits: DataFrame) -> StreamJob:
-    """Keep every ride's newest row. Spark's state holds one row per ride and emits the changed."""
+    """Keep every ride's newest row. A batch reads and rewrites only the buckets of its rides."""
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
-        row = F.struct(*RIDE_BOARD.columns)
-        stored = commit.read(RIDE_BOARD).select("ride_id", row.alias("stored"))
-        both = stored.join(batch.select("ride_id", row.alias("changed")), "ride_id", "full")
-        commit.write(RIDE_BOARD, both.select(F.inline(F.array(F.coalesce("changed", "stored")))))
+        with cached(_newest_states(batch)) as arrived:
+            touched = arrived.select(bucket_of(RIDE_BOARD)).distinct().collect()
+            stored = commit.read(RIDE_BOARD, [bucket for (bucket,) in touched])
+            commit.write(RIDE_BOARD, _newest_states(stack([stored, arrived])))
 
-    board = keep_greatest(
-        identified(waits),
-        ["ride_id"],
-        ["collected_at", *SNAPSHOT_ORDER],
-        F.min("collected_at").alias("first_seen_at"),
-        F.max(F.when(is_operating(), F.col("collected_at"))).alias("last_operating_at"),
-    )
-    return StreamJob("ride_board", board, upsert, keeps_state=True)
+    time = F.col("collected_at")
+    times = {"first_seen_at": time, "last_operating_at": F.when(is_operating(), time)}
+    states = identified(waits).withColumns(times)
+    return StreamJob("ride_board", states, upsert, ignores_repeats=True)
 
 
 def long_wait_alerts_job(
@@ -90,6 +89,16 @@ def long_wait_alerts_job(
     return StreamJob("long_wait_alerts", rows, update)
 
 
+def _newest_states(states: DataFrame) -> DataFrame:
+    return keep_greatest(
+        states,
+        ["ride_id"],
+        ["collected_at", *SNAPSHOT_ORDER],
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_operating_at").alias("last_operating_at"),
+    )
+
+
 def _united(spells: DataFrame, gap: timedelta) -> DataFrame:
     """Unite the spells of a ride that overlap or lie less than ``gap`` apart.
 

@@ -9,9 +9,10 @@ from ridetide.plans.incremental import PARK_HISTORY_MART
 from ridetide.plans.loads import load_new_documents
 from ridetide.plans.upsert import KEYED_SNAPSHOTS
 from ridetide.sources.landing import LIVE
-from ridetide.sources.tables import LIVE_DOCUMENTS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
+from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
 from ridetide.streaming import closed_hours, forecast_error, ingestion, marts, rides
-from ridetide.streaming.landing_health import LANDING_HEALTH
+from ridetide.streaming.job import ForeignCommitsError
+from ridetide.streaming.landing_health import LANDING_HEALTH, landing_health_job
 from ridetide.streaming.live import live_job
 from tests.support import at, attraction, document, frame, values, wait
 
@@ -126,12 +127,85 @@ def test_a_closed_hour_keeps_its_waits_and_a_backfill_restates_it(spark, tmp_pat
 
     documents = Inbox(spark, tmp_path, LIVE_DOCUMENTS)
     assert published_after(1, NOON, 10, "13:59:59.999999") == []
-    assert published_after(2, "2025-11-10 14:00", 5, "14:00") == [(1, 0, 10)]
+    assert published_after(2, "2025-11-10 15:00", 5, "15:00") == [(1, 0, 10)]
     assert published_after(3, NOON, 90, "14:00") == [(1, 1, 10)]
     restated = closed_hours.restated_hours(warehouse)
     assert values(restated, "published_avg_wait", "avg_wait_minutes") == [(10, 50)]
 
 
+@pytest.mark.parametrize("overtaken_by", ["03:01", "23:00"])
+def test_a_document_is_on_time_whatever_was_seen_before_it(spark, tmp_path, warehouse, overtaken_by):
+    documents = Inbox(spark, tmp_path, LIVE_DOCUMENTS)
+    for minutes, landed in ((90, overtaken_by), (10, "02:59")):
+        body = [attraction(minutes=minutes)]
+        documents.add(document(minutes, "2025-11-10 01:00", body, f"2025-11-10 {landed}"))
+        closed_hours.closed_hours_job(documents.stream).catch_up(warehouse)
+    assert warehouse.read(closed_hours.OPEN_HOURS).count() == (overtaken_by == "03:01")
+    closed_hours.close_all_hours(warehouse)
+    hours = closed_hours.published_hours(warehouse)
+    assert values(hours, "on_time_documents", "late_documents", "avg_wait_minutes") == [(1, 1, 10)]
+
+
+def test_landings_are_counted_however_far_out_of_order(spark, tmp_path, warehouse):
+    documents = Inbox(spark, tmp_path, LIVE_DOCUMENTS)
+    for delivery in (
+        document(1, NOON, []),
+        document(2, NOON, [], "2030-01-01"),
+        document(3, "2025-10-01", [], park_id="p2"),
+        document(4, NOON, "broken", "2025-11-10 12:30"),
+    ):
+        documents.add(delivery)
+        landing_health_job(documents.stream).catch_up(warehouse)
+    assert values(warehouse.read(LANDING_HEALTH).where("year(landing_hour) = 2025"), "*") == [
+        ("p1", at(NOON), 2, 1, 30),
+        ("p2", at("2025-10-01"), 1, 0, 0),
+    ]
+
+
+def test_a_new_checkpoint_loads_each_document_once_or_refuses(spark, landing, warehouse, monkeypatch):
+    def land(number):
+        delivery = document(number, NOON, [attraction(minutes=number)])
+        landing.land(LIVE, frame(spark, LIVE_DOCUMENTS, [delivery]))
+
+    land(1)
+    ingest, health = (live_job(name, landing, warehouse) for name in ("ingest", "landing_health"))
+    ingest.catch_up(warehouse)
+    health.catch_up(warehouse)
+    monkeypatch.setattr("ridetide.streaming.job.CHECKPOINTS", "_other_checkpoints")
+    land(2)
+    ingest.catch_up(warehouse)
+    assert values(warehouse.read(RAW_WAIT_TIMES), "standby_wait") == [(1,), (2,)]
+    with pytest.raises(ForeignCommitsError):
+        health.catch_up(warehouse)
+
+
+@pytest.mark.parametrize("mart", [PARK_HISTORY_MART, marts.LIVE_WEATHER_MART])
+def test_an_onboarded_park_gets_its_name_in_earlier_hours(spark, tmp_path, waits, warehouse, mart):
+    weather = Inbox(spark, tmp_path, RAW_WEATHER)
+    job = {
+        PARK_HISTORY_MART: marts.park_hour_job(waits.stream, warehouse),
+        marts.LIVE_WEATHER_MART: marts.weather_mart_job(waits.stream, weather.stream, warehouse),
+    }[mart]
+    waits.add(wait("2025-11-01", 10), wait("2025-11-01", 30, park_id="p2"))
+    job.catch_up(warehouse)
+    warehouse.store(PARKS, frame(spark, PARKS, [{"park_id": "p1", "park_name": "Pier"}]))
+    waits.add(wait(NOON, 50))
+    job.catch_up(warehouse)
+    found = values(warehouse.read(mart), "park_name", "avg_wait_minutes")
+    assert found == [(None, 30), ("Pier", 10), ("Pier", 50)]
+
+
+def test_a_batch_rewrites_only_the_board_buckets_of_its_rides(waits, warehouse):
+    def files_after(*rows):
+        waits.add(*rows)
+        rides.ride_board_job(waits.stream).catch_up(warehouse)
+        return set(warehouse.read(rides.RIDE_BOARD).inputFiles())
+
+    before = files_after(*(wait(NOON, 5, f"r{number}") for number in range(20)))
+    assert len(before) > 10 and len(before - files_after(wait(NOON, 9))) == 1
+    assert values(warehouse.read(rides.RIDE_BOARD), "standby_wait") == [(5,)] * 19 + [(9,)]
+
+
 def test_the_stream_and_the_hourly_load_take_over_from_each_other(spark, landing, warehouse):
     def stream():
         ingestion.ingest_job({LIVE: landing.stream(LIVE)}).catch_up(warehouse)
@@ -155,7 +229,7 @@ def test_the_stream_and_the_hourly_load_take_over_from_each_other(spark, landing
         ("park_hour_mart", PARK_HISTORY_MART, 4),
         ("trailing_day_waits", marts.TRAILING_DAY_WAITS, 27),
         ("weather_mart", marts.LIVE_WEATHER_MART, 4),
-        ("closed_hours", closed_hours.CLOSED_HOURS, 2),
+        ("closed_hours", closed_hours.CLOSED_HOURS, 1),
         ("ride_board", rides.RIDE_BOARD, 1),
         ("long_wait_alerts", rides.LONG_WAIT_ALERTS, 1),
         ("forecast_error", forecast_error.FORECAST_ERROR, 1),
