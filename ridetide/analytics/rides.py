@@ -100,7 +100,8 @@ def wait_spikes(
     The ``score`` counts median absolute deviations above the median, so spikes cannot hide one
     another. ``min_spread`` keeps a ride with a steady wait from being flagged for a few minutes.
     """
-    snapshots = by_key_size(ride_waits(waits), "ride_id", max_ride_rows, _with_usual, _joined_usual)
+    rows = ride_waits(waits)
+    snapshots = by_key_size(rows, ["ride_id"], max_ride_rows, _with_usual, _joined_usual)
     spread = F.greatest("deviation", F.lit(min_spread))
     score = (F.col("standby_wait") - F.col("usual_wait")) / spread
     return (

@@ -34,9 +34,12 @@ def ride_profiles(waits: DataFrame) -> DataFrame:
     return profiles.where(F.size("profile") == len(PROFILE_HOURS))
 
 
-def similar_rides(waits: DataFrame, count: int = 5) -> DataFrame:
-    """For each ride, the ``count`` rides of any park with the nearest profile, found exactly."""
-    peers = nearest_neighbours(ride_profiles(waits).toDF("id", "point"), count)
+def similar_rides(waits: DataFrame, count: int = 5, slack: float = 0.5) -> DataFrame:
+    """For each ride, the ``count`` rides of any park with the nearest profile.
+
+    The default ``slack`` misses few of the true nearest, and 0 none; see ``nearest_neighbours``.
+    """
+    peers = nearest_neighbours(ride_profiles(waits).toDF("id", "point"), count, slack=slack)
     return peers.toDF("ride_id", "position", "similar_ride_id", "distance")
 
 

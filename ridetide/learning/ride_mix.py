@@ -4,85 +4,71 @@ The mean wait of each ride-hour, a cell, is split into a ride effect and an hour
 the two in turn. An hour's adjusted wait is its effect plus that of the park's average ride, so a
 closed headliner no longer looks like a quiet hour.
 
-A park of checked, modest size is fitted inside one task, which takes one shuffle for all sweeps.
-Larger parks are fitted across the cluster, with the same result.
+A ride's cells form one row and a park's hour effects another, both bounded by the calendar. The
+rides stay where they are, in groups of bounded size; a sweep moves only hour effects to the groups
+and partial sums back.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import utc_hour
 from ridetide.operators.grains import ride_waits
-from ridetide.operators.joins import join_groups
-from ridetide.operators.skew import by_key_size
+from ridetide.operators.joins import join_groups, large
 from ridetide.session import cached, written_out
 
-PARK_RIDE, PARK_HOUR = ["park_id", "ride_id"], ["park_id", "hour"]
+PARK_HOUR, RIDE_GROUP = ["park_id", "wait_hour"], ["park_id", "ride_group"]
+SWEEPS_PER_WRITE = 3
 
 
-def mix_adjusted_waits(
-    waits: DataFrame, sweeps: int = 10, max_rows_per_task: int = 250_000
-) -> DataFrame:
+def mix_adjusted_waits(waits: DataFrame, sweeps: int = 10, rides_per_group: int = 500) -> DataFrame:
     """Per park and hour: its ``rides``, their ``plain_wait``, and the ``adjusted_wait``."""
-    rows = ride_waits(waits).withColumn("hour", F.unix_seconds(utc_hour()))
-    fitted = by_key_size(
-        rows,
-        "park_id",
-        max_rows_per_task,
-        ordinary=lambda parks: _fit_in_tasks(_cells(parks), sweeps),
-        hot=lambda parks: _fit_across_tasks(_cells(parks), sweeps),
-    )
-    wait_hour = F.timestamp_seconds("hour").alias("wait_hour")
-    return fitted.select("park_id", wait_hour, "rides", "plain_wait", "adjusted_wait")
+    by_cell = ride_waits(waits).groupBy("park_id", "ride_id", utc_hour().alias("wait_hour"))
+    cells = written_out(by_cell.agg(F.avg("standby_wait").alias("wait")))
+    hours = written_out(_numbered_hours(cells, rides_per_group))
+    with cached(_packed_rides(cells, hours)) as rides:
+        fitted = rides.withColumn("ride_effect", F.col("mean_wait"))
+        for sweep in range(1, sweeps):
+            effects = _hour_effects(fitted)
+            fitted = _fit_rides(rides, effects if sweep % SWEEPS_PER_WRITE else written_out(effects))
+        average_rides = fitted.groupBy("park_id").agg(F.avg("ride_effect").alias("average"))
+        effects = written_out(join_groups(_hour_effects(fitted), average_rides, ["park_id"]))
+    adjusted = (F.col("hour_effect") + F.col("average")).alias("adjusted_wait")
+    with_effects = hours.join(large(effects), ["park_id", "slot"])
+    return with_effects.select(*PARK_HOUR, "rides", "plain_wait", adjusted)
+
 
+def _numbered_hours(cells: DataFrame, rides_per_group: int) -> DataFrame:
+    """Each park-hour with its ``slot`` among the park's hours, and the park's ``ride_groups``."""
+    hours = cells.groupBy(*PARK_HOUR).agg(
+        F.count("*").alias("rides"), F.avg("wait").alias("plain_wait")
+    )
+    groups = F.ceil(F.count_distinct("ride_id") / rides_per_group).alias("ride_groups")
+    slot = F.row_number().over(Window.partitionBy("park_id").orderBy("wait_hour")) - 1
+    return hours.withColumn("slot", slot).join(large(cells.groupBy("park_id").agg(groups)), "park_id")
 
-def _cells(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PARK_RIDE, "hour").agg(F.avg("standby_wait").alias("wait"))
 
+def _packed_rides(cells: DataFrame, hours: DataFrame) -> DataFrame:
+    return (
+        cells.join(hours.select(*PARK_HOUR, "slot", "ride_groups"), PARK_HOUR)
+        .withColumn("ride_group", F.pmod(F.xxhash64("ride_id"), F.col("ride_groups")))
+        .repartition(*RIDE_GROUP)
+        .groupBy(*RIDE_GROUP, "ride_groups", "ride_id")
+        .agg(F.collect_list(F.struct("slot", "wait")).alias("cells"), F.avg("wait").alias("mean_wait"))
+        .sortWithinPartitions(*RIDE_GROUP)
+    )
 
-def _fit_in_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
-    def fit_park(park: pd.DataFrame) -> pd.DataFrame:
-        (ride, _), (hour, hours) = pd.factorize(park["ride_id"]), pd.factorize(park["hour"])
-        wait = park["wait"].to_numpy()
-        hours_of_ride, rides_in_hour = np.bincount(ride), np.bincount(hour)
-        hour_effect = np.zeros(len(hours))
-        for _ in range(sweeps):
-            ride_effect = np.bincount(ride, wait - hour_effect[hour]) / hours_of_ride
-            hour_effect = np.bincount(hour, wait - ride_effect[ride]) / rides_in_hour
-        return pd.DataFrame(
-            {
-                "park_id": park["park_id"].iloc[0],
-                "hour": hours,
-                "rides": rides_in_hour,
-                "plain_wait": np.bincount(hour, wait) / rides_in_hour,
-                "adjusted_wait": hour_effect + ride_effect.mean(),
-            }
-        )
 
-    schema = "park_id string, hour long, rides long, plain_wait double, adjusted_wait double"
-    return cells.groupBy("park_id").applyInPandas(fit_park, schema)
+def _hour_effects(fitted: DataFrame) -> DataFrame:
+    cells = fitted.select("park_id", "ride_groups", "ride_effect", F.inline("cells"))
+    residual = F.col("wait") - F.col("ride_effect")
+    return cells.groupBy("park_id", "ride_groups", "slot").agg(F.avg(residual).alias("hour_effect"))
 
 
-def _fit_across_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
-    """The cells stay partitioned by ride; a sweep moves only the parks' few hour effects."""
-    wait = F.col("wait")
-    ride_effect = F.avg(wait - F.col("hour_effect")).over(Window.partitionBy(*PARK_RIDE))
-    with cached(cells.repartition(*PARK_RIDE).sortWithinPartitions(*PARK_RIDE)) as cells:
-        with_hour_effect = cells.withColumn("hour_effect", F.lit(0.0))
-        for _ in range(sweeps):
-            with_ride_effect = with_hour_effect.withColumn("ride_effect", ride_effect)
-            hours = written_out(
-                with_ride_effect.groupBy(*PARK_HOUR).agg(
-                    F.count("*").alias("rides"),
-                    F.avg(wait).alias("plain_wait"),
-                    F.avg(wait - F.col("ride_effect")).alias("hour_effect"),
-                )
-            )
-            with_hour_effect = cells.join(hours.select(*PARK_HOUR, "hour_effect"), PARK_HOUR)
-        rides = with_ride_effect.groupBy(*PARK_RIDE).agg(F.max("ride_effect").alias("effect"))
-        average_rides = written_out(rides.groupBy("park_id").agg(F.avg("effect").alias("average")))
-    adjusted = (F.col("hour_effect") + F.col("average")).alias("adjusted_wait")
-    with_average = join_groups(hours, average_rides, ["park_id"])
-    return with_average.select(*PARK_HOUR, "rides", "plain_wait", adjusted)
+def _fit_rides(rides: DataFrame, hour_effects: DataFrame) -> DataFrame:
+    by_slot = F.sort_array(F.collect_list(F.struct("slot", "hour_effect")))["hour_effect"]
+    group = F.explode(F.expr("sequence(0L, ride_groups - 1)")).alias("ride_group")
+    parks = hour_effects.groupBy("park_id", "ride_groups").agg(by_slot.alias("effects"))
+    met = F.expr("aggregate(cells, 0D, (sum, cell) -> sum + effects[cell.slot]) / size(cells)")
+    with_effects = rides.join(large(parks.select("park_id", group, "effects")), RIDE_GROUP)
+    return with_effects.withColumn("ride_effect", F.col("mean_wait") - met)

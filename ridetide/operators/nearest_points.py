@@ -1,12 +1,14 @@
-"""Exact nearest neighbours among many points, without comparing all pairs.
+"""Nearest neighbours among many points, without comparing all pairs.
 
-Space is cut into cells of about equal population. A search in a point's own cell bounds how far its
-neighbours can be; the point is then sent to just those cells that reach within that distance. The
-cells are laid out from a sample of bounded size, which affects the speed but never the result.
+Space is cut into cells, level by level: every cell that is still too full is cut again, by a task
+that sees a sample of it. So the cells grow in number with the data, and never in size. A search in
+a point's own cell bounds how far its neighbours can be; the point is then sent down the levels to
+just those cells that reach within that distance. The points that go to one cell are dealt into
+blocks, so no task's share grows with the data either.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,33 +17,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.operators.joins import join_groups
-from ridetide.session import checkpointed, ship_with_tasks
+from ridetide.session import ship_with_tasks, written_out
 
 ship_with_tasks(__name__)
 
-# Together these bound the sample at about a million points.
-MAX_DEPTH = 15
-SAMPLE_PER_CELL = 32
+# One level halves a cell at most so many times, going by so many sampled points for each part.
+HALVINGS_PER_LEVEL = 8
+SAMPLE_PER_PART = 32
+
+BLOCK_POINTS = 20_000
 
 # A task holds at most this many distances at a time.
 BLOCK_DISTANCES = 1 << 16
 
 
-def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 512) -> DataFrame:
-    """For each ``id`` and ``point`` (an array of doubles), the ``count`` nearest other ids.
+def nearest_neighbours(
+    points: DataFrame, count: int, cell_size: int = 512, slack: float = 0.0
+) -> DataFrame:
+    """For each ``id`` and ``point`` (an array of finite doubles), the ``count`` nearest other ids.
 
     The result has ``id``, ``position``, ``neighbour`` and the Euclidean ``distance``. Ties go to
-    the smaller id.
+    the smaller id. Without ``slack`` the search is exact. With it, far fewer cells are visited,
+    and a neighbour may be up to ``1 + slack`` times as far as the true one of its position.
     """
     # Of many ids at one point, only the smallest few can be anyone's neighbours, and one search
     # serves them all. It finds one more than needed, since an id may find itself.
     wanted = count + 1
-    points = checkpointed(points.select("id", "point"))
+    points = written_out(points.select("id", "point"))
     twin = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    members = checkpointed(points.withColumn("twin", twin).where(F.col("twin") <= wanted))
+    members = written_out(points.withColumn("twin", twin).where(F.col("twin") <= wanted))
     nearest_first = Window.partitionBy("point").orderBy("distance", "neighbour")
     found = (
-        _candidates(members, wanted, cell_size)
+        _candidates(members, wanted, cell_size, slack)
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= wanted)
         .groupBy("point")
@@ -63,25 +70,41 @@ class Cells:
     ``2n + 1``. The boxes of the last level are the cells.
     """
 
-    depth: int
     rotation: np.ndarray
     axes: np.ndarray
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
-        """Cut each box at the median of its widest axis."""
+    def fit(cls, sample: np.ndarray, depth: int, least: int) -> "Cells":
+        """Cut each box near the median of its widest axis that leaves ``least`` points on each side.
+
+        A box without such an axis stays whole, so no cell has too few points to bound a search.
+        """
         _, rotation = np.linalg.eigh(np.atleast_2d(np.cov(sample, rowvar=False, bias=True)))
-        axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
+        axes, cuts = np.zeros(2**depth, dtype=int), np.full(2**depth, np.inf)
         boxes = {1: sample @ rotation}
         for box in range(1, 2**depth):
             inside = boxes.pop(box)
-            if len(inside):
-                axes[box] = inside.var(axis=0).argmax()
-                cuts[box] = np.median(inside[:, axes[box]])
+            if len(inside) >= 2 * least:
+                low, middle, high = np.sort(inside, axis=0)[[least - 1, len(inside) // 2 - 1, -least]]
+                axis = axes[box] = np.where(low < high, inside.var(axis=0), -1).argmax()
+                if low[axis] < high[axis]:
+                    values = inside[:, axis]
+                    below = values[(values <= middle[axis]) & (values < high[axis])].max()
+                    cuts[box] = (below + values[values > below].min()) / 2
             above = inside[:, axes[box]] > cuts[box]
             boxes[2 * box], boxes[2 * box + 1] = inside[~above], inside[above]
-        return cls(depth, rotation, axes, cuts)
+        return cls(rotation, axes, cuts)
+
+    @classmethod
+    def stored_in(cls, row: pd.Series) -> "Cells":
+        """The cells that a row of a level's table describes."""
+        return cls(np.stack(row["rotation"]), row["axes"], row["cuts"])
+
+    @property
+    def depth(self) -> int:
+        """The number of halvings."""
+        return len(self.cuts).bit_length() - 1
 
     def holding(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
@@ -107,40 +130,90 @@ class Cells:
         return rows, boxes
 
 
-def _candidates(members: DataFrame, wanted: int, cell_size: int) -> DataFrame:
+def _candidates(members: DataFrame, wanted: int, cell_size: int, slack: float) -> DataFrame:
     """For each distinct point, the ``wanted`` nearest members of every cell that could matter."""
-    size = members.count()
-    if not size:
-        return members.select("point", F.col("id").alias("neighbour"), F.lit(0.0).alias("distance"))
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(size / cell_size))))
-    sample = members.select("point").sample(min(1.0, SAMPLE_PER_CELL * 2**depth / size), seed=0)
-    cells = Cells.fit(np.array([point for (point,) in sample.collect()]), depth)
-
-    @F.pandas_udf("long")
-    def cell_of(points: pd.Series) -> pd.Series:
-        return pd.Series(cells.holding(np.stack(points)))
-
-    def cells_to_search(cell: pd.DataFrame) -> pd.DataFrame:
-        seekers = np.stack(cell.point[cell.twin == 1])
-        blocks = _distances(seekers, np.stack(cell.point))
+
+    def with_radius(cell: pd.DataFrame) -> pd.DataFrame:
+        seekers = cell.point[cell.twin == 1]
+        blocks = _distances(np.stack(seekers), np.stack(cell.point))
         radii = np.concatenate([_nth_smallest(distances, wanted) for _, distances in blocks])
-        rows, reached = cells.within(seekers, radii)
-        return pd.DataFrame({"cell": reached, "point": list(seekers[rows]), "radius": radii[rows]})
+        return pd.DataFrame({"cell": "", "point": seekers, "radius": radii})
 
-    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or cell.empty:
-            return pd.DataFrame()
-        return pd.concat(_hits(visitors, cell, wanted))
+    def send_down(visitors: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
+        if cut.empty:
+            return visitors
+        reach = visitors.radius.to_numpy() / (1 + slack)
+        rows, boxes = Cells.stored_in(cut.iloc[0]).within(np.stack(visitors.point), reach)
+        return _moved(visitors.iloc[rows], boxes)
 
-    placed = members.withColumn("cell", cell_of("point"))
-    visit, id_type = "cell long, point array<double>, radius double", dict(members.dtypes)["id"]
-    return (
-        placed.groupBy("cell")
-        .applyInPandas(cells_to_search, visit)
-        .groupBy("cell")
-        .cogroup(placed.groupBy("cell"))
-        .applyInPandas(search, f"point array<double>, neighbour {id_type}, distance double")
+    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if cell.empty else pd.concat(_hits(visitors, cell, wanted))
+
+    placed, levels = _cut_into_cells(members, wanted, cell_size)
+    visit = "cell string, point array<double>, radius double"
+    visits = written_out(placed.groupBy("cell").applyInPandas(with_radius, visit))
+    for level in levels:
+        visits = written_out(_block_by_block(visits, level, send_down, visit))
+    hit = f"point array<double>, neighbour {dict(members.dtypes)['id']}, distance double"
+    return _block_by_block(visits, placed, search, hit)
+
+
+def _cut_into_cells(
+    members: DataFrame, wanted: int, cell_size: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The members with their ``cell``, a path of box numbers, and each level's table of cuts."""
+
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        cells = Cells.fit(np.stack(sample.point), sample.halvings.iloc[0], wanted)
+        row = {"rotation": list(cells.rotation), "axes": cells.axes, "cuts": cells.cuts}
+        return pd.DataFrame([row | {"cell": sample.cell.iloc[0]}])
+
+    def place(rows: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
+        if cut.empty:
+            return rows
+        return _moved(rows, Cells.stored_in(cut.iloc[0]).holding(np.stack(rows.point)))
+
+    halvings = F.least(F.ceil(F.log2(1.5 * F.col("count") / cell_size)), F.lit(HALVINGS_PER_LEVEL))
+    sample_size = F.greatest(SAMPLE_PER_PART * F.pow(2, "halvings"), F.lit(cell_size))
+    is_sampled = F.pmod(F.xxhash64("cell", "point"), F.col("count")) < sample_size
+    cut = "cell string, rotation array<array<double>>, axes array<long>, cuts array<double>"
+    placed, levels = members.withColumn("cell", F.lit("")), []
+    while True:
+        distinct = placed.where("twin = 1")
+        full = written_out(distinct.groupBy("cell").count().where(F.col("count") > cell_size))
+        samples = distinct.join(full.withColumn("halvings", halvings), "cell").where(is_sampled)
+        # Only a handful of points can be so alike on every axis that their cell cannot be cut.
+        cuts = samples.groupBy("cell").applyInPandas(fit, cut)
+        level = written_out(cuts.where(F.col("cuts")[1] < math.inf))
+        if level.isEmpty():
+            return placed, levels
+        levels.append(level)
+        placed = written_out(_block_by_block(placed, level, place, placed.schema.simpleString()))
+
+
+def _block_by_block(
+    points: DataFrame,
+    about_cells: DataFrame,
+    function: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to each block of a cell's ``points``, with the cell's ``about_cells``."""
+
+    def of_block(block: pd.DataFrame, about: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if block.empty else function(block.drop(columns="block"), about)
+
+    counts = points.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_POINTS).alias("blocks"))
+    counts = written_out(counts)
+    own, every = F.expr("pmod(xxhash64(point), blocks)"), F.expr("explode(sequence(0L, blocks - 1))")
+    dealt, copied = (
+        rows.join(counts, "cell").withColumn("block", block).drop("blocks").groupBy("cell", "block")
+        for rows, block in ((points, own), (about_cells, every))
     )
+    return dealt.cogroup(copied).applyInPandas(of_block, schema)
+
+
+def _moved(rows: pd.DataFrame, boxes: np.ndarray) -> pd.DataFrame:
+    return rows.assign(cell=np.char.add(f"{rows.cell.iloc[0]}/", boxes.astype(str)))
 
 
 def _hits(visitors: pd.DataFrame, cell: pd.DataFrame, wanted: int) -> Iterator[pd.DataFrame]:

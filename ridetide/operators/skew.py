@@ -1,6 +1,6 @@
 """Treat the few keys that are too large for one task apart from all the others."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -52,15 +52,17 @@ class KeySet:
 
 
 def by_key_size(
-    rows: DataFrame, key: str, max_rows: int, ordinary: Transform, hot: Transform
+    rows: DataFrame, keys: Sequence[str], max_rows: int, ordinary: Transform, hot: Transform
 ) -> DataFrame:
     """Apply ``ordinary`` to the keys of at most ``max_rows`` rows, and ``hot`` to the rest.
 
-    Counting reads only the key column. In return, ``ordinary`` gets its rows partitioned by key, so
-    that none of its groupings and windows shuffles again. ``hot`` must give the same result without
-    bringing a key together.
+    Counting reads only the ``keys`` columns. In return, ``ordinary`` gets its rows partitioned by
+    them, so that none of its groupings and windows shuffles again. ``hot`` must give the same result
+    without bringing a key together.
     """
-    hot_keys = KeySet(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key))
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    hot_keys = KeySet(keyed.groupBy("_key").count().where(F.col("count") > max_rows).select("_key"))
     if not hot_keys:
-        return ordinary(rows.repartition(key))
-    return ordinary(hot_keys.outside(rows).repartition(key)).unionByName(hot(hot_keys.inside(rows)))
+        return ordinary(rows.repartition(*keys))
+    others, spread = hot_keys.outside(keyed).drop("_key"), hot_keys.inside(keyed).drop("_key")
+    return ordinary(others.repartition(*keys)).unionByName(hot(spread))

@@ -48,9 +48,8 @@ def runs(
 def _by_size(
     operator: Callable[..., DataFrame], rows: DataFrame, keys: Sequence[str], max_key_rows: int
 ) -> DataFrame:
-    """Sizes are counted by the first key column alone, which bounds those of the whole key."""
     whole, sliced = partial(operator, slices=None), partial(operator, slices=MINUTE)
-    return by_key_size(rows, keys[0], max_key_rows, whole, sliced)
+    return by_key_size(rows, keys, max_key_rows, whole, sliced)
 
 
 def _pulls_in_sequence(

@@ -39,7 +39,7 @@ def trailing_day(
     def of_pulls(method: Callable[..., DataFrame]) -> Transform:
         return lambda part: method(part.groupBy(*keys, TIME).agg(*totals), keys, folds)
 
-    return by_key_size(rows, keys[0], max_key_rows, of_pulls(_sliding_day), of_pulls(_running_day))
+    return by_key_size(rows, keys, max_key_rows, of_pulls(_sliding_day), of_pulls(_running_day))
 
 
 def _sliding_day(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:

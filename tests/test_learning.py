@@ -170,8 +170,8 @@ def test_rare_shapes_get_clusters_beside_a_common_one(spark, warehouse, shapes):
     assert set(values(found, "cluster")) == {(cluster,) for cluster in range(shapes)}
 
 
-@pytest.mark.parametrize("max_rows_per_task", [1_000_000, 500])
-def test_mix_adjustment_is_the_same_in_one_task_or_many(spark, awkward_dir, max_rows_per_task):
+@pytest.mark.parametrize("rides_per_group", [500, 2])
+def test_mix_adjustment_is_the_same_however_rides_are_grouped(spark, awkward_dir, rides_per_group):
     rows = run_sql(awkward_dir, equivalent_sql("ride_waits")).to_pandas()
     cells = rows.groupby(["park_id", "ride_id", "wait_hour"]).standby_wait.mean()
     ride, hour, hour_effect = ["park_id", "ride_id"], ["park_id", "wait_hour"], 0
@@ -183,7 +183,7 @@ def test_mix_adjustment_is_the_same_in_one_task_or_many(spark, awkward_dir, max_
     expected["adjusted_wait"] = hour_effect.groupby(hour).first() + average_ride
 
     (waits,) = read_tables(spark, awkward_dir, RAW_WAIT_TIMES)
-    found = ride_mix.mix_adjusted_waits(waits, max_rows_per_task=max_rows_per_task)
+    found = ride_mix.mix_adjusted_waits(waits, rides_per_group=rides_per_group)
     found = found.toArrow().to_pandas().set_index(hour).sort_index()
     pd.testing.assert_frame_equal(found, expected, rtol=1e-9)
 

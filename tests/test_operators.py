@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, HOUR, MINUTE
-from ridetide.operators import timeline, trailing
+from ridetide.operators import nearest_points, timeline, trailing
 from ridetide.operators.components import component_roots
 from ridetide.operators.nearest_points import nearest_neighbours
 from ridetide.operators.nearest_time import join_latest, join_nearest
 from ridetide.operators.ranking import with_position
 from ridetide.operators.skew import KeySet, by_key_size
+from ridetide.session import session_settings
 from ridetide.sources.periods import Hours
-from tests.support import at, frame, session_settings, values
+from tests.support import at, frame, values
 
 START, TICK = at("2025-11-01"), timedelta(microseconds=1)
 SERIES = "key string, collected_at timestamp, minutes int"
@@ -69,8 +70,10 @@ def test_keys_are_split_exactly_at_the_limit(spark):
         return lambda rows: rows.select("key", F.lit(kind).alias("kind")).distinct()
 
     rows = frame(spark, SERIES, series_rows())
-    kinds = dict(values(by_key_size(rows, "key", 40, tagged("ordinary"), tagged("hot")), "*"))
+    kinds = dict(values(by_key_size(rows, ["key"], 40, tagged("ordinary"), tagged("hot")), "*"))
     assert kinds == {"large": "hot", "small": "ordinary", "single": "ordinary"}
+    by_pull = by_key_size(rows, ["key", "collected_at"], 40, tagged("ordinary"), tagged("hot"))
+    assert set(values(by_pull, "kind")) == {("ordinary",)}
 
 
 @pytest.mark.parametrize("limit", KEY_LIMITS)
@@ -161,6 +164,25 @@ def test_nearest_neighbours_are_exact_whatever_the_cells(spark, size, cell_size)
     assert values(found, "*") == expected
 
 
+def test_cells_are_cut_again_until_none_is_too_full_or_too_empty(spark, monkeypatch):
+    monkeypatch.setattr(nearest_points, "HALVINGS_PER_LEVEL", 3)
+    points = np.random.default_rng(5).lognormal(0, 3, (4_000, 4))
+    members = frame(spark, "point array<double>", [{"point": list(point)} for point in points])
+    placed, levels = nearest_points._cut_into_cells(members.withColumn("twin", F.lit(1)), 6, 60)
+    sizes = Counter(values(placed, "cell")).values()
+    assert len(levels) > 1 and sum(sizes) == 4_000 and 6 <= min(sizes) and max(sizes) <= 60
+
+
+def test_with_slack_nine_in_ten_neighbours_are_still_the_true_ones(spark, monkeypatch):
+    monkeypatch.setattr(nearest_points, "BLOCK_POINTS", 300)
+    points = np.random.default_rng(6).normal(size=(2_000, 9))
+    rows = [{"id": number, "point": list(point)} for number, point in enumerate(points)]
+    found = nearest_neighbours(frame(spark, "id int, point array<double>", rows), 5, 64, slack=0.5)
+    fifth = [np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points]
+    hits = [distance <= fifth[one] + 1e-9 for one, distance in values(found, "id", "distance")]
+    assert len(hits) == 10_000 and np.mean(hits) >= 0.9
+
+
 def test_positions_run_on_across_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_position(spark.range(500), F.desc("id"))
