@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetide.dashboard import explore, panels
 from ridetide.dashboard.refresh import read_panel, refresh_dashboard
 from ridetide.defaults import HISTORY_END, HOME_PARK, HOME_PARKS, WEEKEND_END, WEEKEND_START
-from ridetide.functions.clock import utc_hour
 from ridetide.models.build import build_marts
-from ridetide.models.marts import park_mart, recent_waits, ride_mart, weather_mart
-from ridetide.operators.grains import posted_waits
+from ridetide.models.marts import newest_wait_hour, park_mart, recent_waits, ride_mart, weather_mart
 from ridetide.sources.archive import open_tables, read_tables
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER, RIDE_LOCATIONS
 from ridetide.sources.warehouse import Warehouse
@@ -63,11 +61,15 @@ def park_hour_pivot(
     return panels.waits_by_hour(mart, home_parks)
 
 
-def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather of the newest hour in which any ride posted a wait."""
-    waits, weather = read_tables(spark, data_dir, RAW_WAIT_TIMES, RAW_WEATHER)
-    wait_hours = posted_waits(waits).select(utc_hour().alias("wait_hour"))
-    return panels.current_conditions(wait_hours, weather)
+def current_conditions(
+    spark: SparkSession, data_dir: str, clock: datetime = HISTORY_END
+) -> DataFrame:
+    """The weather of the newest hour in which any ride posted a wait.
+
+    The clock only says where to look first.
+    """
+    (weather,) = read_tables(spark, data_dir, RAW_WEATHER)
+    return panels.current_conditions(newest_wait_hour(open_tables(spark, data_dir), clock), weather)
 
 
 def park_temperature_series(

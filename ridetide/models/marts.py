@@ -66,6 +66,21 @@ def recent_waits(source: TableSource, clock: datetime, period: timedelta = DAY)
     return source.read_period(RAW_WAIT_TIMES, as_utc(clock) - period)
 
 
+def newest_wait_hour(source: TableSource, clock: datetime) -> DataFrame:
+    """The newest ``wait_hour`` in which any ride posted a wait; no row if none ever did.
+
+    Reading starts a day before ``clock``, and goes back in ever longer steps until one is found.
+    """
+    end, earliest = None, as_utc(datetime.min)
+    for start in [*(as_utc(clock) - DAY * 8**step for step in range(4)), earliest]:
+        waits = posted_waits(source.read_period(RAW_WAIT_TIMES, start, end))
+        (seconds,) = waits.agg(F.max(F.unix_seconds(utc_hour()))).first()
+        if seconds is not None:
+            return source.spark.sql(f"VALUES timestamp_seconds({seconds}) AS newest(wait_hour)")
+        end = start
+    return WEATHER_MART.empty(source.spark).select("wait_hour")
+
+
 def park_mart(waits: DataFrame, parks: DataFrame) -> DataFrame:
     """Wait figures per park name and UTC hour, over the rows of any status that have a wait.
 

@@ -99,7 +99,7 @@ def build_models(
 
 def _published(spark: SparkSession, data_dir: str, view: StagingView) -> DataFrame:
     view.publish(open_tables(spark, data_dir))
-    return spark.table(view.name)
+    return spark.table(view.name).drop("utc_date")
 
 
 def _built(data_dir: str, warehouse: Warehouse, mart: Table, clock: datetime) -> DataFrame:

@@ -19,6 +19,7 @@ from ridetide.sources.tables import (
     Table,
     TableSource,
 )
+from ridetide.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,18 @@ class StagingView:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.derived.items()})
 
     def publish(self, source: TableSource, database: str | None = None) -> None:
-        """Make the view queryable by name; see ``publish_view``."""
+        """Make the view queryable by name; see ``publish_view``.
+
+        Over a warehouse, a dated table's view ends with ``utc_date``, the day of ``collected_at``.
+        A filter on it keeps the other days' files from being opened.
+        """
         columns, relation = self.table.columns, f"{source.relation_sql(self.table)} AS raw"
         if "park_id" in columns:
             columns.append("park_name")
             relation += f" LEFT JOIN {source.relation_sql(PARKS)} AS parks USING (park_id)"
         columns += [f"{sql} AS {name}" for name, sql in self.derived.items()]
+        if self.table.dated_by and isinstance(source, Warehouse):
+            columns.append("utc_date")
         query = f"SELECT {', '.join(columns)} FROM {relation}"
         publish_view(source.spark, self.name, query, database)
 

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetide.functions.measures import total
 from ridetide.operators.joins import join_groups, join_splittable, stack, with_park_name
-from ridetide.session import run_together, written_out
+from ridetide.session import cached, run_together, written_out
 from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES, Table, TableSource
 from ridetide.sources.warehouse import Warehouse
 
@@ -48,36 +49,34 @@ class QualityReport:
 
 
 def run_quality_tests(raw: TableSource, warehouse: Warehouse) -> QualityReport:
-    """Run every test whatever the others find, and replace the stored failing rows."""
+    """Run every test, on one scan of each table, and replace the stored failing rows."""
     with warehouse.commit("quality") as commit:
 
         def test(checked: CheckedTable) -> DataFrame:
-            rows = raw.read(checked.table)
-            suspects = written_out(_suspects(checked, rows, raw.read(PARKS)))
+            whole_rows = raw.read(checked.table).groupBy(*checked.table.columns)
+            with cached(whole_rows.count()) as counted:
+                suspects = written_out(_suspects(checked, counted, raw.read(PARKS)))
+                (total_rows,) = counted.agg(total("count")).first()
             commit.write(checked.failures, _failures(checked, suspects))
-            return _tally(checked, rows, commit.written(checked.failures))
+            return _tally(checked, total_rows, commit.written(checked.failures))
 
         tallies = run_together(raw.spark, *[partial(test, checked) for checked in CHECKED_TABLES])
     return QualityReport(stack(tallies))
 
 
-def _suspects(checked: CheckedTable, rows: DataFrame, parks: DataFrame) -> DataFrame:
-    """The distinct rows that any test points at, with their ``count`` and a flag per test."""
+def _suspects(checked: CheckedTable, counted: DataFrame, parks: DataFrame) -> DataFrame:
+    """Those distinct rows, each with its ``count``, that any test points at; a flag per test."""
     key = list(checked.key)
-    repeated = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > 1)
+    key_rows = counted.dropna(subset=key).groupBy(key).agg(F.sum("count").alias("key_rows"))
+    repeated = written_out(key_rows.where("key_rows > 1"))
     flags = {
         "null_ride_id": F.col("ride_id").isNull(),
         "negative_wait": F.col(checked.minutes) < 0,
         "unlisted_park": F.col("park_name").isNull(),
-        "repeated_key": F.col("count").isNotNull(),
+        "repeated_key": F.col("key_rows").isNotNull(),
     }
-    return (
-        join_splittable(with_park_name(rows, parks), written_out(repeated), key, "left")
-        .withColumns(flags)
-        .where(" OR ".join(TEST_NAMES))
-        .groupBy(*rows.columns, *TEST_NAMES)
-        .count()
-    )
+    flagged = join_splittable(with_park_name(counted, parks), repeated, key, "left").withColumns(flags)
+    return flagged.where(" OR ".join(TEST_NAMES)).select(*counted.columns, *TEST_NAMES)
 
 
 def _failures(checked: CheckedTable, suspects: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def _failures(checked: CheckedTable, suspects: DataFrame) -> DataFrame:
     )
 
 
-def _tally(checked: CheckedTable, rows: DataFrame, failures: DataFrame) -> DataFrame:
+def _tally(checked: CheckedTable, total_rows: int, failures: DataFrame) -> DataFrame:
     """One row per test, also for a test that nothing fails."""
 
     def outcome(test_name: str) -> Column:
@@ -106,6 +105,6 @@ def _tally(checked: CheckedTable, rows: DataFrame, failures: DataFrame) -> DataF
     return (
         failures.agg(F.array(*map(outcome, TEST_NAMES)).alias("outcomes"))
         .select(F.lit(checked.table.name).alias("table_name"), F.inline("outcomes"))
-        .withColumn("total_rows", rows.agg(F.count("*")).scalar())
+        .withColumn("total_rows", F.lit(total_rows).cast("long"))
         .withColumn("passed", F.col("failing_rows") == 0)
     )

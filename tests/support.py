@@ -1,8 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -51,19 +50,6 @@ def local_session() -> SparkSession:
     return spark
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def at(text: str) -> datetime:
     """The UTC time written as ``text``."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -126,6 +112,12 @@ def wait(time: str, minutes: int | None = 10, ride: str | None = "r1", **columns
     return usual | {"standby_wait": minutes, "collected_at": at(time)} | columns
 
 
+def forecast(made: str, time: str, minutes: int | None, ride: str | None = "r1", **columns) -> dict:
+    """A raw forecast row for park p1."""
+    times = {"collected_at": at(made), "forecasted_time": at(time)}
+    return {"ride_id": ride, "park_id": "p1", "wait_time": minutes} | times | columns
+
+
 def attraction(ride: str | None = "r1", minutes: object = 10, **keys) -> dict:
     """A liveData entry of a running ride."""
     usual = {"id": ride, "name": f"Ride {ride}", "entityType": "ATTRACTION", "status": "OPERATING"}

@@ -4,11 +4,20 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import ridetide
 from ridetide.catalog import all_queries
+from ridetide.models.marts import hourly_park_waits, newest_wait_hour
+from ridetide.models.staging import STG_WAIT_TIMES
+from ridetide.operators.grains import greatest_snapshots
 from ridetide.operators.joins import join_groups
-from tests.support import session_settings
+from ridetide.quality.checks import run_quality_tests
+from ridetide.session import session_settings
+from ridetide.sources.archive import Archive, read_tables
+from ridetide.sources.periods import Hours
+from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES
+from tests.support import assert_same_rows, at, frame, values, wait
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -60,10 +69,74 @@ def test_joins_need_no_broadcast_and_form_no_product(spark, plan_of, name):
         assert not re.search("Broadcast|Cartesian", plan_of(name))
 
 
-@pytest.mark.parametrize(("size", "join"), [(10, "ShuffledHashJoin"), (10**12, "SortMergeJoin")])
-def test_a_growing_side_is_hashed_only_while_its_partitions_are_small(spark, capsys, size, join):
+@pytest.mark.parametrize("size", [10, 10**12])
+def test_a_growing_side_is_joined_the_same_way_at_any_size(spark, capsys, size):
     join_groups(spark.range(size), spark.range(size).groupBy("id").count(), ["id"]).explain()
-    assert join in capsys.readouterr().out
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_a_hot_park_is_split_when_the_directory_is_not_broadcast(spark, capsys):
+    waits = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "IF(id % 10 = 0, string(id), 'hot') AS park_id",
+        "string(id) AS ride_id",
+        "'OPERATING' AS status",
+        "int(id) AS standby_wait",
+        "timestamp_seconds(id) AS collected_at",
+    )
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with session_settings(spark, NO_BROADCASTS | small_partitions):
+        mart = hourly_park_waits(waits, frame(spark, PARKS, [{"park_id": "hot", "park_name": "Hot"}]))
+        mart.collect()
+        mart.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_date_filter_on_a_warehouse_view_prunes_partitions(spark, warehouse, capsys):
+    warehouse.store(PARKS, PARKS.empty(spark))
+    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, map(wait, ["2025-11-01", "2025-11-02"])))
+    STG_WAIT_TIMES.publish(warehouse)
+    one_day = spark.table(STG_WAIT_TIMES.name).where("utc_date = '2025-11-02'")
+    one_day.explain("formatted")
+    assert re.search(r"PartitionFilters: .*utc_date#\d+ = 2025-11-02", capsys.readouterr().out)
+    assert values(one_day, "collected_at") == [(at("2025-11-02"),)]
+
+
+def test_scattered_hours_still_bound_the_scan(spark, sample_dir, capsys):
+    (waits,) = read_tables(spark, sample_dir, RAW_WAIT_TIMES)
+    waits.where(Hours(frozenset(range(0, 60, 2))).contain("collected_at")).explain("formatted")
+    assert re.search(r"PushedFilters: .*LessThan\(collected_at", capsys.readouterr().out)
+
+
+def test_the_newest_hour_is_found_at_any_age_without_opening_older_days(spark, warehouse):
+    rows = [wait("2025-01-01"), wait("2025-11-05 10:30"), wait("2025-11-10", status="CLOSED")]
+    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, rows))
+    newest = [(at("2025-11-05 10:00"),)]
+    assert values(newest_wait_hour(warehouse, at("2050-01-01")), "*") == newest
+    (old_file,) = warehouse.folder.find(f"{RAW_WAIT_TIMES.name}/*2025-01-01/*/*.parquet")
+    warehouse.folder.write_text(old_file, "spoilt on purpose, so that reading it would fail")
+    assert values(newest_wait_hour(warehouse, at("2025-11-10")), "*") == newest
+
+
+def test_deduplication_shuffles_once_unless_a_ride_is_hot(spark, awkward_dir, capsys):
+    (waits,) = read_tables(spark, awkward_dir, RAW_WAIT_TIMES)
+    greatest_snapshots(waits).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(greatest_snapshots(waits, max_ride_rows=5), greatest_snapshots(waits))
+
+
+def test_the_quality_tests_read_each_raw_row_once(spark, awkward_dir, warehouse):
+    class CountingArchive(Archive):
+        def read(self, table):
+            rows = super().read(table)
+            return rows.where(noted()) if table == RAW_WAIT_TIMES else rows
+
+    rows_read = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    run_quality_tests(CountingArchive(spark, awkward_dir), warehouse).results.collect()
+    assert rows_read.value == Archive(spark, awkward_dir).read(RAW_WAIT_TIMES).count()
 
 
 def test_rankings_are_cut_before_the_shuffle(plan_of):
@@ -78,7 +151,10 @@ def test_a_body_is_parsed_once_and_not_in_python(plan_of, name):
     assert "Python" not in plan
 
 
-def test_nothing_forces_a_broadcast_or_depends_on_one_executor():
-    for module in Path(ridetide.__file__).parent.rglob("*.py"):
+def test_no_ride_job_forces_a_broadcast_and_nothing_depends_on_one_executor():
+    root = Path(ridetide.__file__).parent
+    for module in root.rglob("*.py"):
         code = module.read_text(encoding="utf-8")
-        assert not re.search(r"\.(broadcast|local[A-Z]\w+|cross[A-Z]\w+)\(", code), module
+        assert not re.search(r"\.(local[A-Z]\w+|cross[A-Z]\w+|_jdf)\b", code), module
+        # The corpus operators do broadcast, but only models and tables of a checked size.
+        assert ".broadcast(" not in code or module.parent == root / "llm", module
