@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, HOUR, MINUTE, micros, micros_between, minutes_between
@@ -33,9 +33,13 @@ def corrections(documents: DataFrame) -> DataFrame:
     """Per park: its snapshots, those sent again, and those whose last delivery corrects the first.
 
     The marts count every delivery, so a park with many corrections is better read from the keyed
-    snapshot table.
+    snapshot table. As there, a document that lists a ride twice says what its last entry says.
     """
-    version = F.struct("landed_at", "document_id", "entry_position", "status", "standby_wait")
+
+    def version(entry_order: Column) -> Column:
+        return F.struct("landed_at", "document_id", entry_order, "status", "standby_wait")
+
+    position = F.col("entry_position")
     first, last = F.col("first"), F.col("last")
     is_resent = first["document_id"] != last["document_id"]
     has_new_status = is_resent & ~first["status"].eqNullSafe(last["status"])
@@ -44,7 +48,7 @@ def corrections(documents: DataFrame) -> DataFrame:
     return (
         identified(snapshots(parse_live(documents)))
         .groupBy("park_id", *SNAPSHOT_KEY)
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .agg(F.min(version(-position)).alias("first"), F.max(version(position)).alias("last"))
         .groupBy("park_id")
         .agg(
             F.count("*").alias("snapshots"),

@@ -30,13 +30,12 @@ def collection_gaps(waits: DataFrame, weather: DataFrame) -> DataFrame:
     horizon is ``ongoing``.
     """
     hour = utc_hour().alias("hour")
-    covered = stack(
-        [
-            waits.select(F.lit("live").alias("source"), "park_id", hour),
-            weather.select(F.lit("weather").alias("source"), hour),
-        ]
-    ).distinct()
-    horizon = stack([waits.select(hour), weather.select(hour)]).agg(F.max("hour")).scalar()
+    feeds = [
+        waits.select(F.lit("live").alias("source"), "park_id", hour),
+        weather.select(F.lit("weather").alias("source"), hour),
+    ]
+    covered = written_out(stack(feeds).distinct())
+    horizon = covered.agg(F.max("hour")).scalar()
     by_feed = Window.partitionBy("source", "park_id").orderBy("hour")
     first, last = shifted("hour", HOUR), F.coalesce(shifted("next_hour", -HOUR), "horizon")
     return (
@@ -63,13 +62,16 @@ def freshness(
 ) -> DataFrame:
     """Each feed's newest pull, and whether at ``clock`` that is FRESH, LATE or STALE.
 
-    A listed park without any row is SILENT; no report of gaps can show those.
+    Pulls after the clock do not count. A listed park without any pull is SILENT, as is the weather
+    feed; no report of gaps can show those.
     """
     live, time = F.lit("live").alias("source"), "collected_at"
+    regional, is_past = F.lit("weather").alias("source"), F.col(time) <= instant(clock)
     pulls = [
-        waits.select(live, "park_id", time),
+        waits.where(is_past).select(live, "park_id", time),
         parks.select(live, "park_id"),
-        weather.select(F.lit("weather").alias("source"), time),
+        weather.where(is_past).select(regional, time),
+        weather.sparkSession.range(1).select(regional),
     ]
     age = micros_between(F.max(time), instant(clock))
     state = (

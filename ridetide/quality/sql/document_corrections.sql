@@ -1,9 +1,12 @@
-WITH numbered AS (
-    SELECT park_id, ride_id, collected_at, document_id, status, standby_wait,
-           row_number() OVER (snapshot ORDER BY landed_at, document_id, entry_position) AS number,
-           count(*) OVER snapshot AS versions
+WITH last_entries AS (
     FROM {{document_attractions}}
     WHERE ride_id IS NOT NULL
+    QUALIFY entry_position = max(entry_position) OVER (PARTITION BY document_id, ride_id)
+), numbered AS (
+    SELECT park_id, ride_id, collected_at, document_id, status, standby_wait,
+           row_number() OVER (snapshot ORDER BY landed_at, document_id) AS number,
+           count(*) OVER snapshot AS versions
+    FROM last_entries
     WINDOW snapshot AS (PARTITION BY park_id, ride_id, collected_at)
 ), compared AS (
     SELECT park_id, early.document_id <> late.document_id AS is_resent,
