@@ -5,6 +5,7 @@ error page is landed like any answer and a request that gets none is landed with
 park cannot fail the pull and the load's quarantine shows what went wrong.
 """
 
+import math
 import time
 import urllib.error
 import urllib.request
@@ -31,6 +32,9 @@ ship_with_tasks(__name__)
 # HTTP statuses that mean "try again later".
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 
+# A task hands its answers on after so many, since a large park's can take megabytes.
+ANSWERS_PER_BATCH = 16
+
 
 def http_get(url: str, timeout: float = 30, attempts: int = 3, pause: float = 1) -> str | None:
     """The body of the last answer to a GET, or None if there was none. Pauses double in length."""
@@ -63,25 +67,29 @@ def weather_url(endpoint: str, latitude: float, longitude: float) -> str:
 class Services:
     """Where and how to poll. ``live_url`` holds ``{park_id}``.
 
-    At most ``tasks`` times ``requests_per_task`` requests are open at once.
+    Each task asks about ``parks_per_task`` parks, with ``requests_per_task`` requests open at once.
     """
 
     live_url: str
     weather_url: str
     fetch: Callable[[str], str | None] = http_get
-    tasks: int = 8
+    parks_per_task: int = 100
     requests_per_task: int = 4
 
 
 def poll(parks: DataFrame, services: Services, landing: Landing, pulled_at: datetime) -> DataFrame:
     """Land one answer per park and one for the weather, all stamped ``pulled_at``.
 
+    A park that is served elsewhere may have its own address in a column ``url`` of ``parks``.
     Returns one row per landed document, with the length of its body.
     """
     park_in_url = F.replace(F.url_encode("park_id"), F.lit("+"), F.lit("%20"))
     park_url = F.replace(F.lit(services.live_url), F.lit("{park_id}"), park_in_url)
+    if "url" in parks.columns:
+        park_url = F.coalesce("url", park_url)
+    tasks = max(1, math.ceil(parks.count() / services.parks_per_task))
     requests = {
-        LIVE: parks.select("park_id", park_url.alias("url")).repartition(services.tasks),
+        LIVE: parks.select("park_id", park_url.alias("url")).repartition(tasks),
         WEATHER: landing.spark.range(1, numPartitions=1).select(
             F.lit(services.weather_url).alias("url")
         ),
@@ -105,14 +113,16 @@ def _answers(requests: DataFrame, services: Services, pulled_at: datetime) -> Da
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(services.requests_per_task) as pool:
             for batch in batches:
-                bodies, times = zip(*pool.map(ask, batch["url"].to_pylist()))
-                answered = batch.append_column("body", pa.array(bodies, pa.string()))
-                yield answered.append_column("landed_at", pa.array(times, pa.int64()))
+                for start in range(0, len(batch), ANSWERS_PER_BATCH):
+                    asked = batch[start : start + ANSWERS_PER_BATCH]
+                    bodies, times = zip(*pool.map(ask, asked["url"].to_pylist()))
+                    answered = asked.append_column("body", pa.array(bodies, pa.string()))
+                    yield answered.append_column("landed_at", pa.array(times, pa.int64()))
 
     schema = f"{requests.schema.toDDL()}, body string, landed_at long"
     return requests.mapInArrow(ask_all, schema).withColumns(
         {
-            "document_id": F.xxhash64("url", instant(pulled_at)),
+            "document_id": F.xxhash64(*requests.columns, instant(pulled_at)),
             "collected_at": instant(pulled_at),
             "landed_at": F.timestamp_micros("landed_at"),
         }

@@ -18,7 +18,7 @@ URL = "https://waits.example"
 
 def test_every_park_gets_a_document_even_without_an_answer(spark, landing):
     answers = {f"{URL}/p1": "first", f"{URL}/a%20b%2Fc": "second", f"{URL}/weather": "sunny"}
-    services = polling.Services(URL + "/{park_id}", f"{URL}/weather", fetch=answers.get, tasks=2)
+    services = polling.Services(URL + "/{park_id}", f"{URL}/weather", answers.get, parks_per_task=2)
     parks = frame(spark, PARKS, [{"park_id": park} for park in ("p1", "a b/c", "silent")])
     landed = polling.poll(parks, services, landing, PULL)
     assert len(set(values(landed, "document_id"))) == 4
@@ -30,6 +30,14 @@ def test_every_park_gets_a_document_even_without_an_answer(spark, landing):
     assert values(landing.read(WEATHER), "collected_at", "body") == [(PULL, "sunny")]
 
 
+def test_the_tasks_follow_the_directory_and_a_park_may_have_its_own_address(spark, landing):
+    parks = spark.range(120).selectExpr("string(id) AS park_id", "IF(id = 7, 'own', NULL) AS url")
+    polling.poll(parks, polling.Services("{park_id}", "", str, parks_per_task=40), landing, PULL)
+    landed = landing.read(LIVE)
+    assert landed.count() == 120 and len(set(values(landed, "landed_file"))) == 3
+    assert values(landed.where("body != park_id"), "park_id", "body") == [("7", "own")]
+
+
 @pytest.mark.parametrize(
     ("statuses", "body"),
     [
