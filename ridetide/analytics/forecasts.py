@@ -36,8 +36,13 @@ def final_predictions(forecasts: DataFrame) -> DataFrame:
 
 def accuracy(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Predicted against actual wait, for every ride and hour that has both."""
+    return with_errors(final_predictions(forecasts), waits)
+
+
+def with_errors(predictions: DataFrame, waits: DataFrame) -> DataFrame:
+    """The ``accuracy`` of ``final_predictions`` that are already at hand."""
     error = F.col("predicted_wait") - F.col("actual_wait")
-    matched = final_predictions(forecasts).join(large(ride_hours(waits)), RIDE_HOUR)
+    matched = predictions.join(large(ride_hours(waits)), RIDE_HOUR)
     return matched.withColumns({"error_minutes": error, "absolute_error": F.abs(error)})
 
 

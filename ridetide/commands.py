@@ -14,14 +14,15 @@ from ridetide.defaults import HOME_PARKS
 from ridetide.models.build import build_models
 from ridetide.models.marts import MARTS
 from ridetide.plans import directory, exports, loads
-from ridetide.plans.hourly import run_hourly
+from ridetide.plans.hourly import FailedPullError, run_hourly
 from ridetide.plans.setup import BASE_TABLES, create_missing_tables, import_history
 from ridetide.quality.checks import run_quality_tests
+from ridetide.quality.feeds import freshness
 from ridetide.sources import polling
 from ridetide.sources.archive import Archive
 from ridetide.sources.csv_files import read_csv
-from ridetide.sources.landing import LIVE, Landing
-from ridetide.sources.tables import PARKS, RAW_WEATHER, RIDE_LOCATIONS
+from ridetide.sources.landing import LIVE, SOURCES, Landing
+from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER, RIDE_LOCATIONS
 from ridetide.sources.warehouse import Warehouse
 from ridetide.streaming.live import live_job
 
@@ -54,14 +55,21 @@ def poll(
     weather_url: str,
     latitude: float,
     longitude: float,
-    tasks: int = polling.Services.tasks,
+    parks_per_task: int = polling.Services.parks_per_task,
 ) -> dict:
-    """Ask the services about every listed park and the region's weather, and land the answers."""
+    """Ask the services about every listed park and the region's weather, and land the answers.
+
+    It fails if no park answers, or the weather service does not.
+    """
     at_place = polling.weather_url(weather_url, latitude, longitude)
-    services = polling.Services(live_url, at_place, tasks=tasks)
+    services = polling.Services(live_url, at_place, parks_per_task=parks_per_task)
     parks = Warehouse(spark, warehouse_dir).read(PARKS)
     landed = polling.poll(parks, services, Landing(spark, landing_dir), _now())
-    counts = landed.selectExpr("count(*) AS requests", "count(body_length) AS answers")
+    counts = landed.selectExpr(
+        f"count(DISTINCT source) FILTER (WHERE body_length > 0) = {len(SOURCES)} AS passed",
+        "count(*) AS requests",
+        "count(body_length) AS answers",
+    )
     return counts.first().asDict()
 
 
@@ -90,8 +98,14 @@ def hourly(
     clock: datetime | None = None,
     database: str | None = None,
 ) -> dict:
-    """Load the newly landed documents and, if that succeeds, build all models."""
-    return run_hourly(spark, landing_dir, warehouse_dir, clock, database)
+    """Load the newly landed documents and, if both sources answered this hour, update all models.
+
+    It fails if one gave no usable answer. For a backlog, use ``load`` and ``build``.
+    """
+    try:
+        return run_hourly(spark, landing_dir, warehouse_dir, clock, database, scheduled=True)
+    except FailedPullError as failure:
+        return {"passed": False, "failed_pulls": str(failure)}
 
 
 def stream(
@@ -130,12 +144,21 @@ def dashboard(
     return dict(read_panel(warehouse, "tiles").collect())
 
 
-def check(spark: SparkSession, warehouse_dir: str) -> dict:
-    """Run the data quality tests on the raw tables, and store the failing rows."""
+def check(spark: SparkSession, warehouse_dir: str, clock: datetime | None = None) -> dict:
+    """Run the data quality tests, store the failing rows, and see whether the feeds still deliver.
+
+    It fails if a test does, if any feed is stale, or if a source has no fresh feed at all.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     results = run_quality_tests(warehouse, warehouse).results.collect()
-    failing = {f"{test.table_name}.{test.test_name}": test.failing_rows for test in results}
-    return {"passed": all(test.passed for test in results), **failing}
+    faults = {f"{test.table_name}.{test.test_name}": test.failing_rows for test in results}
+    feeds = freshness(*warehouse.read_together(RAW_WAIT_TIMES, RAW_WEATHER, PARKS), clock or _now())
+    outages = feeds.selectExpr(
+        "count_if(state = 'STALE') AS stale_feeds",
+        f"{len(SOURCES)} - count(DISTINCT source) FILTER (WHERE state = 'FRESH') AS dead_sources",
+    )
+    faults |= outages.first().asDict()
+    return {"passed": not any(faults.values()), **faults}
 
 
 def obsolete(spark: SparkSession, warehouse_dir: str) -> dict:

@@ -11,6 +11,7 @@ HOME_PARK = HOME_PARKS[0]
 
 HISTORY_END = datetime(2025, 11, 10, tzinfo=timezone.utc)
 LANDING_MIDDAY = datetime(2025, 11, 10, 12, tzinfo=timezone.utc)
+LANDING_EVENING = datetime(2025, 11, 10, 18, tzinfo=timezone.utc)
 LANDING_END = datetime(2025, 11, 11, tzinfo=timezone.utc)
 BOARD_CLOCK = datetime(2025, 11, 9, 17, 30, tzinfo=timezone.utc)
 

@@ -1,39 +1,68 @@
-"""The hourly job: load what has landed, then rebuild the models."""
+"""The hourly job: load what has landed, judge the run, then bring the models up to date."""
 
 import logging
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from ridetide.functions.clock import HOUR, as_utc, is_within
 from ridetide.models.build import build_models
-from ridetide.plans.loads import load_new_documents
+from ridetide.plans.accuracy import update_accuracy
+from ridetide.plans.loads import load_new_documents, loaded_documents
 from ridetide.plans.setup import create_missing_tables
 from ridetide.quality.quarantine import REJECTED_DOCUMENTS
-from ridetide.sources.landing import Landing
-from ridetide.sources.tables import RAW_TABLES
+from ridetide.quality.runs import judge_runs
+from ridetide.session import run_together
+from ridetide.sources.landing import SOURCES, Landing
+from ridetide.sources.tables import PARKS, RAW_TABLES
 from ridetide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class FailedPullError(RuntimeError):
+    """A source gave no usable answer in the run's hour."""
+
+
 def run_hourly(
     spark: SparkSession,
     landing_dir: str,
     warehouse_dir: str,
     clock: datetime | None = None,
     database: str | None = None,
+    scheduled: bool = False,
 ) -> dict[str, int]:
-    """Load new live and weather documents and, only if that succeeds, rebuild all models.
+    """Load new live and weather documents and, only if that succeeds, update all models.
 
     ``clock`` ends the marts' trailing 24 hours and defaults to now; ``database`` is where the
     models get lasting names. Returns the rows inserted into each raw table and the quarantine, and
-    the size of each mart. After a failure, run it again.
+    the size of each rebuilt mart. After a failure, run it again.
+
+    A ``scheduled`` run, unlike one over a backlog, expects a usable answer from each source in the
+    clock's hour. Without one it keeps what it loaded, stores an alert, leaves the marts as they
+    were, and raises ``FailedPullError``.
     """
     clock = clock or datetime.now(timezone.utc)
-    warehouse = Warehouse(spark, warehouse_dir)
-    load = load_new_documents(Landing(spark, landing_dir), warehouse)
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    load = load_new_documents(landing, warehouse)
     inserted = {t.name: load.row_counts.get(t.name, 0) for t in (*RAW_TABLES, REJECTED_DOCUMENTS)}
     create_missing_tables(warehouse)
-    built = build_models(warehouse, warehouse, clock, database, carry_over=True)
+    if scheduled:
+        _require_answers(landing, warehouse, clock)
+    built, _ = run_together(
+        spark,
+        partial(build_models, warehouse, warehouse, clock, database, carry_over=True),
+        partial(update_accuracy, warehouse),
+    )
     log.info("built marts: %s", built)
     return inserted | built
+
+
+def _require_answers(landing: Landing, warehouse: Warehouse, clock: datetime) -> None:
+    hour = as_utc(clock).replace(minute=0, second=0, microsecond=0)
+    pulled = is_within("collected_at", hour, hour + HOUR)
+    documents = {source: loaded_documents(landing, warehouse, source, pulled) for source in SOURCES}
+    outcomes = judge_runs(warehouse, documents, warehouse.read(PARKS), only=hour)
+    if failures := sorted(outcomes.where("outcome != 'OK'").select("source", "outcome").collect()):
+        raise FailedPullError(", ".join(f"{source}: {outcome}" for source, outcome in failures))

@@ -56,6 +56,17 @@ def load_new_documents(
     return commit
 
 
+def loaded_documents(
+    landing: Landing, warehouse: Warehouse, source: Source, pulled: Column
+) -> DataFrame:
+    """The loaded documents whose ``collected_at`` meets ``pulled``; only their files are opened."""
+    entries = warehouse.read(LOAD_LEDGER).where(pulled)
+    files = landing.files(source).join(entries, "landed_file", "semi").collect()
+    if not files:
+        return source.documents.empty(landing.spark)
+    return landing.read(source, [file.path for file in files]).where(pulled)
+
+
 def unloaded(landed: DataFrame, commit: Commit) -> DataFrame:
     """Those rows whose ``landed_file`` is not in the ledger."""
     loaded_files = commit.read(LOAD_LEDGER).select("landed_file").distinct()

@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetide.defaults import HISTORY_END, LANDING_END, LANDING_MIDDAY
-from ridetide.functions.clock import instant
+from ridetide.defaults import HISTORY_END, LANDING_END, LANDING_EVENING, LANDING_MIDDAY
+from ridetide.functions.clock import instant, is_within
 from ridetide.models.build import build_marts, serve
 from ridetide.models.marts import PARK_MART, RIDE_MART, WEATHER_MART
-from ridetide.plans import directory, drill, exports, incremental, loads, setup, upsert
+from ridetide.plans import accuracy, directory, drill, exports, incremental, loads, setup, upsert
 from ridetide.plans.hourly import run_hourly
 from ridetide.session import run_together
 from ridetide.sources.archive import Archive, read_tables
@@ -131,6 +131,28 @@ def incremental_park_mart(
     return warehouse.read(incremental.PARK_HISTORY_MART)
 
 
+def incremental_forecast_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    second_load_from: datetime = LANDING_MIDDAY,
+    third_load_from: datetime = LANDING_EVENING,
+) -> DataFrame:
+    """Build the forecast accuracy mart, keep it current through three loads, and return it."""
+    archive = Archive(spark, data_dir)
+    landing, warehouse = Landing.temporary(spark), Warehouse.temporary(spark)
+    setup.import_history(archive, warehouse, [RAW_WAIT_TIMES, RAW_FORECAST])
+    accuracy.update_accuracy(warehouse)
+    for has_landed in (
+        F.col("landed_at") < instant(second_load_from),
+        is_within("landed_at", second_load_from, third_load_from),
+        is_within("landed_at", third_load_from),
+    ):
+        _land(archive, landing, [LIVE], has_landed)
+        loads.load_new_documents(landing, warehouse, [LIVE])
+        accuracy.update_accuracy(warehouse)
+    return warehouse.read(accuracy.CURRENT_ACCURACY)
+
+
 def onboard_unlisted_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the parks that only the documents know to the directory, and show what each names."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetide.defaults import HISTORY_END
 from ridetide.models.build import build_marts
 from ridetide.models.marts import PARK_MART, RIDE_MART
-from ridetide.quality import checks, cleaning, deliveries, feeds, quarantine
+from ridetide.quality import checks, cleaning, deliveries, feeds, quarantine, runs
 from ridetide.quality.reconciliation import reconcile_marts
 from ridetide.sources.archive import open_tables, read_tables
 from ridetide.sources.landing import SOURCES
@@ -75,6 +75,14 @@ def source_freshness(
     return feeds.freshness(*tables, clock)
 
 
+def failed_pull_alerts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store each hourly run's outcome, and an alert for each source without a usable answer."""
+    parks, *documents = read_tables(spark, data_dir, PARKS, *[s.documents for s in SOURCES])
+    return runs.judge_runs(Warehouse.at(spark, warehouse_dir), dict(zip(SOURCES, documents)), parks)
+
+
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each park's documents take to land, from which to choose a grace period."""
     return deliveries.landing_delays(*read_tables(spark, data_dir, LIVE_DOCUMENTS))

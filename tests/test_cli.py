@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from ridetide.catalog import all_queries
 from ridetide.cli import main
 from ridetide.sources.documents import WEATHER_KEYS
 from ridetide.sources.polling import weather_url
-from tests.support import attraction, values
+from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER
+from tests.support import at, attraction, frame, values, wait
 
 PLACE = 28.5, -81.4
 
@@ -40,8 +42,11 @@ def test_from_polling_to_reports(spark, run, tmp_path):
 
     assert run("setup", warehouse, "--parks-csv", tmp_path / "parks.csv") == {"added_parks": 2}
     run("setup", warehouse, "--locations-csv", tmp_path / "places.csv")
-    assert run("check", warehouse)["passed"]
-    assert run("poll", *folders, *services) == {"requests": 3, "answers": 2}
+    assert run("check", warehouse, status=1)["dead_sources"] == 2
+    # The poll and the run that judges it must fall in the same hour.
+    if (seconds_left := -time.time() % 3600) < 45:
+        time.sleep(seconds_left)
+    assert run("poll", *folders, *services) == {"passed": True, "requests": 3, "answers": 2}
     report = run("hourly", *folders)
     assert (report["raw_wait_times"], report["rejected_documents"]) == (2, 1)
 
@@ -67,6 +72,18 @@ def test_from_polling_to_reports(spark, run, tmp_path):
     assert values(result, "ride_id", "very_long_wait_count") == [("r1", 2), ("r2", 0)]
 
 
+def test_an_outage_ends_the_commands_with_an_error(spark, run, warehouse, landing):
+    pull, folders = "2025-11-10 12:00", (landing.folder.location, warehouse.folder.location)
+    warehouse.store(PARKS, frame(spark, PARKS, [{"park_id": "p1", "park_name": "Pier"}]))
+    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, [wait(pull)]))
+    warehouse.store(RAW_WEATHER, frame(spark, RAW_WEATHER, [{"collected_at": at(pull)}]))
+    assert run("check", folders[1], "--clock", "2025-11-10T13:00")["passed"]
+    assert run("check", folders[1], "--clock", "2025-11-12", status=1)["stale_feeds"] == 2
+    assert run("poll", *folders, "dead:{park_id}", "dead:weather", *PLACE, status=1)["answers"] == 0
+    report = run("hourly", *folders, "--clock", "2025-11-12", status=1)
+    assert report["failed_pulls"] == "live: NO_ANSWER, weather: NO_ANSWER"
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

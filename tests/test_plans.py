@@ -1,16 +1,20 @@
 """The batch jobs under repeats, stops and reordering. The documents are made up for the tests."""
 
 import csv
+import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from ridetide.models.build import build_marts
 from ridetide.models.marts import PARK_MART, RIDE_MART, WEATHER_MART, weather_mart
-from ridetide.plans import directory, drill, exports, incremental, loads, setup, upsert
-from ridetide.plans.hourly import run_hourly
+from ridetide.plans import accuracy, directory, drill, exports, incremental, loads, setup, upsert
+from ridetide.plans.hourly import FailedPullError, run_hourly
 from ridetide.quality.quarantine import REJECTED_DOCUMENTS
+from ridetide.quality.runs import PULL_ALERTS, RUN_OUTCOMES
 from ridetide.sources.archive import Archive
+from ridetide.sources.documents import WEATHER_KEYS
 from ridetide.sources.landing import LIVE, WEATHER
 from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
 from tests.support import (
@@ -18,6 +22,7 @@ from tests.support import (
     at,
     attraction,
     document,
+    forecast,
     frame,
     values,
     wait,
@@ -74,6 +79,7 @@ def test_the_hourly_job_reports_rows_and_its_views_follow_later_loads(spark, lan
         "mart_wait_times_by_ride": 2,
         "mart_weather_vs_wait_times": 1,
     }
+    assert values(warehouse.read(accuracy.FINAL_PREDICTIONS), "predicted_wait") == [(25,)]
     land(landing, document(2, "2025-10-01", [attraction(minutes=61)]))
     loads.load_new_documents(landing, warehouse)
     categories = values(spark.table("stg_wait_times"), "wait_category")
@@ -108,14 +114,61 @@ def test_carrying_over_does_not_open_untouched_days(spark, warehouse):
     assert build_with(PULL) == 2
 
 
-def test_no_model_is_built_after_a_failed_load(spark, landing, warehouse):
+def test_no_model_is_built_after_a_failed_load(spark, landing, warehouse, monkeypatch):
     land(landing, document(1, PULL, [attraction()]))
-    landing.folder.write_text(f"{WEATHER.name}/damaged.json", '{"document_id": ')
-    with pytest.raises(Exception, match="damaged.json"):
+    failing = drill.FailingWarehouse(warehouse, RAW_FORECAST)
+    monkeypatch.setattr("ridetide.plans.hourly.Warehouse", lambda *_: failing)
+    with pytest.raises(drill.PlannedStop):
         run_hourly(spark, landing.folder.location, warehouse.folder.location, CLOCK)
     assert not warehouse.exists(PARK_MART) and not warehouse.exists(RAW_WAIT_TIMES)
 
 
+def test_a_cut_off_line_is_quarantined_and_the_rest_of_its_file_loads(landing, warehouse):
+    line = json.dumps(document(1, PULL, [attraction()]), default=datetime.isoformat)
+    landing.folder.write_text(f"{LIVE.name}/cut.json", f"{line[:-9]}\n{line}\n")
+    loads.load_new_documents(landing, warehouse)
+    assert values(warehouse.read(RAW_WAIT_TIMES), "ride_id") == [("r1",)]
+    rejected = values(warehouse.read(REJECTED_DOCUMENTS), "reason", "body")
+    assert rejected == [("NOT_JSON", f"damaged line in cut.json: {line[:-9]}")]
+    assert loads.load_new_documents(landing, warehouse).row_counts == {}
+
+
+def test_a_run_without_weather_loads_the_waits_and_leaves_the_marts(spark, landing, warehouse):
+    def run(clock):
+        run_hourly(spark, landing.folder.location, warehouse.folder.location, clock, scheduled=True)
+
+    sunny = {"current": dict.fromkeys(WEATHER_KEYS, 1)}
+    next_pull = "2025-11-10 16:00"
+    weather = [document(1, PULL, sunny), document(2, PULL, sunny, landed=next_pull)]
+    landing.land(WEATHER, frame(spark, WEATHER.documents, weather))
+    land(landing, document(1, PULL, [attraction()]))
+    run(at(PULL))
+    land(landing, document(2, next_pull, [attraction()]))
+    for _ in range(2):
+        with pytest.raises(FailedPullError, match="^weather: NO_ANSWER$"):
+            run(at(next_pull))
+    assert [warehouse.read(t).count() for t in (RAW_WAIT_TIMES, PARK_MART, RUN_OUTCOMES)] == [2, 1, 4]
+    assert values(warehouse.read(PULL_ALERTS), "*") == [(at(next_pull), "weather", "NO_ANSWER", 1)]
+
+
+def test_the_accuracy_mart_follows_late_rows_and_leaves_other_days(spark, warehouse):
+    def mart_after(table, *rows):
+        warehouse.store(table, frame(spark, table, rows))
+        accuracy.update_accuracy(warehouse)
+        return warehouse.read(accuracy.CURRENT_ACCURACY)
+
+    days = "2025-11-05 12:00", "2025-11-09 12:00"
+    assert mart_after(RAW_FORECAST, *(forecast("2025-11-02", day, 30) for day in days)).isEmpty()
+    before = mart_after(RAW_WAIT_TIMES, *(wait(day, 10) for day in days))
+    mart_after(RAW_FORECAST, forecast("2025-11-01", days[0], 99))
+    mart_after(RAW_FORECAST, forecast("2025-11-02", days[0], 20))
+    after = mart_after(RAW_WAIT_TIMES, wait(days[0], 50))
+    figures = values(after, "predicted_wait", "actual_wait", "error_minutes")
+    assert figures == [(25, 30, -5), (30, 10, 20)]
+    assert any("2025-11-09" in file for file in set(before.inputFiles()) & set(after.inputFiles()))
+    assert accuracy.update_accuracy(warehouse) == 0
+
+
 def test_history_is_imported_once_even_into_tables_that_exist(spark, warehouse, tmp_path):
     history = Archive(spark, write_archive(tmp_path, {RAW_WAIT_TIMES: [wait(PULL)] * 2}))
     setup.create_missing_tables(warehouse)
@@ -164,6 +217,15 @@ def test_a_batch_changes_only_its_own_hours_and_only_once(spark, warehouse):
     assert "2025-11-01" in kept_file
 
 
+def test_a_park_that_joins_the_directory_is_named_in_its_earlier_hours(spark, warehouse):
+    batches = [[wait("2025-11-01"), wait("2025-11-01", 30, park_id="p2")], [wait(PULL, 50)]]
+    for number, (rows, parks) in enumerate(zip(batches, ([], DIRECTORY))):
+        tables = frame(spark, RAW_WAIT_TIMES, rows), frame(spark, PARKS, parks)
+        incremental.apply_batch(warehouse, str(number), *tables)
+    mart = warehouse.read(incremental.PARK_HISTORY_MART)
+    assert values(mart, "park_name", "avg_wait_minutes") == [(None, 30), ("Park", 10), ("Park", 50)]
+
+
 def test_onboarding_adds_a_park_once_and_renames_none(spark, warehouse):
     warehouse.store(PARKS, frame(spark, PARKS, DIRECTORY))
     deliveries = [
