@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetide.llm.execution import ship_package, stored_steps, text_or_empty
+from ridetide.llm.execution import Store, ship_package, stored_steps, text_or_empty
 from ridetide.llm.kneser_ney import UNIFORM_BITS, HashedNgrams, KneserNey, character_ngrams
 from ridetide.llm.ragged import as_binary, from_binary, portions, sums
 from ridetide.llm.words import byte_sizes, text_slices
@@ -63,7 +63,8 @@ class LanguageIdentifier:
             names[has_letter] = np.array(list(self.models), object)[best]
             score[has_letter], lowest[has_letter] = odds[:, :-1].max(axis=1), bits.min(axis=1)
             rejected[has_letter] = bits.min(axis=1) > limit
-        columns = [pa.array(names, pa.string()), score, pa.array(lowest, from_pandas=True), rejected]
+        lowest = pa.array(lowest, from_pandas=True)
+        columns = [pa.array(names, pa.string()), score, lowest, rejected]
         return pa.StructArray.from_arrays(
             columns, ["lang_pred", "score", "cross_entropy", "rejected"]
         )
@@ -84,7 +85,7 @@ def fit_language_identifier(
     """
     ship_package(labelled.sparkSession)
     with stored_steps(labelled.sparkSession) as store:
-        sample = store(_sample(labelled, max_texts))
+        sample = store(_sample(labelled, max_texts, store))
         counts = store(_count_ngrams(sample.where("NOT calibrates"), order, max_ngrams))
         models = {}
         for (language,) in sorted(counts.select("lang").distinct().collect()):
@@ -128,18 +129,20 @@ def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     return identify(text_or_empty(), _has_letter())
 
 
-def _sample(labelled: DataFrame, max_texts: int) -> DataFrame:
+def _sample(labelled: DataFrame, max_texts: int, store: Store) -> DataFrame:
     """The texts of the smallest hashes in each language; every fifth of them ``calibrates``."""
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash")
     )
-    languages = labelled.where(F.col("lang").isNotNull()).select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
+    hashes = store(rows.select("lang", "hash").distinct())
+    sizes = store(hashes.groupBy("lang").count())
+    if (languages := sizes.count()) > MAX_LANGUAGES:
         raise ValueError(f"{languages} labels are too many to be languages")
-    # Spark cuts each task's hashes to the limit before it brings a language together.
+    # Only about twice as many hashes as are wanted are brought together to be ranked.
+    is_low = (F.col("hash") / 2.0**64 + 0.5) * F.col("count") <= 2 * max_texts + 50
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = rows.select("lang", "hash").distinct().withColumn("rank", rank)
-    chosen = F.broadcast(ranked.where(F.col("rank") <= max_texts))
+    ranked = hashes.join(F.broadcast(sizes), "lang").where(is_low).withColumn("rank", rank)
+    chosen = F.broadcast(store(ranked.where(F.col("rank") <= max_texts)))
     sample = rows.join(chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     return sample.select("lang", "text", (F.col("rank") % 5 == 0).alias("calibrates"))
 
