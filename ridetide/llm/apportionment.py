@@ -22,7 +22,7 @@ def capped_shares(
 
 
 def sainte_lague(votes: Sequence[Fraction], seats: int, caps: Sequence[int]) -> list[int]:
-    """Give each seat to the highest quotient ``votes / (2 * seats held + 1)`` that is below its cap.
+    """Give each seat to the highest quotient, ``votes / (2 * seats held + 1)``, below its cap.
 
     Ties go to the earlier source. Seats that nobody with votes has room for stay empty.
     """

@@ -68,7 +68,8 @@ def train_language_model(
     predictor = MaxEntModel.untrained(vocabulary.outcome_mass, table_bits)
     shared_vocabulary = spark.sparkContext.broadcast(vocabulary)
     for wave in range(waves):
-        _train_wave(texts.where(F.spark_partition_id() % waves == wave), shared_vocabulary, predictor)
+        own_texts = texts.where(F.spark_partition_id() % waves == wave)
+        _train_wave(own_texts, shared_vocabulary, predictor)
     shared_vocabulary.destroy()
     return LanguageModel(counts, vocabulary, predictor)
 
@@ -77,7 +78,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score and score.
 
     ``score`` is the model's log10 probability of the whole text with its end, and ``base_score``
-    that of unigram counts smoothed by a half. ``n_known`` counts the tokens seen in training. A null
+    that of unigram counts smoothed by a half. ``n_known`` tokens were seen in training. A null
     or empty text is just its end. Ids may be null or repeated, and other columns are ignored.
     """
     spark, vocabulary = docs.sparkSession, model.vocabulary

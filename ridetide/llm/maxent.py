@@ -49,7 +49,7 @@ class MaxEntModel:
 
     @classmethod
     def untrained(cls, outcome_mass: np.ndarray, table_bits: int) -> "MaxEntModel":
-        """A model of ``2 ** table_bits`` rows that predicts outcomes in proportion to their mass."""
+        """A model of ``2 ** table_bits`` rows that predicts outcomes by their mass alone."""
         by_level = [outcome_mass.reshape(-1, FAN_OUT, below).sum(axis=2) for (below,) in _BELOW]
         masses = np.vstack(by_level)
         prior = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -84,7 +84,7 @@ class MaxEntModel:
                 np.add.at(pairs, places.ravel(), changes.ravel())
 
     def _softmaxes(self, features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each level of each token: its weight rows, its branch's place, the odds, their sum."""
+        """For each level of each token: weight rows, the branch's place, the odds, their sum."""
         nodes = _NODES.take(outcomes, axis=1)
         rows = (features[:, None] + nodes).reshape(len(features), -1) & (len(self.weights) - 1)
         logits = self.prior.take(nodes.ravel(), axis=0)

@@ -39,7 +39,7 @@ class Mix:
     ``documents`` has a row for each input row: doc_id, source, size, source_size and target, with a
     ``fingerprint`` of the row and a ``copy`` number that tells equal rows apart.
     ``quotas`` has source, shard and blocks.
-    ``pieces`` says what fills the shards: in its ``repeat``-th use, a document gives ``words`` words
+    ``pieces`` fill the shards: in its ``repeat``-th use, a document gives ``words`` words
     from ``first_word`` on to ``shard``, where they begin at ``position``.
     """
 
@@ -151,7 +151,7 @@ def _source_sizes(rows: DataFrame, max_sources: int) -> tuple[list[str | None],
 
 
 def _stretches(words: np.ndarray) -> pa.Table:
-    """From the words that each shard takes of each line: where they lie in the line and the shard."""
+    """From the words that each shard takes of each line: where they lie in both."""
     shard, line = np.nonzero(words)
     return pa.table(
         {

@@ -1,7 +1,7 @@
 """The robust-pruned graph of one shard, built and searched for many points at once.
 
 The graph is that of Subramanya et al., "DiskANN" (2019), inserted in batches of doubling size.
-It links the vectors' directions. A search ranks the nodes that it meets by their true inner product,
+It links the vectors' directions. A search ranks the nodes that it meets by true inner product,
 and starts from the longest vectors as well as from random ones.
 """
 
@@ -38,7 +38,7 @@ def insertion_order(vectors: np.ndarray) -> np.ndarray:
 
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """The neighbours of ``vectors`` in their ``insertion_order``, a row each, padded with NO_NODE."""
+    """A row of neighbours, padded with NO_NODE, for each of ``vectors`` in insertion order."""
     points = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     # Rows have room for half as many edges again, so that not every new one calls for pruning.

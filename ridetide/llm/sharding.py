@@ -40,7 +40,7 @@ def jump_hash(key: Column, shards: int) -> Column:
 
 
 def shard_of(rows: DataFrame, shards: int, key: str = "doc_id") -> Column:
-    """The shard of each row. Integer keys are used as they are, others hashed; null is in shard 0."""
+    """Each row's shard. Integer keys are used as they are, others hashed; null is in shard 0."""
     is_integer = isinstance(rows.select(key).schema[0].dataType, IntegralType)
     number = F.col(key).cast("long") if is_integer else F.xxhash64(key)
     return jump_hash(F.when(F.col(key).isNull(), 0).otherwise(number), shards)
@@ -57,7 +57,7 @@ def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id")
 
     Many tasks write each shard, however few shards there are. Every row is kept with all its
     columns, except that ``shard`` and ``slot`` are replaced. Null keys come first in shard 0. Rows
-    that share a key follow each other in the order of a hash of their values. No rows give no files.
+    that share a key are in the order of a hash of their values. No rows give no files.
     """
     rows = rows.drop("shard", "slot")
     names = [f"column_{number}" for number in range(len(rows.columns))]

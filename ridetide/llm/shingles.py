@@ -30,7 +30,7 @@ class Shingles(NamedTuple):
 
 
 def shingles_of(texts: pa.Array, width: int) -> Shingles:
-    """Each run of ``width`` words, with A to Z in lower case. Fewer words, or none, are one shingle."""
+    """Each run of ``width`` words, A to Z in lower case. Fewer words, or none, are one shingle."""
     distinct, codes, word_offsets = split_words(pc.ascii_lower(texts))
     padded = np.insert(hash_words(distinct)[codes], np.repeat(word_offsets[1:], width), 0)
     sizes = np.maximum(np.diff(word_offsets) - width + 1, 1)

@@ -3,7 +3,7 @@
 A folder holds one ``.s8b`` file for each range of ids, and a Parquet ``manifest`` that lists them
 with their place in the whole stream. A file is a series of segments. All numbers are little-endian:
 
-    header          "S8B1", CRC-32 of the rest, numbers of documents, blocks, words, escapes (uint32)
+    header          "S8B1", CRC-32 of the rest, counts of documents, blocks, words, escapes (uint32)
     doc_ids         int64 for each document
     words           uint64 each; see ``simple8b``
     escapes         uint32 each
@@ -46,7 +46,7 @@ _IDS_DECODED_AT_ONCE = 1 << 18
 def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and write the ids to a new ``folder``.
 
-    Returns the manifest: file, documents, tokens, and the ``start`` of the file's ids in the stream.
+    Returns the manifest: file, documents, tokens, and the file's ``start`` in the stream.
     A null or empty text gives just the end id. Null ids come last. Rows that share an id are all
     written, in the order of their texts' hashes. Other columns are ignored; no rows give no files.
     """

@@ -41,7 +41,7 @@ def write_graph_index(
 ) -> DataFrame:
     """Index every usable row in shards of about ``shard_rows``, and return the stored index.
 
-    It has a row for each node: a distinct vector of a shard, its ``vec_ids`` and its ``neighbours``.
+    It has a row for each node: a distinct vector of a shard, its ``vec_ids`` and ``neighbours``.
     """
     ship_package(vectors.sparkSession)
 

@@ -1,7 +1,7 @@
 """Exact token counts of a corpus, and the outcome that stands for each token in a language model.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end for each text.
-The counts of all tokens stay in a table. Tasks get only the most frequent ones, up to a fixed number.
+Tokens are the words between ASCII white space, A to Z in lower case, and one end for each text.
+The counts of all tokens stay in a table. Tasks get only a bounded number of the most frequent.
 """
 
 from collections.abc import Iterator
@@ -59,7 +59,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``listed`` tokens, most frequent first, with their ``counts``; and totals over all tokens.
+    """The ``listed`` tokens, most frequent first, with their ``counts``; and totals over all.
 
     ``outcome_mass`` adds up the smoothed counts behind each outcome. A shared outcome has a
     pseudo-count more, for the tokens that were never seen.

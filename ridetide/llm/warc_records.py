@@ -79,7 +79,7 @@ def parse_record(stored: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def format_index_line(uri: str, date: str, **fields) -> str:
-    """The URL with its host reversed, so that a site's lines sort together; the time; the fields."""
+    """The URL, its host reversed so that a site's lines sort together; the time; the fields."""
     key = uri.lower()
     if parts := _URL_PARTS.match(key):
         key = f"{','.join(reversed(parts[1].split('.')))}){parts[2] or '/'}"

@@ -61,7 +61,8 @@ def read_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
         raise ValueError(f"{member.name} has the unsupported compression method {member.method}")
     start = data_offset(file, member)
     end = start + member.compressed_size
-    chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in range(start, end, _CHUNK_BYTES))
+    starts = range(start, end, _CHUNK_BYTES)
+    chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in starts)
     if member.method == DEFLATED:
         chunks = _inflated(chunks, -zlib.MAX_WBITS)
     if member.name.endswith(".gz"):

@@ -30,7 +30,8 @@ CLASHING_NAMES = (
 def prose(words: int, seed: int, lang: str = "en") -> str:
     """Invented words of a language, the same for the same seed."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    pieces = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, pieces))
 
 
 def doc(doc_id: int | None, text: str | None, lang: str | None = "en", source: str | None = "web"):

@@ -89,7 +89,8 @@ def test_odd_rows_and_held_out_labels(spark, folder_with):
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     found = queries.document_languages(spark, sample_dir).where("held_out AND lang_pred != 'und'")
-    outcomes = records(found.join(docs, "doc_id").selectExpr("lang = lang_pred AS right", "rejected"))
+    labelled = found.join(docs, "doc_id")
+    outcomes = records(labelled.selectExpr("lang = lang_pred AS right", "rejected"))
     assert np.mean([row["right"] and not row["rejected"] for row in outcomes]) >= 0.97
 
 

@@ -52,7 +52,8 @@ def test_the_outcomes_of_a_context_add_up_to_one_before_and_after_learning():
     mass = random.exponential(size=len(outcomes))
     model = maxent.MaxEntModel.untrained(mass, table_bits=12)
     context = np.tile(random.integers(2**30, size=(3, 1)), len(outcomes))
-    assert 10 ** model.log10_probabilities(context, outcomes) == pytest.approx(mass / mass.sum(), 1e-4)
+    untrained = 10 ** model.log10_probabilities(context, outcomes)
+    assert untrained == pytest.approx(mass / mass.sum(), 1e-4)
     model.learn(context, np.full(len(outcomes), 77))
     learned = 10 ** model.log10_probabilities(context, outcomes)
     assert learned.sum() == pytest.approx(1, 1e-4) and learned[77] > 0.9
@@ -78,7 +79,8 @@ def test_word_order_is_learned_across_partitions(spark):
     model = train_language_model(training, table_bits=16, waves=2)
     words = patterned(1_000)
     texts = [words, random.Random(1).sample(words, len(words))]
-    scores = score_documents(table(spark, [doc(n, " ".join(t)) for n, t in enumerate(texts)]), model)
+    docs = table(spark, [doc(number, " ".join(text)) for number, text in enumerate(texts)])
+    scores = score_documents(docs, model)
     (_, base, in_order), (_, _, shuffled) = values(scores, "doc_id", "base_score", "score")
     assert shuffled < base < in_order - 40
 

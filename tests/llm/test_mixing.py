@@ -63,7 +63,8 @@ def test_the_pieces_fill_each_shard_with_its_quotas_and_no_gap(mix):
     assert mix.block_words > 1
     assert words == {key: blocks * mix.block_words for key, blocks in quotas.items()}
     for shard in range(5):
-        starts, sizes = zip(*sorted((p["position"], p["words"]) for p in pieces if p["shard"] == shard))
+        own = sorted((p["position"], p["words"]) for p in pieces if p["shard"] == shard)
+        starts, sizes = zip(*own)
         assert starts == (0, *accumulate(sizes[:-1]))
 
 

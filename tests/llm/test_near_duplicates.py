@@ -87,7 +87,8 @@ def test_near_copies_that_make_up_a_third_of_the_corpus_are_one_class(spark, fol
     base = prose(200, 0)
     texts = [base, *(edited(base, 2, seed) for seed in range(999))]
     texts += [prose(50, seed) for seed in range(1, 2_001)]
-    found = queries.near_duplicate_classes(spark, folder_with(doc(*row) for row in enumerate(texts)))
+    folder = folder_with(doc(*row) for row in enumerate(texts))
+    found = queries.near_duplicate_classes(spark, folder)
     assert counted(found, "class_size") == {(1_000,): 1_000, (1,): 2_000}
 
 

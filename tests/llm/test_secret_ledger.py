@@ -37,7 +37,7 @@ def expected_row(row: dict) -> tuple:
 
 
 def test_every_row_gets_the_spans_of_its_text(spark, folder_with):
-    rows = odd_documents() + [doc(n, text) for n, text in enumerate(TEXTS * 2)] + [doc(None, HEX)] * 2
+    rows = odd_documents() + [doc(*row) for row in enumerate(TEXTS * 2)] + [doc(None, HEX)] * 2
     found = queries.secret_findings(spark, folder_with(rows))
     assert counted(found, "*") == Counter(map(expected_row, rows))
 

@@ -18,7 +18,8 @@ from ridetide.session import session_settings
 from tests.llm.support import doc, odd_documents, prose, table
 from tests.support import records
 
-RUNS = st.lists(st.tuples(st.integers(0, 32), st.sampled_from([1, 2, 7, 59, 300, 1100])), max_size=8)
+RUN_LENGTHS = st.sampled_from([1, 2, 7, 59, 300, 1100])
+RUNS = st.lists(st.tuples(st.integers(0, 32), RUN_LENGTHS), max_size=8)
 
 
 @settings(deadline=None, database=None)

@@ -46,7 +46,7 @@ def package_of(members: dict[str, bytes], deflated=(), comment=b"") -> bytes:
 
 
 def index_line(offset: int = 0) -> bytes:
-    fields = {"url": "u", "filename": "a.warc", "offset": str(offset), "length": len(FOREIGN_RECORD)}
+    fields = dict(url="u", filename="a.warc", offset=str(offset), length=len(FOREIGN_RECORD))
     return f"u 2025 {json.dumps(fields)}\n".encode()
 
 
@@ -61,8 +61,10 @@ def test_the_directory_leads_to_every_member(monkeypatch, zip64):
     content = package_of(members, deflated=["packed"], comment=b"PK\x05\x06" * 9)
     assert (b"PK\x06\x06" in content) == zip64
     file = pa.BufferReader(content)
-    found = {m.name: list(zip_directory.read_lines(file, m)) for m in zip_directory.read_directory(file)}
-    assert found == {"tiny": [b"a"], "plain/é": lines, "packed": lines, "parts.gz": [b"one", b"two"]}
+    directory = zip_directory.read_directory(file)
+    found = [list(zip_directory.read_lines(file, member)) for member in directory]
+    assert [member.name for member in directory] == list(members)
+    assert found == [[b"a"], lines, lines, [b"one", b"two"]]
 
 
 @pytest.mark.parametrize("kept", [0, 10, -1])
