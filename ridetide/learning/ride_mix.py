@@ -30,7 +30,9 @@ def mix_adjusted_waits(waits: DataFrame, sweeps: int = 10, rides_per_group: int
         fitted = rides.withColumn("ride_effect", F.col("mean_wait"))
         for sweep in range(1, sweeps):
             effects = _hour_effects(fitted)
-            fitted = _fit_rides(rides, effects if sweep % SWEEPS_PER_WRITE else written_out(effects))
+            if sweep % SWEEPS_PER_WRITE == 0:
+                effects = written_out(effects)
+            fitted = _fit_rides(rides, effects)
         average_rides = fitted.groupBy("park_id").agg(F.avg("ride_effect").alias("average"))
         effects = written_out(join_groups(_hour_effects(fitted), average_rides, ["park_id"]))
     adjusted = (F.col("hour_effect") + F.col("average")).alias("adjusted_wait")
@@ -45,7 +47,8 @@ def _numbered_hours(cells: DataFrame, rides_per_group: int) -> DataFrame:
     )
     groups = F.ceil(F.count_distinct("ride_id") / rides_per_group).alias("ride_groups")
     slot = F.row_number().over(Window.partitionBy("park_id").orderBy("wait_hour")) - 1
-    return hours.withColumn("slot", slot).join(large(cells.groupBy("park_id").agg(groups)), "park_id")
+    parks = cells.groupBy("park_id").agg(groups)
+    return hours.withColumn("slot", slot).join(large(parks), "park_id")
 
 
 def _packed_rides(cells: DataFrame, hours: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def _packed_rides(cells: DataFrame, hours: DataFrame) -> DataFrame:
         .withColumn("ride_group", F.pmod(F.xxhash64("ride_id"), F.col("ride_groups")))
         .repartition(*RIDE_GROUP)
         .groupBy(*RIDE_GROUP, "ride_groups", "ride_id")
-        .agg(F.collect_list(F.struct("slot", "wait")).alias("cells"), F.avg("wait").alias("mean_wait"))
+        .agg(F.expr("collect_list(struct(slot, wait)) AS cells"), F.avg("wait").alias("mean_wait"))
         .sortWithinPartitions(*RIDE_GROUP)
     )
 

@@ -76,7 +76,7 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int, least: int) -> "Cells":
-        """Cut each box near the median of its widest axis that leaves ``least`` points on each side.
+        """Cut each box near the median of its widest axis that leaves ``least`` points a side.
 
         A box without such an axis stays whole, so no cell has too few points to bound a search.
         """
@@ -86,7 +86,8 @@ class Cells:
         for box in range(1, 2**depth):
             inside = boxes.pop(box)
             if len(inside) >= 2 * least:
-                low, middle, high = np.sort(inside, axis=0)[[least - 1, len(inside) // 2 - 1, -least]]
+                ranks = [least - 1, len(inside) // 2 - 1, -least]
+                low, middle, high = np.sort(inside, axis=0)[ranks]
                 axis = axes[box] = np.where(low < high, inside.var(axis=0), -1).argmax()
                 if low[axis] < high[axis]:
                     values = inside[:, axis]
@@ -204,7 +205,8 @@ def _block_by_block(
 
     counts = points.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_POINTS).alias("blocks"))
     counts = written_out(counts)
-    own, every = F.expr("pmod(xxhash64(point), blocks)"), F.expr("explode(sequence(0L, blocks - 1))")
+    own = F.expr("pmod(xxhash64(point), blocks)")
+    every = F.expr("explode(sequence(0L, blocks - 1))")
     dealt, copied = (
         rows.join(counts, "cell").withColumn("block", block).drop("blocks").groupBy("cell", "block")
         for rows, block in ((points, own), (about_cells, every))

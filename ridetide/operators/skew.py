@@ -57,7 +57,7 @@ def by_key_size(
     """Apply ``ordinary`` to the keys of at most ``max_rows`` rows, and ``hot`` to the rest.
 
     Counting reads only the ``keys`` columns. In return, ``ordinary`` gets its rows partitioned by
-    them, so that none of its groupings and windows shuffles again. ``hot`` must give the same result
+    them, so none of its groupings and windows shuffles again. ``hot`` must give the same result
     without bringing a key together.
     """
     keyed = rows.withColumn("_key", F.xxhash64(*keys))

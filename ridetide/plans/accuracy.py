@@ -17,7 +17,7 @@ from ridetide.sources.periods import Hours
 from ridetide.sources.tables import RAW_FORECAST, RAW_WAIT_TIMES, Table
 from ridetide.sources.warehouse import Commit, Warehouse
 
-CURRENT_ACCURACY = replace(ACCURACY_MART, name="mart_forecast_accuracy_current", dated_by="wait_hour")
+CURRENT_ACCURACY = replace(ACCURACY_MART, name="mart_current_accuracy", dated_by="wait_hour")
 FINAL_PREDICTIONS = Table(
     "final_predictions",
     "ride_id string, wait_hour timestamp, predicted_at timestamp, predicted_wait double",
@@ -29,7 +29,7 @@ PROGRESS, NOTE = Table("forecast_accuracy_progress", schema=""), "newest_writes.
 
 
 def update_accuracy(warehouse: Warehouse) -> int:
-    """Take in the raw rows that were written since the last update; returns the hours recomputed."""
+    """Take in the raw rows written since the last update; returns how many hours it recomputed."""
     with warehouse.commit("forecast_accuracy") as commit:
         taken_in, newest, new_rows = _progress(warehouse, commit), {}, {}
         for table in (RAW_WAIT_TIMES, RAW_FORECAST):
@@ -43,7 +43,8 @@ def update_accuracy(warehouse: Warehouse) -> int:
         hours |= _update_predictions(commit, new_rows[RAW_FORECAST])
         sides = hours.read(commit, FINAL_PREDICTIONS), hours.read(commit, RAW_WAIT_TIMES)
         hours.replace(commit, CURRENT_ACCURACY, with_errors(*sides))
-        Folder(warehouse.spark, commit.new_folder(PROGRESS.name)).write_text(NOTE, json.dumps(newest))
+        progress = Folder(warehouse.spark, commit.new_folder(PROGRESS.name))
+        progress.write_text(NOTE, json.dumps(newest))
     return len(hours.numbers)
 
 

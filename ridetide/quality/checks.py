@@ -75,7 +75,8 @@ def _suspects(checked: CheckedTable, counted: DataFrame, parks: DataFrame) -> Da
         "unlisted_park": F.col("park_name").isNull(),
         "repeated_key": F.col("key_rows").isNotNull(),
     }
-    flagged = join_splittable(with_park_name(counted, parks), repeated, key, "left").withColumns(flags)
+    named = with_park_name(counted, parks)
+    flagged = join_splittable(named, repeated, key, "left").withColumns(flags)
     return flagged.where(" OR ".join(TEST_NAMES)).select(*counted.columns, *TEST_NAMES)
 
 

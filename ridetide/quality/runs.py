@@ -50,7 +50,8 @@ def judge_runs(
     hours = written_out(_hours_spanned(times))
     with warehouse.commit("judge_runs") as commit:
         others = commit.read(RUN_OUTCOMES).join(hours, "run_hour", "anti")
-        commit.write(RUN_OUTCOMES, _with_streaks(stack([others, _outcomes(hours, documents, parks)])))
+        judged = _outcomes(hours, documents, parks)
+        commit.write(RUN_OUTCOMES, _with_streaks(stack([others, judged])))
         commit.write(PULL_ALERTS, commit.written(RUN_OUTCOMES).where("outcome != 'OK'"))
     return commit.written(RUN_OUTCOMES).join(hours, "run_hour", "semi")
 
@@ -85,7 +86,8 @@ def _outcomes(
         .otherwise("OK")
     )
     totals = stack([runs, by_park]).groupBy(*RUN_SOURCE)
-    return totals.agg(total("answers"), total("sound_answers"), missing).withColumn("outcome", outcome)
+    totals = totals.agg(total("answers"), total("sound_answers"), missing)
+    return totals.withColumn("outcome", outcome)
 
 
 def _with_streaks(outcomes: DataFrame) -> DataFrame:

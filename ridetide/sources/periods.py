@@ -77,7 +77,8 @@ def append_noting_hours(
 
 
 def _range_sql(time: str, start: int, end: int) -> str:
-    return f"{time} >= timestamp_seconds({start * 3600}) AND {time} < timestamp_seconds({end * 3600})"
+    first, after = (f"timestamp_seconds({hour * 3600})" for hour in (start, end))
+    return f"{time} >= {first} AND {time} < {after}"
 
 
 def _hour_number_sql(time: str) -> str:

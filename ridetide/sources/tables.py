@@ -14,7 +14,7 @@ class Table:
     ``dated_by`` names the timestamp column whose UTC date partitions the stored table. A write adds
     to an ``append_only`` table. It replaces any other table: whole, or day by day if it is dated.
     Dated rows are shuffled by day for the write, unless their job has them ``grouped_by_day``.
-    A table of current states is instead ``bucketed_by`` a key's hash, and replaced bucket by bucket.
+    A table of current states is instead ``bucketed_by`` a key's hash, and replaced by bucket.
     """
 
     name: str

@@ -4,7 +4,7 @@ A document is late if it landed once its hour's grace period had ended; nothing
 documents are kept whole for a backfill, and never change what was published.
 
 The job's clock is the newest ``landed_at`` that it has seen, so it behaves the same live and in a
-replay. A poll stamps each answer as it comes but shows its files only when it ends. An hour therefore
+replay. A poll stamps each answer as it comes but shows its files only when it ends. So an hour
 closes only when every poll that could hold an answer from its grace period has ended too.
 """
 

@@ -147,7 +147,8 @@ def test_a_run_without_weather_loads_the_waits_and_leaves_the_marts(spark, landi
     for _ in range(2):
         with pytest.raises(FailedPullError, match="^weather: NO_ANSWER$"):
             run(at(next_pull))
-    assert [warehouse.read(t).count() for t in (RAW_WAIT_TIMES, PARK_MART, RUN_OUTCOMES)] == [2, 1, 4]
+    tables = warehouse.read_together(RAW_WAIT_TIMES, PARK_MART, RUN_OUTCOMES)
+    assert [rows.count() for rows in tables] == [2, 1, 4]
     assert values(warehouse.read(PULL_ALERTS), "*") == [(at(next_pull), "weather", "NO_ANSWER", 1)]
 
 

@@ -88,7 +88,8 @@ def test_a_hot_park_is_split_when_the_directory_is_not_broadcast(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with session_settings(spark, NO_BROADCASTS | small_partitions):
-        mart = hourly_park_waits(waits, frame(spark, PARKS, [{"park_id": "hot", "park_name": "Hot"}]))
+        parks = frame(spark, PARKS, [{"park_id": "hot", "park_name": "Hot"}])
+        mart = hourly_park_waits(waits, parks)
         mart.collect()
         mart.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -96,7 +97,8 @@ def test_a_hot_park_is_split_when_the_directory_is_not_broadcast(spark, capsys):
 
 def test_a_date_filter_on_a_warehouse_view_prunes_partitions(spark, warehouse, capsys):
     warehouse.store(PARKS, PARKS.empty(spark))
-    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, map(wait, ["2025-11-01", "2025-11-02"])))
+    rows = [wait("2025-11-01"), wait("2025-11-02")]
+    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, rows))
     STG_WAIT_TIMES.publish(warehouse)
     one_day = spark.table(STG_WAIT_TIMES.name).where("utc_date = '2025-11-02'")
     one_day.explain("formatted")

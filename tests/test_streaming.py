@@ -134,7 +134,7 @@ def test_a_closed_hour_keeps_its_waits_and_a_backfill_restates_it(spark, tmp_pat
 
 
 @pytest.mark.parametrize("overtaken_by", ["03:01", "23:00"])
-def test_a_document_is_on_time_whatever_was_seen_before_it(spark, tmp_path, warehouse, overtaken_by):
+def test_a_document_is_on_time_whatever_came_before_it(spark, tmp_path, warehouse, overtaken_by):
     documents = Inbox(spark, tmp_path, LIVE_DOCUMENTS)
     for minutes, landed in ((90, overtaken_by), (10, "02:59")):
         body = [attraction(minutes=minutes)]
@@ -162,7 +162,7 @@ def test_landings_are_counted_however_far_out_of_order(spark, tmp_path, warehous
     ]
 
 
-def test_a_new_checkpoint_loads_each_document_once_or_refuses(spark, landing, warehouse, monkeypatch):
+def test_a_new_checkpoint_loads_documents_once_or_refuses(spark, landing, warehouse, monkeypatch):
     def land(number):
         delivery = document(number, NOON, [attraction(minutes=number)])
         landing.land(LIVE, frame(spark, LIVE_DOCUMENTS, [delivery]))
