@@ -13,11 +13,13 @@ from ridetide.dashboard.refresh import read_panel, refresh_dashboard
 from ridetide.defaults import HOME_PARKS
 from ridetide.models.build import build_models
 from ridetide.models.marts import MARTS
-from ridetide.plans import directory, exports, loads
+from ridetide.plans import compaction, directory, exports, loads
+from ridetide.plans.accuracy import CURRENT_ACCURACY, FINAL_PREDICTIONS
 from ridetide.plans.hourly import FailedPullError, run_hourly
 from ridetide.plans.setup import BASE_TABLES, create_missing_tables, import_history
 from ridetide.quality.checks import run_quality_tests
 from ridetide.quality.feeds import freshness
+from ridetide.quality.runs import PULL_ALERTS, RUN_OUTCOMES
 from ridetide.sources import polling
 from ridetide.sources.archive import Archive
 from ridetide.sources.csv_files import read_csv
@@ -161,10 +163,16 @@ def check(spark: SparkSession, warehouse_dir: str, clock: datetime | None = None
     return {"passed": not any(faults.values()), **faults}
 
 
+def compact(spark: SparkSession, warehouse_dir: str) -> dict:
+    """Merge the small files of the raw tables, and report each one's files before and after."""
+    return compaction.compact_raw_tables(Warehouse(spark, warehouse_dir))
+
+
 def obsolete(spark: SparkSession, warehouse_dir: str) -> dict:
     """List the folders of the raw tables and marts that can be removed once their readers end."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return {table.name: warehouse.obsolete_folders(table) for table in (*BASE_TABLES, *MARTS)}
+    tables = (*BASE_TABLES, *MARTS, CURRENT_ACCURACY, FINAL_PREDICTIONS, RUN_OUTCOMES, PULL_ALERTS)
+    return {table.name: warehouse.obsolete_folders(table) for table in tables}
 
 
 def _now() -> datetime:

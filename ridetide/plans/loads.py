@@ -95,17 +95,17 @@ def load_report(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("source", "collected_at").agg(*map(total, LEDGER_COUNTS))
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """A row count and a sum per raw table and pull, by which two warehouses can be compared."""
-    values = stack(
-        rows.select(
-            F.lit(table.name).alias("table_name"),
-            "collected_at",
-            F.col(CONTROL_COLUMNS[table]).alias("value_sum"),
-        )
+def control_values(warehouse: Warehouse) -> DataFrame:
+    """The rows of all raw tables, with their ``table_name`` and control column as ``value_sum``."""
+    return stack(
+        rows.selectExpr("*", f"'{table.name}' table_name", f"{CONTROL_COLUMNS[table]} value_sum")
         for table, rows in zip(CONTROL_COLUMNS, warehouse.read_together(*CONTROL_COLUMNS))
     )
-    by_pull = values.groupBy("table_name", "collected_at")
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """A row count and a sum per raw table and pull, by which two warehouses can be compared."""
+    by_pull = control_values(warehouse).groupBy("table_name", "collected_at")
     return by_pull.agg(F.count("*").alias("row_count"), total("value_sum"))
 
 

@@ -16,6 +16,7 @@ from ridetide.functions.clock import instant, is_within
 from ridetide.models.build import build_marts, serve
 from ridetide.models.marts import PARK_MART, RIDE_MART, WEATHER_MART
 from ridetide.plans import accuracy, directory, drill, exports, incremental, loads, setup, upsert
+from ridetide.plans.compaction import compact_raw_tables, daily_park_totals
 from ridetide.plans.hourly import run_hourly
 from ridetide.session import run_together
 from ridetide.sources.archive import Archive, read_tables
@@ -142,17 +143,31 @@ def incremental_forecast_accuracy(
     landing, warehouse = Landing.temporary(spark), Warehouse.temporary(spark)
     setup.import_history(archive, warehouse, [RAW_WAIT_TIMES, RAW_FORECAST])
     accuracy.update_accuracy(warehouse)
-    for has_landed in (
-        F.col("landed_at") < instant(second_load_from),
-        is_within("landed_at", second_load_from, third_load_from),
-        is_within("landed_at", third_load_from),
-    ):
+    for has_landed in _three_loads(second_load_from, third_load_from):
         _land(archive, landing, [LIVE], has_landed)
         loads.load_new_documents(landing, warehouse, [LIVE])
         accuracy.update_accuracy(warehouse)
     return warehouse.read(accuracy.CURRENT_ACCURACY)
 
 
+def compact_raw_files(
+    spark: SparkSession,
+    data_dir: str,
+    second_load_from: datetime = LANDING_MIDDAY,
+    third_load_from: datetime = LANDING_EVENING,
+) -> DataFrame:
+    """Add three loads to the history, compact the raw tables, load again, and total them up."""
+    archive = Archive(spark, data_dir)
+    landing, warehouse = Landing.temporary(spark), Warehouse.temporary(spark)
+    setup.import_history(archive, warehouse, RAW_TABLES)
+    for has_landed in _three_loads(second_load_from, third_load_from):
+        _land(archive, landing, where=has_landed)
+        loads.load_new_documents(landing, warehouse)
+    compact_raw_tables(warehouse)
+    loads.load_new_documents(landing, warehouse)
+    return daily_park_totals(warehouse)
+
+
 def onboard_unlisted_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the parks that only the documents know to the directory, and show what each names."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
@@ -161,6 +176,14 @@ def onboard_unlisted_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.directory_coverage(warehouse.read(PARKS), added, archive.read(RAW_WAIT_TIMES))
 
 
+def _three_loads(second_from: datetime, third_from: datetime) -> list[Column]:
+    return [
+        F.col("landed_at") < instant(second_from),
+        is_within("landed_at", second_from, third_from),
+        is_within("landed_at", third_from),
+    ]
+
+
 def _land(
     archive: Archive,
     landing: Landing,

@@ -29,6 +29,10 @@ from ridetide.sources.tables import Table
 COMMITS, CLAIMS = "commit_log", "commit_claims"
 BUCKETS = 32
 
+# A write under this label takes the place of its partition's earlier ones, even in an append-only
+# table.
+COMPACTION = "compaction"
+
 # A day of a dated table, or a bucket of a bucketed one.
 Partition = date | int
 
@@ -85,10 +89,14 @@ class Warehouse:
 
     def relation_sql(self, table: Table) -> str:
         """SQL for a FROM clause that finds an append-only table's committed rows at each run."""
-        return (
-            f"(SELECT * FROM parquet.`{self.folder.path(table.name)}` WHERE write_id IN "
-            f"(SELECT _metadata.file_name FROM text.`{self.folder.path(COMMITS)}`))"
-        )
+        files, log = self.folder.path(table.name), self.folder.path(COMMITS)
+        keys = ["utc_date", "write_id"] if table.dated_by else ["write_id"]
+        folders = ", ".join(f"str_to_map(value, '/', '=')['{key}'] AS {key}" for key in keys)
+        return f"""(
+            SELECT * FROM parquet.`{files}`
+            SEMI JOIN (SELECT _metadata.file_name AS write_id FROM text.`{log}`) USING (write_id)
+            ANTI JOIN (SELECT {folders} FROM text.`{log}` WHERE startswith(value, '{table.name}/'))
+                USING ({", ".join(keys)}))"""
 
     def exists(self, table: Table) -> bool:
         """Whether a write to the table was ever committed."""
@@ -142,8 +150,12 @@ class Warehouse:
     ) -> list[Part]:
         """The folders that make up a table after the given writes."""
         parts = [part for part in self._all_parts(table, only) if part.write_id in write_ids]
-        newest = {part.partition: part for part in parts}
-        return parts if table.append_only else list(newest.values())
+        oldest_kept = {
+            part.partition: part.write_id
+            for part in parts
+            if not table.append_only or _label_of(part.write_id) == COMPACTION
+        }
+        return [part for part in parts if part.write_id >= oldest_kept.get(part.partition, "")]
 
     def scan(self, table: Table, parts: list[Part]) -> DataFrame:
         """The rows in some folders of a table."""
@@ -229,6 +241,10 @@ class Commit:
         for day in days:
             self._warehouse.folder.make(_part_name(table, day, self.id))
 
+    def note_compacted(self, parts: Collection[Part]) -> None:
+        """List in the commit's marker the folders that it replaces, for views to pass over."""
+        self._names.update(part.name for part in parts)
+
     def new_folder(self, name: str) -> str:
         """A path for the next version of something that is no table, such as an export."""
         self._names.add(name)

@@ -10,6 +10,7 @@ import pytest
 from ridetide.models.build import build_marts
 from ridetide.models.marts import PARK_MART, RIDE_MART, WEATHER_MART, weather_mart
 from ridetide.plans import accuracy, directory, drill, exports, incremental, loads, setup, upsert
+from ridetide.plans.compaction import compact_raw_tables
 from ridetide.plans.hourly import FailedPullError, run_hourly
 from ridetide.quality.quarantine import REJECTED_DOCUMENTS
 from ridetide.quality.runs import PULL_ALERTS, RUN_OUTCOMES
@@ -168,6 +169,33 @@ def test_the_accuracy_mart_follows_late_rows_and_leaves_other_days(spark, wareho
     assert figures == [(25, 30, -5), (30, 10, 20)]
     assert any("2025-11-09" in file for file in set(before.inputFiles()) & set(after.inputFiles()))
     assert accuracy.update_accuracy(warehouse) == 0
+    compact_raw_tables(warehouse)
+    assert_same_rows(mart_after(RAW_WEATHER), after)
+
+
+def test_compaction_shows_every_row_once_before_during_and_after(spark, warehouse):
+    def append(time, minutes):
+        warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, [wait(time, minutes)]))
+        warehouse.store(RAW_WEATHER, frame(spark, RAW_WEATHER, [{"humidity_pct": minutes}]))
+
+    def assert_readers_see(*expected):
+        for table, column in ((RAW_WAIT_TIMES, "standby_wait"), (RAW_WEATHER, "humidity_pct")):
+            for rows in (warehouse.read(table), spark.sql(warehouse.relation_sql(table))):
+                assert values(rows, column) == [(value,) for value in expected]
+
+    for row in (("2025-11-01", 1), (PULL, 2), (PULL, 2)):
+        append(*row)
+    with pytest.raises(drill.PlannedStop):
+        compact_raw_tables(drill.FailingWarehouse(warehouse, RAW_WEATHER))
+    assert_readers_see(1, 2, 2)
+    assert compact_raw_tables(warehouse)[RAW_WAIT_TIMES.name] == {"before": 3, "after": 2}
+    assert not any("2025-11-01" in folder for folder in warehouse.obsolete_folders(RAW_WAIT_TIMES))
+    commits = warehouse.commit_ids()
+    assert compact_raw_tables(warehouse)[RAW_WEATHER.name] == {"before": 1, "after": 1}
+    assert warehouse.commit_ids() == commits
+    append(PULL, 3)
+    assert_readers_see(1, 2, 2, 3)
+    assert len(warehouse.obsolete_folders(RAW_WAIT_TIMES)) == 3
 
 
 def test_history_is_imported_once_even_into_tables_that_exist(spark, warehouse, tmp_path):
