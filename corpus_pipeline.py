@@ -9,7 +9,7 @@ texts of any length are read whole, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.llm.decontamination import benchmark_matches, without_contaminated
-from ridetide.llm.execution import stored
+from ridetide.llm.execution import stored_steps
 from ridetide.llm.language_id import fit_language_identifier, without_rejected
 from ridetide.llm.mixing import plan_mix
 from ridetide.llm.near_duplicates import one_of_each_class, text_classes
@@ -79,6 +79,7 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir, token_folder)
+    with stored_steps(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir, token_folder)
