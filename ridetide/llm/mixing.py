@@ -58,6 +58,7 @@ class Mix:
         """The rows of the planned ``docs``, with all their columns, as often as the mix uses them.
 
         Texts stay whole: a use that is cut short counts if it takes at least half of the words.
+        Of rows that are equal in id, source and text, any one stands for all.
         """
         use = [*_IDENTITY, "copy", "repeat", "size"]
         uses = self.pieces.groupBy(*use).agg(F.sum("words").alias("words"))
