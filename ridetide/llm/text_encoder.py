@@ -1,7 +1,7 @@
 """Turn batches of texts into token ids with a ready-made tokenizer."""
 
+import os
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,10 @@ from ridetide.llm.words import WordTable, hash_words, split_words
 # About 100 MB. Frequent words come early; a word that finds no room is just encoded again.
 MAX_REMEMBERED_WORDS = 2_000_000
 
+# A call of the tokenizer costs as much as a word, so new words go in groups with marks between.
+_WORDS_PER_CALL, _MARK = 64, "~"
+
+_NO_IDS = np.empty(0, np.uint32)
 _PROBE = "  It's 42 °C:\tnaïve\n\nwords ,\r\nAND\vmore\fwords "
 
 
@@ -28,7 +32,7 @@ class TextEncoder:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._by_word = by_word
         self._known = WordTable()
-        self._known_ids, self._known_offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._known_ids, self._known_offsets = _NO_IDS, np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset. Null counts as empty."""
@@ -41,6 +45,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already gives every core a task, so threads of the tokenizer would only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -49,13 +55,29 @@ class TextEncoder:
             raise ValueError("this tokenizer's ids depend on white space; do not encode by word")
         return tokenizer
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for start in range(0, len(texts), 256):
-            batch = texts[start : start + 256]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+        ids = [np.array(self._ids_of(text), np.uint32) for text in texts]
+        return np.concatenate([_NO_IDS, *ids]), offsets_of(list(map(len, ids)))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``_encode_each``, which takes over where a word has the mark's id itself."""
+        mark, ids, lengths = self._ids_of(_MARK), [_NO_IDS], [np.empty(0, np.int64)]
+        if len(mark) != 1:
+            return self._encode_each(words)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            group = words[start : start + _WORDS_PER_CALL]
+            marked = np.array(self._ids_of(f" {_MARK} ".join(["", *group, ""])), np.uint32)
+            marks = np.flatnonzero(marked == mark[0])
+            if len(marks) == len(group) + 1:
+                own, offsets = marked[marked != mark[0]], marks - np.arange(len(marks))
+            else:
+                own, offsets = self._encode_each(group)
+            ids.append(own)
+            lengths.append(offsets[1:] - offsets[:-1])
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and the start and length of each word's ids in it."""
@@ -64,7 +86,7 @@ class TextEncoder:
         new = np.flatnonzero(numbers < 0)
         numbers[new] = len(self._known) + np.arange(len(new))
         new_words = words.take(new)
-        new_ids, new_offsets = self._encode_each(new_words.to_pylist())
+        new_ids, new_offsets = self._encode_words(new_words.to_pylist())
         ids = np.concatenate([self._known_ids, new_ids])
         offsets = np.concatenate([self._known_offsets, len(self._known_ids) + new_offsets[1:]])
         if len(self._known) + len(new) <= MAX_REMEMBERED_WORDS and len(ids) < 8 * len(offsets):
