@@ -19,7 +19,7 @@ from ridetide.llm.ragged import as_binary, from_binary, portions, sums
 from ridetide.llm.words import byte_sizes, text_slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
+MAX_LANGUAGES = 250
 
 _SLICE_BYTES = 1 << 20
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -74,21 +74,23 @@ def fit_language_identifier(
     labelled: DataFrame,
     order: int = 5,
     max_texts: int = 5_000,
-    max_ngrams: int = 500_000,
+    max_ngrams: int = 4_000_000,
     false_rejections: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of ``labelled``; no other column is read.
 
-    Each language is learned from a hash sample of at most ``max_texts`` distinct texts, and keeps
-    its ``max_ngrams`` most frequent n-grams. Rows without a label or without a letter are ignored.
-    The limits reject at most the share ``false_rejections`` of a language's calibration texts.
+    Each language is learned from a hash sample of at most ``max_texts`` distinct texts. It keeps
+    its most frequent n-grams, up to an equal share of ``max_ngrams``. Rows without a label or a
+    letter are ignored. The limits reject at most the share ``false_rejections`` of a language's
+    calibration texts.
     """
     ship_package(labelled.sparkSession)
     with stored_steps(labelled.sparkSession) as store:
         sample = store(_sample(labelled, max_texts, store))
-        counts = store(_count_ngrams(sample.where("NOT calibrates"), order, max_ngrams))
-        models = {}
-        for (language,) in sorted(counts.select("lang").distinct().collect()):
+        languages = sorted(language for (language,) in sample.select("lang").distinct().collect())
+        share = max_ngrams // max(len(languages), 1)
+        counts, models = store(_count_ngrams(sample.where("NOT calibrates"), order, share)), {}
+        for language in languages:
             table = counts.where(F.col("lang") == language).toArrow()
             ngrams = from_binary(table["ngram"], np.uint32)[0].reshape(-1, order)
             models[language] = KneserNey(ngrams, table["count"].to_numpy())
@@ -203,14 +205,16 @@ def _measure(
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits, lengths = shared.value.cross_entropies(batch["text"])
-            packed = as_binary(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+            offsets = np.arange(len(bits) + 1) * bits.shape[1]
+            packed = as_binary(bits.astype(np.float32).ravel(), offsets)
             yield pa.record_batch({"lang": batch["lang"], "bits": packed, "length": lengths})
 
     table = texts.mapInArrow(measure, "lang string, bits binary, length double").toArrow()
     shared.unpersist()
     languages = np.array(list(identifier.models), object)
-    bits = from_binary(table["bits"], np.float64)[0].reshape(len(table), len(languages))
-    return bits, table["length"].to_numpy(), table["lang"].to_numpy()[:, None] == languages
+    bits = from_binary(table["bits"], np.float32)[0].astype(np.float64)
+    is_own = table["lang"].to_numpy()[:, None] == languages
+    return bits.reshape(is_own.shape), table["length"].to_numpy(), is_own
 
 
 def _posteriors(bits: np.ndarray, temperature: float) -> np.ndarray:
