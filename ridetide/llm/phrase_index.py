@@ -23,11 +23,13 @@ from ridetide.operators.joins import large
 # Every ASCII character but letters and digits ends a word.
 _BREAKS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
+# Lists are matched by pages of so many positions, which fit the bits of one number.
+_PAGE = 32
 _ALIGNMENT = ["doc_key", "phrase", "start"]
 
 
 def document_key() -> Column:
-    """What the index knows a row by. Rows with the same ``doc_id`` and ``text`` are one document."""
+    """What the index knows a row by. Rows equal in ``doc_id`` and ``text`` are one document."""
     return F.xxhash64("doc_id", "text").alias("doc_key")
 
 
@@ -63,25 +65,26 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     Only the lists of a phrase's two rarest terms are shuffled in full. Those of its more frequent
     terms are probed at the few places where these two agree.
     """
-    shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
     with stored_steps(postings.sparkSession) as store:
         slots = store(_by_rarity(postings, store(_slots(phrases))))
-        anchors = _implied_starts(postings, slots.where("rarity = 1"))
-        # A phrase of one term seconds itself.
-        seconds = _implied_starts(postings, slots.where("rarity = least(2, length)"))
-        seconds = seconds.withColumnRenamed("start", "shifted")
-        shifted = anchors.withColumn("shift", shifts).withColumn("shifted", F.expr("start + shift"))
-        agreed = shifted.join(large(seconds), ["doc_key", "phrase", "shifted"], "semi")
-        candidates = store(agreed.select(*_ALIGNMENT).distinct())
-
-        probes = (
-            candidates.join(join_side(slots), "phrase")
-            .withColumn("shift", shifts)
-            .withColumn("position", F.expr("start + offset + shift"))
-        )
+        candidates = store(_intersect_rarest(postings, slots, slop))
+        due = F.expr("start + offset")
+        probes = candidates.join(join_side(slots), "phrase")
+        probes = probes.withColumn("page", _pages(due - slop, due + slop))
         lists = narrowed(postings, candidates.select("doc_key").distinct())
         lists = narrowed(lists, slots.select("term").distinct())
-        return stored(_complete(probes.join(large(lists), ["doc_key", "position", "term"])))
+        lists = lists.withColumn("page", _page_of(F.col("position")))
+        found = probes.join(large(lists), ["doc_key", "page", "term"])
+        found = found.withColumn("shift", F.col("position") - due).where(F.abs("shift") <= slop)
+        return stored(_complete(found))
+
+
+def _page_of(position: Column) -> Column:
+    return F.floor(position / _PAGE).cast("int")
+
+
+def _pages(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(_page_of(first), _page_of(last)))
 
 
 def _slots(phrases: DataFrame) -> DataFrame:
@@ -97,10 +100,28 @@ def _by_rarity(postings: DataFrame, slots: DataFrame) -> DataFrame:
     return ranked.withColumn("rarity", F.row_number().over(rarest_first)).drop("count")
 
 
-def _implied_starts(postings: DataFrame, slots: DataFrame) -> DataFrame:
-    """The slots' posting lists, each moved back to where its phrase would start."""
-    lists = postings.join(join_side(slots), "term")
-    return lists.select("doc_key", "phrase", F.expr("position - offset").alias("start"))
+def _intersect_rarest(postings: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
+    """Where a phrase would start by its rarest term, if its second rarest agrees within ``slop``.
+
+    Both lists are moved back by their terms' offsets and turned into bitmaps of starts.
+    """
+    start, reach = F.expr("position - offset"), F.expr(f"IF(rarity = 1, 0, {slop})")
+    page_start = F.col("page") * _PAGE
+    # A phrase of one term seconds itself.
+    both = "bit_or(IF(rarity = 1, bits, 0)) & bit_or(IF(rarity = least(2, length), bits, 0))"
+    return (
+        postings.join(join_side(slots.where("rarity <= 2")), "term")
+        .withColumn("page", _pages(start - reach, start + reach))
+        .withColumn("low", F.greatest(start - reach - page_start, F.lit(0)))
+        .withColumn("high", F.least(start + reach - page_start, F.lit(_PAGE - 1)))
+        .withColumn("bits", F.expr("shiftleft(2L, high) - shiftleft(1L, low)"))
+        .groupBy("doc_key", "phrase", "page")
+        .agg(F.expr(both).alias("starts"))
+        .where("starts != 0")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_PAGE - 1))))
+        .where("getbit(starts, bit) = 1")
+        .select("doc_key", "phrase", (page_start + F.col("bit")).alias("start"))
+    )
 
 
 def _complete(found: DataFrame) -> DataFrame:
