@@ -41,6 +41,8 @@ from ridetide.sources.files import Folder
 STRIPE_BYTES = 2 << 20
 MAX_GAP_BYTES = 64 << 10
 
+STRIPES_PER_TASK, MAX_TASKS = 4, 1_000_000
+
 _WARC_NAME = "data.warc.gz"
 _RANGES = pa.schema(
     {"path": pa.string(), "url": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -113,8 +115,9 @@ def written_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_indexes(packages: DataFrame) -> DataFrame:
-    """For each indexed record of the packages at ``path``, a URI: path, url, offset and length.
+    """For each indexed record of the packages at ``path``: path, url, offset and length.
 
+    A path has its scheme and no escapes, as when Spark lists files.
     The packages may come from any writer. One that is damaged, has WARC files but no index, or has
     compressed them as ZIP members is an error, since its records could not all be reached.
     """
@@ -146,13 +149,16 @@ def read_records(ranges: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(_fetch(file, request), _RECORDS)
 
     stripe = F.expr(f"offset DIV {STRIPE_BYTES}").alias("stripe")
-    striped = ranges.select("path", "offset", "length", stripe).repartition("path", "stripe")
-    ordered = striped.sortWithinPartitions("path", "offset")
+    striped = stored(ranges.select("path", "offset", "length", stripe))
+    # The ranges are tiny beside the bytes that they stand for, so Spark would start too few tasks.
+    stripes = striped.select("path", "stripe").distinct().count()
+    spread = striped.repartition(min(stripes // STRIPES_PER_TASK + 1, MAX_TASKS), "path", "stripe")
+    ordered = spread.sortWithinPartitions("path", "offset")
     return ordered.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
-    """Give each revisit the ``inherited`` columns of its original, and its page_id as ``refers_to``.
+    """Give each revisit its original's ``inherited`` columns, and its page_id as ``refers_to``.
 
     They are null if the original is not among ``records``, which is read three times.
     """
