@@ -68,3 +68,43 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.nda
     pieces = column.to_pylist()
     values = np.frombuffer(b"".join(pieces), dtype)
     return values, offsets_of([len(piece) // values.itemsize for piece in pieces])
+
+
+class RaggedBuffer:
+    """Sequences that are added to a few at a time, in arrays that double when they are full."""
+
+    def __init__(self, dtype: type):
+        self._values, self._byte_offsets = np.zeros(1, dtype), np.zeros(1, np.int64)
+        self._count = 0
+
+    def __len__(self) -> int:
+        return self._count
+
+    @property
+    def nbytes(self) -> int:
+        """The size of all values."""
+        return int(self._byte_offsets[self._count])
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        """Append the sequences ``values[offsets[i] : offsets[i + 1]]``."""
+        size, used = self._values.itemsize, self.nbytes
+        self._values = _written(self._values, used // size, values[offsets[0] : offsets[-1]])
+        ends = used + (offsets[1:] - offsets[0]) * size
+        self._byte_offsets = _written(self._byte_offsets, self._count + 1, ends)
+        self._count += len(ends)
+
+    def truncate(self, count: int) -> None:
+        """Forget all but the first ``count`` sequences."""
+        self._count = count
+
+    def as_binary(self) -> pa.Array:
+        """Each sequence's bytes, without a copy."""
+        buffers = [None, pa.py_buffer(self._byte_offsets), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.large_binary(), self._count, buffers)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if (end := start + len(values)) > len(array):
+        array = np.pad(array[:start], (0, max(end, 2 * len(array)) - start))
+    array[start:end] = values
+    return array

@@ -76,10 +76,11 @@ def _by_selector(selectors: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 def _escape_limit(ids: np.ndarray) -> int:
     """The id from which on escapes, at 32 bits each, cost less than wider slots for all would."""
+    sample = ids[:: len(ids) // 50_000 + 1].copy()
 
     def bits(selector: int) -> float:
-        escapes = np.count_nonzero(ids >= 2 ** int(WIDTHS[selector]) - 1)
-        return 64 * len(ids) / COUNTS[selector] + 32 * escapes
+        escapes = np.count_nonzero(sample >= 2 ** int(WIDTHS[selector]) - 1)
+        return 64 * len(sample) / COUNTS[selector] + 32 * escapes
 
     return 2 ** int(WIDTHS[min(np.flatnonzero((WIDTHS > 0) & (WIDTHS < 32)), key=bits)]) - 1
 

@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ridetide.llm.ragged import offsets_of, ranges
+from ridetide.llm.ragged import RaggedBuffer, offsets_of
 from ridetide.llm.words import WordTable, hash_words, split_words
 
-# About 100 MB. Frequent words come early; a word that finds no room is just encoded again.
+# Frequent words come early; a word that finds no room is just encoded again.
 MAX_REMEMBERED_WORDS = 2_000_000
+MAX_REMEMBERED_ID_BYTES = 64 << 20
 
 # A call of the tokenizer costs as much as a word, so new words go in groups with marks between.
 _WORDS_PER_CALL, _MARK = 64, "~"
@@ -31,17 +32,16 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, by_word: bool = False):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._known = WordTable()
-        self._known_ids, self._known_offsets = _NO_IDS, np.zeros(1, np.int64)
+        self._known, self._known_ids = WordTable(MAX_REMEMBERED_WORDS), RaggedBuffer(np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset. Null counts as empty."""
         if not self._by_word:
             return self._encode_each(texts.fill_null("").to_pylist())
         words = split_words(texts)
-        ids, starts, lengths = self._word_ids(words.distinct)
-        lengths = lengths[words.codes]
-        return ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+        _, ends, ids = self._word_ids(words.distinct).take(words.codes).buffers()
+        offsets = np.frombuffer(ends, np.int64)[words.offsets] // _NO_IDS.itemsize
+        return np.frombuffer(ids or b"", np.uint32, offsets[-1]), offsets
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -79,17 +79,16 @@ class TextEncoder:
             lengths.append(offsets[1:] - offsets[:-1])
         return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
-    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and the start and length of each word's ids in it."""
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The bytes of each word's ids."""
         hashes = hash_words(words)
         numbers = self._known.find(words, hashes)
         new = np.flatnonzero(numbers < 0)
         numbers[new] = len(self._known) + np.arange(len(new))
-        new_words = words.take(new)
-        new_ids, new_offsets = self._encode_words(new_words.to_pylist())
-        ids = np.concatenate([self._known_ids, new_ids])
-        offsets = np.concatenate([self._known_offsets, len(self._known_ids) + new_offsets[1:]])
-        if len(self._known) + len(new) <= MAX_REMEMBERED_WORDS and len(ids) < 8 * len(offsets):
+        new_words, known_ids = words.take(new), self._known_ids
+        known_ids.extend(*self._encode_words(new_words.to_pylist()))
+        ids = known_ids.as_binary().take(numbers)
+        if len(known_ids) <= self._known.capacity and known_ids.nbytes <= MAX_REMEMBERED_ID_BYTES:
             self._known.add(new_words, hashes[new])
-            self._known_ids, self._known_offsets = ids, offsets
-        return ids, offsets[numbers], offsets[numbers + 1] - offsets[numbers]
+        known_ids.truncate(len(self._known))
+        return ids

@@ -83,7 +83,7 @@ class Vocabulary:
         head = counts.where(is_listed).toArrow()
         head = head.sort_by([("count", "descending"), ("token", "ascending")])
         words, head_counts = head["token"].combine_chunks(), head["count"].to_numpy()
-        listed = WordTable()
+        listed = WordTable(len(words))
         listed.add(words, hash_words(words))
 
         mass = np.full(OUTCOMES, 1e-20)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ridetide.llm.ragged import mix, offsets_of, portions, ranges
+from ridetide.llm.ragged import RaggedBuffer, mix, offsets_of, portions, ranges
 
 # Tasks work on about this much text at once, which bounds their memory. No text is ever cut.
 SLICE_BYTES = 4 << 20
@@ -68,33 +68,40 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 class WordTable:
-    """Numbers distinct words in the order of their arrival, and finds them by sorted hashes."""
+    """A hash table of up to ``capacity`` words, numbered in the order of their arrival."""
 
-    def __init__(self):
-        self._words = pa.array([], pa.large_string())
-        self._hashes = np.empty(0, np.uint64)
-        self._numbers = np.empty(0, np.int32)
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+        self._words = RaggedBuffer(np.uint8)
+        self._slots = np.full(2 << capacity.bit_length(), -1, np.int32)
 
     def __len__(self) -> int:
         return len(self._words)
 
     def add(self, words: pa.Array, hashes: np.ndarray) -> None:
-        """Append words that the table lacks, given with their ``hash_words``."""
-        order = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[order])
-        self._hashes = np.insert(self._hashes, places, hashes[order])
-        self._numbers = np.insert(self._numbers, places, order + len(self))
-        self._words = pa.concat_arrays([self._words, words.cast(pa.large_string())])
+        """Append distinct words that the table lacks, given with their ``hash_words``."""
+        if len(self) + len(words) > self.capacity:
+            raise ValueError("the table is full")
+        numbers, places = len(self) + np.arange(len(words)), hashes.view(np.int64)
+        self._words.extend(*_buffers(words))
+        while len(numbers):
+            places = places & (len(self._slots) - 1)
+            is_free = self._slots[places] < 0
+            self._slots[places[is_free]] = numbers[is_free]
+            has_lost = self._slots[places] != numbers
+            numbers, places = numbers[has_lost], places[has_lost] + 1
 
     def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """Each word's number, or -1. Spelling is compared, so equal hashes never mix words up."""
-        numbers = np.full(len(words), -1)
-        if len(self):
-            order = np.argsort(hashes)
-            places = np.searchsorted(self._hashes, hashes[order])
-            numbers[order] = self._numbers.take(places, mode="clip")
-            differs = pc.not_equal(self._words.take(numbers), words.cast(pa.large_string()))
-            numbers[differs.to_numpy(zero_copy_only=False)] = -1
+        words, known = words.cast(pa.large_binary()), self._words.as_binary()
+        numbers, rows = np.full(len(words), -1), np.arange(len(words))
+        places = hashes.view(np.int64)
+        while len(rows):
+            met = self._slots[places & (len(self._slots) - 1)]
+            rows, places, met = rows[met >= 0], places[met >= 0], met[met >= 0]
+            is_same = pc.equal(known.take(met), words.take(rows)).to_numpy(zero_copy_only=False)
+            numbers[rows[is_same]] = met[is_same]
+            rows, places = rows[~is_same], places[~is_same] + 1
         return numbers
 
 

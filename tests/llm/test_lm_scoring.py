@@ -41,10 +41,11 @@ def patterned(seed: int) -> list[str]:
 
 
 def test_words_with_one_hash_are_still_told_apart():
-    words, listed = pa.array(["a", "a\x00", "", "abcdefgh", "abcdefgh1", "1abcdefgh"]), WordTable()
+    words = pa.array(["a", "a\x00", "", "abcdefgh", "abcdefgh1", "1abcdefgh"])
     assert len(set(hash_words(words))) == len(words)
-    listed.add(words[:1], hash_words(words[:1]))
-    assert listed.find(words[:2], hash_words(words[:1]).repeat(2)).tolist() == [0, -1]
+    listed, equal_hashes = WordTable(4), np.full(len(words), 2**64 - 1, np.uint64)
+    listed.add(words[1:5], equal_hashes[1:5])
+    assert listed.find(words, equal_hashes).tolist() == [-1, 0, 1, 2, 3, -1]
 
 
 def test_the_outcomes_of_a_context_add_up_to_one_before_and_after_learning():
