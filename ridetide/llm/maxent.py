@@ -71,7 +71,8 @@ class MaxEntModel:
     def learn(self, features: np.ndarray, outcomes: np.ndarray) -> None:
         """Follow the gradient of the tokens' log-likelihood, a small batch at a time."""
         # NumPy scatters one number at a time, so pairs of weights travel as complex numbers.
-        pairs, row_pairs = self.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        pairs, row_pairs = self.weights.view(np.complex64).ravel(), FAN_OUT // 2
+        within_rows = np.tile(np.arange(row_pairs), LEVELS * _BATCH_TOKENS)
         for batch in _batches(len(outcomes)):
             rows, taken, gradient, totals = self._softmaxes(features[:, batch], outcomes[batch])
             gradient *= (-1 / totals)[:, None]
@@ -79,9 +80,12 @@ class MaxEntModel:
             np.add.at(self.updates, rows.ravel(), np.float32(1))
             for feature_rows in rows:
                 steps = STEP / (CAUTION + self.updates.take(feature_rows))
-                changes = (gradient * steps[:, None]).view(np.complex64)
-                places = (feature_rows * len(row_pairs))[:, None] + row_pairs
-                np.add.at(pairs, places.ravel(), changes.ravel())
+                # Flat arrays, since NumPy is slow to broadcast along such short rows.
+                changes = np.repeat(steps, FAN_OUT)
+                changes *= gradient.ravel()
+                places = np.repeat(feature_rows * row_pairs, row_pairs)
+                places += within_rows[: len(places)]
+                np.add.at(pairs, places, changes.view(np.complex64))
 
     def _softmaxes(self, features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each level of each token: weight rows, the branch's place, the odds, their sum."""
