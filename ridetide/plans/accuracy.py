@@ -6,12 +6,13 @@ hour. So each ride-hour's last forecast is kept beside the mart, by the day that
 
 import json
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.analytics.forecasts import ACCURACY_MART, RIDE_HOUR, final_predictions, with_errors
 from ridetide.operators.joins import stack
+from ridetide.session import run_together
 from ridetide.sources.files import Folder
 from ridetide.sources.periods import Hours
 from ridetide.sources.tables import RAW_FORECAST, RAW_WAIT_TIMES, Table
@@ -39,8 +40,15 @@ def update_accuracy(warehouse: Warehouse) -> int:
             new_rows[table] = warehouse.scan(table, new_parts)
         if newest == taken_in:
             return 0
-        hours = Hours.of(new_rows[RAW_WAIT_TIMES])
-        hours |= _update_predictions(commit, new_rows[RAW_FORECAST])
+        ahead = new_rows[RAW_FORECAST].where("forecasted_time > collected_at")
+        posted, pulled, predicted = run_together(
+            warehouse.spark,
+            partial(Hours.of, new_rows[RAW_WAIT_TIMES]),
+            partial(Hours.of, ahead),
+            partial(Hours.of, ahead, "forecasted_time"),
+        )
+        _update_predictions(commit, pulled, predicted)
+        hours = posted | predicted
         sides = hours.read(commit, FINAL_PREDICTIONS), hours.read(commit, RAW_WAIT_TIMES)
         hours.replace(commit, CURRENT_ACCURACY, with_errors(*sides))
         progress = Folder(warehouse.spark, commit.new_folder(PROGRESS.name))
@@ -54,13 +62,12 @@ def _progress(warehouse: Warehouse, commit: Commit) -> dict[str, str]:
     return {RAW_WAIT_TIMES.name: "", RAW_FORECAST.name: ""}
 
 
-def _update_predictions(commit: Commit, forecasts: DataFrame) -> Hours:
-    """Merge new raw forecasts in, and return the hours that they are about.
+def _update_predictions(commit: Commit, pulled: Hours, hours: Hours) -> None:
+    """Merge in what the pulls of the hours ``pulled`` forecast for ``hours``.
 
-    Their pulls are read again from the raw table, so a stored pull's new mean replaces its old.
+    The pulls are read whole from the raw table, so a stored pull's new mean replaces its old.
     """
-    hours = Hours.of(forecasts.where("forecasted_time > collected_at"), "forecasted_time")
-    pulls = Hours.of(forecasts).read(commit, RAW_FORECAST).where(hours.contain("forecasted_time"))
+    pulls = pulled.read(commit, RAW_FORECAST).where(hours.contain("forecasted_time"))
     arrived = final_predictions(pulls).withColumn("is_new", F.lit(1))
     both = stack([hours.read(commit, FINAL_PREDICTIONS), arrived])
     recency = F.expr("2 * unix_micros(predicted_at) + nvl(is_new, 0)")
@@ -69,4 +76,3 @@ def _update_predictions(commit: Commit, forecasts: DataFrame) -> Hours:
         F.max_by("predicted_wait", recency).alias("predicted_wait"),
     )
     hours.replace(commit, FINAL_PREDICTIONS, latest)
-    return hours
