@@ -17,6 +17,7 @@ from ridetide.llm.execution import Store, ship_package, stored_steps, text_or_em
 from ridetide.llm.kneser_ney import UNIFORM_BITS, HashedNgrams, KneserNey, character_ngrams
 from ridetide.llm.ragged import as_binary, from_binary, portions, sums
 from ridetide.llm.words import byte_sizes, text_slices
+from ridetide.llm.worker_memory import release_after_task
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -126,6 +127,7 @@ def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
 
     @F.arrow_udf(_VERDICT)
     def identify(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+        release_after_task()
         return shared.value.verdicts(texts, has_letter.to_numpy(zero_copy_only=False))
 
     return identify(text_or_empty(), _has_letter())
@@ -151,6 +153,7 @@ def _sample(labelled: DataFrame, max_texts: int, store: Store) -> DataFrame:
 
 def _count_ngrams(texts: DataFrame, order: int, max_ngrams: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         for batch in batches:
             for language in pc.unique(batch["lang"]):
                 own = batch.filter(pc.equal(batch["lang"], language))

@@ -23,6 +23,7 @@ from ridetide.llm.shingles import shared_shingles, shingles_of, text_frequencies
 from ridetide.llm.similar_texts import similar_text_roots
 from ridetide.llm.weighted_minhash import band_keys, weighted_samples
 from ridetide.llm.words import text_slices
+from ridetide.llm.worker_memory import release_after_task
 from ridetide.operators.joins import join_groups, large
 
 # Shingles in far fewer texts than this count as equally rare.
@@ -121,6 +122,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Each text once, in a ``block`` of bounded size. The numbers hold once the rows are stored."""
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         first_block = TaskContext.get().partitionId() << 32
         for block, rows in enumerate(text_slices(batches), first_block):
             yield rows.append_column("block", pa.array(np.full(len(rows), block)))
@@ -138,6 +140,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 def _signed(texts: DataFrame, shared: DataFrame, count: int, similarity: Similarity) -> DataFrame:
     def sign(block: pa.Table, block_shared: pa.Table) -> pa.Table:
+        release_after_task()
         rows = _sign_block(block, block_shared, count, similarity) if len(block_shared) else []
         return pa.Table.from_pylist(list(rows), _SIGNED)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from ridetide.llm.ragged import as_binary, from_binary, hash_rows, offsets_of, ranges, runs
 from ridetide.llm.words import hash_words, split_words
+from ridetide.llm.worker_memory import release_after_task
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
 
@@ -54,6 +55,7 @@ def shared_shingles(texts: DataFrame, width: int, total_bytes: int) -> DataFrame
     buckets = total_bytes // TEXT_BYTES_PER_BUCKET + 2
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         pieces = (b[start:end] for b in batches for start, end in runs(b["block"].to_numpy()))
         for block, rows in groupby(pieces, lambda piece: piece["block"][0].as_py()):
             shingles = shingles_of(pa.concat_arrays([piece["text"] for piece in rows]), width)
@@ -81,6 +83,7 @@ def _packed(hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dict
 
 
 def _answer_blocks(bucket: pa.Table) -> pa.Table:
+    release_after_task()
     hashes, offsets = from_binary(bucket["hashes"], np.uint64)
     _, codes = np.unique(hashes, return_inverse=True)
     totals = np.bincount(codes, from_binary(bucket["counts"], np.int64)[0]).astype(np.int64)[codes]

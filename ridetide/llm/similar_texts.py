@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridetide.llm.execution import Store, narrowed
 from ridetide.llm.ragged import from_binary
 from ridetide.llm.weighted_minhash import are_similar, overlaps
+from ridetide.llm.worker_memory import release_after_task
 from ridetide.operators.components import component_roots
 from ridetide.operators.joins import join_groups, large
 
@@ -58,6 +59,7 @@ def _followers(signed: DataFrame) -> DataFrame:
 
 def _pivot_links(followers: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         for pairs in batches:
             sets = zip(pairs["elements"], pairs["weights"], pairs["pivot_elements"])
             overlap = np.array([_overlap(*(value.as_py() for value in pair)) for pair in sets])
@@ -112,6 +114,7 @@ def _tile_links(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> D
     """Links between roots, from comparing each tile of strays with every tile of its pivot."""
 
     def compare(texts: pa.Table) -> pa.Table:
+        release_after_task()
         texts = texts.sort_by("tile")
         tiles, roots, totals = (texts[name].to_numpy() for name in ("tile", "root", "total"))
         rows = slice(np.searchsorted(tiles, texts["low"][0].as_py(), "right"))

@@ -35,6 +35,7 @@ from ridetide.llm.execution import (
 from ridetide.llm.ragged import as_binary, offsets_of, portions
 from ridetide.llm.text_encoder import TextEncoder
 from ridetide.llm.words import text_slices
+from ridetide.llm.worker_memory import release_after_task
 from ridetide.sources.files import Folder
 
 _MAGIC = b"S8B1"
@@ -85,6 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Folder(spark, folder).location
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from _documents(f"{location}/{entry['file']}", entry["start"], entry["tokens"])
 
