@@ -24,6 +24,8 @@ from ridetide.operators.joins import join_groups, large
 TILE_TEXTS = 512
 TILE_BYTES = 4 << 20
 
+LINKS_PER_TASK = 1_000_000
+
 _LINKS = "one long, other long"
 
 
@@ -35,12 +37,12 @@ def similar_text_roots(signed: DataFrame, threshold: float, store: Store) -> Dat
     """
     followers = store(_followers(signed))
     vectors = signed.select("text_id", "total", "elements", "weights")
-    roots = component_roots(store(_pivot_links(followers, vectors, threshold)))
+    roots = _roots(store(_pivot_links(followers, vectors, threshold)))
     unsettled = store(_unsettled(followers, roots, store))
     if not unsettled.isEmpty():
         links = store(_tile_links(unsettled, vectors, threshold))
         if not links.isEmpty():
-            roots = component_roots(roots.union(links))
+            roots = _roots(links.union(roots))
     return roots.withColumnRenamed("node", "text_id")
 
 
@@ -68,6 +70,7 @@ def _pivot_links(followers: DataFrame, vectors: DataFrame, threshold: float) ->
             yield links.filter(are_similar(overlap, totals, threshold))
 
     pivots = vectors.drop("weights").toDF("pivot", "pivot_total", "pivot_elements")
+    pivots = narrowed(pivots, followers.select("pivot").distinct())
     pairs = followers.drop("size").join(large(vectors), "text_id").join(large(pivots), "pivot")
     return pairs.mapInArrow(verify, _LINKS)
 
@@ -135,6 +138,19 @@ def _tile_links(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> D
     return placed.groupBy("pivot", "low", "high").applyInArrow(compare, _LINKS)
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """The ``component_roots`` of stored links. Each task first joins up its own, to save passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
+        if held := list(batches):
+            ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+            yield pa.record_batch(_spanning(*ends), ["one", "other"])
+
+    shares = links.repartition(links.count() // LINKS_PER_TASK + 1)
+    return component_roots(shares.mapInArrow(contract, _LINKS))
+
+
 def _spanning(ones: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
     """Links that connect the same ids as the given ones, but at most one for each id."""
     ids, ends = np.unique(np.stack([ones, others]), return_inverse=True)

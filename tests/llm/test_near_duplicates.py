@@ -51,8 +51,9 @@ def test_samples_agree_as_often_as_the_sets_are_similar(size):
     assert agreement.mean() == pytest.approx(similarity, abs=0.05)
 
 
-@pytest.mark.parametrize("tile_texts", [512, 8])
-def test_classes_are_those_of_all_pairs(spark, monkeypatch, tile_texts):
+@pytest.mark.parametrize(("tile_texts", "links_per_task"), [(512, 10**6), (8, 10)])
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, tile_texts, links_per_task):
+    monkeypatch.setattr(similar_texts, "LINKS_PER_TASK", links_per_task)
     monkeypatch.setattr(similar_texts, "TILE_TEXTS", tile_texts)
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_BUCKET", 100_000)
     base, boilerplate, chain = prose(100, 1), prose(80, 2), [prose(200, 3)]
