@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +12,6 @@ from ridetide.plans.loads import load_new_documents, loaded_documents
 from ridetide.plans.setup import create_missing_tables
 from ridetide.quality.quarantine import REJECTED_DOCUMENTS
 from ridetide.quality.runs import judge_runs
-from ridetide.session import run_together
 from ridetide.sources.landing import SOURCES, Landing
 from ridetide.sources.tables import PARKS, RAW_TABLES
 from ridetide.sources.warehouse import Warehouse
@@ -33,7 +31,7 @@ def run_hourly(
     database: str | None = None,
     scheduled: bool = False,
 ) -> dict[str, int]:
-    """Load new live and weather documents and, only if that succeeds, update all models.
+    """Load new live and weather documents and, only if that succeeds, rebuild all models.
 
     ``clock`` ends the marts' trailing 24 hours and defaults to now; ``database`` is where the
     models get lasting names. Returns the rows inserted into each raw table and the quarantine, and
@@ -41,7 +39,8 @@ def run_hourly(
 
     A ``scheduled`` run, unlike one over a backlog, expects a usable answer from each source in the
     clock's hour. Without one it keeps what it loaded, stores an alert, leaves the marts as they
-    were, and raises ``FailedPullError``.
+    were, and raises ``FailedPullError``. With them it also brings the forecast accuracy mart up to
+    date, taking in whatever any load has added since.
     """
     clock = clock or datetime.now(timezone.utc)
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
@@ -50,11 +49,8 @@ def run_hourly(
     create_missing_tables(warehouse)
     if scheduled:
         _require_answers(landing, warehouse, clock)
-    built, _ = run_together(
-        spark,
-        partial(build_models, warehouse, warehouse, clock, database, carry_over=True),
-        partial(update_accuracy, warehouse),
-    )
+        update_accuracy(warehouse)
+    built = build_models(warehouse, warehouse, clock, database, carry_over=True)
     log.info("built marts: %s", built)
     return inserted | built
 

@@ -80,7 +80,6 @@ def test_the_hourly_job_reports_rows_and_its_views_follow_later_loads(spark, lan
         "mart_wait_times_by_ride": 2,
         "mart_weather_vs_wait_times": 1,
     }
-    assert values(warehouse.read(accuracy.FINAL_PREDICTIONS), "predicted_wait") == [(25,)]
     land(landing, document(2, "2025-10-01", [attraction(minutes=61)]))
     loads.load_new_documents(landing, warehouse)
     categories = values(spark.table("stg_wait_times"), "wait_category")
@@ -142,7 +141,7 @@ def test_a_run_without_weather_loads_the_waits_and_leaves_the_marts(spark, landi
     next_pull = "2025-11-10 16:00"
     weather = [document(1, PULL, sunny), document(2, PULL, sunny, landed=next_pull)]
     landing.land(WEATHER, frame(spark, WEATHER.documents, weather))
-    land(landing, document(1, PULL, [attraction()]))
+    land(landing, document(1, PULL, [attraction(forecast=FORECAST)]))
     run(at(PULL))
     land(landing, document(2, next_pull, [attraction()]))
     for _ in range(2):
@@ -151,6 +150,12 @@ def test_a_run_without_weather_loads_the_waits_and_leaves_the_marts(spark, landi
     tables = warehouse.read_together(RAW_WAIT_TIMES, PARK_MART, RUN_OUTCOMES)
     assert [rows.count() for rows in tables] == [2, 1, 4]
     assert values(warehouse.read(PULL_ALERTS), "*") == [(at(next_pull), "weather", "NO_ANSWER", 1)]
+    assert warehouse.read(accuracy.CURRENT_ACCURACY).isEmpty()
+
+    landing.land(WEATHER, frame(spark, WEATHER.documents, [document(3, next_pull, sunny)]))
+    run(at(next_pull))
+    assert warehouse.read(PULL_ALERTS).isEmpty()
+    assert values(warehouse.read(accuracy.CURRENT_ACCURACY), "error_minutes") == [(15,)]
 
 
 def test_the_accuracy_mart_follows_late_rows_and_leaves_other_days(spark, warehouse):
