@@ -20,8 +20,9 @@ from ridetide.sources.files import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Only tables of a few numbers or digests a row are broadcast, so this is some tens of megabytes.
+# Besides its texts, a broadcast row has a few numbers or digests: some tens of megabytes in all.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_TEXT_BYTES = 16 << 20
 
 # Once a step's table is written, nothing needs its shuffle files, which can be as large as the
 # corpus. Spark would otherwise keep them until a garbage collection happens to release them.
@@ -50,9 +51,14 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def join_side(table: DataFrame) -> DataFrame:
-    """Count a stored table, and have joins broadcast it if it is small and shuffle it if not."""
-    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
+def join_side(table: DataFrame, *texts: str) -> DataFrame:
+    """Count a stored table, and have joins broadcast it if it is small and shuffle it if not.
+
+    ``texts`` names its columns that can be of any length, whose bytes are counted too.
+    """
+    rows, *sizes = table.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
+    is_small = rows <= MAX_BROADCAST_ROWS and sum(filter(None, sizes)) <= MAX_BROADCAST_TEXT_BYTES
+    return table.hint("broadcast" if is_small else "merge")
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
