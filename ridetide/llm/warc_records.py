@@ -14,6 +14,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _URL_PARTS = re.compile(r"[a-z][a-z0-9+.-]*://(?:www\.)?([^/?#]*)([^#]*)")
+_STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})")
+_FOLD = re.compile(r"\r\n[ \t]+")
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class Capture(NamedTuple):
@@ -35,6 +38,19 @@ class Capture(NamedTuple):
         return _UNSAFE_IN_URL.sub(lambda found: quote(found[0]), self.url or "about:blank")
 
 
+class Record(NamedTuple):
+    """A parsed record, with its own ``headers`` and the ``http`` ones by lower-case name.
+
+    The payload is the block without an HTTP head and the framing of chunks. As the standard has
+    it, a content encoding such as gzip is part of the payload.
+    """
+
+    headers: dict[str, str]
+    status: int | None
+    http: dict[str, str]
+    payload: bytes
+
+
 def format_record(page: Capture, payload: bytes, date: str, original: Capture | None) -> bytes:
     """A response that holds the payload or, given the ``original`` that does, a revisit."""
     block = (
@@ -63,19 +79,20 @@ def format_record(page: Capture, payload: bytes, date: str, original: Capture |
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, 3, _GZIP)
 
 
-def parse_record(stored: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's headers, by lower-case name, and its payload: the block without any HTTP head."""
+def parse_record(stored: bytes) -> Record:
+    """Take apart a record of any writer, gzipped or plain."""
     record = zlib.decompress(stored, _GZIP) if stored.startswith(b"\x1f\x8b") else stored
-    head, _, rest = record.partition(_BLANK_LINE)
-    version, *lines = head.decode(errors="replace").split("\r\n")
-    fields = (line.partition(":") for line in lines)
-    headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+    version, headers, rest = _split_message(record)
     length = int(headers.get("content-length", -1))
     if not version.startswith("WARC/") or not 0 <= length <= len(rest):
         raise ValueError("the index does not point at a whole WARC record")
-    if headers.get("content-type", "").startswith("application/http"):
-        return headers, rest[:length].partition(_BLANK_LINE)[2]
-    return headers, rest[:length]
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return Record(headers, None, {}, rest[:length])
+    first_line, http, body = _split_message(rest[:length])
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    status = _STATUS.match(first_line)
+    return Record(headers, status and int(status[1]), http, body)
 
 
 def format_index_line(uri: str, date: str, **fields) -> str:
@@ -91,3 +108,22 @@ def parse_index_line(line: bytes) -> dict | None:
     if not line.strip() or line.startswith(b"!meta 0 "):
         return None
     return json.loads(line.split(b" ", 2)[2])
+
+
+def _split_message(message: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The first line, the headers and the rest; WARC and HTTP share this layout."""
+    head, _, rest = message.partition(_BLANK_LINE)
+    first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    return first_line, {name.lower(): value.strip(" \t") for name, _, value in fields}, rest
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """Some writers join the chunks but keep the header, so a body without whole framing stays."""
+    chunks, at = [], 0
+    while size_line := _CHUNK_SIZE.match(body, at):
+        if not (size := int(size_line[1], 16)):
+            return b"".join(chunks)
+        at = min(size_line.end() + size, len(body))
+        chunks.append(body[size_line.end() : at])
+    return body

@@ -25,6 +25,7 @@ from ridetide.llm.execution import (
     content_digest,
     create_file,
     join_side,
+    narrowed,
     open_file,
     ship_package,
     stored,
@@ -55,6 +56,10 @@ _RECORDS = pa.schema(
         "date": pa.string(),
         "page_id": pa.int64(),
         "original_record_id": pa.string(),
+        "declared_digest": pa.string(),
+        "status": pa.int32(),
+        "content_type": pa.string(),
+        "content_encoding": pa.string(),
         "payload": pa.binary(),
     }
 )
@@ -102,7 +107,8 @@ def write_packages(
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    planned = rows.join(join_side(stored(repeated.drop("copies"))), "content", "left")
+    originals = join_side(stored(repeated.drop("copies")), "original.url")
+    planned = rows.join(originals, "content", "left")
     write_table(planned.mapInArrow(write, "file string"), target.path("manifest"))
     return written_packages(spark, folder)
 
@@ -136,8 +142,9 @@ def read_indexes(packages: DataFrame) -> DataFrame:
 def read_records(ranges: DataFrame) -> DataFrame:
     """Fetch the records at some rows of ``read_indexes``.
 
-    Gives record_id, record_type, url, date, page_id, payload and, for a revisit, whose own payload
-    is empty, the ``original_record_id``.
+    Gives record_id, record_type, url, date, page_id, and the payload with its declared_digest and
+    the HTTP status, content_type and content_encoding. A revisit has an empty payload, and may name
+    its ``original_record_id``. What a record does not state is null.
     """
     ship_package(ranges.sparkSession)
 
@@ -160,18 +167,26 @@ def read_records(ranges: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit its original's ``inherited`` columns, and its page_id as ``refers_to``.
 
-    They are null if the original is not among ``records``, which is read three times.
+    A revisit that names no record takes, of those with its declared digest, the one of the largest
+    page_id. The columns are null if the original is not among ``records``, which is read four times
+    and so is best stored.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     held = records.where(~is_revisit)
-    originals = held.where(F.col("record_id").isNotNull()).select(
-        F.col("record_id").alias("original_record_id"),
-        F.col("page_id").alias("refers_to"),
-        *inherited,
+    wanted = F.sha2(F.coalesce("original_record_id", "declared_digest"), 256)
+    revisits = records.where(is_revisit).withColumn("reference", wanted).drop(*inherited)
+    references = F.array_compact(F.array(F.sha2("record_id", 256), F.sha2("declared_digest", 256)))
+    offered = held.select(
+        F.explode(references).alias("reference"),
+        F.struct(F.col("page_id").alias("refers_to"), *inherited).alias("original"),
     )
-    key = ["original_record_id"]
-    revisits = records.where(is_revisit).drop(*inherited)
-    resolved = join_groups(revisits, originals.dropDuplicates(key), key, "left")
+    originals = (
+        narrowed(offered, revisits.select("reference").distinct())
+        .groupBy("reference")
+        .agg(F.max_by("original", F.struct("original.refers_to")).alias("original"))
+        .select("reference", "original.*")
+    )
+    resolved = join_groups(revisits, originals, ["reference"], "left").drop("reference")
     return held.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -249,7 +264,8 @@ def _fetch(file: pa.NativeFile, request: list[dict]) -> list[dict]:
     records = []
     for entry in request:
         at = entry["offset"] - start
-        headers, payload = warc_records.parse_record(content[at : at + entry["length"]])
+        stored_record = content[at : at + entry["length"]]
+        headers, status, http, payload = warc_records.parse_record(stored_record)
         page_id = headers.get("warc-page-id", "")
         records.append(
             {
@@ -259,6 +275,10 @@ def _fetch(file: pa.NativeFile, request: list[dict]) -> list[dict]:
                 "date": headers.get("warc-date"),
                 "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
                 "original_record_id": headers.get("warc-refers-to"),
+                "declared_digest": headers.get("warc-payload-digest"),
+                "status": status,
+                "content_type": http.get("content-type"),
+                "content_encoding": http.get("content-encoding"),
                 "payload": payload,
             }
         )

@@ -13,7 +13,7 @@ STORED, DEFLATED = 0, 8
 _END = b"PK\x05\x06", struct.Struct("<4xHH2xHIIH")
 _ZIP64_LOCATOR = b"PK\x06\x07", struct.Struct("<8xQ4x")
 _ZIP64_END = b"PK\x06\x06", struct.Struct("<16xII8xQQQ")
-_CENTRAL_HEADER = b"PK\x01\x02", struct.Struct("<8xHH8xIIHHH8xI")
+_CENTRAL_HEADER = b"PK\x01\x02", struct.Struct("<8xHH4xIIIHHH8xI")
 _LOCAL_HEADER = b"PK\x03\x04", struct.Struct("<26xHH")
 
 _ZIP64_EXTRA, _SEE_ZIP64 = 1, 0xFFFFFFFF
@@ -27,6 +27,7 @@ class Member(NamedTuple):
 
     name: str
     method: int
+    crc32: int
     size: int
     compressed_size: int
     header_offset: int
@@ -37,14 +38,15 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
     entries, size, offset = _locate_directory(file)
     directory, members, at = file.read_at(size, offset), [], 0
     for _ in range(entries):
-        flags, method, compressed, plain, *lengths, header = _unpack(_CENTRAL_HEADER, directory, at)
+        fields = _unpack(_CENTRAL_HEADER, directory, at)
+        flags, method, crc32, compressed, plain, *lengths, header = fields
         name_at = at + _CENTRAL_HEADER[1].size
         extra_at, at = name_at + lengths[0], name_at + sum(lengths)
         name = directory[name_at:extra_at].decode("utf-8" if flags & _HAS_UTF8_NAME else "cp437")
         if flags & _IS_ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
         extra = directory[extra_at : extra_at + lengths[1]]
-        members.append(Member(name, method, *_widened([plain, compressed, header], extra)))
+        members.append(Member(name, method, crc32, *_widened([plain, compressed, header], extra)))
     return members
 
 
@@ -56,7 +58,10 @@ def data_offset(file: pa.NativeFile, member: Member) -> int:
 
 
 def read_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """The lines of a stored or deflated member, a chunk at a time; ``.gz`` is unpacked as well."""
+    """The lines of a stored or deflated member, a chunk at a time; ``.gz`` is unpacked as well.
+
+    A member that does not have the directory's checksum is an error once it has been read.
+    """
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"{member.name} has the unsupported compression method {member.method}")
     start = data_offset(file, member)
@@ -65,6 +70,7 @@ def read_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in starts)
     if member.method == DEFLATED:
         chunks = _inflated(chunks, -zlib.MAX_WBITS)
+    chunks = _verified(chunks, member)
     if member.name.endswith(".gz"):
         chunks = _inflated(chunks, 16 + zlib.MAX_WBITS)
     rest = b""
@@ -116,6 +122,15 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
     return values
 
 
+def _verified(chunks: Iterable[bytes], member: Member) -> Iterator[bytes]:
+    checksum = 0
+    for chunk in chunks:
+        checksum = zlib.crc32(chunk, checksum)
+        yield chunk
+    if checksum != member.crc32:
+        raise ValueError(f"{member.name} is damaged")
+
+
 def _inflated(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
     """Unpack one compressed stream after another, never more than a chunk at a time."""
     stream = zlib.decompressobj(window_bits)

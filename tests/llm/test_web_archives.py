@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from ridetide.equivalent_sql import equivalent_sql
-from ridetide.llm import queries, web_archives, zip_directory
+from ridetide.llm import queries, warc_records, web_archives, zip_directory
 from tests.llm.support import counted, prose, table
 from tests.support import assert_same_rows
 
@@ -45,11 +45,20 @@ def package_of(members: dict[str, bytes], deflated=(), comment=b"") -> bytes:
     return content.getvalue()
 
 
-def index_line(offset: int = 0) -> bytes:
-    fields = dict(url="u", filename="a.warc", offset=str(offset), length=len(FOREIGN_RECORD))
+def index_line(offset: int = 0, record: bytes = FOREIGN_RECORD) -> bytes:
+    fields = dict(url="u", filename="a.warc", offset=str(offset), length=len(record))
     return f"u 2025 {json.dumps(fields)}\n".encode()
 
 
+def http_record(http: str, body: bytes = b"", kind: str = "response", digest: str = "A") -> bytes:
+    block = f"HTTP/1.1 404 Not Found\r\n{http}\r\n\r\n".encode() + body
+    head = (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+        f"Content-Type: application/http;\r\n msgtype=response\r\nContent-Length: {len(block)}"
+    )
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 def test_the_directory_leads_to_every_member(monkeypatch, zip64):
     if zip64:
@@ -73,6 +82,27 @@ def test_a_file_that_was_cut_off_is_refused(kept):
         zip_directory.read_directory(pa.BufferReader(package_of({"a": b"b"})[:kept]))
 
 
+def test_an_index_that_lost_a_line_to_damage_is_refused():
+    blanked = package_of({"index": b"first\nsecond\n"}).replace(b"second", b"      ")
+    file = pa.BufferReader(blanked)
+    with pytest.raises(ValueError, match="index is damaged"):
+        list(zip_directory.read_lines(file, *zip_directory.read_directory(file)))
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (b"3;name=value\r\na\r\n\r\nA\r\n0123456789\r\n0\r\nLate: 1\r\n\r\n", b"a\r\n0123456789"),
+        (b"0\r\n\r\n", b""),
+        (b"<p>joined by the writer</p>", None),
+        (b"facade" * 9 + b"\r\nonly looks like a size", None),
+    ],
+)
+def test_chunks_are_joined_and_other_bodies_left_alone(body, payload):
+    record = warc_records.parse_record(http_record("Transfer-Encoding: Chunked", body))
+    assert record.payload == (body if payload is None else payload)
+
+
 def test_pages_come_back_whole_from_valid_packages(spark, tmp_path):
     folder, pages = tmp_path / "the packages", table(spark, ODD_PAGES, PAGES)
     packages = web_archives.write_packages(pages, str(folder), package_records=3)
@@ -105,11 +135,11 @@ def test_the_query_returns_what_its_sql_does(spark, folder_with, rows):
 
 @pytest.fixture
 def read_package(spark, tmp_path):
-    def read(content: bytes) -> Counter:
+    def read(content: bytes, columns=("record_type", "page_id", "payload")) -> Counter:
         (tmp_path / "other.wacz").write_bytes(content)
         packages = spark.createDataFrame([((tmp_path / "other.wacz").as_uri(),)], "path string")
         found = web_archives.read_records(web_archives.read_indexes(packages))
-        return counted(found, "record_type", "page_id", "payload")
+        return counted(web_archives.resolve_revisits(found), *columns)
 
     return read
 
@@ -124,6 +154,23 @@ def test_only_the_indexed_ranges_of_a_foreign_package_are_read(read_package):
     assert read_package(package_of(members)) == {("resource", None, b"a\r\n\r\nb"): 2}
 
 
+def test_foreign_revisits_find_their_original_by_its_digest(read_package):
+    http = "Content-Type: text/html;\r\n\tcharset=latin-1\r\nContent-Encoding: br"
+    held = [http_record(http, b"page")] * 2
+    revisits = [http_record(http, kind="revisit", digest=digest) for digest in "AB"]
+    archive, index = b"", b""
+    for record in held + revisits:
+        archive, index = archive + record, index + index_line(len(archive), record)
+    package = package_of({"indexes/a.cdxj": index, "archive/a.warc": archive})
+    columns = ("record_type", "payload", "status", "content_type", "content_encoding")
+    stated = (404, "text/html; charset=latin-1", "br")
+    assert read_package(package, columns) == {
+        ("response", b"page", *stated): 2,
+        ("revisit", b"page", *stated): 1,
+        ("revisit", None, *stated): 1,
+    }
+
+
 @pytest.mark.parametrize(
     ("indexes", "deflated", "complaint"),
     [
