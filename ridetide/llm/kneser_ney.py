@@ -4,6 +4,7 @@ The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Tech
 Modeling" (1998), with one discount for each order.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ridetide.llm.ragged import hash_rows, offsets_of, ranges
+from ridetide.llm.ragged import hash_rows, offsets_of, portions, ranges
+from ridetide.llm.words import byte_sizes
 
 # What a character costs that even the lowest order knows nothing about.
 UNIFORM_BITS = 16
@@ -31,7 +33,41 @@ def character_ngrams(texts: pa.Array, order: int) -> Ngrams:
     Texts are put in lower case and begin and end with a space. Each run of ASCII characters other
     than letters becomes one space, since digits and punctuation say little about the language.
     """
-    padded = [f"{' ' * order}{text} " for text in pc.utf8_lower(texts.fill_null("")).to_pylist()]
+    return _ngrams([f"{' ' * order}{text} " for text in _lowered(texts)], order)
+
+
+def ngram_slices(texts: pa.Array, order: int, size: int) -> Iterator[tuple[slice, Ngrams]]:
+    """The ``character_ngrams``, fewer than about twice ``size`` at a time, with their rows.
+
+    A longer text comes in several slices, since its n-grams take some thirty times its bytes.
+    """
+    sizes = byte_sizes(texts)
+    for start, end in portions(sizes, size):
+        # Only the last text of a portion can be too long.
+        split = end - 1 if sizes[end - 1] > size else end
+        if start < split:
+            yield slice(start, split), character_ngrams(texts[start:split], order)
+        for text in _lowered(texts[split:end]):
+            for ngrams in _piece_by_piece(f"{text} ", order, size):
+                yield slice(split, end), ngrams
+
+
+def _lowered(texts: pa.Array) -> list[str]:
+    return pc.utf8_lower(texts.fill_null("")).to_pylist()
+
+
+def _piece_by_piece(text: str, order: int, size: int) -> Iterator[Ngrams]:
+    """Each piece goes on from the last n-gram before it, so the cuts leave no trace."""
+    context = " " * order
+    for start in range(0, len(text), size):
+        ngrams = _ngrams([context + text[start : start + size]], order)
+        if len(ngrams.codes):
+            context = "".join(map(chr, ngrams.distinct[ngrams.codes[-1]]))
+            yield ngrams
+
+
+def _ngrams(padded: list[str], order: int) -> Ngrams:
+    """The first ``order`` characters of each text are only the context of those that follow."""
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     starts = offsets_of(list(map(len, padded)))
     margins = np.full(len(padded), order)

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetide.llm.execution import Store, ship_package, stored_steps, text_or_empty
-from ridetide.llm.kneser_ney import UNIFORM_BITS, HashedNgrams, KneserNey, character_ngrams
-from ridetide.llm.ragged import as_binary, from_binary, portions, sums
-from ridetide.llm.words import byte_sizes, text_slices
+from ridetide.llm.kneser_ney import UNIFORM_BITS, HashedNgrams, KneserNey, ngram_slices
+from ridetide.llm.ragged import as_binary, from_binary, sums
 from ridetide.llm.worker_memory import release_after_task
 
 UNDETERMINED = "und"
@@ -41,14 +40,14 @@ class LanguageIdentifier:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character, with a column for each language, and each text's characters."""
-        bits, lengths = np.zeros((len(texts), len(self.models))), np.ones(len(texts))
-        for start, end in portions(byte_sizes(texts), _SLICE_BYTES):
-            ngrams = character_ngrams(texts[start:end], self.order)
+        bits, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts))
+        for rows, ngrams in ngram_slices(texts, self.order, _SLICE_BYTES):
             hashed = HashedNgrams(ngrams.distinct)
-            lengths[start:end] = np.maximum(np.diff(ngrams.offsets), 1)
+            lengths[rows] += np.diff(ngrams.offsets)
             for column, model in enumerate(self.models.values()):
                 costs = model.bits(hashed).take(ngrams.codes)
-                bits[start:end, column] = sums(costs, ngrams.offsets, np.float64)
+                bits[rows, column] += sums(costs, ngrams.offsets, np.float64)
+        lengths = np.maximum(lengths, 1)
         return bits / lengths[:, None], lengths
 
     def verdicts(self, texts: pa.Array, has_letter: np.ndarray) -> pa.StructArray:
@@ -156,9 +155,8 @@ def _count_ngrams(texts: DataFrame, order: int, max_ngrams: int) -> DataFrame:
         release_after_task()
         for batch in batches:
             for language in pc.unique(batch["lang"]):
-                own = batch.filter(pc.equal(batch["lang"], language))
-                for rows in text_slices([own], 2 * _SLICE_BYTES):
-                    distinct, codes, _ = character_ngrams(rows["text"], order)
+                own = batch["text"].filter(pc.equal(batch["lang"], language))
+                for _, (distinct, codes, _) in ngram_slices(own, order, 2 * _SLICE_BYTES):
                     ngrams = as_binary(distinct.ravel(), np.arange(len(distinct) + 1) * order)
                     columns = [pa.repeat(language, len(ngrams)), ngrams, np.bincount(codes)]
                     yield pa.record_batch(columns, ["lang", "ngram", "count"])

@@ -1,16 +1,25 @@
 """The character models against their formula, and identification on held-out made-up texts."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridetide.llm import queries
-from ridetide.llm.kneser_ney import UNIFORM_BITS, HashedNgrams, KneserNey, character_ngrams
+from ridetide.llm.kneser_ney import (
+    UNIFORM_BITS,
+    HashedNgrams,
+    KneserNey,
+    character_ngrams,
+    ngram_slices,
+)
 from ridetide.llm.language_id import fit_language_identifier, with_language, without_rejected
 from tests.llm.support import SYLLABLES, counted, doc, odd_documents, prose, table
 from tests.support import records
@@ -39,6 +48,16 @@ def test_ngrams_ignore_case_digits_and_punctuation():
     assert spelled("1. Ab, 42 É", 3) == ["  a", " ab", "ab ", "b é", " é "]
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aBİΣ .1\U0001f3a2", max_size=30)), st.integers(1, 12))
+def test_slices_of_any_size_hold_the_ngrams_of_whole_texts(texts, size):
+    found = [[] for _ in texts]
+    for rows, (distinct, codes, offsets) in ngram_slices(pa.array(texts, pa.string()), 3, size):
+        for ngrams, own in zip(found[rows], np.split(codes, offsets[1:-1]), strict=True):
+            ngrams += ("".join(map(chr, ngram)) for ngram in distinct[own])
+    assert found == [spelled(text or "", 3) for text in texts]
+
+
 def test_probabilities_follow_the_kneser_ney_formula():
     training, text = prose(80, 1), f"{prose(10, 2)} {prose(5, 3, 'fr')}"
     seen, asked = (character_ngrams(pa.array([some]), 4) for some in (training, text))
@@ -70,6 +89,15 @@ def test_the_whole_text_counts_not_its_beginning(spark, identifier):
     assert with_language(table(spark, [doc(1, text)]), identifier).first().lang_pred == "fr"
 
 
+def test_a_huge_text_needs_little_more_memory_than_a_few_copies_of_it(identifier):
+    texts = pa.array([f"{prose(2_000, 1)} " * 1_000])
+    tracemalloc.start()
+    _, (length,) = identifier.cross_entropies(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert length == len(texts[0].as_py()) and peak < 8 * length
+
+
 def test_odd_rows_and_held_out_labels(spark, folder_with):
     def is_held_out(doc_id):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 0
