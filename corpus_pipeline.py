@@ -6,6 +6,12 @@ rows of ``docs`` with all their columns, whatever these are called. Ids may be n
 texts of any length are read whole, and no rows give no rows.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.llm.decontamination import benchmark_matches, without_contaminated
@@ -15,7 +21,10 @@ from ridetide.llm.mixing import plan_mix
 from ridetide.llm.near_duplicates import one_of_each_class, text_classes
 from ridetide.llm.phrase_index import write_postings
 from ridetide.llm.queries import cycling_weights, read_table, token_checksums
-from ridetide.session import working_folder
+from ridetide.session import build_session, working_folder
+from ridetide.sources.files import Folder
+
+log = logging.getLogger("corpus_pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +84,38 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to the documents, storing each one's result as Parquet for the next.
 
+    A stage's table is removed once the next is written, so there are never more than two.
     The token files go to ``token_folder``; without one they last as long as the application.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with stored_steps(spark) as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir, token_folder)
+    if token_folder:
+        last = partial(last, folder=token_folder)
+    with ExitStack() as latest:
+        for name, stage in filters:
+            with latest.pop_all():
+                store = latest.enter_context(stored_steps(spark))
+                docs = store(stage(spark, docs, sf_dir))
+            log.info("%s left %d documents", name, docs.count())
+        return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job, and report what each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session()
+    # The last stage would refuse such a folder too, but only after all the others have run.
+    if Folder(spark, options.tokens).exists("manifest"):
+        parser.error(f"{options.tokens} already holds token files")
+    written = run(spark, options.tables, options.tokens)
+    totals = written.selectExpr("count(*)", "nvl(sum(n_tokens), 0)").first()
+    log.info("read back %d documents of %d tokens", *totals)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,8 @@
 """The stages in turn, on a made-up corpus with one planted case for each."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -43,3 +45,29 @@ def test_a_corpus_of_which_nothing_is_left_gives_no_tokens(spark, folder_with, r
     folder_with([], "benchmark", BENCHMARK)
     assert corpus_pipeline.run(spark, folder_with(rows), str(tmp_path / "tokens")).collect() == []
     assert (tmp_path / "tokens" / "manifest").exists()
+
+
+def test_a_stage_s_table_goes_once_the_next_is_written_and_the_input_stays(
+    spark, folder_with, monkeypatch
+):
+    inputs, existing = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Path(unquote(urlparse(docs.inputFiles()[0]).path)))
+        existing.append([number for number, file in enumerate(inputs) if file.exists()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    corpus_pipeline.run(spark, folder_with(CLEAN))
+    assert existing == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
+def test_the_job_refuses_a_used_folder_before_it_reads_anything(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    (tmp_path / "manifest").mkdir()
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path / "no tables"), str(tmp_path)])
+    assert "already holds token files" in capsys.readouterr().err
