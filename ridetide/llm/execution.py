@@ -15,6 +15,7 @@ from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetide.llm.words import SLICE_BYTES
 from ridetide.session import scratch_folder, session_settings, working_folder
 from ridetide.sources.files import Folder
 
@@ -28,13 +29,16 @@ MAX_BROADCAST_TEXT_BYTES = 16 << 20
 # corpus. Spark would otherwise keep them until a garbage collection happens to release them.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Tasks work a slice at a time, so larger batches only sit in the buffers of the JVM and the worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
 def write_table(rows: DataFrame, path: str, **options) -> DataFrame:
     """Write ``rows`` as Parquet and return the table, which outlives any executor."""
     spark = rows.sparkSession
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, _FREE_SHUFFLES | _SMALL_BATCHES):
         rows.write.parquet(path, compression="zstd", **options)
     return spark.read.schema(rows.schema).parquet(path)
 

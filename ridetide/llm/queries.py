@@ -110,7 +110,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned without the fifth of them that is ``held_out``."""
     docs = read_table(spark, data_dir, "documents")
     identifier = fit_language_identifier(docs.where(~_is_in_fold(0)))
-    return with_language(docs.select("doc_id", _is_in_fold(0), "text"), identifier).drop("text")
+    identified = with_language(docs.select("doc_id", _is_in_fold(0), "text"), identifier)
+    return stored(identified.drop("text"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
