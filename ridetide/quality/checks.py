@@ -6,9 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.functions.measures import total
 from ridetide.operators.joins import join_groups, join_splittable, stack, with_park_name
-from ridetide.session import cached, run_together, written_out
+from ridetide.operators.sieve import may_be_among
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
+from ridetide.session import run_together, working_folder, written_out
+from ridetide.sources.files import COMPACT_PARQUET, write_counted
 from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES, Table, TableSource
 from ridetide.sources.warehouse import Warehouse
 
@@ -49,14 +52,20 @@ class QualityReport:
 
 
 def run_quality_tests(raw: TableSource, warehouse: Warehouse) -> QualityReport:
-    """Run every test, on one scan of each table, and replace the stored failing rows."""
+    """Run every test, on one scan of each table, and replace the stored failing rows.
+
+    The scan leaves a compressed working copy, of which only the rows that may fail are shuffled.
+    """
     with warehouse.commit("quality") as commit:
 
         def test(checked: CheckedTable) -> DataFrame:
-            whole_rows = raw.read(checked.table).groupBy(*checked.table.columns)
-            with cached(whole_rows.count()) as counted:
-                suspects = written_out(_suspects(checked, counted, raw.read(PARKS)))
-                (total_rows,) = counted.agg(total("count")).first()
+            table, parks = checked.table, raw.read(PARKS)
+            with working_folder(raw.spark, "quality") as folder:
+                total_rows = write_counted(raw.read(table), f"{folder}/rows", **COMPACT_PARQUET)
+                rows = raw.spark.read.schema(table.schema).parquet(f"{folder}/rows")
+                doubtful = rows.where(_may_fail(checked, rows, parks))
+                counted = written_out(doubtful.groupBy(*table.columns).count())
+            suspects = written_out(_suspects(checked, counted, parks))
             commit.write(checked.failures, _failures(checked, suspects))
             return _tally(checked, total_rows, commit.written(checked.failures))
 
@@ -64,6 +73,25 @@ def run_quality_tests(raw: TableSource, warehouse: Warehouse) -> QualityReport:
     return QualityReport(stack(tallies))
 
 
+def _may_fail(checked: CheckedTable, rows: DataFrame, parks: DataFrame) -> Column:
+    """Holds for every failing row, for all rows of a repeated key, and for a few sound ones."""
+
+    def repeats(hashes: DataFrame) -> DataFrame:
+        return hashes.groupBy("ride", "key").count().where("count > 1").select("key")
+
+    key, park = F.xxhash64(*checked.key), F.xxhash64("park_id")
+    keyed = rows.dropna(subset=list(checked.key))
+    hashes = keyed.select(F.hash("ride_id").alias("ride"), key.alias("key"))
+    repeated = by_key_size(hashes, ["ride"], MAX_KEY_ROWS, repeats, repeats)
+    unlisted = with_park_name(rows.select("park_id").distinct(), parks).where("park_name IS NULL")
+    return (
+        F.col("ride_id").isNull()
+        | (F.col(checked.minutes) < 0)
+        | may_be_among(park, unlisted.select(park))
+        | may_be_among(key, repeated)
+    )
+
+
 def _suspects(checked: CheckedTable, counted: DataFrame, parks: DataFrame) -> DataFrame:
     """Those distinct rows, each with its ``count``, that any test points at; a flag per test."""
     key = list(checked.key)
