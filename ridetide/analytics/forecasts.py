@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, hours_between, instant, shifted, utc_hour
 from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_hours, ride_waits
-from ridetide.operators.joins import join_groups, large
+from ridetide.operators.joins import join_groups, large, stack
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
+from ridetide.session import written_out
 from ridetide.sources.documents import forecast_items, parse_live
 from ridetide.sources.tables import Table
 
@@ -27,6 +30,10 @@ def final_predictions(forecasts: DataFrame) -> DataFrame:
         .withColumn("wait_hour", utc_hour("forecasted_time"))
         .where(F.col("wait_time").isNotNull() & (F.col("collected_at") < F.col("wait_hour")))
     )
+    return by_key_size(ahead, ["ride_id"], MAX_KEY_ROWS, _last_pulls, _last_pulls)
+
+
+def _last_pulls(ahead: DataFrame) -> DataFrame:
     pulls = ahead.groupBy(*RIDE_HOUR, "collected_at").agg(F.avg("wait_time").alias("wait_time"))
     return pulls.groupBy(*RIDE_HOUR).agg(
         F.max("collected_at").alias("predicted_at"),
@@ -36,16 +43,30 @@ def final_predictions(forecasts: DataFrame) -> DataFrame:
 
 def accuracy(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Predicted against actual wait, for every ride and hour that has both."""
-    return with_errors(final_predictions(forecasts), waits)
+    return with_errors(written_out(final_predictions(forecasts)), waits)
 
 
 def with_errors(predictions: DataFrame, waits: DataFrame) -> DataFrame:
-    """The ``accuracy`` of ``final_predictions`` that are already at hand."""
+    """The ``accuracy`` of ``final_predictions`` that are already stored."""
     error = F.col("predicted_wait") - F.col("actual_wait")
-    matched = predictions.join(large(ride_hours(waits)), RIDE_HOUR)
+    both = stack([predictions, _posted_by_hour(waits)])
+    matched = by_key_size(both, ["ride_id"], MAX_KEY_ROWS, _side_by_side, _side_by_side)
     return matched.withColumns({"error_minutes": error, "absolute_error": F.abs(error)})
 
 
+def _posted_by_hour(waits: DataFrame) -> DataFrame:
+    return ride_waits(waits).select("ride_id", utc_hour().alias("wait_hour"), "standby_wait")
+
+
+def _side_by_side(both: DataFrame) -> DataFrame:
+    hours = both.groupBy(*RIDE_HOUR).agg(
+        F.max("predicted_at").alias("predicted_at"),
+        F.max("predicted_wait").alias("predicted_wait"),
+        F.avg("standby_wait").alias("actual_wait"),
+    )
+    return hours.dropna(subset=["predicted_at", "actual_wait"])
+
+
 def error_by_lead(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Forecast error per park and hours of notice. A forecast that was loaded twice counts once."""
     ahead = (

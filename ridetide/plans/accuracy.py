@@ -1,4 +1,4 @@
-"""Keep the forecast accuracy mart current by recomputing only the hours that new raw rows touch.
+"""Keep the forecast accuracy mart current by recomputing only the ride-hours that new rows touch.
 
 The raw forecasts are stored by the day of their pull, and any earlier pull may be about a given
 hour. So each ride-hour's last forecast is kept beside the mart, by the day that it is about.
@@ -8,10 +8,14 @@ import json
 from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.analytics.forecasts import ACCURACY_MART, RIDE_HOUR, final_predictions, with_errors
+from ridetide.functions.clock import utc_hour
+from ridetide.operators.grains import ride_waits
 from ridetide.operators.joins import stack
+from ridetide.operators.sieve import may_be_among
 from ridetide.session import run_together
 from ridetide.sources.files import Folder
 from ridetide.sources.periods import Hours
@@ -47,10 +51,13 @@ def update_accuracy(warehouse: Warehouse) -> int:
             partial(Hours.of, ahead),
             partial(Hours.of, ahead, "forecasted_time"),
         )
-        _update_predictions(commit, pulled, predicted)
+        is_first_build = not any(taken_in.values())
+        touched = F.lit(True) if is_first_build else _touched(new_rows[RAW_WAIT_TIMES], ahead)
+        _update_predictions(commit, pulled, predicted, touched)
         hours = posted | predicted
-        sides = hours.read(commit, FINAL_PREDICTIONS), hours.read(commit, RAW_WAIT_TIMES)
-        hours.replace(commit, CURRENT_ACCURACY, with_errors(*sides))
+        predictions = hours.read(commit, FINAL_PREDICTIONS).where(touched)
+        waits = _with_hour(hours.read(commit, RAW_WAIT_TIMES), "collected_at").where(touched)
+        hours.replace(commit, CURRENT_ACCURACY, with_errors(predictions, waits), touched)
         progress = Folder(warehouse.spark, commit.new_folder(PROGRESS.name))
         progress.write_text(NOTE, json.dumps(newest))
     return len(hours.numbers)
@@ -62,17 +69,32 @@ def _progress(warehouse: Warehouse, commit: Commit) -> dict[str, str]:
     return {RAW_WAIT_TIMES.name: "", RAW_FORECAST.name: ""}
 
 
-def _update_predictions(commit: Commit, pulled: Hours, hours: Hours) -> None:
-    """Merge in what the pulls of the hours ``pulled`` forecast for ``hours``.
+def _with_hour(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("wait_hour", utc_hour(time))
 
-    The pulls are read whole from the raw table, so a stored pull's new mean replaces its old.
+
+def _touched(waits: DataFrame, forecasts: DataFrame) -> Column:
+    """Holds for the ride-hours of the new rows, and for a few others that come out as they were.
+
+    Among many parks some document is late for nearly every hour, so hours alone spare little.
+    """
+    new = [_with_hour(ride_waits(waits), "collected_at"), _with_hour(forecasts, "forecasted_time")]
+    ride_hour = F.xxhash64(*RIDE_HOUR)
+    return may_be_among(ride_hour, stack(new).select(ride_hour))
+
+
+def _update_predictions(commit: Commit, pulled: Hours, hours: Hours, touched: Column) -> None:
+    """Merge in what the pulls of the hours ``pulled`` forecast for the ``touched`` of ``hours``.
+
+    The pulls are read anew from the raw table, so a stored pull's new mean replaces its old.
     """
     pulls = pulled.read(commit, RAW_FORECAST).where(hours.contain("forecasted_time"))
-    arrived = final_predictions(pulls).withColumn("is_new", F.lit(1))
-    both = stack([hours.read(commit, FINAL_PREDICTIONS), arrived])
+    arrived = final_predictions(_with_hour(pulls, "forecasted_time").where(touched))
+    stored = hours.read(commit, FINAL_PREDICTIONS).where(touched)
+    both = stack([stored, arrived.withColumn("is_new", F.lit(1))])
     recency = F.expr("2 * unix_micros(predicted_at) + nvl(is_new, 0)")
     latest = both.groupBy(*RIDE_HOUR).agg(
         F.max("predicted_at").alias("predicted_at"),
         F.max_by("predicted_wait", recency).alias("predicted_wait"),
     )
-    hours.replace(commit, FINAL_PREDICTIONS, latest)
+    hours.replace(commit, FINAL_PREDICTIONS, latest, touched)

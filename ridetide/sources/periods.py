@@ -48,7 +48,9 @@ class Hours:
         starts = sorted(number for number in self.numbers if number - 1 not in self.numbers)
         ends = sorted(number + 1 for number in self.numbers if number + 1 not in self.numbers)
         if len(starts) > MAX_RANGES:
-            is_listed = f"{_hour_number_sql(time)} IN ({', '.join(map(str, self.numbers))})"
+            # A list of INT would become a switch too long for the JVM to compile, not a hash set.
+            listed = ", ".join(f"{number}L" for number in self.numbers)
+            is_listed = f"floor(unix_seconds({time}) / 3600) IN ({listed})"
             return F.expr(f"{_range_sql(time, starts[0], ends[-1])} AND {is_listed}")
         return F.expr(" OR ".join(_range_sql(time, *span) for span in zip(starts, ends)) or "false")
 
@@ -56,12 +58,15 @@ class Hours:
         """The rows of a dated table in these hours; other days are not opened."""
         return commit.read(table, self.days).where(self.contain(table.dated_by))
 
-    def replace(self, commit: Commit, table: Table, rows: DataFrame) -> None:
-        """Put ``rows`` in place of these hours of a dated table.
+    def replace(
+        self, commit: Commit, table: Table, rows: DataFrame, only: Column | None = None
+    ) -> None:
+        """Put ``rows`` in place of these hours of a dated table, or of ``only`` some rows in them.
 
-        The other hours of the same days are carried over as they are; other days are not touched.
+        The other rows of the same days are carried over as they are; other days are not touched.
         """
-        kept = commit.read(table, self.days).where(~self.contain(table.dated_by))
+        is_replaced = self.contain(table.dated_by) & (F.lit(True) if only is None else only)
+        kept = commit.read(table, self.days).where(~is_replaced)
         commit.write(table, kept.unionByName(table.conform(rows)))
         commit.replace_days(table, self.days)
 

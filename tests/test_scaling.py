@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetide.operators.sieve import may_be_among
+from ridetide.plans import accuracy
 from ridetide.quality import checks
-from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES
-from tests.support import frame, values, wait
+from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES
+from tests.support import forecast, frame, values, wait
 
 PULL = "2025-11-09 15:00"
 
@@ -41,3 +42,16 @@ def test_the_quality_tests_compare_only_doubtful_rows_whole(spark, warehouse, mo
     failed = checks.run_quality_tests(warehouse, warehouse).results.where("NOT passed")
     assert values(failed, "test_name", "failing_rows", "total_rows") == [("repeated_key", 1, 1001)]
     assert sum(compared) < 50
+
+
+def test_a_late_wait_recomputes_its_ride_and_not_its_whole_hour(spark, warehouse, monkeypatch):
+    predicted = [forecast("2025-11-09", PULL, 30, f"r{n}") for n in range(500)]
+    warehouse.store(RAW_FORECAST, frame(spark, RAW_FORECAST, predicted))
+    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, one_pull(500)))
+    accuracy.update_accuracy(warehouse)
+    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, [wait(PULL, 40)]))
+    recomputed = sizes_given_to(monkeypatch, accuracy, "with_errors", 1)
+    accuracy.update_accuracy(warehouse)
+    errors = values(warehouse.read(accuracy.CURRENT_ACCURACY), "error_minutes")
+    assert errors == [(5,)] + [(20,)] * 499
+    assert sum(recomputed) < 25
