@@ -21,7 +21,7 @@ from ridetide.functions.measures import (
 )
 from ridetide.operators.joins import stack, with_park_name
 from ridetide.operators.ranking import keep_greatest
-from ridetide.operators.skew import KeySet
+from ridetide.operators.skew import KeySet, Transform
 from ridetide.session import cached
 from ridetide.sources.tables import RAW_WEATHER
 
@@ -38,6 +38,7 @@ SNAPSHOT_ORDER = (
 )
 
 ROWS_PER_FILE = 1_000_000
+MAX_RIDE_DAY_ROWS = 50_000
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -60,6 +61,29 @@ def local_ride_waits(waits: DataFrame) -> DataFrame:
     return ride_waits(waits).withColumns({"local_date": local_date(), "hour_of_day": local_hour()})
 
 
+def by_day_and_ride(
+    rows: DataFrame, collapse: Transform, max_ride_rows: int = MAX_RIDE_DAY_ROWS
+) -> DataFrame:
+    """Shuffle the rows so that each ``_task`` has a file's worth of one day's rides.
+
+    That serves both a grouping by ``_task`` and ride, and a write by day. Rides with over
+    ``max_ride_rows`` in a day first lose their copies to ``collapse``, and are then spread out.
+    """
+    keyed = rows.withColumn("_hash", F.xxhash64("ride_id"))
+    with cached(keyed.groupBy("_hash", utc_date().alias("day")).count()) as sizes:
+        hot = KeySet(sizes.where(F.col("count") > max_ride_rows).select("_hash").distinct())
+        day_rows = [count for _, count in sizes.groupBy("day").sum("count").collect()]
+    if hot:
+        collapsed = collapse(hot.inside(keyed).drop("_hash"))
+        spread = collapsed.withColumn("_hash", F.xxhash64(*collapsed.columns))
+        keyed = stack([hot.outside(keyed), spread])
+    buckets = max(day_rows, default=0) // ROWS_PER_FILE + 1
+    tasks = max(len(day_rows), 1) * buckets
+    day = F.coalesce(F.unix_date(utc_date()), F.lit(0)).cast("long")
+    task = F.pmod(day * buckets + F.pmod("_hash", F.lit(buckets)), F.lit(tasks)).cast("int")
+    return keyed.withColumn("_task", task).drop("_hash").repartitionById(tasks, "_task")
+
+
 def greatest_snapshots(
     waits: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER, max_ride_rows: int = 50_000
 ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -27,6 +29,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+OPEN_FILES_SETTING, MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+_unsorted_writes: Counter[SparkSession] = Counter()
+_unsorted_writes_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,6 +81,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """During the block, a partitioned write keeps a few files open instead of sorting its rows.
+
+    Blocks may overlap in several threads. A session with a setting of its own keeps that.
+    """
+    with _unsorted_writes_lock:
+        is_ours = spark in _unsorted_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            _unsorted_writes[spark] += 1
+            spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _unsorted_writes_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

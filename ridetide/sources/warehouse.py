@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import as_utc, is_within, utc_date
-from ridetide.session import run_together, scratch_folder
-from ridetide.sources.files import Folder, write_counted
+from ridetide.session import run_together, scratch_folder, unsorted_writes
+from ridetide.sources.files import COMPACT_PARQUET, Folder, write_counted
 from ridetide.sources.tables import Table
 
 COMMITS, CLAIMS = "commit_log", "commit_claims"
@@ -178,7 +178,9 @@ class Warehouse:
         else:
             return write_counted(rows, self.folder.path(_part_name(table, None, write_id)))
         rows, path = rows.withColumn("write_id", F.lit(write_id)), self.folder.path(table.name)
-        return write_counted(rows, path, partitionBy=[column, "write_id"], **OWN_STAGING)
+        options = OWN_STAGING | COMPACT_PARQUET
+        with unsorted_writes(rows.sparkSession):
+            return write_counted(rows, path, partitionBy=[column, "write_id"], **options)
 
     def _all_parts(self, table: Table, only: Collection[Partition] | None = None) -> list[Part]:
         if only is not None and not only:

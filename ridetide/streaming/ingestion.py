@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.measures import total
+from ridetide.operators.grains import SNAPSHOT_KEY, by_day_and_ride
 from ridetide.operators.joins import stack
 from ridetide.plans.loads import unloaded, write_documents
 from ridetide.sources.landing import Source
@@ -15,7 +16,11 @@ from ridetide.sources.warehouse import Commit, Warehouse
 from ridetide.streaming.job import StreamJob
 
 DISTINCT_SNAPSHOTS = Table(
-    "distinct_snapshots", RAW_WAIT_TIMES.schema, dated_by="collected_at", append_only=True
+    "distinct_snapshots",
+    RAW_WAIT_TIMES.schema,
+    dated_by="collected_at",
+    append_only=True,
+    grouped_by_day=True,
 )
 
 
@@ -60,13 +65,18 @@ def dedupe_job(waits: DataFrame) -> StreamJob:
     """Store each distinct snapshot row once, however long after the first a copy arrives.
 
     A copy has its original's time, so only the stored rows of the batch's own hours are compared.
+    Rows are stored in the order of their rides, in which they take the least room.
     """
 
+    def distinct(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(rows.drop("is_stored").columns)
+        return copies.agg(F.max("is_stored").alias("is_stored"))
+
     def append_unseen(commit: Commit, batch: DataFrame) -> None:
         stored = Hours.of(batch).read(commit, DISTINCT_SNAPSHOTS)
         both = stack([batch, stored.withColumn("is_stored", F.lit(True))])
-        distinct = both.groupBy(batch.columns).agg(F.max("is_stored").alias("is_stored"))
-        commit.write(DISTINCT_SNAPSHOTS, distinct.where("is_stored IS NULL"))
+        unseen = distinct(by_day_and_ride(both, distinct)).where("is_stored IS NULL")
+        commit.write(DISTINCT_SNAPSHOTS, unseen.sortWithinPartitions(*SNAPSHOT_KEY))
 
     rows = DISTINCT_SNAPSHOTS.conform(waits)
     return StreamJob("dedupe_snapshots", rows, append_unseen, ignores_repeats=True)

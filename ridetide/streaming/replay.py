@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ridetide.session import run_together, scratch_folder
-from ridetide.sources.files import Folder
+from ridetide.sources.files import COMPACT_PARQUET, Folder
 from ridetide.sources.landing import JSON_OPTIONS, Landing, Source
 from ridetide.sources.warehouse import Warehouse
 from ridetide.streaming.job import StreamJob
@@ -44,7 +44,7 @@ class Feed:
             self._folder.move(file, self._name + file.removeprefix(WAITING))
 
     def _write(self, path: str, rows_per_file: int) -> None:
-        self._rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        self._rows.write.options(maxRecordsPerFile=rows_per_file, **COMPACT_PARQUET).parquet(path)
 
 
 class DocumentFeed(Feed):

@@ -1,13 +1,18 @@
 """How much the jobs shuffle, recompute and hold in a task. The rows are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ridetide.catalog import all_queries
+from ridetide.operators import grains
 from ridetide.operators.sieve import may_be_among
 from ridetide.plans import accuracy
 from ridetide.quality import checks
+from ridetide.session import OPEN_FILES_SETTING, unsorted_writes
+from ridetide.sources import warehouse as storage
 from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES
-from tests.support import forecast, frame, values, wait
+from tests.support import assert_same_rows, forecast, frame, values, wait, write_archive
 
 PULL = "2025-11-09 15:00"
 
@@ -55,3 +60,54 @@ def test_a_late_wait_recomputes_its_ride_and_not_its_whole_hour(spark, warehouse
     errors = values(warehouse.read(accuracy.CURRENT_ACCURACY), "error_minutes")
     assert errors == [(5,)] + [(20,)] * 499
     assert sum(recomputed) < 25
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def write_plans(monkeypatch, plan_of):
+    """The plans of all writes so far to the dated table of a given name."""
+    write, writes = storage.write_counted, []
+
+    def noting(rows, path, **options):
+        writes.append((path, rows))
+        return write(rows, path, **options)
+
+    monkeypatch.setattr(storage, "write_counted", noting)
+    return lambda name: [plan_of(rows) for path, rows in writes if path.endswith(f"/{name}")]
+
+
+def test_distinct_snapshots_are_shuffled_once_and_stored_by_ride(spark, tmp_path, write_plans):
+    archive = write_archive(tmp_path, {RAW_WAIT_TIMES: one_pull(100) * 2})
+    stored = all_queries()["stream_dedupe_snapshots"](spark, archive)
+    assert stored.count() == 100
+    assert {plan.count("Exchange") for plan in write_plans("distinct_snapshots")} == {1}
+    for file in stored.inputFiles():
+        rides = pq.ParquetFile(file.removeprefix("file://")).read()["ride_id"].to_pylist()
+        assert rides == sorted(rides)
+
+
+@pytest.mark.parametrize("max_ride_rows", [10, 1000])
+def test_a_large_day_is_split_without_parting_copies(spark, monkeypatch, max_ride_rows):
+    monkeypatch.setattr(grains, "ROWS_PER_FILE", 100)
+    nameless = [wait(PULL, minutes, None) for minutes in range(50)]
+    rows = frame(spark, RAW_WAIT_TIMES, [*one_pull(200), *nameless] * 2)
+    placed = grains.by_day_and_ride(rows, lambda hot: hot.distinct(), max_ride_rows)
+    assert placed.select(F.spark_partition_id()).distinct().count() == 6
+    assert_same_rows(placed.distinct().drop("_task"), rows.distinct())
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    session = spark.newSession()
+    with unsorted_writes(session):
+        with unsorted_writes(session):
+            pass
+        assert int(session.conf.get(OPEN_FILES_SETTING)) > 0
+    assert session.conf.get(OPEN_FILES_SETTING) == "0"
