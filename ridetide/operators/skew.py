@@ -1,5 +1,6 @@
 """Treat the few keys that are too large for one task apart from all the others."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -13,6 +14,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 MAX_LISTED_KEYS = 200
 
+# As many rows as a task can group and sort in about 100 MB.
+ROWS_PER_TASK = 250_000
+
 
 class KeySet:
     """The values in the first column of ``keys``, by which to pick rows. None may be null.
@@ -59,10 +63,22 @@ def by_key_size(
     Counting reads only the ``keys`` columns. In return, ``ordinary`` gets its rows partitioned by
     them, so none of its groupings and windows shuffles again. ``hot`` must give the same result
     without bringing a key together.
+
+    The number of tasks follows the number of rows. Left to itself, Spark would go by their
+    compressed size, and never beyond the session's number of partitions.
     """
-    keyed = rows.withColumn("_key", F.xxhash64(*keys))
-    hot_keys = KeySet(keyed.groupBy("_key").count().where(F.col("count") > max_rows).select("_key"))
-    if not hot_keys:
-        return ordinary(rows.repartition(*keys))
+    keyed, count = rows.withColumn("_key", F.xxhash64(*keys)), F.col("count")
+    sizes, is_hot = keyed.groupBy("_key").count(), count > max_rows
+    ordinary_rows, any_hot = sizes.agg(F.sum(F.when(~is_hot, count)), F.bool_or(is_hot)).first()
+    if not any_hot:
+        return ordinary(_in_tasks(rows, keys, ordinary_rows or 0))
+    hot_keys = KeySet(sizes.where(is_hot).select("_key"))
     others, spread = hot_keys.outside(keyed).drop("_key"), hot_keys.inside(keyed).drop("_key")
-    return ordinary(others.repartition(*keys)).unionByName(hot(spread))
+    return ordinary(_in_tasks(others, keys, ordinary_rows or 0)).unionByName(hot(spread))
+
+
+def _in_tasks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(size / ROWS_PER_TASK / cores) * cores, *keys)

@@ -1,11 +1,13 @@
 """How much the jobs shuffle, recompute and hold in a task. The rows are made up for the tests."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ridetide.catalog import all_queries
-from ridetide.operators import grains
+from ridetide.operators import grains, skew
 from ridetide.operators.sieve import may_be_among
 from ridetide.plans import accuracy
 from ridetide.quality import checks
@@ -111,3 +113,23 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
             pass
         assert int(session.conf.get(OPEN_FILES_SETTING)) > 0
     assert session.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "downtime_episodes",
+    ],
+)
+def test_more_rows_get_more_tasks_and_the_same_result(spark, tmp_path, monkeypatch, plan_of, name):
+    minutes = {f"2025-11-{day:02} 15:00": 10 for day in range(10, 22)} | {"2025-11-22 15:00": 90}
+    history = [*map(wait, minutes, minutes.values()), wait("2025-11-23", status="DOWN")]
+    predicted = [forecast("2025-11-09", PULL, 30)]
+    tables = {RAW_WAIT_TIMES: [*one_pull(400), *history], RAW_FORECAST: predicted}
+    query, archive = all_queries()[name], write_archive(tmp_path, tables)
+    expected = query(spark, archive).toArrow()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    found = query(spark, archive)
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(found))
+    assert len(expected) and tasks and min(map(int, tasks)) >= 20
+    assert_same_rows(found, expected)
