@@ -119,6 +119,7 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
     "name",
     [
         "downtime_episodes",
+        "ride_uptime",
     ],
 )
 def test_more_rows_get_more_tasks_and_the_same_result(spark, tmp_path, monkeypatch, plan_of, name):
