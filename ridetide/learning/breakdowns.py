@@ -5,7 +5,7 @@ the weather, in which a storm counts by how the ride has fared in storms before.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -27,7 +27,8 @@ from ridetide.learning.linear import (
 from ridetide.operators.grains import distinct_readings, identified
 from ridetide.operators.joins import join_groups
 from ridetide.operators.nearest_time import join_latest
-from ridetide.operators.timeline import pulls_in_sequence
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS, pulls_in_sequence
 from ridetide.session import checkpointed, written_out
 from ridetide.sources.tables import Table
 from ridetide.sources.warehouse import Warehouse
@@ -98,7 +99,7 @@ def breakdown_cases(waits: DataFrame, weather: DataFrame) -> DataFrame:
         "collected_at",
         (F.col("value") == "DOWN").alias("is_down"),
         (F.col("value") == "OPERATING").alias("is_operating"),
-        utc_date().alias("day"),
+        F.unix_date(utc_date()).alias("day"),
         _holds(F.col("previous_value") == "OPERATING").alias("was_operating"),
         _holds(F.col("previous_value") == "DOWN").alias("has_just_reopened"),
         _holds(F.col("precipitation_mm") > 0).alias("is_raining"),
@@ -108,39 +109,51 @@ def breakdown_cases(waits: DataFrame, weather: DataFrame) -> DataFrame:
     )
     pulls = written_out(pulls.where("is_down OR is_operating OR was_operating"))
     is_soon = minutes_between("collected_at", "decided_at") <= NEXT_PULL_MINUTES
-    cases = pulls.where(F.col("is_operating") & is_soon)
     in_storm = F.when(F.col("is_stormy"), F.col("storm_record") - F.col("calm_record"))
     return (
-        join_groups(cases, _records(pulls), ["ride_id", "day"])
+        by_key_size(pulls, ["ride_id"], MAX_KEY_ROWS, _with_records, _joined_records)
+        .where(F.col("is_operating") & is_soon)
         .withColumn("storm_record", in_storm.otherwise(0.0))
         .select("ride_id", "collected_at", "decided_at", "went_down", *FEATURES)
     )
 
 
-def _records(pulls: DataFrame) -> DataFrame:
-    """Per ride and day, from its earlier days: the log odds of stopping in calm and in a storm."""
+def _with_records(pulls: DataFrame) -> DataFrame:
+    """Add, from the ride's earlier days, the log odds of stopping in calm and in a storm."""
+    return pulls.withColumns(_records({name: e.cast("int") for name, e in _events().items()}))
+
+
+def _joined_records(pulls: DataFrame) -> DataFrame:
+    """``_with_records`` for hot rides, of which a task sees only the counts of each day."""
+    events, ride_day = _events(), ["ride_id", "day"]
+    days = pulls.groupBy(*ride_day).agg(*[F.count_if(e).alias(n) for n, e in events.items()])
+    records = days.withColumns(_records({name: F.col(name) for name in events})).drop(*events)
+    return join_groups(pulls, records, ride_day)
+
+
+def _events() -> dict[str, Column]:
     is_down, is_operating, is_stormy = F.col("is_down"), F.col("is_operating"), F.col("is_stormy")
-    events = {
+    return {
         "calm_stops": ~is_stormy & F.col("was_operating") & is_down,
         "calm_runs": ~is_stormy & F.col("was_operating") & ~is_down,
         "storm_stops": is_stormy & is_down,
         "storm_runs": is_stormy & is_operating,
     }
-    days = pulls.groupBy("ride_id", "day").agg(*[F.count_if(e).alias(n) for n, e in events.items()])
+
+
+def _records(counts: Mapping[str, Column]) -> dict[str, Column]:
     by_day = Window.partitionBy("ride_id").orderBy("day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
 
     def so_far(event: str, prior: float) -> Column:
-        return F.coalesce(F.sum(event).over(earlier), F.lit(0)) + prior
+        return F.coalesce(F.sum(counts[event]).over(earlier), F.lit(0)) + prior
 
     calm = so_far("calm_stops", PRIOR_BREAKDOWNS) / so_far("calm_runs", PRIOR_PULLS)
     storm = so_far("storm_stops", PRIOR_STORM_DOWNS) / so_far("storm_runs", PRIOR_STORM_PULLS)
-    return days.select(
-        "ride_id",
-        "day",
-        (F.rint(F.log(calm) / RECORD_STEP) * RECORD_STEP).alias("calm_record"),
-        (F.rint(F.log(storm) / RECORD_STEP) * RECORD_STEP).alias("storm_record"),
-    )
+    return {
+        "calm_record": F.rint(F.log(calm) / RECORD_STEP) * RECORD_STEP,
+        "storm_record": F.rint(F.log(storm) / RECORD_STEP) * RECORD_STEP,
+    }
 
 
 def _weighted(cases: DataFrame, columns: Sequence[str]) -> DataFrame:

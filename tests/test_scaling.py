@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetide.catalog import all_queries
+from ridetide.learning import breakdowns
 from ridetide.operators import grains, skew
 from ridetide.operators.sieve import may_be_among
 from ridetide.plans import accuracy
 from ridetide.quality import checks
 from ridetide.session import OPEN_FILES_SETTING, unsorted_writes
 from ridetide.sources import warehouse as storage
-from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES
+from ridetide.sources.archive import read_tables
+from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
 from tests.support import assert_same_rows, forecast, frame, values, wait, write_archive
 
 PULL = "2025-11-09 15:00"
@@ -134,3 +136,11 @@ def test_more_rows_get_more_tasks_and_the_same_result(spark, tmp_path, monkeypat
     tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(found))
     assert len(expected) and tasks and min(map(int, tasks)) >= 20
     assert_same_rows(found, expected)
+
+
+def test_only_hot_rides_are_joined_to_their_records(spark, awkward_dir, monkeypatch, plan_of):
+    tables = read_tables(spark, awkward_dir, RAW_WAIT_TIMES, RAW_WEATHER)
+    cases = breakdowns.breakdown_cases(*tables)
+    assert "Join" not in plan_of(cases)
+    monkeypatch.setattr(breakdowns, "MAX_KEY_ROWS", 0)
+    assert_same_rows(breakdowns.breakdown_cases(*tables), cases)
