@@ -10,13 +10,22 @@ from ridetide.catalog import all_queries
 from ridetide.learning import breakdowns
 from ridetide.operators import grains, skew
 from ridetide.operators.sieve import may_be_among
-from ridetide.plans import accuracy
+from ridetide.plans import accuracy, upsert
 from ridetide.quality import checks
-from ridetide.session import OPEN_FILES_SETTING, unsorted_writes
+from ridetide.session import OPEN_FILES_SETTING, session_settings, unsorted_writes
 from ridetide.sources import warehouse as storage
 from ridetide.sources.archive import read_tables
-from ridetide.sources.tables import PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
-from tests.support import assert_same_rows, forecast, frame, values, wait, write_archive
+from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
+from tests.support import (
+    assert_same_rows,
+    attraction,
+    document,
+    forecast,
+    frame,
+    values,
+    wait,
+    write_archive,
+)
 
 PULL = "2025-11-09 15:00"
 
@@ -144,3 +153,13 @@ def test_only_hot_rides_are_joined_to_their_records(spark, awkward_dir, monkeypa
     assert "Join" not in plan_of(cases)
     monkeypatch.setattr(breakdowns, "MAX_KEY_ROWS", 0)
     assert_same_rows(breakdowns.breakdown_cases(*tables), cases)
+
+
+def test_a_merge_shuffles_only_contested_rows(spark, warehouse, monkeypatch, write_plans):
+    upsert.seed_snapshots(warehouse, frame(spark, RAW_WAIT_TIMES, one_pull(500)))
+    competing = sizes_given_to(monkeypatch, upsert, "greatest_snapshots", 0)
+    documents = frame(spark, LIVE_DOCUMENTS, [document(1, PULL, [attraction(minutes=5)])])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upsert.merge_documents(warehouse, documents)
+        assert "Join" not in write_plans("keyed_snapshots")[-1] and sum(competing) < 25
+    assert values(upsert.current_snapshots(warehouse), "standby_wait") == [(5,)] + [(10,)] * 499
