@@ -7,35 +7,60 @@ list.
 """
 
 from collections import Counter
+from dataclasses import replace
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import utc_date
 from ridetide.functions.measures import total
+from ridetide.operators.joins import stack
 from ridetide.plans.loads import control_values
-from ridetide.sources.tables import RAW_TABLES
-from ridetide.sources.warehouse import COMPACTION, Warehouse
+from ridetide.session import run_together
+from ridetide.sources.tables import RAW_TABLES, Table
+from ridetide.sources.warehouse import COMPACTION, Commit, Part, Warehouse
+
+ROWS_PER_MERGED_FILE = 4_000_000
+
+# Each day is a scan of its own, so this bounds the size of a plan.
+DAYS_PER_WRITE = 64
 
 
 def compact_raw_tables(warehouse: Warehouse) -> dict[str, dict[str, int]]:
     """Compact all three tables in one commit; returns each one's files ``before`` and ``after``."""
     with warehouse.commit(COMPACTION) as commit:
-        before, merged = {table: len(commit.read(table).inputFiles()) for table in RAW_TABLES}, {}
+        before, merges = {table: len(commit.read(table).inputFiles()) for table in RAW_TABLES}, []
         for table in RAW_TABLES:
             parts = commit.parts(table)
             writes = Counter(part.partition for part in parts)
             if scattered := [part for part in parts if writes[part.partition] > 1]:
-                rows = warehouse.scan(table, scattered)
-                merged[table] = rows if table.dated_by else rows.hint("rebalance")
+                merges.append(partial(_merge, warehouse, commit, table, scattered))
                 commit.note_compacted(scattered)
-        commit.write_all(merged)
+        run_together(warehouse.spark, *merges)
     return {
         table.name: {"before": files, "after": len(commit.read(table).inputFiles())}
         for table, files in before.items()
     }
 
 
+def _merge(warehouse: Warehouse, commit: Commit, table: Table, parts: list[Part]) -> None:
+    """Write the rows of ``parts`` anew. A day's files are strung together, without a shuffle."""
+    rows = warehouse.scan(table, parts)
+    if not table.dated_by:
+        commit.write(table, rows.hint("rebalance"))
+        return
+    sizes, days = dict(rows.groupBy(utc_date(table.dated_by)).count().collect()), []
+    for day, of_day in groupby(parts, key=lambda part: part.partition):
+        stored = warehouse.scan(table, list(of_day))
+        files = min(sizes.get(day, 0) // ROWS_PER_MERGED_FILE + 1, len(stored.inputFiles()) - 1)
+        days.append(stored.coalesce(max(files, 1)))
+    unshuffled = replace(table, grouped_by_day=True)
+    for start in range(0, len(days), DAYS_PER_WRITE):
+        commit.write(unshuffled, stack(days[start : start + DAYS_PER_WRITE]))
+
+
 def daily_park_totals(warehouse: Warehouse) -> DataFrame:
     """The rows, pulls and control sum of each raw table, park and UTC date."""
     days = control_values(warehouse).withColumn("collected_date", utc_date())

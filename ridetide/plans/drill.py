@@ -22,7 +22,7 @@ class FailingWarehouse(Warehouse):
         self._failing = failing
 
     def write_files(self, table: Table, rows: DataFrame, write_id: str) -> int:
-        if table == self._failing:
+        if table.name == self._failing.name:
             raise PlannedStop(f"stopped before writing {table.name}")
         return super().write_files(table, rows, write_id)
 

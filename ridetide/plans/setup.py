@@ -10,7 +10,7 @@ from ridetide.functions.clock import utc_date
 from ridetide.operators.joins import stack
 from ridetide.session import run_together
 from ridetide.sources.tables import PARKS, RAW_TABLES, Table, TableSource
-from ridetide.sources.warehouse import Warehouse
+from ridetide.sources.warehouse import Warehouse, fitted_to
 
 BASE_TABLES = (*RAW_TABLES, PARKS)
 
@@ -33,7 +33,8 @@ def import_history(
     def copy(table: Table) -> int:
         with warehouse.commit(f"history.{table.name}") as commit:
             if not commit.is_repeat:
-                commit.write(table, history.read(table))
+                rows = history.read(table)
+                commit.write(fitted_to(table, rows) if table.dated_by else table, rows)
         return commit.row_counts.get(table.name, 0)
 
     copied = run_together(warehouse.spark, *[partial(copy, table) for table in tables])

@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -28,6 +29,7 @@ from ridetide.sources.tables import Table
 
 COMMITS, CLAIMS = "commit_log", "commit_claims"
 BUCKETS = 32
+ROWS_WORTH_A_FILE = 20_000
 
 # A write under this label takes the place of its partition's earlier ones, even in an append-only
 # table.
@@ -224,10 +226,14 @@ class Commit:
         return self._warehouse.days(table, since)
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Append to a table or replace it, as the table is declared; once per table and commit."""
+        """Append to a table or replace it, as the table is declared.
+
+        A commit may write to a table once, or to a dated table once for each day.
+        """
         warehouse = self._warehouse
         self._names.add(table.name)
-        self.row_counts[table.name] = warehouse.write_files(table, rows, self.id)
+        written = warehouse.write_files(table, rows, self.id)
+        self.row_counts[table.name] = self.row_counts.get(table.name, 0) + written
         if table.dated_by and not self.row_counts[table.name] and not warehouse.exists(table):
             placeholder = warehouse.folder.path(_part_name(table, PLACEHOLDER_DAY, self.id))
             table.empty(warehouse.spark).write.mode("append").parquet(placeholder)
@@ -274,6 +280,16 @@ class Commit:
                 raise ConcurrentWriteError(f"commit {other} changed {', '.join(sorted(shared))}")
 
 
+def fitted_to(table: Table, rows: DataFrame) -> Table:
+    """A dated table, set to take ``rows`` unshuffled if that gives files of a fair size.
+
+    It does for a history that lies roughly in time order. Finding out takes a pass over the times.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), utc_date(table.dated_by).alias("day"))
+    (mean_rows,) = files.groupBy("task", "day").count().agg(F.avg("count")).first()
+    return replace(table, grouped_by_day=(mean_rows or 0) >= ROWS_WORTH_A_FILE)
+
+
 def bucket_of(table: Table) -> Column:
     """The bucket in which a row of a bucketed table is stored."""
     return F.pmod(F.hash(table.bucketed_by), F.lit(BUCKETS))

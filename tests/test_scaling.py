@@ -10,11 +10,11 @@ from ridetide.catalog import all_queries
 from ridetide.learning import breakdowns
 from ridetide.operators import grains, skew
 from ridetide.operators.sieve import may_be_among
-from ridetide.plans import accuracy, upsert
+from ridetide.plans import accuracy, compaction, setup, upsert
 from ridetide.quality import checks
 from ridetide.session import OPEN_FILES_SETTING, session_settings, unsorted_writes
 from ridetide.sources import warehouse as storage
-from ridetide.sources.archive import read_tables
+from ridetide.sources.archive import Archive, read_tables
 from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
 from tests.support import (
     assert_same_rows,
@@ -163,3 +163,19 @@ def test_a_merge_shuffles_only_contested_rows(spark, warehouse, monkeypatch, wri
         upsert.merge_documents(warehouse, documents)
         assert "Join" not in write_plans("keyed_snapshots")[-1] and sum(competing) < 25
     assert values(upsert.current_snapshots(warehouse), "standby_wait") == [(5,)] + [(10,)] * 499
+
+
+def test_compaction_merges_each_day_without_a_shuffle(spark, warehouse, monkeypatch, write_plans):
+    monkeypatch.setattr(compaction, "DAYS_PER_WRITE", 2)
+    rows = frame(spark, RAW_WAIT_TIMES, [wait(f"2025-11-0{day}", day) for day in (1, 2, 3)])
+    for _ in range(2):
+        warehouse.store(RAW_WAIT_TIMES, rows)
+    assert compaction.compact_raw_tables(warehouse)["raw_wait_times"] == {"before": 6, "after": 3}
+    assert {plan.count("Exchange") for plan in write_plans("raw_wait_times")[2:]} == {0}
+    assert_same_rows(warehouse.read(RAW_WAIT_TIMES), rows.union(rows))
+
+
+def test_a_history_of_thin_days_is_still_gathered_by_day(spark, warehouse, tmp_path, write_plans):
+    history = Archive(spark, write_archive(tmp_path, {RAW_WAIT_TIMES: one_pull(5)}))
+    setup.import_history(history, warehouse, [RAW_WAIT_TIMES])
+    assert [plan.count("Exchange") for plan in write_plans("raw_wait_times")] == [1]
