@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import HOUR, shifted, utc_hour
 from ridetide.operators.grains import identified, ride_waits
 from ridetide.operators.joins import join_groups, stack
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
 from ridetide.sources.periods import append_noting_hours
 from ridetide.sources.tables import Table
-from ridetide.sources.warehouse import Commit
+from ridetide.sources.warehouse import Commit, fitted_to
 from ridetide.streaming.job import StreamJob
 
 RIDE_HOUR = ("ride_id", "wait_hour")
@@ -39,7 +41,7 @@ def forecast_error_job(
     """
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        hours = append_noting_hours(commit, MINUTES_SEEN, batch, "wait_hour")
+        hours = append_noting_hours(commit, fitted_to(MINUTES_SEEN, batch), batch, "wait_hour")
         hours.replace(commit, FORECAST_ERROR, _pair_errors(hours.read(commit, MINUTES_SEEN)))
 
     made_at, hour = F.col("collected_at"), F.col("wait_hour")
@@ -59,12 +61,38 @@ def forecast_error_job(
 
 
 def _pair_errors(seen: DataFrame) -> DataFrame:
-    """The errors over all pairs of a wait and a forecast, from running sums and without the pairs.
+    """The errors over all pairs of a wait and a forecast, without forming the pairs."""
+    pairs = F.sum("partners")
+    return (
+        by_key_size(seen, ["ride_id"], MAX_KEY_ROWS, _wait_errors, _joined_wait_errors)
+        .groupBy("park_id", "wait_hour")
+        .agg(
+            pairs.alias("pairs"),
+            (F.sum("error") / pairs).alias("bias"),
+            (F.sum("magnitude") / pairs).alias("mean_absolute_error"),
+        )
+    )
+
+
+def _wait_errors(seen: DataFrame) -> DataFrame:
+    """Each posted wait that has forecasts, with the sums over its pairs."""
+    counted = seen.withColumn("forecasts", F.col("is_forecast").cast("long"))
+    return _with_error_sums(counted).where("NOT is_forecast")
+
+
+def _joined_wait_errors(seen: DataFrame) -> DataFrame:
+    """``_wait_errors`` for hot rides, of which a task sees only a count per distinct wait."""
+    value = [*RIDE_HOUR, "minutes"]
+    counted = seen.groupBy(*value).agg(F.count_if("is_forecast").alias("forecasts"))
+    return join_groups(seen.where("NOT is_forecast"), _with_error_sums(counted), value)
+
+
+def _with_error_sums(counted: DataFrame) -> DataFrame:
+    """Compare each row's minutes with all ``forecasts`` of its ride-hour, by running sums.
 
     A wait's errors add up to the forecasts' sum less the wait times their number. Their magnitudes
     add up to that, less twice the same figure for just the forecasts that are not above the wait.
     """
-    value = [*RIDE_HOUR, "minutes"]
     not_above = Window.partitionBy(*RIDE_HOUR).orderBy("minutes")
     every = not_above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -72,24 +100,9 @@ def _pair_errors(seen: DataFrame) -> DataFrame:
         forecast_sum = F.sum(F.col("forecasts") * F.col("minutes")).over(window)
         return (forecast_sum - F.col("minutes") * F.sum("forecasts").over(window)).cast("double")
 
-    per_wait = (
-        seen.groupBy(*value)
-        .agg(F.count_if("is_forecast").alias("forecasts"))
-        .select(
-            *value,
-            F.sum("forecasts").over(every).alias("partners"),
-            summed_error(every).alias("error"),
-            (summed_error(every) - 2 * summed_error(not_above)).alias("magnitude"),
-        )
-        .where(F.col("partners") > 0)
-    )
-    pairs = F.sum("partners")
-    return (
-        join_groups(seen.where("NOT is_forecast"), per_wait, value)
-        .groupBy("park_id", "wait_hour")
-        .agg(
-            pairs.alias("pairs"),
-            (F.sum("error") / pairs).alias("bias"),
-            (F.sum("magnitude") / pairs).alias("mean_absolute_error"),
-        )
-    )
+    sums = {
+        "partners": F.sum("forecasts").over(every),
+        "error": summed_error(every),
+        "magnitude": summed_error(every) - 2 * summed_error(not_above),
+    }
+    return counted.withColumns(sums).where(F.col("partners") > 0).drop("forecasts")

@@ -16,6 +16,7 @@ from ridetide.session import OPEN_FILES_SETTING, session_settings, unsorted_writ
 from ridetide.sources import warehouse as storage
 from ridetide.sources.archive import Archive, read_tables
 from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
+from ridetide.streaming import forecast_error
 from tests.support import (
     assert_same_rows,
     attraction,
@@ -179,3 +180,11 @@ def test_a_history_of_thin_days_is_still_gathered_by_day(spark, warehouse, tmp_p
     history = Archive(spark, write_archive(tmp_path, {RAW_WAIT_TIMES: one_pull(5)}))
     setup.import_history(history, warehouse, [RAW_WAIT_TIMES])
     assert [plan.count("Exchange") for plan in write_plans("raw_wait_times")] == [1]
+
+
+def test_only_hot_rides_are_joined_to_their_errors(spark, awkward_dir, monkeypatch, write_plans):
+    query = all_queries()["stream_forecast_error"]
+    errors = query(spark, awkward_dir)
+    assert {plan.count("Join") for plan in write_plans("forecast_error")} == {0}
+    monkeypatch.setattr(forecast_error, "MAX_KEY_ROWS", 0)
+    assert_same_rows(query(spark, awkward_dir), errors)
