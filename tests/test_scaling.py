@@ -133,6 +133,7 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
         "downtime_episodes",
         "ride_uptime",
         "rolling_ride_wait",
+        "stuck_wait_feeds",
     ],
 )
 def test_more_rows_get_more_tasks_and_the_same_result(spark, tmp_path, monkeypatch, plan_of, name):
