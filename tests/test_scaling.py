@@ -190,3 +190,15 @@ def test_only_hot_rides_are_joined_to_their_errors(spark, awkward_dir, monkeypat
     assert {plan.count("Join") for plan in write_plans("forecast_error")} == {0}
     monkeypatch.setattr(forecast_error, "MAX_KEY_ROWS", 0)
     assert_same_rows(query(spark, awkward_dir), errors)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("hourly_run", "raw_wait_times"),
+    ],
+)
+def test_a_history_in_time_order_is_stored_unshuffled(spark, tmp_path, write_plans, name, table):
+    archive = write_archive(tmp_path, {RAW_WAIT_TIMES: one_pull(100) * 600})
+    assert all_queries()[name](spark, archive).count() == 1
+    assert "Exchange" not in write_plans(table)[0]
