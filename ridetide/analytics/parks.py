@@ -13,6 +13,8 @@ from ridetide.functions.measures import (
 )
 from ridetide.operators.grains import identified, local_ride_waits, posted_waits
 from ridetide.operators.joins import stack, with_park_name
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
 
 
 def park_day_level() -> Column:
@@ -97,15 +99,20 @@ def crowd_calendar(waits: DataFrame) -> DataFrame:
 
 def opening_hours(waits: DataFrame) -> DataFrame:
     """When each park was open each day, taking it as open while half of its rides are running."""
+    rows = identified(waits).withColumn("local_date", local_date())
+    return by_key_size(rows, ["park_id", "local_date"], MAX_KEY_ROWS, _open_spans, _open_spans)
+
+
+def _open_spans(rows: DataFrame) -> DataFrame:
+    pull = ["park_id", "local_date", "collected_at"]
     pulls = (
-        identified(waits)
-        .groupBy("park_id", "collected_at", "ride_id")
+        rows.groupBy(*pull, "ride_id")
         .agg(F.bool_or(is_operating()).alias("is_running"))
-        .groupBy("park_id", "collected_at")
+        .groupBy(*pull)
         .agg(F.count("*").alias("rides"), F.count_if("is_running").alias("running"))
     )
     open_at = F.when(2 * F.col("running") >= F.col("rides"), F.col("collected_at"))
-    return pulls.groupBy("park_id", local_date().alias("local_date")).agg(
+    return pulls.groupBy("park_id", "local_date").agg(
         F.count("*").alias("pulls"),
         F.count(open_at).alias("open_pulls"),
         F.min(open_at).alias("first_open_at"),
