@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import DAY, hours_between, instant, shifted, utc_hour
-from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_hours, ride_waits
+from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_waits
 from ridetide.operators.joins import join_groups, large, stack
 from ridetide.operators.skew import by_key_size
 from ridetide.operators.timeline import MAX_KEY_ROWS
@@ -67,18 +67,20 @@ def _side_by_side(both: DataFrame) -> DataFrame:
     return hours.dropna(subset=["predicted_at", "actual_wait"])
 
 
-def error_by_lead(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
+def error_by_lead(
+    waits: DataFrame, forecasts: DataFrame, max_ride_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
     """Forecast error per park and hours of notice. A forecast that was loaded twice counts once."""
     ahead = (
         forecasts.select("ride_id", "park_id", "forecasted_time", "wait_time", "collected_at")
         .dropna()
         .withColumn("wait_hour", utc_hour("forecasted_time"))
         .where(F.col("collected_at") < F.col("wait_hour"))
-        .distinct()
     )
+    both = stack([ahead, _posted_by_hour(waits)])
     error = F.col("wait_time") - F.col("actual_wait")
     return (
-        join_groups(ahead, ride_hours(waits), RIDE_HOUR)
+        by_key_size(both, ["ride_id"], max_ride_rows, _with_actual, _joined_actual)
         .groupBy("park_id", hours_between(utc_hour(), "wait_hour").cast("int").alias("lead_hours"))
         .agg(
             F.count("*").alias("forecasts"),
@@ -89,6 +91,27 @@ def error_by_lead(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _with_actual(both: DataFrame) -> DataFrame:
+    """Out of forecasts and posted waits, each distinct forecast with its hour's ``actual_wait``.
+
+    The waits of a ride-hour are null in all columns of a forecast, so they form one group.
+    """
+    groups = both.groupBy(both.drop("standby_wait").columns)
+    actual = F.max("actual_wait").over(Window.partitionBy(*RIDE_HOUR))
+    return (
+        groups.agg(F.avg("standby_wait").alias("actual_wait"))
+        .withColumn("actual_wait", actual)
+        .dropna(subset=["wait_time", "actual_wait"])
+    )
+
+
+def _joined_actual(both: DataFrame) -> DataFrame:
+    """``_with_actual`` for hot rides, of which even one hour may need several tasks."""
+    posted = both.where("standby_wait IS NOT NULL").groupBy(*RIDE_HOUR)
+    ahead = both.where("wait_time IS NOT NULL").drop("standby_wait").distinct()
+    return join_groups(ahead, posted.agg(F.avg("standby_wait").alias("actual_wait")), RIDE_HOUR)
+
+
 def skill(waits: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per ride: the forecast's error against that of taking the wait of 24 hours before.
 

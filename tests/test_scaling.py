@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ridetide.analytics import forecasts
 from ridetide.catalog import all_queries
 from ridetide.learning import breakdowns
 from ridetide.operators import grains, skew
@@ -136,6 +137,7 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
         "stuck_wait_feeds",
         "lightning_lane_sellout",
         "park_opening_hours",
+        "forecast_error_by_lead",
     ],
 )
 def test_more_rows_get_more_tasks_and_the_same_result(spark, tmp_path, monkeypatch, plan_of, name):
@@ -204,3 +206,9 @@ def test_a_history_in_time_order_is_stored_unshuffled(spark, tmp_path, write_pla
     archive = write_archive(tmp_path, {RAW_WAIT_TIMES: one_pull(100) * 600})
     assert all_queries()[name](spark, archive).count() == 1
     assert "Exchange" not in write_plans(table)[0]
+
+
+def test_hot_rides_have_the_same_errors_by_lead(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, RAW_WAIT_TIMES, RAW_FORECAST)
+    all_hot = forecasts.error_by_lead(*tables, max_ride_rows=0)
+    assert_same_rows(all_hot, forecasts.error_by_lead(*tables))
