@@ -138,6 +138,7 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
         "lightning_lane_sellout",
         "park_opening_hours",
         "forecast_error_by_lead",
+        "wait_spikes",
     ],
 )
 def test_more_rows_get_more_tasks_and_the_same_result(spark, tmp_path, monkeypatch, plan_of, name):
