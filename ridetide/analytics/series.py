@@ -1,6 +1,7 @@
 """Each ride's waits as a time series: on an hourly grid, over a trailing day, and smoothed."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,8 @@ from ridetide.functions.clock import HOUR, hours_between, shifted, utc_hour
 from ridetide.functions.measures import mean_wait, wait_totals
 from ridetide.operators.grains import SNAPSHOT_KEY, identified, ride_hours, ride_waits
 from ridetide.operators.ranking import keep_greatest
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
 from ridetide.operators.trailing import MAX, MIN, SUM, trailing_day
 
 
@@ -18,10 +21,14 @@ def hourly_grid(waits: DataFrame, max_stale_hours: int = 3) -> DataFrame:
 
     ``hours_stale`` tells how old a carried value is. Nothing follows a ride's last observed hour.
     """
+    rows = identified(waits).withColumn("wait_hour", utc_hour())
+    grid = partial(_bridged_hours, max_stale_hours=max_stale_hours)
+    return by_key_size(rows, ["ride_id"], MAX_KEY_ROWS, grid, grid)
+
+
+def _bridged_hours(rows: DataFrame, max_stale_hours: int) -> DataFrame:
     observed = keep_greatest(
-        identified(waits).withColumn("wait_hour", utc_hour()),
-        ["ride_id", "wait_hour"],
-        ["collected_at", "standby_wait", "status"],
+        rows, ["ride_id", "wait_hour"], ["collected_at", "standby_wait", "status"]
     )
     next_observed = F.lead("wait_hour").over(Window.partitionBy("ride_id").orderBy("wait_hour"))
     missing = F.coalesce(hours_between("wait_hour", next_observed) - 1, F.lit(0))

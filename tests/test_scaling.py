@@ -139,6 +139,7 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
         "park_opening_hours",
         "forecast_error_by_lead",
         "wait_spikes",
+        "hourly_wait_grid",
     ],
 )
 def test_more_rows_get_more_tasks_and_the_same_result(spark, tmp_path, monkeypatch, plan_of, name):
