@@ -87,15 +87,22 @@ def park_mart(waits: DataFrame, parks: DataFrame) -> DataFrame:
     ``rides_operating`` and ``rides_closed`` count rows, so an hour with two pulls counts a ride
     twice; ``total_rides`` counts it once.
     """
-    hourly = (
-        with_park_name(waits.where(F.col("standby_wait").isNotNull()), parks)
-        .groupBy("park_name", utc_hour().alias("hour_collected"))
-        .agg(
-            *wait_totals(),
-            F.count_distinct("ride_id").alias("total_rides"),
-            F.count_if(is_operating()).alias("rides_operating"),
-            F.count_if(has_status("CLOSED")).alias("rides_closed"),
-        )
+    return park_figures(named_hourly_waits(waits, parks))
+
+
+def named_hourly_waits(waits: DataFrame, parks: DataFrame) -> DataFrame:
+    """The rows that have a wait, with the ``park_name`` and ``hour_collected`` they count for."""
+    named = with_park_name(waits.where(F.col("standby_wait").isNotNull()), parks)
+    return named.withColumn("hour_collected", utc_hour())
+
+
+def park_figures(named: DataFrame) -> DataFrame:
+    """The ``park_mart`` from ``named_hourly_waits`` that are already at hand."""
+    hourly = named.groupBy("park_name", "hour_collected").agg(
+        *wait_totals(),
+        F.count_distinct("ride_id").alias("total_rides"),
+        F.count_if(is_operating()).alias("rides_operating"),
+        F.count_if(has_status("CLOSED")).alias("rides_closed"),
     )
     return hourly.select("*", mart_average()).select(*PARK_MART.columns)
 

@@ -9,11 +9,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.models.marts import PARK_MART, park_mart
-from ridetide.operators.skew import KeySet
+from ridetide.models.marts import PARK_MART, named_hourly_waits, park_figures
+from ridetide.operators.skew import KeySet, by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
 from ridetide.sources.periods import Hours, append_noting_hours
 from ridetide.sources.tables import PARKS, Table
-from ridetide.sources.warehouse import Commit, Warehouse
+from ridetide.sources.warehouse import Commit, Warehouse, fitted_to
 
 PARK_HISTORY_MART = Table("mart_park_history", PARK_MART.schema, dated_by="hour_collected")
 PARK_HISTORY_INPUT = Table(
@@ -48,8 +49,12 @@ def hours_of_renamed_parks(commit: Commit, waits: Table, parks: DataFrame) -> Ho
 def add_to_park_history(commit: Commit, waits: DataFrame, parks: DataFrame) -> None:
     """Take in raw wait rows, however late, and recompute their hours and those of new parks."""
     hours = hours_of_renamed_parks(commit, PARK_HISTORY_INPUT, parks)
-    hours |= append_noting_hours(commit, PARK_HISTORY_INPUT, park_history_input(waits))
-    recomputed = park_mart(hours.read(commit, PARK_HISTORY_INPUT), parks)
+    arrived = park_history_input(waits)
+    hours |= append_noting_hours(commit, fitted_to(PARK_HISTORY_INPUT, arrived), arrived)
+    named = named_hourly_waits(hours.read(commit, PARK_HISTORY_INPUT), parks)
+    # With a park's hour in one task, counting its distinct rides takes no shuffle of its own.
+    park_hour = ["park_name", "hour_collected"]
+    recomputed = by_key_size(named, park_hour, MAX_KEY_ROWS, park_figures, park_figures)
     hours.replace(commit, PARK_HISTORY_MART, recomputed)
 
 
