@@ -204,6 +204,7 @@ def test_only_hot_rides_are_joined_to_their_errors(spark, awkward_dir, monkeypat
         ("hourly_run", "raw_wait_times"),
         ("setup_raw_tables", "raw_wait_times"),
         ("stream_park_hour_mart", "mart_park_history_input"),
+        ("incremental_park_mart", "mart_park_history_input"),
     ],
 )
 def test_a_history_in_time_order_is_stored_unshuffled(spark, tmp_path, write_plans, name, table):
