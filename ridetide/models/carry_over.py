@@ -9,7 +9,9 @@ import json
 
 from pyspark.sql import DataFrame
 
-from ridetide.models.marts import WEATHER_MART, beside_weather, hourly_park_waits
+from ridetide.models.marts import WEATHER_MART, beside_weather, named_posted_waits, posted_figures
+from ridetide.operators.skew import by_key_size
+from ridetide.operators.timeline import MAX_KEY_ROWS
 from ridetide.sources.periods import Hours
 from ridetide.sources.tables import PARKS, RAW_WAIT_TIMES, RAW_WEATHER
 from ridetide.sources.warehouse import Commit, Warehouse
@@ -28,7 +30,7 @@ def write_weather_mart(warehouse: Warehouse, commit: Commit) -> None:
     if built_from.get(PARKS.name) == newest_writes[PARKS.name]:
         hourly = _updated_waits(warehouse, commit, built_from[RAW_WAIT_TIMES.name])
     else:
-        hourly = hourly_park_waits(commit.read(RAW_WAIT_TIMES), commit.read(PARKS))
+        hourly = _hourly_waits(commit.read(RAW_WAIT_TIMES), commit.read(PARKS))
     commit.write(WEATHER_MART, beside_weather(hourly, commit.read(RAW_WEATHER)))
     (written,) = commit.parts(WEATHER_MART)
     warehouse.folder.write_text(f"{written.name}/{NOTE}", json.dumps(newest_writes))
@@ -45,6 +47,12 @@ def _last_note(warehouse: Warehouse, commit: Commit) -> dict[str, str]:
 def _updated_waits(warehouse: Warehouse, commit: Commit, last_write: str) -> DataFrame:
     new_parts = [part for part in commit.parts(RAW_WAIT_TIMES) if part.write_id > last_write]
     hours = Hours.of(warehouse.scan(RAW_WAIT_TIMES, new_parts))
-    recomputed = hourly_park_waits(hours.read(commit, RAW_WAIT_TIMES), commit.read(PARKS))
+    recomputed = _hourly_waits(hours.read(commit, RAW_WAIT_TIMES), commit.read(PARKS))
     untouched = commit.read(WEATHER_MART).where(~hours.contain("wait_hour"))
     return recomputed.unionByName(untouched.select(recomputed.columns).distinct())
+
+
+def _hourly_waits(waits: DataFrame, parks: DataFrame) -> DataFrame:
+    """With a park's hour in one task, counting its distinct rides takes no shuffle of its own."""
+    named, park_hour = named_posted_waits(waits, parks), ["wait_hour", "park_name"]
+    return by_key_size(named, park_hour, MAX_KEY_ROWS, posted_figures, posted_figures)

@@ -121,9 +121,18 @@ def ride_mart(waits: DataFrame, parks: DataFrame) -> DataFrame:
 
 def hourly_park_waits(waits: DataFrame, parks: DataFrame) -> DataFrame:
     """The wait side of the weather marts: posted waits per UTC hour and park name."""
+    return posted_figures(named_posted_waits(waits, parks))
+
+
+def named_posted_waits(waits: DataFrame, parks: DataFrame) -> DataFrame:
+    """The posted waits, with the ``park_name`` and ``wait_hour`` they count for."""
+    return with_park_name(posted_waits(waits), parks).withColumn("wait_hour", utc_hour())
+
+
+def posted_figures(named: DataFrame) -> DataFrame:
+    """The ``hourly_park_waits`` from ``named_posted_waits`` that are already at hand."""
     return (
-        with_park_name(posted_waits(waits), parks)
-        .groupBy(utc_hour().alias("wait_hour"), "park_name")
+        named.groupBy("wait_hour", "park_name")
         .agg(*wait_totals(), F.count_distinct("ride_id").alias("rides_tracked"))
         .select("wait_hour", "park_name", mart_average(), "max_wait_minutes", "rides_tracked")
     )

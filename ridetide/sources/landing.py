@@ -1,7 +1,8 @@
 """The landing folder, where answers wait to be loaded.
 
 Each source has a subfolder of JSON Lines files. A line is one delivery: its ids and times, and the
-answer as received in ``body``. Files are only ever added, and each must appear whole.
+answer as received in ``body``. Files are only ever added, and each must appear whole. They may be
+plain or gzipped; those written here are gzipped.
 """
 
 import uuid
@@ -27,6 +28,10 @@ from ridetide.sources.tables import (
 # Spark's default pattern would cut times to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Tasks cannot share a gzipped file, so a large delivery is dealt over several.
+COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 5_000}
+EMPTY_GZIP_BYTES = 20
+
 
 @dataclass(frozen=True, eq=False)
 class Source:
@@ -65,16 +70,17 @@ class Landing:
     def land(self, source: Source, deliveries: DataFrame) -> str:
         """Add documents in a new subfolder of the source's, and return its path."""
         path = self.folder.path(source.name, uuid.uuid4().hex)
-        source.documents.conform(deliveries).write.options(**JSON_OPTIONS).json(path)
+        source.documents.conform(deliveries).write.options(**JSON_OPTIONS, **COMPRESSED).json(path)
         return path
 
     def files(self, source: Source) -> DataFrame:
         """The landed files, by ``path`` and as ``read`` names them; no content is read."""
         self.folder.make(source.name)
+        empty_length = F.when(F.col("path").endswith(".gz"), EMPTY_GZIP_BYTES).otherwise(0)
         return (
             self.spark.read.format("binaryFile")
             .load(self.folder.path(source.name), recursiveFileLookup=True)
-            .where(F.col("length") > 0)
+            .where(F.col("length") > empty_length)
             .select("path", F.col("_metadata.file_path").alias("landed_file"))
         )
 

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from ridetide.analytics import forecasts
 from ridetide.catalog import all_queries
 from ridetide.learning import breakdowns
+from ridetide.models import carry_over, marts
 from ridetide.operators import grains, skew
 from ridetide.operators.sieve import may_be_among
-from ridetide.plans import accuracy, compaction, setup, upsert
+from ridetide.plans import accuracy, compaction, loads, setup, upsert
 from ridetide.quality import checks
 from ridetide.session import OPEN_FILES_SETTING, session_settings, unsorted_writes
 from ridetide.sources import warehouse as storage
 from ridetide.sources.archive import Archive, read_tables
+from ridetide.sources.landing import LIVE
 from ridetide.sources.tables import LIVE_DOCUMENTS, PARKS, RAW_FORECAST, RAW_WAIT_TIMES, RAW_WEATHER
 from ridetide.streaming import forecast_error
 from tests.support import (
@@ -217,3 +219,48 @@ def test_hot_rides_have_the_same_errors_by_lead(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, RAW_WAIT_TIMES, RAW_FORECAST)
     all_hot = forecasts.error_by_lead(*tables, max_ride_rows=0)
     assert_same_rows(all_hot, forecasts.error_by_lead(*tables))
+
+
+def test_documents_land_compressed_in_files_of_bounded_size(spark, landing, tmp_path):
+    answers = [document(number, PULL, [attraction()]) for number in range(6000)]
+    documents = frame(spark, LIVE_DOCUMENTS, answers).coalesce(1)
+    landing.land(LIVE, documents)
+    sizes = [file.stat().st_size for file in tmp_path.rglob("part-*")]
+    assert len(sizes) == 2 and sum(sizes) < sum(len(answer["body"]) for answer in answers) / 4
+    assert_same_rows(landing.read(LIVE).drop("landed_file"), documents)
+
+
+def test_an_empty_delivery_leaves_nothing_to_load(spark, landing, warehouse):
+    landing.land(LIVE, LIVE_DOCUMENTS.empty(spark))
+    loads.load_new_documents(landing, warehouse)
+    assert not warehouse.commit_ids()
+
+
+def test_the_hourly_job_counts_rides_in_one_shuffle(spark, warehouse, monkeypatch, plan_of):
+    listed = frame(spark, PARKS, [{"park_id": "p1", "park_name": "Park"}])
+    warehouse.store(PARKS, listed)
+    warehouse.store(RAW_WAIT_TIMES, frame(spark, RAW_WAIT_TIMES, one_pull(200) * 2))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    plans = []
+
+    def noting(hourly, weather):
+        plans.append(plan_of(hourly))
+        return marts.beside_weather(hourly, weather)
+
+    monkeypatch.setattr(carry_over, "beside_weather", noting)
+    with warehouse.commit("marts") as commit:
+        carry_over.write_weather_mart(warehouse, commit)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plans[0])
+    assert len(tasks) == 1 and int(tasks[0]) >= 20
+    mart = warehouse.read(marts.WEATHER_MART)
+    assert values(mart, "park_name", "rides_tracked") == [("Park", 200)]
+
+
+def test_hot_park_hours_give_the_same_weather_mart(spark, awkward_dir, warehouse, monkeypatch):
+    tables = [RAW_WAIT_TIMES, RAW_WEATHER, PARKS]
+    setup.import_history(Archive(spark, awkward_dir), warehouse, tables)
+    monkeypatch.setattr(carry_over, "MAX_KEY_ROWS", 2)
+    with warehouse.commit("marts") as commit:
+        carry_over.write_weather_mart(warehouse, commit)
+    expected = marts.weather_mart(*read_tables(spark, awkward_dir, *tables))
+    assert_same_rows(warehouse.read(marts.WEATHER_MART), expected)
