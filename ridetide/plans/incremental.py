@@ -1,21 +1,25 @@
-"""Keep the whole-history park mart current by recomputing only the hours that new rows touch.
+"""Keep the whole-history park mart current by recomputing only the park-hours that new rows touch.
 
 A count of distinct rides cannot be added up across batches, so the five columns that the mart needs
-are kept beside it, partitioned by day. A batch costs as much as the days that it touches.
+are kept beside it, partitioned by day. A batch reads the days that it touches, and shuffles only
+the waits of its own park-hours.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.models.marts import PARK_MART, named_hourly_waits, park_figures
+from ridetide.operators.sieve import may_be_among
 from ridetide.operators.skew import KeySet, by_key_size
 from ridetide.operators.timeline import MAX_KEY_ROWS
 from ridetide.sources.periods import Hours, append_noting_hours
 from ridetide.sources.tables import PARKS, Table
 from ridetide.sources.warehouse import Commit, Warehouse, fitted_to
 
+PARK_HOUR = ("park_name", "hour_collected")
+
 PARK_HISTORY_MART = Table("mart_park_history", PARK_MART.schema, dated_by="hour_collected")
 PARK_HISTORY_INPUT = Table(
     "mart_park_history_input",
@@ -47,15 +51,15 @@ def hours_of_renamed_parks(commit: Commit, waits: Table, parks: DataFrame) -> Ho
 
 
 def add_to_park_history(commit: Commit, waits: DataFrame, parks: DataFrame) -> None:
-    """Take in raw wait rows, however late, and recompute their hours and those of new parks."""
-    hours = hours_of_renamed_parks(commit, PARK_HISTORY_INPUT, parks)
+    """Take in raw wait rows, however late; recompute their park-hours and new parks' hours."""
+    renamed = hours_of_renamed_parks(commit, PARK_HISTORY_INPUT, parks)
     arrived = park_history_input(waits)
-    hours |= append_noting_hours(commit, fitted_to(PARK_HISTORY_INPUT, arrived), arrived)
-    named = named_hourly_waits(hours.read(commit, PARK_HISTORY_INPUT), parks)
+    hours = renamed | append_noting_hours(commit, fitted_to(PARK_HISTORY_INPUT, arrived), arrived)
+    touched = renamed.contain("hour_collected") | _has_new_rows(commit, hours, parks)
+    named = named_hourly_waits(hours.read(commit, PARK_HISTORY_INPUT), parks).where(touched)
     # With a park's hour in one task, counting its distinct rides takes no shuffle of its own.
-    park_hour = ["park_name", "hour_collected"]
-    recomputed = by_key_size(named, park_hour, MAX_KEY_ROWS, park_figures, park_figures)
-    hours.replace(commit, PARK_HISTORY_MART, recomputed)
+    recomputed = by_key_size(named, PARK_HOUR, MAX_KEY_ROWS, park_figures, park_figures)
+    hours.replace(commit, PARK_HISTORY_MART, recomputed, touched)
 
 
 def apply_batch(warehouse: Warehouse, batch_name: str, waits: DataFrame, parks: DataFrame) -> None:
@@ -63,3 +67,15 @@ def apply_batch(warehouse: Warehouse, batch_name: str, waits: DataFrame, parks:
     with warehouse.commit(f"park_history.{batch_name}") as commit:
         if not commit.is_repeat:
             add_to_park_history(commit, waits, parks)
+
+
+def _has_new_rows(commit: Commit, hours: Hours, parks: DataFrame) -> Column:
+    """Holds for the park-hours that the commit added to, and for some that come out as they were.
+
+    Among many parks some document is late for nearly every hour, so hours alone spare little.
+    """
+    if not commit.parts(PARK_HISTORY_MART, hours.days):
+        return F.lit(True)
+    added = named_hourly_waits(commit.written(PARK_HISTORY_INPUT, hours.days), parks)
+    park_hour = F.xxhash64(*PARK_HOUR)
+    return may_be_among(park_hour, added.select(park_hour))

@@ -217,9 +217,9 @@ class Commit:
         """The folders that ``read`` reads."""
         return self._warehouse.parts(table, self._earlier | {self.id}, only)
 
-    def written(self, table: Table) -> DataFrame:
-        """Only the rows that this commit wrote to the table."""
-        return self._warehouse.scan(table, self._warehouse.parts(table, {self.id}))
+    def written(self, table: Table, only: Collection[Partition] | None = None) -> DataFrame:
+        """The rows that this commit wrote to the table, or to ``only`` some of its partitions."""
+        return self._warehouse.scan(table, self._warehouse.parts(table, {self.id}, only))
 
     def days(self, table: Table, since: date) -> list[date]:
         """The dates from ``since`` on for which a dated table has a partition."""

@@ -12,7 +12,7 @@ from ridetide.learning import breakdowns
 from ridetide.models import carry_over, marts
 from ridetide.operators import grains, skew
 from ridetide.operators.sieve import may_be_among
-from ridetide.plans import accuracy, compaction, loads, setup, upsert
+from ridetide.plans import accuracy, compaction, incremental, loads, setup, upsert
 from ridetide.quality import checks
 from ridetide.session import OPEN_FILES_SETTING, session_settings, unsorted_writes
 from ridetide.sources import warehouse as storage
@@ -264,3 +264,18 @@ def test_hot_park_hours_give_the_same_weather_mart(spark, awkward_dir, warehouse
         carry_over.write_weather_mart(warehouse, commit)
     expected = marts.weather_mart(*read_tables(spark, awkward_dir, *tables))
     assert_same_rows(warehouse.read(marts.WEATHER_MART), expected)
+
+
+@pytest.mark.parametrize("max_key_rows", [2, 1000])
+def test_a_late_wait_recomputes_only_parks_of_its_name(spark, warehouse, monkeypatch, max_key_rows):
+    monkeypatch.setattr(incremental, "MAX_KEY_ROWS", max_key_rows)
+    names = {f"p{n}": f"Park {n}" for n in range(500)} | {"twin": "Park 1"}
+    parks = frame(spark, PARKS, [{"park_id": key, "park_name": names[key]} for key in names])
+    history = [wait(PULL, ride=park, park_id=park) for park in [*names, "unlisted"]]
+    late = [wait(PULL, 40, "p1"), wait(PULL, 70, park_id="also unlisted")]
+    incremental.apply_batch(warehouse, "history", frame(spark, RAW_WAIT_TIMES, history), parks)
+    recomputed = sizes_given_to(monkeypatch, incremental, "by_key_size", 0)
+    incremental.apply_batch(warehouse, "late", frame(spark, RAW_WAIT_TIMES, late), parks)
+    rebuilt = marts.park_mart(frame(spark, RAW_WAIT_TIMES, history + late), parks)
+    assert_same_rows(warehouse.read(incremental.PARK_HISTORY_MART), rebuilt)
+    assert 5 <= sum(recomputed) < 25
